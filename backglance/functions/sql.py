@@ -1,0 +1,57 @@
+"""Safe quoting for Spark SQL expression text.
+
+A matrix can have thousands of generated columns. Handing Spark each one as text takes one call into the JVM,
+where a ``Column`` tree takes dozens, so the library composes expressions as text throughout.
+"""
+
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def identifier(name: str) -> str:
+    """Quote a column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str | None) -> str:
+    """Quote a string. Dollar signs are escaped too, or Spark would substitute ``${...}`` variables."""
+    if text is None:
+        return "cast(null as string)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def double(number: float) -> str:
+    """Write a float so that Spark reads back exactly the same double."""
+    return f"double('{float(number)!r}')"
+
+
+def timestamp(moment: datetime) -> str:
+    return f"timestamp_ntz'{moment.isoformat(sep=' ')}'"
+
+
+def one_of(column: str, texts: Iterable[str]) -> str:
+    """Membership test that Parquet scans can push down; false for an empty list."""
+    listed = ", ".join(map(literal, dict.fromkeys(texts)))
+    return f"{column} in ({listed})" if listed else "false"
+
+
+def time_ranges(column: str, cuts: Sequence[datetime]) -> list[str]:
+    """Conditions that divide all time at the ascending cuts; a cut belongs to the range that it starts."""
+    starts = ["true", *(f"{column} >= {timestamp(cut)}" for cut in cuts)]
+    ends = [*(f"{column} < {timestamp(cut)}" for cut in cuts), "true"]
+    return [f"{start} and {end}" for start, end in zip(starts, ends)]
+
+
+def over(partition: Sequence[str], order: str = "", running: bool = False) -> str:
+    """An ``OVER`` clause; ``running`` frames it from the partition's first row to the current one."""
+    ordering = f" order by {order}" if order else ""
+    frame = " rows between unbounded preceding and current row" if running else ""
+    return f"over (partition by {', '.join(partition)}{ordering}{frame})"
+
+
+def grouped(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates written as text."""
+    return rows.groupBy(*map(identifier, keys)).agg(*map(F.expr, aggregates))
