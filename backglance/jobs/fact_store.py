@@ -22,21 +22,34 @@ class FactStore:
         self.tombstone = tombstone
 
     def merge(self, delivered: DataFrame, load: int) -> None:
-        """Merge raw rows with their ``landed_at`` as load number ``load``. Only the keys that change are written."""
-        if self.table.has(load):
-            return
+        """Merge raw rows with their ``landed_at`` as load number ``load``. Repeating a finished load does nothing."""
         self.quarantine.append(rejected_facts(delivered), load)
-        winners = grouped(prepare_facts(delivered).where(IS_FACT), KEY, "max(struct(landed_at, value)) as winner")
-        stored = self.table.read(before=load, matching=winners.select(*KEY))
-        if stored is None:
-            changes = winners.selectExpr("*", "false as was_present")
-        else:
-            holders = stored.selectExpr(*KEY, "struct(landed_at, value) as holder", "change != 'delete' as was_present")
-            changes = winners.join(holders, KEY, "left").where("holder is null or winner > holder")
-        change = f"""case when winner.value = {literal(self.tombstone)} then 'delete'
-            when was_present then 'update' else 'insert' end as change"""
-        self.table.upsert(changes.selectExpr(*KEY, "winner.value", "winner.landed_at", change), load)
+        merge_latest(self.table, prepare_facts(delivered).where(IS_FACT), load, "landed_at", self.tombstone)
 
     def read(self) -> DataFrame:
-        present = self.table.read().where("change != 'delete'")
-        return present.selectExpr("entity", "attribute", f"{time_text('fact_time')} as rawtime", "value", "landed_at")
+        rawtime = f"{time_text('fact_time')} as rawtime"
+        return present_rows(self.table).selectExpr("entity", "attribute", rawtime, "value", "landed_at")
+
+
+def merge_latest(table: KeyedTable, rows: DataFrame, batch: int, clock: str, tombstone: str) -> None:
+    """Let the ``value`` that is highest by ``clock`` and then by text hold each of the table's keys.
+
+    Only keys with a new winner are written, each with its ``change``: insert, update or, for the tombstone, delete.
+    """
+    if table.has(batch):
+        return
+    keys = table.keys
+    contenders = rows.selectExpr(*keys, f"struct({clock}, value) as version", "false as is_stored")
+    stored = table.read(before=batch, matching=rows.select(*keys))
+    if stored is not None:
+        contenders = contenders.union(stored.selectExpr(*keys, f"struct({clock}, value)", "true"))
+    decided = grouped(contenders, keys, "max(version) as winner", "max(version) filter (where is_stored) as holder")
+    change = f"""case when winner.value = {literal(tombstone)} then 'delete'
+        when holder is null or holder.value = {literal(tombstone)} then 'insert' else 'update' end as change"""
+    changes = decided.where("not winner <=> holder").selectExpr(*keys, "winner.value", f"winner.{clock}", change)
+    table.upsert(changes, batch)
+
+
+def present_rows(table: KeyedTable) -> DataFrame:
+    """What ``merge_latest`` has left in a table, without the deleted keys."""
+    return table.read().where("change != 'delete'").drop("change")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, literal, one_of
+from backglance.functions.sql import grouped, one_of
 from backglance.functions.times import month_text
+from backglance.jobs.fact_store import merge_latest, present_rows
 from backglance.operators.flips import chain_stretches, daily_stretches
 from backglance.sources.batches import BatchTable, KeyedTable
 from backglance.sources.inputs import IS_FACT, prepare_facts, rejected_facts
@@ -49,12 +50,10 @@ class FactIngest(StreamJob):
 class LatestState(StreamJob):
     """A serving table with each entity's latest value per attribute. A latest value that is the tombstone deletes it.
 
-    The winner per key is streaming state, so an older fact that arrives later cannot undo a deletion. Facts dated
-    after their own arrival come from a wrong clock and are ignored.
+    Deletions stay in the table and are hidden from readers, so an older fact that arrives later cannot undo one.
+    Facts dated after their own arrival come from a wrong clock and are ignored.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, tombstone: str = "NA"):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/latest", SERIES)
@@ -62,18 +61,13 @@ class LatestState(StreamJob):
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         facts = prepare_facts(raw).where(f"{IS_FACT} and value is not null and fact_time <= landed_at")
-        winners = grouped(facts, SERIES, "max(struct(fact_time, value)) as winner")
-        deleted = f"winner.value = {literal(self.tombstone)} as deleted"
-        return winners.selectExpr(*SERIES, "winner.value", "winner.fact_time", deleted)
+        return facts.select(*SERIES, "fact_time", "value")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if self.table.has(batch):
-            # Spark saves a micro-batch's state only if all of its rows are computed, also on a repeat.
-            rows.count()
-        self.table.upsert(rows, batch)
+        merge_latest(self.table, rows, batch, "fact_time", self.tombstone)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("not deleted").drop("deleted")
+        return present_rows(self.table)
 
 
 class MonthlyClose(StreamJob):

@@ -6,7 +6,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from backglance import prepare_facts, prepare_labels
+from backglance.sources.storage import small_table
 
 RAW_FACTS = "entity string, attribute string, value string, rawtime string"
 RAW_LABELS = "entity string, rawtime string"
@@ -23,6 +27,14 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def facts_from(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return prepare_facts(small_table(spark, rows, RAW_FACTS))
+
+
+def labels_from(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return prepare_labels(small_table(spark, rows, RAW_LABELS))
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -55,6 +67,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def area_under_roc(scores: Sequence[float], outcomes: Sequence[int]) -> float:
+    scores, outcomes = np.asarray(scores), np.asarray(outcomes)
+    return float(np.sign(scores[outcomes == 1, None] - scores[outcomes == 0]).mean() + 1) / 2
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(cell) if not isinstance(cell, float) else "None" for cell in row]
     return exact, [math.inf if math.isnan(cell) else cell for cell in row if isinstance(cell, float)]
