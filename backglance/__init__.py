@@ -1,8 +1,9 @@
 """Point-in-time feature matrices from an entity-attribute-value-time log, on Spark."""
 
 from backglance.functions.aggregates import BUILT_IN, STANDARD, Aggregate, Catalog, Formula
-from backglance.functions.statistics import Count, Max, Min, Sum
-from backglance.operators.matrix import feature_matrix, features_at, point_features, replace_nulls
+from backglance.functions.statistics import Count, Earliest, Latest, Max, Min, Sum
+from backglance.operators.cutoffs import features_at
+from backglance.operators.matrix import feature_matrix, point_features, replace_nulls
 from backglance.plans.dictionary import Dictionary
 from backglance.plans.features import Feature, FeatureColumn, FeaturePlan, Kind, PlanError
 from backglance.plans.lookback import Days, Months
@@ -17,11 +18,13 @@ __all__ = [
     "Count",
     "Days",
     "Dictionary",
+    "Earliest",
     "Feature",
     "FeatureColumn",
     "FeaturePlan",
     "Formula",
     "Kind",
+    "Latest",
     "Max",
     "Min",
     "Months",

@@ -1 +1 @@
-"""Column-level building blocks. Each takes and returns Spark SQL expression text."""
+"""Column-level building blocks: strict parsing, zone-free time arithmetic, statistics and aggregates."""

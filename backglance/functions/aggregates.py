@@ -1,13 +1,17 @@
 """The aggregates that a feature can use, and the way to define further ones."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from backglance.functions.statistics import (
     Count,
     DistinctSketch,
+    Earliest,
     Gaps,
-    Line,
+    Latest,
     Max,
     Min,
     QuantileSketch,
@@ -15,31 +19,30 @@ from backglance.functions.statistics import (
     Spread,
     Statistic,
     Sum,
+    Trend,
 )
-from backglance.functions.times import MICROS_PER_DAY, epoch_micros
 
 
 @dataclass(frozen=True)
 class Formula:
-    """Turns statistics into a feature value.
+    """Turns statistics of a window into a feature value.
+
+    ``compute`` takes one column per statistic; without it, the only statistic is the value itself. ``empty`` takes
+    the place of a null result, such as the 0 of a count::
 
-    ``template`` is a SQL expression in which ``{0}``, ``{1}``, ... stand for the summaries of ``statistics``.
-    ``empty`` is the SQL value that takes the place of null, such as the 0 of a count.
+        Formula([Max("value_num"), Min("value_num")], lambda greatest, least: greatest - least)
     """
 
-    template: str
     statistics: Sequence[Statistic]
-    empty: str | None = None
+    compute: Callable[..., Column] = lambda summary: summary
+    empty: int | float | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "statistics", tuple(self.statistics))
 
-    def finish(self, summaries: Mapping[Statistic, str]) -> str:
-        return self.template.format(*(summaries[statistic] for statistic in self.statistics))
-
-    def over_group(self) -> str:
+    def over_group(self) -> Column:
         """The formula as one aggregate expression, for an ordinary ``groupBy`` of facts."""
-        return self.finish({statistic: statistic.summarise(statistic.reading()) for statistic in self.statistics})
+        return self.compute(*(statistic.summarise(statistic.reading()) for statistic in self.statistics))
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,10 @@ class Aggregate:
     continuous: Formula | None = None
     categorical: Formula | None = None
 
+    @classmethod
+    def for_both_kinds(cls, name: str, formula: Formula) -> "Aggregate":
+        return cls(name, formula, formula)
+
 
 class Catalog(Mapping[str, Aggregate]):
     """The aggregates that a plan may ask for by name. Catalogs never change, so jobs cannot affect each other."""
@@ -71,21 +78,6 @@ class Catalog(Mapping[str, Aggregate]):
         return len(self._by_name)
 
 
-def timed(column: str) -> str:
-    """A non-null value with its time, so that ``Min`` and ``Max`` order by time and break ties by value."""
-    return f"if({column} is not null, struct(fact_time as time, {column} as value), null)"
-
-
-def for_both_kinds(name: str, formula: Formula) -> Aggregate:
-    return Aggregate(name, formula, formula)
-
-
-def quantile(name: str, share: float) -> Aggregate:
-    """An aggregate that estimates the least number with at least ``share`` of the window at or below it."""
-    template = f"if({{0}} > 0, kll_sketch_get_quantile_double({{1}}, {share}d), null)"
-    return Aggregate(name, Formula(template, [NUMBERS, QuantileSketch("value_num")]))
-
-
 VALUES = Count("value")
 NUMBERS = Count("value_num")
 TOTAL = Sum("value_num")
@@ -93,83 +85,98 @@ LEAST = Min("value_num")
 GREATEST = Max("value_num")
 SPREAD = Spread("value_num")
 SHAPE = Shape("value_num")
-EARLIEST_TEXT = Min(timed("value"))
-LATEST_TEXT = Max(timed("value"))
+EARLIEST_TEXT = Earliest("value")
+LATEST_TEXT = Latest("value")
 
-# The columns ``changes`` and ``changed_from`` are added by ``operators.flips`` when a plan uses these two.
+# The columns ``changes`` and ``changed_from`` are added by ``operators.flips`` when a plan uses this statistic.
 CHANGES = Sum("changes")
-FIRST_CHANGED_FROM = Min("changed_from")
 
-SKEW = Formula(
-    f"if({{1}} < {{2}}, try_divide(sqrt({{0}}.n) * {Shape.cubes('{0}')}, pow({Shape.squares('{0}')}, 1.5)), null)",
-    [SHAPE, LEAST, GREATEST],
-)
+_VALUE_TIME = "if(value is not null, fact_time, null)"
+_NUMBER_TIME = "if(value_num is not null, fact_time, null)"
+_ZEROS = Count("if(value_num = 0, 1, null)")
+_NEGATIVES = Count("if(value_num < 0, 1, null)")
 
-_STDDEV = Formula(
-    f"case when {{0}}.n < 2 then null when {{1}} = {{2}} then 0 else sqrt({Spread.squares('{0}')} / ({{0}}.n - 1)) end",
-    [SPREAD, LEAST, GREATEST],
-)
 
-# Only the window's first value can have changed from a value outside the window; that change is taken off.
-_FLIPS = Formula(
-    "{0} - if({1} < {2}, 1, 0)",
-    [CHANGES, FIRST_CHANGED_FROM, Min("if(value is not null, fact_time, null)")],
-    empty="0",
-)
+def value_of(statistic: Earliest | Latest) -> Formula:
+    """The earliest or latest value without its time."""
+    return Formula([statistic], lambda timed: timed.value)
 
-_NUMBER_TIME = "if(value_num is not null, fact_time, null)"
-_GRADIENT = Formula(
-    f"if({{1}} < {{2}}, if({{3}} = {{4}}, 0, {Line.slope('{0}')} * {MICROS_PER_DAY}), null)",
-    [
-        Line(f"if(value_num is not null, struct(double({epoch_micros('fact_time')}) as x, value_num as y), null)"),
-        Min(_NUMBER_TIME),
-        Max(_NUMBER_TIME),
-        LEAST,
-        GREATEST,
-    ],
-)
 
-# Adding logarithms keeps the product of a long series from overflowing or vanishing.
-_GEOMETRIC_MEAN = Formula(
-    "case when {0} < 2 then {1} when {2} > 0 then 0 when {3} % 2 = 1 then double('NaN') else exp({4} / {0}) end",
-    [
-        NUMBERS,
-        GREATEST,
-        Count("if(value_num = 0, 1, null)"),
-        Count("if(value_num < 0, 1, null)"),
-        Sum("ln(abs(value_num))"),
-    ],
-)
+def quantile(name: str, share: float) -> Aggregate:
+    """An aggregate that estimates the least number with at least ``share`` of the window at or below it."""
+
+    def estimate(n: Column, sketch: Column) -> Column:
+        return F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(share)))
+
+    return Aggregate(name, Formula([NUMBERS, QuantileSketch("value_num")], estimate))
+
+
+def population_skew(shape: Column, least: Column, greatest: Column) -> Column:
+    """The extremes tell whether the numbers differ; rounding keeps the moments of equal numbers from being 0."""
+    skew = F.try_divide(F.sqrt(shape.n) * Shape.cubes(shape), F.pow(Shape.squares(shape), 1.5))
+    return F.when(least < greatest, skew)
+
+
+def _sample_stddev(spread: Column, least: Column, greatest: Column) -> Column:
+    n = spread.n
+    return F.when(least < greatest, F.sqrt(Spread.squares(spread) / (n - 1))).when(n > 1, 0.0)
+
+
+def _flips(changes: Column, first_changed_from: Column, first_time: Column) -> Column:
+    """Only the window's first value can have changed from a value outside the window; that change is taken off."""
+    return changes - F.when(first_changed_from < first_time, 1).otherwise(0)
+
+
+def _gradient(trend: Column, first_time: Column, last_time: Column, least: Column, greatest: Column) -> Column:
+    return F.when(first_time < last_time, F.when(least < greatest, Trend.per_day(trend)).otherwise(0.0))
+
+
+def _rank_slope(gaps: Column, spread: Column, least: Column, greatest: Column) -> Column:
+    return F.when(least < greatest, F.try_divide(gaps, 2 * Spread.squares(spread)))
+
+
+def _geometric_mean(n: Column, greatest: Column, zeros: Column, negatives: Column, logarithms: Column) -> Column:
+    """Adding logarithms keeps the product of a long series from overflowing or vanishing."""
+    return (
+        F.when(n < 2, greatest)
+        .when(zeros > 0, 0.0)
+        .when(negatives % 2 == 1, float("nan"))
+        .otherwise(F.exp(logarithms / n))
+    )
+
+
+def _distinct(n: Column, sketch: Column) -> Column:
+    return F.when(n > 0, F.least(n, F.hll_sketch_estimate(sketch)))
+
 
 # The nine aggregates that a job configuration may name.
 STANDARD = Catalog(
-    Aggregate("min", Formula("{0}", [LEAST])),
-    Aggregate("max", Formula("{0}", [GREATEST])),
-    Aggregate("stddev", _STDDEV),
-    Aggregate("sum", Formula("{0}", [TOTAL])),
-    Aggregate("mean", Formula("try_divide({0}, {1})", [TOTAL, NUMBERS])),
-    Aggregate("skew", SKEW),
-    for_both_kinds("count", Formula("{0}", [VALUES], empty="0")),
-    Aggregate("first", Formula("{0}.value", [Min(timed("value_num"))]), Formula("{0}.value", [EARLIEST_TEXT])),
-    Aggregate("last", Formula("{0}.value", [Max(timed("value_num"))]), Formula("{0}.value", [LATEST_TEXT])),
+    Aggregate("min", Formula([LEAST])),
+    Aggregate("max", Formula([GREATEST])),
+    Aggregate("stddev", Formula([SPREAD, LEAST, GREATEST], _sample_stddev)),
+    Aggregate("sum", Formula([TOTAL])),
+    Aggregate("mean", Formula([TOTAL, NUMBERS], F.try_divide)),
+    Aggregate("skew", Formula([SHAPE, LEAST, GREATEST], population_skew)),
+    Aggregate.for_both_kinds("count", Formula([VALUES], empty=0)),
+    Aggregate("first", value_of(Earliest("value_num")), value_of(EARLIEST_TEXT)),
+    Aggregate("last", value_of(Latest("value_num")), value_of(LATEST_TEXT)),
 )
 
+# All aggregates that a plan built in code may name.
 BUILT_IN = STANDARD.plus(
-    Aggregate("numbers", Formula("{0}", [NUMBERS], empty="0")),
-    for_both_kinds("num_flips", _FLIPS),
-    Aggregate("gradient", _GRADIENT),
+    Aggregate("numbers", Formula([NUMBERS], empty=0)),
+    Aggregate.for_both_kinds("num_flips", Formula([CHANGES, Min("changed_from"), Min(_VALUE_TIME)], _flips, empty=0)),
     Aggregate(
-        "slope",
-        Formula(
-            f"if({{2}} < {{3}}, try_divide({{0}}, 2 * {Spread.squares('{1}')}), null)",
-            [Gaps("value_num"), SPREAD, LEAST, GREATEST],
-        ),
-    ),
-    Aggregate("geomean", _GEOMETRIC_MEAN),
-    for_both_kinds(
-        "distinct",
-        Formula("if({0} > 0, least({0}, hll_sketch_estimate({1})), 0)", [VALUES, DistinctSketch("value")], empty="0"),
+        "gradient", Formula([Trend("value_num"), Min(_NUMBER_TIME), Max(_NUMBER_TIME), LEAST, GREATEST], _gradient)
     ),
+    Aggregate("slope", Formula([Gaps("value_num"), SPREAD, LEAST, GREATEST], _rank_slope)),
+    Aggregate("geomean", Formula([NUMBERS, GREATEST, _ZEROS, _NEGATIVES, Sum("ln(abs(value_num))")], _geometric_mean)),
+    Aggregate.for_both_kinds("distinct", Formula([VALUES, DistinctSketch("value")], _distinct, empty=0)),
     quantile("p50", 0.5),
     quantile("p90", 0.9),
 )
+
+
+def needs_whole_series(statistic: Statistic) -> bool:
+    """True for flips and ranks, where what one fact contributes depends on the facts around it."""
+    return statistic == CHANGES or isinstance(statistic, Gaps)

@@ -4,56 +4,55 @@ Spark's own casts are more lenient than a fact feed may be (``12d``, ``NaN`` and
 reader checks the spelling first.
 """
 
-from backglance.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from backglance.functions.columns import is_finite
+
+# The quantifiers are possessive, so that a long text is rejected without backtracking.
 NUMBER_PATTERN = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 INTEGER_PATTERN = r" *+[+-]?+[0-9]++ *+"
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = DATE_PATTERN + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def spelled(column: str, pattern: str) -> str:
+def is_spelled(text: Column, pattern: str) -> Column:
     """True where the whole text matches the regular expression."""
-    whole = rf"\A(?:{pattern})\z"
-    return f"({column} rlike {literal(whole)})"
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def as_text(column: str) -> str:
-    """Empty text is null."""
-    return f"nullif({column}, '')"
+def is_blank(line: Column) -> Column:
+    """True for null, empty text and text of nothing but spaces."""
+    return line.isNull() | (F.trim(line) == "")
 
 
-def is_finite(number: str) -> str:
-    """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return f"(abs({number}) < double('inf'))"
+def as_text(text: Column) -> Column:
+    """Empty text is null."""
+    return F.when(text != "", text)
 
 
-def as_number(column: str) -> str:
+def as_number(text: Column) -> Column:
     """A finite ASCII decimal with optional sign, point, exponent and surrounding spaces, as a double."""
-    number = f"try_cast({column} as double)"
-    return f"if({spelled(column, NUMBER_PATTERN)} and {is_finite(number)}, {number}, null)"
+    number = text.try_cast("double")
+    return F.when(is_spelled(text, NUMBER_PATTERN) & is_finite(number), number)
 
 
-def as_integer(column: str) -> str:
+def as_integer(text: Column) -> Column:
     """A number written with sign and digits only that fits 64 bits."""
-    return f"if({spelled(column, INTEGER_PATTERN)}, try_cast({column} as bigint), null)"
+    return F.when(is_spelled(text, INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def as_time(column: str) -> str:
+def as_time(text: Column) -> Column:
     """A real instant written exactly ``yyyy-MM-dd HH:mm:ss``, as a timestamp without zone."""
-    return f"if({spelled(column, TIME_PATTERN)}, try_cast({column} as timestamp_ntz), null)"
+    return F.when(is_spelled(text, TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def as_midnight(column: str) -> str:
+def as_midnight(text: Column) -> Column:
     """The start of a real date written exactly ``yyyy-MM-dd``."""
-    return f"if({spelled(column, DATE_PATTERN)}, try_cast({column} as timestamp_ntz), null)"
-
-
-def is_blank(line: str) -> str:
-    return f"coalesce(trim({line}) = '', true)"
+    return F.when(is_spelled(text, DATE_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def split_fields(line: str, delimiter: str) -> str:
+def split_fields(line: Column, delimiter: str) -> Column:
     """A line's fields as an array, or null if the line is badly quoted.
 
     A field that starts with a double quote runs to the next one, which must end the field; it may hold delimiters
@@ -61,8 +60,7 @@ def split_fields(line: str, delimiter: str) -> str:
     """
     mark = rf"\x{{{ord(delimiter):x}}}"
     field = rf'(?:"[^"]*+"|(?!")[^{mark}]*+)'
-    content = rf'"?+((?<=")[^"]*+|[^{mark}]*+)"?{mark}'
-    return f"""case
-        when not contains({line}, '"') then split({line}, {literal(mark)})
-        when {spelled(line, f"{field}(?:{mark}{field})*+")}
-        then regexp_extract_all(concat({line}, {literal(delimiter)}), {literal(content)}, 1) end"""
+    content_and_mark = rf'"?+((?<=")[^"]*+|[^{mark}]*+)"?{mark}'
+    is_well_quoted = is_spelled(line, f"{field}(?:{mark}{field})*+")
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(content_and_mark), 1)
+    return F.when(~line.contains('"'), F.split(line, mark)).when(is_well_quoted, unquoted)

@@ -5,143 +5,203 @@ account whose facts are spread over a thousand tasks, and a stream that delivers
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Hashable
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+from backglance.functions.columns import record
+from backglance.functions.times import MICROS_PER_DAY, epoch_micros
+
+# A power of two, so that cutting a number into a multiple of it and a rest is exact.
+LEVEL_STEP = 2.0**20
+
 
 @dataclass(frozen=True)
 class Statistic(ABC):
-    """``of`` is a SQL expression over one fact (``value``, ``value_num``, ``fact_time``); its nulls are skipped."""
+    """``of`` is a column of the facts (``value``, ``value_num``, ``fact_time``) or a SQL expression over them.
+
+    Facts for which it is null are skipped.
+    """
 
     of: str
 
-    def reading(self) -> str:
-        """What a fact contributes. It is evaluated before the shuffle, so nothing else of the fact travels."""
-        return self.of
+    def reading(self) -> Column:
+        """What one fact contributes. It is evaluated before the shuffle, so nothing else of the fact travels."""
+        return F.expr(self.of)
+
+    @property
+    def reading_key(self) -> Hashable:
+        """Equal for statistics that can share one reading."""
+        return type(self).reading, self.of
 
     @abstractmethod
-    def summarise(self, reading: str) -> str:
+    def summarise(self, reading: Column) -> Column:
         """Aggregate expression from readings to a summary."""
 
+    def summarise_near(self, reading: Column, near: Column) -> Column:
+        """The same, given a time in epoch microseconds that is constant in the group and close to its facts."""
+        return self.summarise(reading)
+
 
 class Mergeable(Statistic):
     """A statistic whose summaries of disjoint sets of facts combine into the summary of their union."""
 
-    def anchor(self, summary: str, over: str) -> str | None:
-        """Window expression that ``merge`` expects to find in the column ``<summary>_anchor``, if it needs one."""
-        return None
+    has_origin: ClassVar[bool] = False
 
     @abstractmethod
-    def merge(self, summary: str, over: str = "") -> str:
-        """Aggregate expression from summaries to a summary; a window expression if ``over`` is given."""
+    def merge(self, summary: Column, frame: WindowSpec | None = None) -> Column:
+        """Aggregate expression from summaries to a summary; a window expression if a ``frame`` is given."""
 
 
 class _Fold(Mergeable):
-    function: ClassVar[str]
-
-    def summarise(self, reading: str) -> str:
-        return f"{self.function}({reading})"
+    """A statistic that merges its summaries with the same function that made them."""
 
-    def merge(self, summary: str, over: str = "") -> str:
-        return f"{self.function}({summary}) {over}"
+    def merge(self, summary: Column, frame: WindowSpec | None = None) -> Column:
+        return _over(self.summarise(summary), frame)
 
 
 class Sum(_Fold):
-    function = "sum"
+    def summarise(self, reading: Column) -> Column:
+        return F.sum(reading)
 
 
 class Min(_Fold):
-    function = "min"
+    def summarise(self, reading: Column) -> Column:
+        return F.min(reading)
 
 
 class Max(_Fold):
-    function = "max"
+    def summarise(self, reading: Column) -> Column:
+        return F.max(reading)
+
+
+class Count(Mergeable):
+    def reading(self) -> Column:
+        return F.when(F.isnotnull(super().reading()), True)
+
+    def summarise(self, reading: Column) -> Column:
+        return F.count(reading)
+
+    def merge(self, summary: Column, frame: WindowSpec | None = None) -> Column:
+        return _over(F.sum(summary), frame)
 
 
-class Count(Sum):
-    def reading(self) -> str:
-        return f"if(({self.of}) is not null, true, null)"
+class _Timed(Statistic):
+    def reading(self) -> Column:
+        value = super().reading()
+        return F.when(value.isNotNull(), record(time=F.col("fact_time"), value=value))
 
-    def summarise(self, reading: str) -> str:
-        return f"count({reading})"
 
+class Earliest(_Timed, Min):
+    """The ``time`` and ``value`` that are lowest by time and then by value."""
 
-class Spread(Mergeable):
-    """Count ``n`` and the sums ``s1`` and ``s2`` of first and second powers of the distances from ``origin``.
 
-    The origin always lies among the summarised numbers. Power sums around zero would lose every significant digit
-    for a balance of billions that moves by a few units.
+class Latest(_Timed, Max):
+    """The ``time`` and ``value`` that are highest by time and then by value."""
+
+
+class PowerSums(Mergeable):
+    """Sums of powers of the readings' distances from an ``origin``, which always lies among the readings.
+
+    Sums around zero would lose every significant digit for a balance of billions that moves by a few units. Before
+    summaries are merged, each gets the field ``shared_origin``, to which ``merge`` moves its sums.
     """
 
-    def summarise(self, reading: str) -> str:
-        return _struct(self._from_readings(reading))
+    has_origin = True
+
+    def merge(self, summary: Column, frame: WindowSpec | None = None) -> Column:
+        sums = {name: _over(F.sum(term), frame) for name, term in self._moved(summary).items()}
+        return record(origin=_over(F.max(summary.shared_origin), frame), **sums)
+
+    @abstractmethod
+    def _moved(self, summary: Column) -> dict[str, Column]:
+        """The summary's sums as they would be around its ``shared_origin``."""
+
 
-    def anchor(self, summary: str, over: str) -> str:
-        return f"first({summary}.origin, true) {over}"
+class Spread(PowerSums):
+    """The count ``n`` and the sums ``s1`` and ``s2`` of first and second powers."""
 
-    def merge(self, summary: str, over: str = "") -> str:
-        moved = self._moved(summary, f"({summary}.origin - {summary}_anchor)")
-        sums = {field: f"sum({term}) {over}" for field, term in moved.items()}
-        return _struct({"origin": f"max({summary}_anchor) {over}", **sums})
+    def summarise(self, reading: Column) -> Column:
+        return record(**self._around_mean(reading))
 
-    def _from_readings(self, x: str) -> dict[str, str]:
-        return {"origin": f"avg({x})", "n": f"count({x})", "s1": "0d", "s2": f"var_pop({x}) * count({x})"}
+    def _around_mean(self, x: Column) -> dict[str, Column]:
+        return {"origin": F.avg(x), "n": F.count(x), "s1": F.lit(0.0), "s2": F.var_pop(x) * F.count(x)}
 
-    def _moved(self, s: str, d: str) -> dict[str, str]:
-        return {"n": f"{s}.n", "s1": f"{s}.s1 + {d} * {s}.n", "s2": f"{s}.s2 + {d} * (2 * {s}.s1 + {d} * {s}.n)"}
+    def _moved(self, summary: Column) -> dict[str, Column]:
+        n, s1, shift = summary.n, summary.s1, summary.origin - summary.shared_origin
+        return {"n": n, "s1": s1 + shift * n, "s2": summary.s2 + shift * (2 * s1 + shift * n)}
 
     @staticmethod
-    def squares(s: str) -> str:
-        """Sum of squared distances from the mean."""
-        return f"abs({s}.s2 - {s}.s1 * try_divide({s}.s1, {s}.n))"
+    def squares(summary: Column) -> Column:
+        """The sum of squared distances from the mean."""
+        s1 = summary.s1
+        return F.abs(summary.s2 - s1 * F.try_divide(s1, summary.n))
 
 
 class Shape(Spread):
     """``Spread`` with the sum ``s3`` of third powers."""
 
-    def _from_readings(self, x: str) -> dict[str, str]:
-        cubes = f"coalesce(skewness({x}), 0) * pow(var_pop({x}), 1.5) * count({x})"
-        return {**super()._from_readings(x), "s3": cubes}
+    def _around_mean(self, x: Column) -> dict[str, Column]:
+        cubes = F.zeroifnull(F.skewness(x)) * F.pow(F.var_pop(x), 1.5) * F.count(x)
+        return super()._around_mean(x) | {"s3": cubes}
 
-    def _moved(self, s: str, d: str) -> dict[str, str]:
-        cubes = f"{s}.s3 + {d} * (3 * {s}.s2 + {d} * (3 * {s}.s1 + {d} * {s}.n))"
-        return {**super()._moved(s, d), "s3": cubes}
+    def _moved(self, summary: Column) -> dict[str, Column]:
+        shift = summary.origin - summary.shared_origin
+        cubes = summary.s3 + shift * (3 * summary.s2 + shift * (3 * summary.s1 + shift * summary.n))
+        return super()._moved(summary) | {"s3": cubes}
 
     @staticmethod
-    def cubes(s: str) -> str:
-        """Sum of cubed distances from the mean."""
-        offset = f"try_divide({s}.s1, {s}.n)"
-        return f"({s}.s3 - {offset} * (3 * {s}.s2 - 2 * {s}.s1 * {offset}))"
-
-
-class Line(Mergeable):
-    """What a least-squares line needs, from readings ``struct(x, y)``. Like ``Spread``, it sums around an origin."""
-
-    def summarise(self, reading: str) -> str:
-        x, y, n = f"{reading}.x", f"{reading}.y", f"count({reading}.x)"
-        sums = {"n": n, "sx": "0d", "sy": "0d", "sxx": f"var_pop({x}) * {n}", "sxy": f"covar_pop({x}, {y}) * {n}"}
-        return _struct({"x": f"avg({x})", "y": f"avg({y})", **sums})
-
-    def anchor(self, summary: str, over: str) -> str:
-        return f"first(if({summary}.n > 0, struct({summary}.x as x, {summary}.y as y), null), true) {over}"
-
-    def merge(self, summary: str, over: str = "") -> str:
-        s, anchor = summary, f"{summary}_anchor"
-        dx, dy = f"({s}.x - {anchor}.x)", f"({s}.y - {anchor}.y)"
-        moved = {
-            "n": f"{s}.n",
-            "sx": f"{s}.sx + {dx} * {s}.n",
-            "sy": f"{s}.sy + {dy} * {s}.n",
-            "sxx": f"{s}.sxx + {dx} * (2 * {s}.sx + {dx} * {s}.n)",
-            "sxy": f"{s}.sxy + {dx} * {s}.sy + {dy} * ({s}.sx + {dx} * {s}.n)",
+    def cubes(summary: Column) -> Column:
+        """The sum of cubed distances from the mean."""
+        offset = F.try_divide(summary.s1, summary.n)
+        return summary.s3 - offset * (3 * summary.s2 - 2 * summary.s1 * offset)
+
+
+class Trend(PowerSums):
+    """What the least-squares line of a number (y) on its fact's time in microseconds (x) needs.
+
+    Spark's running covariance rounds at the size of its inputs. Times are therefore counted from a nearby one, and
+    numbers are cut into their rough level, which seldom moves, and a small rest.
+    """
+
+    def reading(self) -> Column:
+        number = super().reading()
+        return F.when(number.isNotNull(), record(x=epoch_micros("fact_time"), y=number))
+
+    def summarise(self, reading: Column) -> Column:
+        return self.summarise_near(reading, F.lit(0))
+
+    def summarise_near(self, reading: Column, near: Column) -> Column:
+        x, y = (reading.x - near).cast("double"), reading.y
+        n, mean_x, level = F.count(y), F.avg(x) - F.min(x), F.rint(y / LEVEL_STEP) * LEVEL_STEP
+        return record(
+            origin=F.when(n > 0, record(x=F.min(reading.x), y=F.avg(y))),
+            n=n,
+            sx=n * mean_x,
+            sy=F.lit(0.0),
+            sxx=n * (F.var_pop(x) + mean_x * mean_x),
+            sxy=n * (F.covar_pop(x, level) + F.covar_pop(x, y - level)),
+        )
+
+    def _moved(self, summary: Column) -> dict[str, Column]:
+        n, sx, sy = summary.n, summary.sx, summary.sy
+        dx, dy = (summary.origin[axis] - summary.shared_origin[axis] for axis in "xy")
+        return {
+            "n": n,
+            "sx": sx + dx * n,
+            "sy": sy + dy * n,
+            "sxx": summary.sxx + dx * (2 * sx + dx * n),
+            "sxy": summary.sxy + dx * sy + dy * (sx + dx * n),
         }
-        sums = {field: f"sum({term}) {over}" for field, term in moved.items()}
-        return _struct({"x": f"max({anchor}.x) {over}", "y": f"max({anchor}.y) {over}", **sums})
 
     @staticmethod
-    def slope(s: str) -> str:
-        mean_x = f"try_divide({s}.sx, {s}.n)"
-        return f"try_divide({s}.sxy - {s}.sy * {mean_x}, {s}.sxx - {s}.sx * {mean_x})"
+    def per_day(summary: Column) -> Column:
+        """The line's slope."""
+        mean_x = F.try_divide(summary.sx, summary.n)
+        return F.try_divide(summary.sxy - summary.sy * mean_x, summary.sxx - summary.sx * mean_x) * MICROS_PER_DAY
 
 
 @dataclass(frozen=True)
@@ -150,11 +210,11 @@ class DistinctSketch(Mergeable):
 
     precision: int = 14
 
-    def summarise(self, reading: str) -> str:
-        return f"hll_sketch_agg({reading}, {self.precision})"
+    def summarise(self, reading: Column) -> Column:
+        return F.hll_sketch_agg(reading, self.precision)
 
-    def merge(self, summary: str, over: str = "") -> str:
-        return f"hll_union_agg({summary}, true) {over}"
+    def merge(self, summary: Column, frame: WindowSpec | None = None) -> Column:
+        return _over(F.hll_union_agg(summary, True), frame)
 
 
 @dataclass(frozen=True)
@@ -163,24 +223,25 @@ class QuantileSketch(Mergeable):
 
     size: int = 1000
 
-    def summarise(self, reading: str) -> str:
-        return f"kll_sketch_agg_double({reading}, {self.size})"
+    def summarise(self, reading: Column) -> Column:
+        return F.kll_sketch_agg_double(reading, self.size)
 
-    def merge(self, summary: str, over: str = "") -> str:
-        return f"kll_merge_agg_double({summary}, {self.size}) {over}"
+    def merge(self, summary: Column, frame: WindowSpec | None = None) -> Column:
+        return _over(F.kll_merge_agg_double(summary, self.size), frame)
 
 
 class Gaps(Statistic):
     """Sum of the distances between any two of the numbers: twice the co-moment of number and rank.
 
-    Ranks change when sets are united, so this statistic cannot be merged. ``operators.window_gaps`` computes it
-    for entities whose windows are too large to be sorted one by one.
+    Ranks change when sets are united, so this statistic cannot be merged. ``summarise`` sorts a window's numbers
+    and is used for light entities only; ``operators.window_gaps`` answers for the heavy ones.
     """
 
-    def summarise(self, reading: str) -> str:
-        term = f"(2 * i + 1 - count({reading})) * (x - min({reading}))"
-        return f"aggregate(transform(sort_array(collect_list({reading})), (x, i) -> {term}), 0d, (a, b) -> a + b)"
+    def summarise(self, reading: Column) -> Column:
+        n, least = F.count(reading), F.min(reading)
+        terms = F.transform(F.sort_array(F.collect_list(reading)), lambda x, rank: (2 * rank + 1 - n) * (x - least))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def _struct(fields: dict[str, str]) -> str:
-    return "struct(" + ", ".join(f"{expression} as {name}" for name, expression in fields.items()) + ")"
+def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
+    return aggregate if frame is None else aggregate.over(frame)

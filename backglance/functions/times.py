@@ -1,43 +1,79 @@
 """Arithmetic on timestamps without zone.
 
-``unix_timestamp``, ``timestampdiff`` and ``date_trunc`` pass through the session's time zone and move instants that
-fall into a daylight-saving gap. These expressions never do: every day has 86,400 seconds.
+``unix_timestamp``, ``timestampdiff``, ``date_trunc`` and ``lit(datetime)`` pass through a time zone and move instants
+that fall into a daylight-saving gap. These expressions never do: every day has 86,400 seconds.
 """
 
-MICROS_PER_DAY = 86_400_000_000
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def midnight(time: str) -> str:
-    return f"cast(cast({time} as date) as timestamp_ntz)"
+from backglance.functions.columns import as_column
 
+EPOCH = datetime(1970, 1, 1)
+SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
-def day_number(time: str) -> str:
+# The least distance between two different timestamps.
+TICK = timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> Column:
+    """A literal timestamp without zone."""
+    return F.expr(f"timestamp_ntz'{moment.isoformat(sep=' ')}'")
+
+
+def duration(length: timedelta) -> Column:
+    """A literal interval."""
+    return F.expr(f"interval '{length.total_seconds():.6f}' second")
+
+
+def midnight(time: Column | str) -> Column:
+    return F.to_timestamp_ntz(F.to_date(time))
+
+
+def day_number(time: Column | str) -> Column:
     """Whole days since 1970-01-01."""
-    return f"bigint(unix_date(cast({time} as date)))"
+    return F.unix_date(F.to_date(time))
 
 
-def month_number(time: str) -> str:
+def month_number(time: Column | str) -> Column:
     """Whole calendar months since the start of year 0."""
-    return f"(year(cast({time} as date)) * 12 + month(cast({time} as date)) - 1)"
+    day = F.to_date(time)
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def seconds_between(earlier: str, later: str) -> str:
-    return f"cast({later} - {earlier} as bigint)"
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Whole seconds from one time to the other."""
+    return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
-def epoch_seconds(time: str) -> str:
-    return seconds_between("timestamp_ntz'1970-01-01 00:00:00'", time)
+def epoch_seconds(time: Column | str) -> Column:
+    return seconds_between(instant(EPOCH), time)
 
 
-def epoch_micros(time: str) -> str:
-    return f"({day_number(time)} * {MICROS_PER_DAY} + cast(({time} - {midnight(time)}) * 1000000 as bigint))"
+def epoch_micros(time: Column | str) -> Column:
+    # Casting an interval yields whole seconds, so the time of day is scaled first.
+    micros_of_day = ((as_column(time) - midnight(time)) * MICROS_PER_SECOND).cast("bigint")
+    return day_number(time) * MICROS_PER_DAY + micros_of_day
 
 
-def time_text(time: str) -> str:
+def time_text(time: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``. A valid time has only this spelling, so jobs need not shuffle the raw text."""
-    return f"cast({time} as string)"
+    return as_column(time).cast("string")
 
 
-def month_text(time: str) -> str:
+def month_text(time: Column | str) -> Column:
     """``yyyy-MM``."""
-    return f"left(cast(cast({time} as date) as string), 7)"
+    return F.substring(F.to_date(time).cast("string"), 1, 7)
+
+
+def time_ranges(time: Column | str, cuts: Sequence[datetime]) -> list[Column]:
+    """Conditions that divide all time at the ascending cuts; a cut belongs to the range that it starts."""
+    time = as_column(time)
+    starts = [F.lit(True), *(time >= instant(cut) for cut in cuts)]
+    ends = [*(time < instant(cut) for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends, strict=True)]

@@ -2,14 +2,17 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime, time
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from backglance.functions.sql import grouped, timestamp
-from backglance.operators.matrix import point_features
+from backglance.functions.columns import quoted
+from backglance.operators.cutoffs import features_at
 from backglance.plans.features import FeaturePlan
-from backglance.sources.inputs import IS_FACT
-from backglance.sources.storage import Location, cached
+from backglance.sources.location import Location
+from backglance.sources.storage import is_complete, mark_complete, put_in_place, unique_name
 
 
 def month_starts(first: date, last: date) -> list[date]:
@@ -21,44 +24,43 @@ def month_starts(first: date, last: date) -> list[date]:
 class Backfill:
     """A Parquet table partitioned by ``as_of``, with a row for each entity that has any fact before that midnight.
 
-    A write replaces just the partitions it computes. When it has finished, a note in ``_done`` lists its dates, so
-    a restart neither repeats them nor trusts a partition whose write was cut short.
+    Partitions are staged, then moved into the table and marked complete one by one. A restart therefore neither
+    repeats a finished date nor trusts one whose write was cut short.
     """
 
     def __init__(self, spark: SparkSession, path: str, plan: FeaturePlan):
         self.spark = spark
         self.path = path
         self.plan = plan
-        self._schema = None
+        self._schema: StructType | None = None
 
-    def done(self) -> set[date]:
-        notes = Location(self.spark, f"{self.path}/_done/*").matches()
-        lines = (line for note in notes for line in Location(self.spark, note).read_text().splitlines(keepends=True))
-        return {date.fromisoformat(line.strip()) for line in lines if line.endswith("\n")}
+    def has(self, day: date) -> bool:
+        return is_complete(self.spark, _partition(self.path, day))
 
-    def fill(self, facts: DataFrame, dates: Iterable[date], dates_per_write: int = 24) -> list[date]:
+    def fill(self, facts: DataFrame, dates: Iterable[date], dates_per_pass: int = 24) -> list[date]:
         """Write those of the dates that are missing, several per pass over the facts, and return them."""
-        missing = sorted(set(dates) - self.done())
-        for start in range(0, len(missing), dates_per_write):
-            self.rewrite(facts, missing[start : start + dates_per_write])
+        missing = sorted(day for day in set(dates) if not self.has(day))
+        for days in batched(missing, dates_per_pass):
+            self.rewrite(facts, days)
         return missing
 
     def rewrite(self, facts: DataFrame, dates: Iterable[date]) -> None:
         """Compute the given dates afresh and leave all others untouched."""
-        days = sorted(set(dates))
-        cutoffs = [timestamp(datetime.combine(day, time())) for day in days]
-        after_start = " or ".join(f"fact_time > {window.start(cutoffs[0])}" for window in self.plan.windows)
-        earlier = facts.where(f"fact_time < {cutoffs[-1]}")
-        with cached(grouped(earlier.where(IS_FACT), ["entity"], "min(fact_time) as first_seen")) as entities:
-            moments = f"explode(filter(array({', '.join(cutoffs)}), cutoff -> cutoff > first_seen)) as label_time"
-            matrix = point_features(entities.selectExpr("entity", moments), earlier.where(after_start), self.plan)
-            rows = matrix.selectExpr("* except (label_time)", "cast(label_time as date) as as_of")
-            writer = rows.hint("rebalance", "as_of").write.partitionBy("as_of")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        days, staging = sorted(set(dates)), f"{self.path}/_staging/{unique_name()}"
+        matrix = features_at((datetime.combine(day, time()) for day in days), facts, self.plan)
+        rows = matrix.withColumn("as_of", F.to_date("label_time")).drop("label_time")
+        rows.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(staging)
         self._schema = rows.schema
-        number = len(Location(self.spark, f"{self.path}/_done").names())
-        Location(self.spark, f"{self.path}/_done/{number}").write_text("".join(f"{day}\n" for day in days))
+        for day in days:
+            staged = Location(self.spark, _partition(staging, day))
+            staged.make_folder()
+            put_in_place(staged, Location(self.spark, _partition(self.path, day)))
+            mark_complete(self.spark, _partition(self.path, day))
 
     def read(self) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(self.path).selectExpr("entity", "as_of", "* except (entity, as_of)")
+        return reader.parquet(self.path).select("entity", "as_of", *map(quoted, self.plan.names))
+
+
+def _partition(table: str, day: date) -> str:
+    return f"{table}/as_of={day}"

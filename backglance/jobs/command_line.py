@@ -1,17 +1,17 @@
 """Command line of the feature job."""
 
 import argparse
-import logging
 from collections.abc import Sequence
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 from backglance.jobs.feature_job import JobResult, run_feature_job
 from backglance.plans.features import PlanError
 from backglance.plans.settings import SETTINGS, JobSettings
-from backglance.session import get_session
-from backglance.sources.storage import Location, is_remote
+from backglance.session import get_session, log_progress
+from backglance.sources.location import Location
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -45,8 +45,7 @@ def run(arguments: Sequence[str] | None = None, spark: SparkSession | None = Non
 
 
 def main() -> None:
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("backglance").setLevel(logging.INFO)
+    log_progress()
     run()
 
 
@@ -54,7 +53,7 @@ def _config_text(path: str | None, spark: SparkSession | None) -> str | None:
     """A plain path names a file on this machine; a URL names one on a shared file system."""
     if not path:
         return None
-    if not is_remote(path):
+    if not urlparse(path).scheme:
         return Path(path).read_text(encoding="utf-8")
     location = Location(spark or get_session(), path)
     if not location.exists():

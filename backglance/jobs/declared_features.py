@@ -13,7 +13,10 @@ log = logging.getLogger(__name__)
 
 
 def build_declared_features(declared: Declarations, points: DataFrame, facts: DataFrame, folder: str) -> DataFrame:
-    """Write ``matrix``, with one column per usable entry, and ``unusable_entries`` under ``folder``; return the matrix."""
+    """Write and return ``<folder>/matrix``, which has one column per usable entry.
+
+    The other entries are logged and listed with their reason in ``<folder>/unusable_entries``.
+    """
     for name, reason in declared.unusable.items():
         log.warning("dictionary entry %s is unusable: %s", name, reason)
     unusable = small_table(points.sparkSession, declared.unusable.items(), "entry string, reason string")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from backglance.operators.matrix import features_at
+from backglance.operators.cutoffs import features_at
 from backglance.operators.numbering import number_rows
 from backglance.plans.features import FeaturePlan
 from backglance.sources.inputs import with_rawtime
@@ -20,4 +20,4 @@ def export_in_time_order(matrix: DataFrame, path: str) -> DataFrame:
 
 def publish_snapshot(cutoff: datetime, facts: DataFrame, plan: FeaturePlan, path: str) -> DataFrame:
     """Write every known entity's features at the cut-off in place of the previous snapshot."""
-    return write_table(features_at(cutoff, facts, plan), path)
+    return write_table(features_at([cutoff], facts, plan).drop("label_time"), path)

@@ -1,13 +1,14 @@
 """A store with one current value per entity, attribute and time, fed by deliveries that correct each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, literal
 from backglance.functions.times import time_text
 from backglance.sources.batches import BatchTable, KeyedTable
-from backglance.sources.inputs import IS_FACT, prepare_facts, rejected_facts
+from backglance.sources.inputs import SERIES, complete_facts, prepare_facts, rejected_facts
 
-KEY = ["entity", "attribute", "fact_time"]
+# The time leads because Spark sorts by the first key without looking at the rows, and times rarely tie.
+KEY = ["fact_time", *SERIES]
 
 
 class FactStore:
@@ -22,34 +23,26 @@ class FactStore:
         self.tombstone = tombstone
 
     def merge(self, delivered: DataFrame, load: int) -> None:
-        """Merge raw rows with their ``landed_at`` as load number ``load``. Repeating a finished load does nothing."""
+        """Merge raw rows with their ``landed_at`` as load number ``load``. Repeating a finished load does nothing.
+
+        Only the keys with a new winner are written, each with its ``change``: insert, update or delete.
+        """
         self.quarantine.append(rejected_facts(delivered), load)
-        merge_latest(self.table, prepare_facts(delivered).where(IS_FACT), load, "landed_at", self.tombstone)
+        version = F.struct("landed_at", "value")
+        winners = complete_facts(prepare_facts(delivered)).groupBy(*KEY).agg(F.max(version).alias("winner"))
+        stored = self.table.read(before=load)
+        holders = winners.limit(0) if stored is None else stored.select(*KEY, version)
+        contests = winners.join(holders.toDF(*KEY, "holder"), KEY, "left")
+
+        winner, holder = F.col("winner"), F.col("holder")
+        change = (
+            F.when(winner.value == self.tombstone, "delete")
+            .when(holder.isNull() | (holder.value == self.tombstone), "insert")
+            .otherwise("update")
+        )
+        changes = contests.where(holder.isNull() | (winner > holder)).select(*KEY, "winner.*", change.alias("change"))
+        self.table.upsert(changes, load)
 
     def read(self) -> DataFrame:
-        rawtime = f"{time_text('fact_time')} as rawtime"
-        return present_rows(self.table).selectExpr("entity", "attribute", rawtime, "value", "landed_at")
-
-
-def merge_latest(table: KeyedTable, rows: DataFrame, batch: int, clock: str, tombstone: str) -> None:
-    """Let the ``value`` that is highest by ``clock`` and then by text hold each of the table's keys.
-
-    Only keys with a new winner are written, each with its ``change``: insert, update or, for the tombstone, delete.
-    """
-    if table.has(batch):
-        return
-    keys = table.keys
-    contenders = rows.selectExpr(*keys, f"struct({clock}, value) as version", "false as is_stored")
-    stored = table.read(before=batch, matching=rows.select(*keys))
-    if stored is not None:
-        contenders = contenders.union(stored.selectExpr(*keys, f"struct({clock}, value)", "true"))
-    decided = grouped(contenders, keys, "max(version) as winner", "max(version) filter (where is_stored) as holder")
-    change = f"""case when winner.value = {literal(tombstone)} then 'delete'
-        when holder is null or holder.value = {literal(tombstone)} then 'insert' else 'update' end as change"""
-    changes = decided.where("not winner <=> holder").selectExpr(*keys, "winner.value", f"winner.{clock}", change)
-    table.upsert(changes, batch)
-
-
-def present_rows(table: KeyedTable) -> DataFrame:
-    """What ``merge_latest`` has left in a table, without the deleted keys."""
-    return table.read().where("change != 'delete'").drop("change")
+        present = self.table.read().where(F.col("change") != "delete")
+        return present.select(*SERIES, time_text("fact_time").alias("rawtime"), "value", "landed_at")

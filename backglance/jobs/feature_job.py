@@ -4,14 +4,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, one_of
 from backglance.operators.matrix import feature_matrix, replace_nulls
 from backglance.plans.features import FeaturePlan
 from backglance.plans.settings import JobSettings
 from backglance.sources.delimited import read_fact_files, read_label_files
 from backglance.sources.inputs import prepare_facts, type_labels
-from backglance.sources.lines import IS_OK, check_fact_lines, check_label_lines, read_lines
+from backglance.sources.lines import check_fact_lines, check_label_lines, is_ok, read_lines
 from backglance.sources.storage import cached, write_table
 
 log = logging.getLogger(__name__)
@@ -38,20 +38,24 @@ def write_matrix(
 ) -> DataFrame:
     """Build the matrix, write it in place of any earlier one, and return it as stored.
 
-    A run that stops early leaves the folder without its completion mark; running again cleans up after it.
+    A run that stops early leaves the earlier matrix as it was, and can simply be started again.
     """
     return write_table(replace_nulls(feature_matrix(labels, facts, plan), plan, null_replacement), path)
 
 
 def run_feature_job(spark: SparkSession, settings: JobSettings) -> JobResult:
-    """Run the job on headerless pipe-delimited files. The fact files are parsed once."""
+    """Run the job on headerless pipe-delimited files.
+
+    Text files cannot skip columns, so they are parsed once and the rows that the job or its report needs are cached.
+    """
     plan = settings.plan
     labels = type_labels(read_label_files(spark, settings.labels_path))
     typed = prepare_facts(read_fact_files(spark, settings.facts_path))
-    with cached(typed.where(f"{one_of('attribute', plan.attributes)} or entity is null or fact_time is null")) as facts:
+    is_needed = F.col("attribute").isin(plan.attributes) | F.isnull("entity") | F.isnull("fact_time")
+    with cached(typed.where(is_needed)) as facts:
         faults = count_faults(facts, labels)
         log.info("unusable input rows: %s", faults)
-        named = labels.where("entity is not null")
+        named = labels.dropna(subset="entity")
         return JobResult(write_matrix(named, facts, plan, settings.output_path, settings.null_replacement), faults)
 
 
@@ -62,22 +66,28 @@ def run_on_raw_files(
 
     Headers may stand anywhere, and label lines may differ in width: their further fields come out as ``extras``.
     """
-    fact_lines = check_fact_lines(read_lines(spark, facts_path, "pipe"))
     label_lines = check_label_lines(read_lines(spark, labels_path, "pipe"))
-    is_label = "entity is not null and verdict not in ('blank', 'header')"
-    needed = fact_lines.where(f"{one_of('attribute', plan.attributes)} or not {IS_OK}")
-    with cached(needed.selectExpr("* except (line, rawtime)", f"if({IS_OK}, null, line) as line")) as fact_lines:
-        rejected_facts = fact_lines.where(f"not {IS_OK}").selectExpr("'facts' as input", "file", "line", "verdict")
-        rejected_labels = label_lines.where(f"not ({is_label})").selectExpr("'labels'", "file", "line", "verdict")
-        write_table(rejected_facts.union(rejected_labels), quarantine_path)
+    is_label = F.isnotnull("entity") & ~F.col("verdict").isin("blank", "header")
+    needed_lines = (
+        check_fact_lines(read_lines(spark, facts_path, "pipe"))
+        .where(F.col("attribute").isin(plan.attributes) | ~is_ok())
+        .withColumn("line", F.when(~is_ok(), F.col("line")))
+        .drop("feed", "rawtime")
+    )
+    with cached(needed_lines) as fact_lines:
+        rejected = _listed("facts", fact_lines.where(~is_ok())).union(_listed("labels", label_lines.where(~is_label)))
+        write_table(rejected, quarantine_path)
         labels = label_lines.where(is_label).select("entity", "extras", "rawtime", "label_time")
-        return write_matrix(labels, fact_lines.where(IS_OK), plan, output_path)
+        return write_matrix(labels, fact_lines.where(is_ok()), plan, output_path)
 
 
 def count_faults(facts: DataFrame, labels: DataFrame) -> InputFaults:
-    rows = facts.selectExpr("true as is_fact", "entity", "fact_time as time")
-    rows = rows.union(labels.selectExpr("false", "entity", "label_time"))
-    counts = (
-        f"count_if({side} and {field} is null)" for side in ("is_fact", "not is_fact") for field in ("entity", "time")
-    )
-    return InputFaults(*grouped(rows, [], *counts).first())
+    rows = facts.select(F.lit(True).alias("is_fact"), "entity", F.col("fact_time").alias("time"))
+    rows = rows.union(labels.select(F.lit(False), "entity", "label_time"))
+    sides = F.col("is_fact"), ~F.col("is_fact")
+    counts = (F.count_if(side & F.isnull(field)) for side in sides for field in ("entity", "time"))
+    return InputFaults(*rows.agg(*counts).first())
+
+
+def _listed(input_name: str, lines: DataFrame) -> DataFrame:
+    return lines.select(F.lit(input_name).alias("input"), "file", "line", "verdict")

@@ -3,10 +3,11 @@
 Every line ends up either in the result or in a quarantine table with its ``reason``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from backglance.sources.batches import BatchTable
-from backglance.sources.lines import IS_OK, check_fact_lines, check_label_lines, write_lines
+from backglance.sources.lines import OK, check_fact_lines, check_label_lines, is_ok, write_lines
 from backglance.sources.storage import cached, write_table
 
 LINE = ["file_id", "line_no"]
@@ -19,8 +20,9 @@ def load_fact_lines(lines: DataFrame, folder: str) -> DataFrame:
     """
     facts, quarantine = (BatchTable(lines.sparkSession, f"{folder}/{name}") for name in ("facts", "quarantine"))
     with cached(check_fact_lines(lines)) as checked:
+        accepted = checked.where(is_ok()).select(*LINE, "entity", "attribute", "value", "value_num", "fact_time")
         _add_new_lines(quarantine, _rejected(checked))
-        _add_new_lines(facts, checked.where(IS_OK).select(*LINE, "entity", "attribute", "value", "value_num", "fact_time"))
+        _add_new_lines(facts, accepted)
     return facts.read()
 
 
@@ -29,9 +31,9 @@ def load_label_lines(lines: DataFrame, folder: str) -> DataFrame:
     labels, quarantine = (BatchTable(lines.sparkSession, f"{folder}/{name}") for name in ("labels", "quarantine"))
     with cached(check_label_lines(lines)) as checked:
         _add_new_lines(quarantine, _rejected(checked))
-        _add_new_lines(labels, checked.where(IS_OK).select(*LINE, "entity", "label_time", "extras"))
-    verdicts = quarantine.read().selectExpr(*LINE, "reason as verdict")
-    return verdicts.unionByName(labels.read().selectExpr("*", "'ok' as verdict"), allowMissingColumns=True)
+        _add_new_lines(labels, checked.where(is_ok()).select(*LINE, "entity", "label_time", "extras"))
+    verdicts = quarantine.read().select(*LINE, F.col("reason").alias("verdict"))
+    return verdicts.unionByName(labels.read().withColumn("verdict", F.lit(OK)), allowMissingColumns=True)
 
 
 def convert_archive(lines: DataFrame, folder: str) -> DataFrame:
@@ -40,23 +42,26 @@ def convert_archive(lines: DataFrame, folder: str) -> DataFrame:
     Returns each converted line with the line it came from. A field with both a pipe and a double quote cannot be
     written in the pipe layout; its line is quarantined as ``unquotable``.
     """
-    fields = "entity", "attribute", "coalesce(value, '')"
-    unquotable = " or ".join(f"""(contains({field}, '|') and contains({field}, '"'))""" for field in fields)
-    written = ", ".join(f"""if(contains({field}, '|'), concat('"', {field}, '"'), {field})""" for field in fields)
-    converted = check_fact_lines(lines.where("feed = 'comma'")).selectExpr(
+    fields = F.array("entity", "attribute", F.coalesce("value", F.lit("")), F.concat("rawtime", F.lit(" 00:00:00")))
+    is_unquotable = F.exists(fields, lambda field: field.contains("|") & field.contains('"'))
+    converted = check_fact_lines(lines.where(F.col("feed") == "comma")).select(
         *LINE,
         "line",
-        f"if({IS_OK} and ({unquotable}), 'unquotable', verdict) as verdict",
-        f"concat_ws('|', {written}, concat(rawtime, ' 00:00:00')) as converted",
+        F.when(is_ok() & is_unquotable, "unquotable").otherwise(F.col("verdict")).alias("verdict"),
+        F.array_join(F.transform(fields, _quoted_if_needed), "|").alias("converted"),
     )
     with cached(converted):
-        write_lines(converted.where(IS_OK), "converted", f"{folder}/converted")
+        write_lines(converted.where(is_ok()), "converted", f"{folder}/converted")
         write_table(_rejected(converted), f"{folder}/quarantine")
-        return write_table(converted.where(IS_OK).select(*LINE, "converted"), f"{folder}/origins")
+        return write_table(converted.where(is_ok()).select(*LINE, "converted"), f"{folder}/origins")
+
+
+def _quoted_if_needed(field: Column) -> Column:
+    return F.when(field.contains("|"), F.concat(F.lit('"'), field, F.lit('"'))).otherwise(field)
 
 
 def _rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(f"not {IS_OK}").selectExpr(*LINE, "line", "verdict as reason")
+    return checked.where(~is_ok()).select(*LINE, "line", F.col("verdict").alias("reason"))
 
 
 def _add_new_lines(table: BatchTable, rows: DataFrame) -> None:

@@ -5,48 +5,103 @@ They differ from the standard ones in three ways:
 * ``min``, ``max``, ``first`` and ``last`` are text, and extremes are in text order, so ``"9"`` exceeds ``"10"``;
 * a label that occurs ``k`` times takes each of its facts ``k`` times;
 * ``stddev`` of one number and ``skew`` of equal numbers are NaN instead of null.
+
+The facts are never actually repeated: each formula scales its summaries by the point's column ``copies``.
 """
 
-from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import (
     EARLIEST_TEXT,
+    GREATEST,
     LATEST_TEXT,
-    SKEW,
+    LEAST,
+    SHAPE,
     SPREAD,
     STANDARD,
     TOTAL,
     VALUES,
     Aggregate,
     Formula,
-    for_both_kinds,
+    population_skew,
+    value_of,
 )
-from backglance.functions.sql import grouped, identifier
+from backglance.functions.columns import aliased, as_column, one_row_each, quoted, record
+from backglance.functions.parsing import as_number
 from backglance.functions.statistics import Max, Min, Spread
 from backglance.operators.matrix import point_features
-from backglance.operators.windows import POINT
-from backglance.plans.features import FeaturePlan
-from backglance.sources.inputs import IS_POINT
+from backglance.plans.features import FeaturePlan, PlanError
+from backglance.sources.inputs import POINT
+
+NAN = float("nan")
+
+# Two numbers differ if they are further apart than this, relatively and absolutely; less may be rounding.
+TOLERANCE = 1e-6
+
+
+def _stddev(spread: Column) -> Column:
+    copies = F.col("copies")
+    n = copies * spread.n
+    return F.when(n == 1, NAN).otherwise(F.sqrt(copies * Spread.squares(spread) / (n - 1)))
+
+
+def _skew(shape: Column, least: Column, greatest: Column) -> Column:
+    return F.when(least == greatest, NAN).otherwise(population_skew(shape, least, greatest))
+
 
-# The facts are never actually repeated: each formula scales its summaries by the point's column ``copies``.
-_STDDEV = f"if(copies * {{0}}.n = 1, double('NaN'), sqrt(copies * {Spread.squares('{0}')} / (copies * {{0}}.n - 1)))"
 _LEGACY = STANDARD.plus(
-    Aggregate("min", Formula("{0}", [Min("value")])),
-    Aggregate("max", Formula("{0}", [Max("value")])),
-    Aggregate("sum", Formula("copies * {0}", [TOTAL])),
-    Aggregate("stddev", Formula(_STDDEV, [SPREAD])),
-    Aggregate("skew", Formula(f"if({{1}} = {{2}}, double('NaN'), {SKEW.template})", SKEW.statistics)),
-    for_both_kinds("count", Formula("copies * {0}", [VALUES], empty="0")),
-    for_both_kinds("first", Formula("{0}.value", [EARLIEST_TEXT])),
-    for_both_kinds("last", Formula("{0}.value", [LATEST_TEXT])),
+    Aggregate("min", Formula([Min("value")])),
+    Aggregate("max", Formula([Max("value")])),
+    Aggregate("sum", Formula([TOTAL], lambda total: F.col("copies") * total)),
+    Aggregate("stddev", Formula([SPREAD], _stddev)),
+    Aggregate("skew", Formula([SHAPE, LEAST, GREATEST], _skew)),
+    Aggregate.for_both_kinds("count", Formula([VALUES], lambda n: F.col("copies") * n, empty=0)),
+    Aggregate.for_both_kinds("first", value_of(EARLIEST_TEXT)),
+    Aggregate.for_both_kinds("last", value_of(LATEST_TEXT)),
 )
 
 
-def legacy_matrix(labels: DataFrame, facts: DataFrame, features: str, aggregates: str, windows: Iterable[int]) -> DataFrame:
-    """One row per label row with a valid time. The last three arguments are those of ``FeaturePlan.grid``."""
-    plan = FeaturePlan.grid(features, aggregates, windows, catalog=_LEGACY)
-    labels = labels.where(IS_POINT)
-    matrix = labels.join(point_features(grouped(labels, POINT, "count(*) as copies"), facts, plan), POINT)
-    return matrix.select(*(identifier(name) for name in labels.columns + plan.names if name != "label_time"))
+def legacy_matrix(labels: DataFrame, facts: DataFrame, plan: FeaturePlan) -> DataFrame:
+    """One row per label row with a valid time, with the legacy version of a plan of standard aggregates."""
+    features = point_features(_counted_points(labels), facts, _legacy_plan(plan))
+    own_columns = [name for name in labels.columns if name != "label_time"]
+    return labels.join(features, POINT).select(*map(quoted, own_columns + plan.names))
+
+
+def legacy_differences(labels: DataFrame, facts: DataFrame, plan: FeaturePlan) -> DataFrame:
+    """Per ``feature``: in how many of the ``n_rows`` label rows a model would see a new value after switching.
+
+    A feature with no ``n_changed`` can move to the standard semantics without retraining. Legacy text counts as the
+    number that it spells. Both versions come from one pass over the facts.
+    """
+    old_names = {name: f"legacy {name}" for name in plan.names}
+    legacy = FeaturePlan(tuple(replace(column, name=old_names[column.name]) for column in _legacy_plan(plan)))
+    both = point_features(_counted_points(labels), facts, plan + legacy)
+    types = dict(both.dtypes)
+
+    def differs(name: str) -> Column:
+        new, old = as_column(name), as_column(old_names[name])
+        if types[name] == "string":
+            return ~new.eqNullSafe(old)
+        old_number = as_number(old) if types[old_names[name]] == "string" else old
+        is_far = F.abs(old_number - new) > TOLERANCE * (1 + F.abs(new))
+        return F.coalesce(is_far, new.isNotNull() | old.isNotNull())
+
+    cells = (record(feature=F.lit(name), differs=differs(name)) for name in plan.names)
+    n_rows, n_changed = F.sum("copies"), F.sum(F.when(F.col("differs"), F.col("copies")).otherwise(0))
+    figures = {"n_rows": n_rows, "n_changed": n_changed, "changed_share": n_changed / n_rows}
+    return both.select("copies", one_row_each(cells)).groupBy("feature").agg(*aliased(figures))
+
+
+def _counted_points(labels: DataFrame) -> DataFrame:
+    return labels.groupBy(*POINT).agg(F.count("*").alias("copies"))
+
+
+def _legacy_plan(plan: FeaturePlan) -> FeaturePlan:
+    others = sorted({column.aggregate.name for column in plan if column.aggregate not in STANDARD.values()})
+    if others:
+        raise PlanError(f"there is no legacy version of {', '.join(others)}")
+    return FeaturePlan(tuple(replace(column, aggregate=_LEGACY[column.aggregate.name]) for column in plan))

@@ -1,21 +1,25 @@
 """Keeping a stored matrix up to date without rebuilding it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import VALUES
+from backglance.functions.columns import quoted
 from backglance.functions.parsing import as_time
-from backglance.functions.sql import identifier, one_of
 from backglance.operators.matrix import feature_matrix, point_features
 from backglance.operators.pairs import reachable_facts
-from backglance.operators.windows import POINT, summarise_windows
+from backglance.operators.windows import summarise_windows
 from backglance.plans.features import FeaturePlan
 from backglance.sources.batches import KeyedTable
-from backglance.sources.inputs import IS_POINT
+from backglance.sources.inputs import POINT, label_points
 from backglance.sources.storage import cached
 
 
 class StoredMatrix:
-    """A table with one row per label point, built once and then refreshed as labels and late facts arrive."""
+    """A table with one row per label point, built once and then refreshed as labels and late facts arrive.
+
+    Each stored row notes the version that it was ``added_in`` and the one that it was last ``computed_in``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, plan: FeaturePlan):
         self.table = KeyedTable(spark, path, POINT)
@@ -23,7 +27,7 @@ class StoredMatrix:
 
     def build(self, points: DataFrame, facts: DataFrame) -> None:
         """Store version 0."""
-        stamped = points.selectExpr(*POINT, "0 as added_in", "0 as computed_in")
+        stamped = points.select(*POINT).withColumns({"added_in": F.lit(0), "computed_in": F.lit(0)})
         self.table.upsert(point_features(stamped, facts, self.plan), 0)
 
     def refresh(self, version: int, new_points: DataFrame, new_facts: DataFrame, all_facts: DataFrame) -> None:
@@ -34,25 +38,27 @@ class StoredMatrix:
         if self.table.has(version):
             return
         stored = self.table.read(before=version).select(*POINT, "added_in")
-        added = new_points.where(IS_POINT).select(*POINT).distinct().join(stored, POINT, "anti")
-        values = new_facts.where(f"value is not null and {one_of('attribute', self.plan.attributes)}")
-        reached = summarise_windows(stored, values, self.plan.windows, {"n": VALUES}, by=[])
-        stale = added.selectExpr("*", f"{version} as added_in").union(reached.select(*POINT, "added_in"))
-        with cached(stale.selectExpr("*", f"{version} as computed_in")) as points:
-            facts = reachable_facts(points, all_facts, self.plan.windows)
-            self.table.upsert(point_features(points, facts, self.plan), version)
+        added = label_points(new_points).join(stored, POINT, "anti").withColumn("added_in", F.lit(version))
+        values = new_facts.where(F.isnotnull("value") & F.col("attribute").isin(self.plan.attributes))
+        reached = summarise_windows(stored, values, self.plan.windows, {"n": VALUES}, by=[]).select(*stored.columns)
+        with cached(added.unionByName(reached).withColumn("computed_in", F.lit(version))) as stale:
+            facts = reachable_facts(stale, all_facts, self.plan.windows)
+            self.table.upsert(point_features(stale, facts, self.plan), version)
 
     def read(self) -> DataFrame:
         """The matrix, with ``row_state`` saying what the latest version did: inserted, updated or kept."""
         latest = self.table.next_batch() - 1
-        state = f"case {latest} when added_in then 'inserted' when computed_in then 'updated' else 'kept' end"
-        return self.table.read().selectExpr("* except (added_in, computed_in)", f"{state} as row_state")
+        state = (
+            F.when(F.col("added_in") == latest, "inserted")
+            .when(F.col("computed_in") == latest, "updated")
+            .otherwise("kept")
+        )
+        return self.table.read().withColumn("row_state", state).drop("added_in", "computed_in")
 
 
 def extend_matrix(stored: DataFrame, facts: DataFrame, plan: FeaturePlan) -> DataFrame:
     """Give a stored matrix all of the plan's columns, in the plan's order, computing only those that it lacks."""
-    labels = stored.selectExpr("*", f"{as_time('rawtime')} as label_time")
-    planned = set(plan.names)
-    own_columns = [name for name in stored.columns if name not in planned]
+    labels = stored.withColumn("label_time", as_time(F.col("rawtime")))
+    own_columns = stored.drop(*plan.names).columns
     extended = feature_matrix(labels, facts, plan.without(stored.columns))
-    return extended.select(*map(identifier, own_columns + plan.names))
+    return extended.select(*map(quoted, own_columns + plan.names))

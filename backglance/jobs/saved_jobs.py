@@ -7,8 +7,9 @@ from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, identifier
+from backglance.functions.columns import quoted
 from backglance.operators.matrix import feature_matrix, replace_nulls
 from backglance.plans.features import FeatureColumn, FeaturePlan, PlanError
 from backglance.plans.settings import JobSettings, saved_options
@@ -36,16 +37,16 @@ def run_saved_jobs(configs: DataFrame, labels: DataFrame, facts: DataFrame, fold
     wanted = dict.fromkeys(_definition(column) for job in jobs.values() for column in job.plan)
     shared_names = {definition: f"shared_{index}" for index, definition in enumerate(wanted)}
     shared_plan = FeaturePlan(tuple(replace(definition, name=name) for definition, name in shared_names.items()))
-    own_columns = [identifier(name) for name in labels.columns if name != "label_time"]
+    own_columns = [quoted(name) for name in labels.columns if name != "label_time"]
 
     with cached(feature_matrix(labels, facts, shared_plan)) as shared:
-        null_counts = (f"count_if({name} is null) as {name}" for name in shared_plan.names)
-        counts = grouped(shared, [], "count(*) as n_rows", *null_counts).first()
+        null_counts = (F.count_if(F.isnull(name)).alias(name) for name in shared_plan.names)
+        counts = shared.agg(F.count("*").alias("n_rows"), *null_counts).first()
 
         @inheritable_thread_target(spark)
         def deliver(name: str, job: JobSettings) -> tuple:
             sources = {column.name: shared_names[_definition(column)] for column in job.plan}
-            matrix = shared.selectExpr(*own_columns, *(f"{old} as {identifier(new)}" for new, old in sources.items()))
+            matrix = shared.select(*own_columns, *(F.col(old).alias(new) for new, old in sources.items()))
             write_table(replace_nulls(matrix, job.plan, job.null_replacement), matrix_path(folder, name))
             return name, True, job.plan.names, counts.n_rows, sum(counts[old] for old in sources.values()), None
 

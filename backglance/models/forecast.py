@@ -2,13 +2,14 @@
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.parsing import is_finite
-from backglance.functions.sql import grouped
+from backglance.functions.columns import computed_once, is_finite
 from backglance.functions.times import month_number
-from backglance.models.inputs import Moments, signed_log, weighted_sum
+from backglance.models.inputs import signed_log, weighted_sum
+from backglance.models.moments import Moments
+from backglance.operators.matrix import as_array
 from backglance.sources.storage import checkpoint
 
 ACTIVE_MONTHS = 6
@@ -16,6 +17,9 @@ HISTORY_MONTHS = 12
 TRAINING_MONTHS = 18
 PENALTY = 0.01
 
+RECENT_LEVELS = [f"level_{ago}" for ago in range(1, ACTIVE_MONTHS + 1)]
+INPUTS = [*RECENT_LEVELS, "year_level", "half_year_count", "year_count", "half_year_total", "year_total"]
+
 
 def forecast_levels(facts: DataFrame, first_month: date, n_months: int) -> DataFrame:
     """One row per ``target_month`` and entity with a number in the six months before it.
@@ -24,49 +28,53 @@ def forecast_levels(facts: DataFrame, first_month: date, n_months: int) -> DataF
     that of the month before, and ``forecast`` a ridge regression's estimate from the twelve months before. The
     regression learns only from months before ``first_month``; without any, the recent average stands in for it.
     """
-    first = first_month.year * 12 + first_month.month - 1
-    recent = [f"level_{ago}" for ago in range(1, ACTIVE_MONTHS + 1)]
-    inputs = [*recent, "year_level", "half_year_count", "year_count", "half_year_total", "year_total"]
+    first, target = first_month.year * 12 + first_month.month - 1, F.col("target")
     cases = checkpoint(_cases(facts, first - TRAINING_MONTHS, first + n_months - 1))
-    usable = " and ".join(is_finite(name) for name in [*inputs, "level_0"])
-    moments = Moments.of(cases.where(f"target < {first} and {usable}"), [*inputs, "level_0"])
-    if moments.n:
-        intercept, weights = moments.ridge(inputs, "level_0", PENALTY)
-        estimate = weighted_sum(inputs, weights, intercept)
-    else:
-        estimate = weighted_sum(recent, np.full(ACTIVE_MONTHS, 1 / ACTIVE_MONTHS))
-    return cases.where(f"target >= {first}").selectExpr(
+    estimate = _fit(cases.where(target < first))
+    return cases.where(target >= first).select(
         "entity",
-        "format_string('%04d-%02d', target div 12, target % 12 + 1) as target_month",
-        "level_0 as actual",
-        "level_1 as previous",
-        f"if({is_finite(estimate)}, {estimate}, 0) as forecast",
+        F.format_string("%04d-%02d", F.floor(target / 12), target % 12 + 1).alias("target_month"),
+        F.col("level_0").alias("actual"),
+        F.col("level_1").alias("previous"),
+        F.when(is_finite(estimate), estimate).otherwise(0.0).alias("forecast"),
     )
 
 
+def _fit(cases: DataFrame) -> Column:
+    names = [*INPUTS, "level_0"]
+    moments = Moments.of(cases.where(F.forall(as_array(names), is_finite)), names)
+    if moments.n == 0:
+        return weighted_sum(RECENT_LEVELS, [1 / ACTIVE_MONTHS] * ACTIVE_MONTHS)
+    intercept, weights = moments.ridge(INPUTS, "level_0", PENALTY)
+    return weighted_sum(INPUTS, weights, intercept)
+
+
 def _cases(facts: DataFrame, first_target: int, last_target: int) -> DataFrame:
     """Facts are summed per month first; each monthly sum then goes to the thirteen targets that can see it."""
-    numbers = facts.where("entity is not null and value_num is not null")
-    dated = numbers.selectExpr("entity", "value_num", f"{month_number('fact_time')} as month")
-    needed = dated.where(f"month between {first_target - HISTORY_MONTHS} and {last_target}")
-    months = grouped(needed, ["entity", "month"], "sum(value_num) as total", "count(*) as n")
+    dated = facts.select("entity", "value_num", month_number("fact_time").alias("month"))
+    ago = F.col("ago")
     seen = (
-        months.selectExpr("*", f"{signed_log('total')} as level", f"explode(sequence(0, {HISTORY_MONTHS})) as ago")
-        .selectExpr("*", "month + ago as target")
-        .where(f"target between {first_target} and {last_target}")
+        computed_once(dated, "value_num", "month")
+        .where(F.col("month").between(first_target - HISTORY_MONTHS, last_target))
+        .dropna()
+        .groupBy("entity", "month")
+        .agg(F.sum("value_num").alias("total"), F.count("*").alias("n"))
+        .repartition("entity")
+        .withColumn("level", signed_log("total"))
+        .withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_MONTHS))))
+        .withColumn("target", F.col("month") + ago)
+        .where(F.col("target").between(first_target, last_target))
     )
 
-    def past(column: str, length: int) -> str:
-        return f"sum(if(ago between 1 and {length}, {column}, 0))"
+    def summed(name: str, nearest: int, furthest: int) -> Column:
+        return F.sum(F.when(ago.between(nearest, furthest), F.col(name)).otherwise(0))
 
-    cases = grouped(
-        seen,
-        ["entity", "target"],
-        *(f"sum(if(ago = {ago}, level, 0)) as level_{ago}" for ago in range(ACTIVE_MONTHS + 1)),
-        f"{past('level', HISTORY_MONTHS)} / {HISTORY_MONTHS} as year_level",
-        f"log1p({past('n', ACTIVE_MONTHS)}) as half_year_count",
-        f"log1p({past('n', HISTORY_MONTHS)}) as year_count",
-        f"{signed_log(past('total', ACTIVE_MONTHS))} as half_year_total",
-        f"{signed_log(past('total', HISTORY_MONTHS))} as year_total",
+    cases = seen.groupBy("entity", "target").agg(
+        *(summed("level", months, months).alias(f"level_{months}") for months in range(ACTIVE_MONTHS + 1)),
+        (summed("level", 1, HISTORY_MONTHS) / HISTORY_MONTHS).alias("year_level"),
+        F.log1p(summed("n", 1, ACTIVE_MONTHS)).alias("half_year_count"),
+        F.log1p(summed("n", 1, HISTORY_MONTHS)).alias("year_count"),
+        signed_log(summed("total", 1, ACTIVE_MONTHS)).alias("half_year_total"),
+        signed_log(summed("total", 1, HISTORY_MONTHS)).alias("year_total"),
     )
-    return cases.where("half_year_count > 0")
+    return cases.where(F.col("half_year_count") > 0)

@@ -1,19 +1,25 @@
 """Linear models that carry their feature plan with them."""
 
 import json
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import BUILT_IN, Catalog
-from backglance.functions.sql import double, grouped, identifier
-from backglance.models.inputs import Moments, weighted_sum, with_vector
+from backglance.functions.columns import quoted
+from backglance.models.inputs import logistic, weighted_sum, with_vector
+from backglance.models.moments import Moments
 from backglance.plans.features import FeaturePlan
-from backglance.sources.storage import Location
+from backglance.sources.location import Location
 
-_INVERSE_LINKS = {"logit": "1 / (1 + exp(-{}))", "log": "exp({})"}
+# Training makes dozens of quick passes; smaller partitions would spend them on scheduling.
+TRAINING_ROWS_PER_TASK = 250_000
+
+_INVERSE_LINKS = {"logit": logistic, "log": F.exp}
 
 
 @dataclass(frozen=True)
@@ -27,22 +33,18 @@ class LinearModel:
     n_train: int
     fills: Mapping[str, float] = field(default_factory=dict)
 
-    def prediction(self) -> str:
-        """The model as a SQL expression."""
-        inputs = [
-            f"coalesce({identifier(name)}, {double(self.fills[name])})" if name in self.fills else identifier(name)
-            for name in self.weights
-        ]
-        return _INVERSE_LINKS[self.link].format(weighted_sum(inputs, list(self.weights.values()), self.intercept))
+    def prediction(self) -> Column:
+        inputs = [F.coalesce(quoted(name), F.lit(self.fills.get(name))) for name in self.weights]
+        return _INVERSE_LINKS[self.link](weighted_sum(inputs, list(self.weights.values()), self.intercept))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its feature settings as a new JSON file."""
-        Location(spark, path).write_text(json.dumps({**vars(self), "plan": self.plan.to_records()}, indent=1))
+        Location(spark, path).write_text(json.dumps(vars(self) | {"plan": self.plan.to_records()}, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, catalog: Catalog = BUILT_IN) -> "LinearModel":
         saved = json.loads(Location(spark, path).read_text())
-        return cls(**{**saved, "plan": FeaturePlan.from_records(saved["plan"], catalog)})
+        return cls(**saved | {"plan": FeaturePlan.from_records(saved["plan"], catalog)})
 
 
 def fit_outcome(inputs: DataFrame, plan: FeaturePlan, penalty: float) -> LinearModel | None:
@@ -50,24 +52,26 @@ def fit_outcome(inputs: DataFrame, plan: FeaturePlan, penalty: float) -> LinearM
 
     Rows with a missing outcome or input are skipped. None unless both outcomes remain. Cache ``inputs`` first.
     """
-    complete = inputs.dropna(subset=["outcome", *map(identifier, plan.names)])
-    n_train, n_bad = grouped(complete, [], "count(*)", "count_if(outcome = 1)").first()
+    complete = inputs.dropna(subset=["outcome", *map(quoted, plan.names)])
+    n_train, n_bad = complete.agg(F.count("*"), F.count_if(F.col("outcome") == 1)).first()
     if n_bad in (0, n_train):
         return None
+    examples = with_vector(complete, plan.names).select("features", "outcome")
+    # MLlib's penalty is half of ``regParam`` times the squared weights.
     trainer = LogisticRegression(labelCol="outcome", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=200)
-    fitted = trainer.fit(with_vector(complete, plan.names).select("features", "outcome"))
+    fitted = trainer.fit(examples.coalesce(math.ceil(n_train / TRAINING_ROWS_PER_TASK)))
     return LinearModel(plan, "logit", fitted.intercept, _by_name(plan, fitted.coefficients.toArray()), n_train)
 
 
 def fit_loss(inputs: DataFrame, plan: FeaturePlan, penalty: float) -> LinearModel | None:
     """Ridge regression of the logarithm of ``loss`` over the complete rows with a positive one; None without any."""
-    complete = inputs.where("loss > 0").dropna(subset=list(map(identifier, plan.names)))
-    moments = Moments.of(complete.selectExpr("*", "ln(loss) as log_loss"), [*plan.names, "log_loss"])
+    complete = inputs.where(F.col("loss") > 0).dropna(subset=list(map(quoted, plan.names)))
+    moments = Moments.of(complete.withColumn("log_loss", F.log("loss")), [*plan.names, "log_loss"])
     if moments.n == 0:
         return None
     intercept, weights = moments.ridge(plan.names, "log_loss", penalty)
     return LinearModel(plan, "log", intercept, _by_name(plan, weights), moments.n)
 
 
-def _by_name(plan: FeaturePlan, weights) -> dict[str, float]:
-    return dict(zip(plan.names, map(float, weights)))
+def _by_name(plan: FeaturePlan, weights: Iterable[float]) -> dict[str, float]:
+    return dict(zip(plan.names, map(float, weights), strict=True))

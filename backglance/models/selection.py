@@ -1,150 +1,48 @@
-"""Choosing features and job configurations by how well they explain the outcome.
+"""Choosing the few features that together explain the outcome best.
 
-Any least-squares fit follows from the columns' moments. The rows are therefore read a fixed number of times,
-however many candidates are tried.
+Any least-squares fit follows from the columns' moments, so the rows are read once however many fits are tried.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from datetime import datetime
-from itertools import combinations, product
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from backglance.functions.aggregates import STANDARD
-from backglance.functions.sql import identifier, timestamp
-from backglance.models.inputs import Moments, column_means, model_inputs, weighted_sum
-from backglance.models.risk import area_under_roc
-from backglance.operators.windows import POINT
-from backglance.plans.features import Feature, FeaturePlan
-from backglance.reports.inputs import scan_types
-from backglance.sources.storage import cached, small_table
+from backglance.models.inputs import model_inputs
+from backglance.models.moments import Moments
+from backglance.plans.features import FeaturePlan
+from backglance.sources.inputs import POINT
+from backglance.sources.storage import small_table
 
+# Candidates whose gains are this close count as tied.
 TIE = 1e-9
 
 # A candidate with less than this share of its variance left is a combination of the chosen ones.
 COLLINEAR = 1e-10
 
-SEARCH_PENALTY = 0.001
-SEARCH_REPORT = (
-    "place int, static_features string, dynamic_features string, window string, n_columns int, "
-    "validation_error double, test_error double, test_auc double"
-)
-
 
 def select_forwards(outcomes: DataFrame, facts: DataFrame, plan: FeaturePlan, steps: int) -> DataFrame:
     """Add, one ``step`` at a time, the ``feature`` that raises ``r2`` most; ties go to the least name.
 
     Missing features count as 0. There are no rows unless both outcomes occur.
     """
-    known = outcomes.where("outcome is not null").select(*POINT, "outcome")
-    names = sorted(plan.names)
-    with cached(model_inputs(known, facts, plan).fillna(0)) as inputs:
-        covariance = Moments.of(inputs, [*names, "outcome"]).covariance
-    chosen = zip(range(1, steps + 1), _greedy_order(covariance))
-    rows = [(step, names[index], r2) for step, (index, r2) in chosen]
+    known, names = outcomes.dropna(subset="outcome").select(*POINT, "outcome"), sorted(plan.names)
+    covariance = Moments.of(model_inputs(known, facts, plan).fillna(0), [*names, "outcome"]).covariance
+    chosen = islice(_greedy_order(covariance), steps)
+    rows = [(step, names[index], r2) for step, (index, r2) in enumerate(chosen, start=1)]
     return small_table(outcomes.sparkSession, rows, "step int, feature string, r2 double")
 
 
 def _greedy_order(covariance: np.ndarray) -> Iterator[tuple[int, float]]:
     """After each choice, that column is regressed out of all others and of the target, which is the last."""
-    left, open_places, r2 = covariance.copy(), list(range(len(covariance) - 1)), 0.0
-    while open_places and covariance[-1, -1] > 0:
-        free = {i for i in open_places if left[i, i] > COLLINEAR * covariance[i, i]}
-        gains = {i: left[i, -1] ** 2 / left[i, i] / covariance[-1, -1] if i in free else 0.0 for i in open_places}
-        best = next(i for i in open_places if gains[i] >= max(gains.values()) - TIE)
+    left, unchosen, r2 = covariance.copy(), list(range(len(covariance) - 1)), 0.0
+    while unchosen and covariance[-1, -1] > 0:
+        free = {i for i in unchosen if left[i, i] > COLLINEAR * covariance[i, i]}
+        gains = {i: left[i, -1] ** 2 / left[i, i] / covariance[-1, -1] if i in free else 0.0 for i in unchosen}
+        best = next(i for i in unchosen if gains[i] >= max(gains.values()) - TIE)
         if best in free:
             left -= np.outer(left[best], left[best]) / left[best, best]
-        open_places.remove(best)
+        unchosen.remove(best)
         r2 += float(gains[best])
         yield best, r2
-
-
-@dataclass(frozen=True)
-class Grid:
-    """The three lists that make a job configuration."""
-
-    attributes: Sequence[str]
-    aggregates: Sequence[str]
-    months: Sequence[int]
-
-    def plan(self) -> FeaturePlan:
-        return FeaturePlan.grid(map(Feature, self.attributes), self.aggregates, self.months, catalog=STANDARD)
-
-    def parts(self, most_attributes: int, most_aggregates: int, most_windows: int) -> Iterator["Grid"]:
-        """Every smaller grid within these sizes."""
-        lists = (self.attributes, most_attributes), (self.aggregates, most_aggregates), (self.months, most_windows)
-        choices = ([c for size in range(1, most + 1) for c in combinations(items, size)] for items, most in lists)
-        return (Grid(*choice) for choice in product(*choices))
-
-    def settings(self) -> tuple[str, str, str]:
-        """The values for static-features, dynamic-features and window."""
-        features = ",".join(f"{name}:double" for name in self.attributes)
-        return features, ",".join(self.aggregates), ",".join(map(str, self.months))
-
-
-def busiest_numeric_attributes(facts: DataFrame, top: int) -> list[str]:
-    """The continuous attributes with the most numbers, among those whose name can be written in a job's settings."""
-    usable = scan_types(facts).where("kind = 'continuous' and attribute rlike '^[A-Za-z0-9_]+$'")
-    ranked = usable.orderBy(F.expr("-(n_integer + n_fraction)"), "attribute").select("attribute").take(top)
-    return sorted({name.lower(): name for (name,) in reversed(ranked)}.values())
-
-
-def search_configurations(
-    outcomes: DataFrame,
-    facts: DataFrame,
-    space: Grid,
-    validate_from: datetime,
-    test_from: datetime,
-    most: tuple[int, int, int] = (3, 2, 2),
-    top: int = 10,
-) -> DataFrame:
-    """The ``top`` configurations within ``space`` that have at most ``most`` attributes, aggregates and windows.
-
-    Each gets a linear model of the outcome, fitted on the points before ``validate_from`` and ranked by its mean
-    squared error on those up to ``test_from``. The later points play no part in the choice, so the test error and
-    the area under the ROC curve measured on them are honest.
-    """
-    spark = outcomes.sparkSession
-    if not space.attributes:
-        return small_table(spark, [], SEARCH_REPORT)
-    names = space.plan().names
-    part = f"int(label_time >= {timestamp(validate_from)}) + int(label_time >= {timestamp(test_from)}) as part"
-    known = outcomes.where("outcome is not null").selectExpr(*POINT, "outcome", part)
-    with cached(model_inputs(known, facts, space.plan())) as inputs:
-        fills = column_means(inputs.where("part = 0"), names)
-        filled = inputs.fillna({identifier(name): fill for name, fill in fills.items()})
-        fit, validation, test = (Moments.of(filled.where(f"part = {no}"), [*names, "outcome"]) for no in range(3))
-        if not fit.n or not validation.n:
-            return small_table(spark, [], SEARCH_REPORT)
-        trials = [_Trial.fitted(grid, fit) for grid in space.parts(*most)]
-        finalists = sorted(trials, key=lambda trial: (trial.error(validation), len(trial.names)))[:top]
-        scores = f"posexplode(array({', '.join(trial.score() for trial in finalists)})) as (finalist, score)"
-        areas = dict(area_under_roc(filled.where("part = 2").selectExpr("outcome", scores), ["finalist"]).collect())
-    rows = [
-        (no + 1, *t.grid.settings(), len(t.names), t.error(validation), t.error(test) if test.n else None, areas.get(no))
-        for no, t in enumerate(finalists)
-    ]
-    return small_table(spark, rows, SEARCH_REPORT)
-
-
-@dataclass(frozen=True)
-class _Trial:
-    grid: Grid
-    names: list[str]
-    intercept: float
-    weights: np.ndarray
-
-    @classmethod
-    def fitted(cls, grid: Grid, moments: Moments) -> "_Trial":
-        names = grid.plan().names
-        return cls(grid, names, *moments.ridge(names, "outcome", SEARCH_PENALTY))
-
-    def error(self, moments: Moments) -> float:
-        return moments.squared_error(self.names, "outcome", self.intercept, self.weights)
-
-    def score(self) -> str:
-        """The model's value squeezed into (0, 1), which keeps the order of the rows."""
-        return f"1 / (1 + exp(-{weighted_sum([identifier(name) for name in self.names], self.weights, self.intercept)}))"

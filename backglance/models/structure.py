@@ -7,12 +7,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backglance.functions.sql import double, identifier, literal
-from backglance.models.inputs import Moments, column_means, model_inputs, weighted_sum, with_vector
+from backglance.functions.columns import as_column
+from backglance.models.inputs import column_means, model_inputs, weighted_sum, with_vector
+from backglance.models.moments import Moments
 from backglance.operators.numbering import number_rows
-from backglance.operators.windows import POINT
 from backglance.plans.features import FeaturePlan
-from backglance.sources.inputs import with_rawtime
+from backglance.sources.inputs import POINT, with_rawtime
 from backglance.sources.storage import cached, checkpoint, small_table, write_table
 
 LOADINGS = "component int, feature string, loading double, eigenvalue double, variance_share double"
@@ -28,22 +28,19 @@ def principal_components(
     """
     with cached(model_inputs(points.select(*POINT), facts, plan).fillna(0)) as inputs:
         moments = Moments.of(inputs, plan.names)
-        variances, vectors = np.linalg.eigh(moments.covariance * moments.n / max(moments.n - 1, 1))
-        leading = [
-            (max(float(variances[i]), 0.0), vectors[:, i] * np.sign(vectors[np.abs(vectors[:, i]).argmax(), i]))
-            for i in np.argsort(-variances)[:n_components]
-        ]
-        columns = [identifier(name) for name in plan.names]
+        covariance = moments.covariance * moments.n / max(moments.n - 1, 1)
+        components = dict(enumerate(_eigenpairs(covariance)[:n_components], start=1))
         scores = (
-            f"{weighted_sum(columns, vector, -vector @ moments.mean)} as component_{number}"
-            for number, (_, vector) in enumerate(leading, start=1)
+            weighted_sum(plan.names, vector, -vector @ moments.mean).alias(f"component_{number}")
+            for number, (_, vector) in components.items()
         )
-        write_table(with_rawtime(inputs.selectExpr(*POINT, *scores)), scores_path)
-    total = float(variances.sum())
+        write_table(with_rawtime(inputs.select(*POINT, *scores)), scores_path)
+    total = float(covariance.trace())
     rows = [
         (number, name, float(loading), variance, variance / total)
-        for number, (variance, vector) in enumerate(leading if total > 0 else [], start=1)
-        for name, loading in zip(plan.names, vector)
+        for number, (variance, vector) in components.items()
+        for name, loading in zip(plan.names, vector, strict=True)
+        if total > 0
     ]
     return small_table(points.sparkSession, rows, LOADINGS)
 
@@ -52,7 +49,7 @@ def segment(rows: DataFrame, names: Sequence[str], n_segments: int, seed: int =
     """Add ``segment``, a k-means grouping by the named columns, which must be filled."""
     vectors = with_vector(checkpoint(rows), names)
     if vectors.isEmpty():
-        return rows.selectExpr("*", "0 as segment")
+        return rows.withColumn("segment", F.lit(0))
     clustering = KMeans(k=n_segments, seed=seed, initSteps=5, maxIter=100, tol=1e-3, predictionCol="segment")
     return clustering.fit(vectors).transform(vectors).drop("features")
 
@@ -67,17 +64,22 @@ def rank_anomalies(points: DataFrame, facts: DataFrame, plan: FeaturePlan, shrin
     names = plan.names
     with cached(model_inputs(points.select(*POINT), facts, plan)) as inputs:
         means = column_means(inputs, names)
-        offsets = [f"offset_{index}" for index in range(len(names))]
-        centred = inputs.selectExpr(
-            *POINT, *(f"coalesce({identifier(n)} - {double(means[n])}, 0) as {o}" for n, o in zip(names, offsets))
-        )
-        covariance = Moments.of(centred, offsets).covariance
+        centred = inputs.withColumns({name: F.zeroifnull(as_column(name) - means[name]) for name in names})
+        covariance = Moments.of(centred, names).covariance
         precision = np.linalg.pinv((1 - shrinkage) * covariance + shrinkage * np.diag(np.diag(covariance)))
-        shares = ", ".join(f"{offset} * {weighted_sum(offsets, row)}" for offset, row in zip(offsets, precision))
-        main = f"element_at(array({', '.join(map(literal, names))}), int(array_position(shares, array_max(shares))))"
-        scored = centred.selectExpr(*POINT, f"array({shares}) as shares").selectExpr(
-            *POINT,
-            "sqrt(abs(aggregate(shares, 0d, (a, b) -> a + b))) as score",
-            f"if(array_max(shares) > 0, {main}, null) as main_feature",
-        )
+
+        offsets = [as_column(name) for name in names]
+        shares = F.array(*(offset * weighted_sum(offsets, row) for offset, row in zip(offsets, precision, strict=True)))
+        score = F.sqrt(F.abs(F.aggregate("shares", F.lit(0.0), lambda total, share: total + share)))
+        greatest = F.array_max("shares")
+        main_feature = F.when(greatest > 0, F.get(F.lit(names), F.array_position("shares", greatest).cast("int") - 1))
+        explained = centred.select(*POINT, shares.alias("shares"))
+        scored = explained.select(*POINT, score.alias("score"), main_feature.alias("main_feature"))
         return number_rows(scored.orderBy(F.desc("score"), *POINT), "place")
+
+
+def _eigenpairs(covariance: np.ndarray) -> list[tuple[float, np.ndarray]]:
+    """Variances and unit vectors by falling variance, each vector with its greatest entry positive."""
+    variances, vectors = np.linalg.eigh(covariance)
+    pairs = zip(variances[::-1], vectors.T[::-1], strict=True)
+    return [(max(float(variance), 0.0), vector * np.sign(max(vector, key=abs))) for variance, vector in pairs]

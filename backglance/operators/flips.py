@@ -1,22 +1,30 @@
-"""Changes of value between neighbouring facts of a series, which is ordered by time and then by text."""
+"""Changes of value between neighbouring facts of a series, which is ordered by time and then by text.
+
+A long series is counted in *stretches* of time. Each has ``n_values``, the ``flips`` inside it, and its ``opening``
+and ``closing`` value with their times, which is enough to count the flips at the seams when stretches are joined.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, over
+from backglance.functions.columns import computed_once, record
 
 
 def mark_changes(facts: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add ``changes`` (1 if the value differs from the one before) and ``changed_from`` (that earlier value's time).
 
-    Each entity is sorted by one task. The window join needs the same partitioning and reuses it.
+    Each entity is sorted by one task, so this is for light entities. The window join reuses the partitioning.
     """
-    order = over([*series, "value is null or fact_time is null"], "fact_time, value")
-    previous = facts.repartition("entity").selectExpr(
-        "*", f"value != lag(value) {order} as differs", f"lag(fact_time) {order} as previous_time"
+    is_skipped = F.isnull("value") | F.isnull("fact_time")
+    order = Window.partitionBy(*series, is_skipped).orderBy("fact_time", "value")
+    differs = F.col("value") != F.col("previous_value")
+    return (
+        facts.repartition("entity")
+        .withColumns({"previous_value": F.lag("value").over(order), "previous_time": F.lag("fact_time").over(order)})
+        .withColumns({"changes": differs.cast("bigint"), "changed_from": F.when(differs, F.col("previous_time"))})
     )
-    return previous.selectExpr("*", "bigint(differs) as changes", "if(differs, previous_time, null) as changed_from")
 
 
 def mark_changes_by_day(facts: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -25,46 +33,57 @@ def mark_changes_by_day(facts: DataFrame, series: Sequence[str]) -> DataFrame:
     No task sorts more than the instants of one day, or the days of one series.
     """
     instants = _instants(facts, series)
-    within_days = _entered(instants, [*series, "day"]).selectExpr("*", "flips + entered as changes")
-    days = _join_up(instants, [*series, "day"], flips="0")
-    across_days = _entered(days, series).selectExpr("*", "entered as changes")
-    marks = within_days.unionByName(across_days).where("changes > 0")
-    marks = marks.selectExpr(*series, "opening.time as fact_time", "changes", "changed_from")
+    within_days = _linked(instants, [*series, "day"]).withColumn("changes", F.col("flips") + F.col("entered"))
+    days = _join_up(instants, [*series, "day"], flips=F.lit(0))
+    across_days = _linked(days, series).withColumn("changes", F.col("entered"))
+    marks = (
+        within_days.unionByName(across_days)
+        .where(F.col("changes") > 0)
+        .select(*series, F.col("opening.time").alias("fact_time"), "changes", "changed_from")
+    )
     return facts.unionByName(marks, allowMissingColumns=True)
 
 
 def daily_stretches(facts: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Per series and ``day``: ``n_values``, the ``flips`` inside the day, and its ``opening`` and ``closing`` value."""
+    """One stretch per series and ``day``."""
     return chain_stretches(_instants(facts, series), [*series, "day"])
 
 
 def chain_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each group's stretches of time into one, counting the flips at the seams too."""
-    return _join_up(_entered(stretches, keys), keys, flips="flips + entered")
+    """Join each group's stretches into one, counting the flips at the seams too."""
+    return _join_up(_linked(stretches, keys), keys, flips=F.col("flips") + F.col("entered"))
 
 
 def _instants(facts: DataFrame, series: Sequence[str]) -> DataFrame:
     """Values of one instant are ordered by text, so each distinct one after the first is a flip."""
-    instants = grouped(
-        facts.where("value is not null and fact_time is not null"),
-        [*series, "fact_time"],
-        "count(*) as n_values",
-        "count(distinct value) - 1 as flips",
-        "struct(fact_time as time, min(value) as value) as opening",
-        "struct(fact_time as time, max(value) as value) as closing",
+    time = F.col("fact_time")
+    return (
+        computed_once(facts, "fact_time")
+        .dropna(subset=["value", "fact_time"])
+        .groupBy(time, *series)
+        .agg(
+            F.to_date(time).alias("day"),
+            F.count("*").alias("n_values"),
+            (F.count_distinct("value") - 1).alias("flips"),
+            record(time=time, value=F.min("value")).alias("opening"),
+            record(time=time, value=F.max("value")).alias("closing"),
+        )
+        .drop("fact_time")
     )
-    return instants.selectExpr(*series, "cast(fact_time as date) as day", "n_values", "flips", "opening", "closing")
 
 
-def _entered(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    linked = stretches.selectExpr("*", f"lag(closing) {over(keys, 'opening.time')} as previous")
-    return linked.selectExpr(
-        "* except (previous)",
-        "if(previous.value != opening.value, 1L, 0L) as entered",
-        "if(previous.value != opening.value, previous.time, null) as changed_from",
-    )
+def _linked(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``entered``, 1 if a stretch opens with another value than the one before closed with, and that one's time."""
+    previous = F.lag("closing").over(Window.partitionBy(*keys).orderBy("opening.time"))
+    differs = F.col("previous.value") != F.col("opening.value")
+    seam = {"entered": F.when(differs, 1).otherwise(0), "changed_from": F.when(differs, F.col("previous.time"))}
+    return stretches.withColumn("previous", previous).withColumns(seam).drop("previous")
 
 
-def _join_up(stretches: DataFrame, keys: Sequence[str], flips: str) -> DataFrame:
-    totals = "sum(n_values) as n_values", f"sum({flips}) as flips", "min(opening) as opening", "max(closing) as closing"
-    return grouped(stretches, keys, *totals)
+def _join_up(stretches: DataFrame, keys: Sequence[str], flips: Column) -> DataFrame:
+    return stretches.groupBy(*keys).agg(
+        F.sum("n_values").alias("n_values"),
+        F.sum(flips).alias("flips"),
+        F.min("opening").alias("opening"),
+        F.max("closing").alias("closing"),
+    )

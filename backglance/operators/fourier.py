@@ -2,7 +2,7 @@
 
 The forward transform is ``X_k = sum of x_j * exp(+2 pi i j k / n)``, unscaled; the inverse has the minus sign and
 divides by ``n``. A series is one row with an ``array<struct<re, im>>``, so rows are transformed where they are
-read, without a shuffle.
+read, without a shuffle. A series is *sound* if it has a sample and every ``re`` and ``im`` is a finite number.
 """
 
 import sys
@@ -11,17 +11,15 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backglance.functions.parsing import is_finite
-from backglance.functions.sql import grouped, identifier
+from backglance.functions.columns import is_finite
 
 # Tasks receive this module's functions with their code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLES_TYPE = "array<struct<re: double, im: double>>"
-IS_SOUND = f"coalesce(size(samples) > 0 and forall(samples, s -> {is_finite('s.re')} and {is_finite('s.im')}), false)"
 
 
 def forward(series: DataFrame) -> DataFrame:
@@ -48,14 +46,14 @@ def low_pass(series: DataFrame, shortest_period: int) -> DataFrame:
 
 def unsound(series: DataFrame) -> DataFrame:
     """The series that no transform takes, with the ``reason`` in place of their samples."""
-    reason = "if(size(samples) > 0, 'missing_or_infinite_sample', 'no_samples') as reason"
-    return series.where(f"not {IS_SOUND}").selectExpr("* except (samples)", reason)
+    reason = F.when(F.size("samples") > 0, "missing_or_infinite_sample").otherwise("no_samples")
+    return series.where(~_is_sound()).withColumn("reason", reason).drop("samples")
 
 
 def to_rows(series: DataFrame, index: str) -> DataFrame:
     """One row per sample: the series' other columns, the sample's position under the name ``index``, re and im."""
-    samples = series.selectExpr("* except (samples)", f"posexplode(samples) as ({identifier(index)}, sample)")
-    return samples.selectExpr("* except (sample)", "sample.re", "sample.im")
+    samples = series.select("*", F.posexplode("samples").alias(index, "sample"))
+    return samples.select("*", "sample.re", "sample.im").drop("samples", "sample")
 
 
 def from_bins(amounts: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
@@ -64,7 +62,7 @@ def from_bins(amounts: DataFrame, keys: Sequence[str], length: int) -> DataFrame
     Rows are summed before they are gathered, so no task holds more than ``length`` numbers for a key.
     """
 
-    @F.arrow_udf(SAMPLES_TYPE)
+    @_samples_udf
     def scatter(filled: pa.Array) -> pa.Array:
         cells = filled.flatten()
         rows = np.repeat(np.arange(len(filled)), filled.value_lengths().to_numpy())
@@ -72,16 +70,26 @@ def from_bins(amounts: DataFrame, keys: Sequence[str], length: int) -> DataFrame
         dense[rows, cells.field("bin").to_numpy()] = cells.field("amount").to_numpy()
         return _to_lists(dense.ravel(), np.full(len(filled), length))
 
-    inside = amounts.where(f"bin between 0 and {length - 1} and amount is not null")
-    bins = grouped(inside, [*keys, "bin"], "double(sum(amount)) as amount")
-    gathered = grouped(bins, keys, "collect_list(struct(bin, amount)) as samples")
-    return gathered.withColumn("samples", scatter.asNondeterministic()("samples"))
+    inside = amounts.where(F.col("bin").between(0, length - 1) & F.isnotnull("amount"))
+    bins = inside.groupBy(*keys, "bin").agg(F.sum("amount").cast("double").alias("amount"))
+    gathered = bins.groupBy(*keys).agg(F.collect_list(F.struct("bin", "amount")).alias("samples"))
+    return gathered.withColumn("samples", scatter("samples"))
+
+
+def _is_sound() -> Column:
+    is_usable = F.forall("samples", lambda sample: is_finite(sample.re) & is_finite(sample.im))
+    return F.coalesce((F.size("samples") > 0) & is_usable, F.lit(False))
+
+
+def _samples_udf(function: Callable[[pa.Array], pa.Array]) -> Callable[[Column | str], Column]:
+    """Declared nondeterministic only so that Spark never copies the call into a filter and runs it twice."""
+    return F.arrow_udf(function, SAMPLES_TYPE).asNondeterministic()
 
 
 def _map_samples(series: DataFrame, transform: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Apply ``transform`` to the rows of a matrix that stacks a batch's series of equal length."""
 
-    @F.arrow_udf(SAMPLES_TYPE)
+    @_samples_udf
     def transformed(samples: pa.Array) -> pa.Array:
         parts, lengths = samples.flatten(), samples.value_lengths().to_numpy()
         values = parts.field("re").to_numpy() + 1j * parts.field("im").to_numpy()
@@ -91,7 +99,7 @@ def _map_samples(series: DataFrame, transform: Callable[[np.ndarray], np.ndarray
             values[places] = transform(values[places])
         return _to_lists(values, lengths)
 
-    return series.where(IS_SOUND).withColumn("samples", transformed(F.expr(f"cast(samples as {SAMPLES_TYPE})")))
+    return series.where(_is_sound()).withColumn("samples", transformed(F.col("samples").cast(SAMPLES_TYPE)))
 
 
 def _to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

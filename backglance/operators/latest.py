@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.aggregates import LATEST_TEXT, Formula, for_both_kinds
-from backglance.functions.sql import literal
+from backglance.functions.aggregates import LATEST_TEXT, Aggregate, Formula
 from backglance.functions.times import seconds_between
 from backglance.operators.matrix import point_features
 from backglance.plans.features import Feature, FeatureColumn, FeaturePlan
@@ -18,11 +18,16 @@ def latest_values(points: DataFrame, facts: DataFrame, attributes: Sequence[str]
     The latest value is the non-null one highest by time and text. If it is the tombstone, both columns are null:
     a deletion hides older values.
     """
-    deleted = f"{{0}}.value <=> {literal(tombstone).replace('{', '{{').replace('}', '}}')}"
-    results = {"latest": "{0}.value", "age_seconds": seconds_between("{0}.time", "label_time")}
+
+    def value(latest: Column) -> Column:
+        return F.when(~latest.value.eqNullSafe(tombstone), latest.value)
+
+    def age(latest: Column) -> Column:
+        return F.when(value(latest).isNotNull(), seconds_between(latest.time, "label_time"))
+
     aggregates = [
-        for_both_kinds(name, Formula(f"if({deleted}, null, {result})", [LATEST_TEXT]))
-        for name, result in results.items()
+        Aggregate.for_both_kinds("latest", Formula([LATEST_TEXT], value)),
+        Aggregate.for_both_kinds("age_seconds", Formula([LATEST_TEXT], age)),
     ]
     columns = tuple(
         FeatureColumn(f"{attribute}_{aggregate.name}", Feature(attribute), aggregate, ALL_HISTORY)

@@ -2,26 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import GREATEST, LATEST_TEXT, LEAST, NUMBERS, TOTAL, VALUES
-from backglance.functions.sql import over
-from backglance.operators.windows import POINT, summarise_windows
+from backglance.operators.windows import summarise_windows
 from backglance.plans.lookback import Lookback, Months
+from backglance.sources.inputs import POINT
 
 
 def attribute_features(points: DataFrame, facts: DataFrame, months: Sequence[int]) -> DataFrame:
     """One row per point, attribute and window length that has a value: counts, sum, extremes and the last text."""
     numeric = {"n_values": VALUES, "n_numbers": NUMBERS, "value_sum": TOTAL, "value_min": LEAST, "value_max": GREATEST}
-    values = facts.where("value is not null")
-    windows = [Months(m) for m in months]
-    summaries = summarise_windows(points.select(*POINT), values, windows, {**numeric, "latest": LATEST_TEXT})
-    length = f"array({', '.join(map(str, months))})[window_no] as months"
-    return summaries.selectExpr(*POINT, "attribute", length, *numeric, "latest.value as last_text")
+    values, windows = facts.dropna(subset="value"), [Months(length) for length in months]
+    summaries = summarise_windows(points.select(*POINT), values, windows, numeric | {"latest": LATEST_TEXT})
+    length = F.get(F.lit(list(months)), "window_no").alias("months")
+    return summaries.select(*POINT, "attribute", length, *numeric, F.col("latest.value").alias("last_text"))
 
 
 def category_counts(points: DataFrame, facts: DataFrame, window: Lookback) -> DataFrame:
     """One row per point and distinct value in its window, with the value's count ``n`` and its ``share``."""
-    categorised = facts.selectExpr("*", "value as category")
-    counts = summarise_windows(points.select(*POINT), categorised, [window], {"n": VALUES}, by=["category"])
-    return counts.selectExpr(*POINT, "category", "n", f"n / sum(n) {over(POINT)} as share")
+
+    def with_shares(counts: DataFrame) -> DataFrame:
+        share = F.col("n") / F.sum("n").over(Window.partitionBy(*POINT))
+        return counts.select(*POINT, "category", "n", share.alias("share"))
+
+    points, categorised = points.select(*POINT), facts.withColumn("category", F.col("value"))
+    return summarise_windows(points, categorised, [window], {"n": VALUES}, by=["category"], per_point=with_shares)

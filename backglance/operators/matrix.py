@@ -1,86 +1,23 @@
 """Feature matrices: one row per label, one column per entry of a ``FeaturePlan``.
 
-Summaries are computed in long form, one row per point, attribute and window, and turned into columns only at the
-end. The work per fact therefore does not grow with the number of attributes, and the plan has the same joins and
-shuffles for ten columns as for a thousand.
+Labels have ``entity`` and ``label_time``, and facts ``entity``, ``attribute``, ``value``, ``value_num`` and
+``fact_time``, as ``sources.inputs`` prepares them. Building a matrix runs one small job that counts the rows per
+entity, and a second one if it finds heavy entities; the matrix itself is lazy.
 """
 
 import math
 import re
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from backglance.functions.columns import as_column, quoted
 from backglance.functions.parsing import NUMBER_PATTERN
-from backglance.functions.sql import double, grouped, identifier, literal, one_of, timestamp
-from backglance.operators.summaries import summarise, take_readings
-from backglance.operators.windows import POINT, summarise_windows
-from backglance.plans.features import FeatureColumn, FeaturePlan
-
-# What a column holds whose aggregate does not apply to its feature, such as the mean of a category.
-NOT_APPLICABLE = "NULL"
-
-
-class Layout:
-    """What a plan's columns share: each source, window, statistic and formula is computed once.
-
-    A source is an attribute with its tombstone. Facts travel with the source's number instead of the name.
-    """
-
-    def __init__(self, plan: FeaturePlan, not_applicable: str | None = NOT_APPLICABLE):
-        computed = [column for column in plan if column.formula]
-        self.plan = plan
-        self.not_applicable = not_applicable
-        self.sources = list(dict.fromkeys(map(_source, computed)))
-        self.windows = list(dict.fromkeys(column.window for column in computed))
-        self.formulas = list(dict.fromkeys(column.formula for column in computed))
-        needed = dict.fromkeys(statistic for formula in self.formulas for statistic in formula.statistics)
-        self.statistics = {f"summary_{index}": statistic for index, statistic in enumerate(needed)}
-
-    def source_facts(self, facts: DataFrame) -> DataFrame:
-        """Add ``source`` and blank out tombstones. Facts that no column reads get a null source."""
-        numbers: dict[str, list[str]] = {}
-        for number, (attribute, _) in enumerate(self.sources):
-            numbers.setdefault(attribute, []).append(str(number))
-        lookup = " ".join(f"when {literal(name)} then array({', '.join(own)})" for name, own in numbers.items())
-        facts = facts.selectExpr("*", f"explode_outer(case attribute {lookup} end) as source")
-        deleted = " or ".join(
-            f"(source = {number} and value = {literal(tombstone)})"
-            for number, (_, tombstone) in enumerate(self.sources)
-            if tombstone is not None
-        )
-        if not deleted:
-            return facts
-        blanked = (f"if({deleted}, null, {column}) as {column}" for column in ("value", "value_num"))
-        return facts.selectExpr("* except (value, value_num)", *blanked)
-
-    def summarise(self, points: DataFrame, facts: DataFrame, keep_points: bool = True) -> DataFrame:
-        wanted = facts.where(one_of("attribute", (attribute for attribute, _ in self.sources)))
-        return summarise_windows(
-            points, self.source_facts(wanted), self.windows, self.statistics, ["source"], keep_points
-        )
-
-    def gather(self, summaries: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
-        """One row per key with ``cells``, a map that has at most one entry per source and window."""
-        names = {statistic: name for name, statistic in self.statistics.items()}
-        results = ", ".join(f"{formula.finish(names)} as result_{no}" for no, formula in enumerate(self.formulas))
-        cell = f"if(source is not null, struct(source * {len(self.windows)} + window_no, struct({results})), null)"
-        finished = summaries.selectExpr("*", f"{cell} as cell")
-        return grouped(finished, keys, "map_from_entries(collect_list(cell)) as cells", *further)
-
-    def spread(self, gathered: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` followed by the plan's columns, picked out of ``cells``."""
-        features = (f"{self._pick(column)} as {identifier(column.name)}" for column in self.plan)
-        return gathered.selectExpr(*map(identifier, keep), *features)
-
-    def _pick(self, column: FeatureColumn) -> str:
-        formula = column.formula
-        if formula is None:
-            return literal(self.not_applicable)
-        slot = self.sources.index(_source(column)) * len(self.windows) + self.windows.index(column.window)
-        result = f"cells[{slot}].result_{self.formulas.index(formula)}"
-        return result if formula.empty is None else f"coalesce({result}, {formula.empty})"
+from backglance.operators.layout import NOT_APPLICABLE, Layout
+from backglance.operators.windows import summarise_windows
+from backglance.plans.features import FeaturePlan
+from backglance.sources.inputs import POINT
 
 
 def feature_matrix(
@@ -89,42 +26,21 @@ def feature_matrix(
     """Every label row with its own columns, except ``label_time``, followed by the plan's features.
 
     Features are computed per distinct point, so repeated labels inflate nothing. A label without a time gets
-    empty windows.
+    empty windows. ``not_applicable`` fills the columns whose aggregate does not apply to their feature.
     """
     layout = Layout(plan, not_applicable)
     own_columns = [column for column in labels.columns if column != "label_time"]
     if layout.sources:
-        labels = labels.join(layout.gather(layout.summarise(labels.select(*POINT), facts), POINT), POINT, "left")
+        labels = labels.join(_results(labels.select(*POINT), facts, layout, keep_points=False), POINT, "left")
     return layout.spread(labels, own_columns)
 
 
 def point_features(points: DataFrame, facts: DataFrame, plan: FeaturePlan) -> DataFrame:
     """Every distinct row of ``points`` that has an entity and a time, followed by the plan's features."""
     layout = Layout(plan)
-    keys = points.columns
-    if not layout.sources:
-        return layout.spread(points.dropna(subset=POINT).distinct(), keys)
-    return layout.spread(layout.gather(layout.summarise(points, facts), keys), keys)
-
-
-def features_at(cutoff: datetime, facts: DataFrame, plan: FeaturePlan) -> DataFrame:
-    """The plan's features at one time, for every entity with a fact before it.
-
-    All windows have fixed bounds, so no join is needed: facts are summarised where they are read.
-    """
-    layout = Layout(plan)
-    earlier = facts.where(f"entity is not null and attribute is not null and fact_time < {timestamp(cutoff)}")
     if not layout.sources:
-        return layout.spread(earlier.select("entity").distinct(), ["entity"])
-    holding = ", ".join(
-        f"if(source is not null and fact_time > {window.start(timestamp(cutoff))}, {number}, null)"
-        for number, window in enumerate(layout.windows)
-    )
-    placed = layout.source_facts(earlier).selectExpr("*", f"explode_outer(array_compact(array({holding}))) as window_no")
-    keys = ["entity", "window_no", "if(window_no is not null, source, null) as source"]
-    readings = take_readings(placed, keys, layout.statistics)
-    summaries = summarise(readings, ["entity", "window_no", "source"], layout.statistics)
-    return layout.spread(layout.gather(summaries, ["entity"]), ["entity"])
+        return layout.spread(points.dropna(subset=POINT).distinct(), points.columns)
+    return layout.spread(_results(points, facts, layout, keep_points=True), points.columns)
 
 
 def replace_nulls(matrix: DataFrame, plan: FeaturePlan, replacement: str | None) -> DataFrame:
@@ -132,26 +48,34 @@ def replace_nulls(matrix: DataFrame, plan: FeaturePlan, replacement: str | None)
     if replacement is None:
         return matrix
     is_number = bool(re.fullmatch(NUMBER_PATTERN, replacement)) and math.isfinite(float(replacement))
-    features = set(plan.names)
+    types = dict(matrix.dtypes)
 
-    def filled(name: str, kind: str) -> str:
-        column = identifier(name)
-        if name not in features:
-            return column
-        if is_number and kind != "string":
-            return f"coalesce({column}, try_cast({double(float(replacement))} as {kind})) as {column}"
-        return f"coalesce(string({column}), {literal(replacement)}) as {column}"
+    def filled(name: str) -> Column:
+        if is_number and types[name] != "string":
+            return F.coalesce(quoted(name), F.lit(float(replacement)).try_cast(types[name]))
+        return F.coalesce(as_column(name).cast("string"), F.lit(replacement))
 
-    return matrix.selectExpr(*(filled(name, kind) for name, kind in matrix.dtypes))
+    return matrix.withColumns({name: filled(name) for name in plan.names})
 
 
-def to_long(matrix: DataFrame, keep: Sequence[str], names: Sequence[str], kind: str = "double") -> DataFrame:
+def to_long(matrix: DataFrame, keep: Sequence[Column | str], names: Sequence[str], kind: str = "double") -> DataFrame:
     """One row per matrix row and named column: ``keep``, then ``feature`` and its ``result``, nulls included."""
-    if not names:
-        return matrix.selectExpr(*keep, "string(null) as feature", f"cast(null as {kind}) as result").where("false")
-    cells = ", ".join(f"{literal(name)}, cast({identifier(name)} as {kind})" for name in names)
-    return matrix.selectExpr(*keep, f"stack({len(names)}, {cells}) as (feature, result)")
+    cells = matrix.select(*keep, F.posexplode(as_array(names, kind)).alias("feature", "result"))
+    return cells.withColumn("feature", F.get(F.lit(list(names)).cast("array<string>"), "feature"))
+
 
+def as_array(names: Sequence[str], kind: str = "double") -> Column:
+    """The named numeric columns as one array."""
+    return F.array(*map(quoted, names)).cast(f"array<{kind}>")
 
-def _source(column: FeatureColumn) -> tuple[str, str | None]:
-    return column.feature.attribute, column.feature.tombstone
+
+def _results(points: DataFrame, facts: DataFrame, layout: Layout, keep_points: bool) -> DataFrame:
+    return summarise_windows(
+        points,
+        layout.source_facts(facts),
+        layout.windows,
+        layout.statistics,
+        by=["source"],
+        keep_points=keep_points,
+        per_point=lambda summaries: layout.gather(summaries, points.columns),
+    )

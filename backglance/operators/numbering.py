@@ -1,21 +1,23 @@
 """Gapless row numbers in a global order, without the single task that ``row_number()`` would need."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, identifier
-from backglance.sources.storage import checkpoint
+from backglance.functions.columns import quoted
+from backglance.sources.storage import checkpoint, small_table
 
 
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     """Put a column that counts from 1 in front of rows that come from ``orderBy``; their order is kept.
 
-    The sorted partitions are checkpointed, so that the sizes counted here are those of the partitions numbered.
+    One short row per partition is fetched and broadcast. The sorted partitions are checkpointed, so that the sizes
+    counted here are those of the partitions numbered, even if an executor is lost in between.
     """
-    placed = checkpoint(ordered.selectExpr("*", "spark_partition_id() as _part", "monotonically_increasing_id() as _id"))
-    partitions = grouped(placed, ["_part"], "min(_id)", "count(*)").collect()
-    shifts, next_number = [0] * (1 + max((part for part, _, _ in partitions), default=0)), 1
-    for part, first_id, size in sorted(partitions):
-        shifts[part] = next_number - first_id
+    placed = checkpoint(ordered.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    shifts, next_number = [], 1
+    for part, first_id, size in sorted(placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()):
+        shifts.append((part, next_number - first_id))
         next_number += size
-    shift = f"array({', '.join(f'{amount}L' for amount in shifts)})[_part]"
-    return placed.selectExpr(f"_id + {shift} as {identifier(name)}", "* except (_part, _id)")
+    per_partition = F.broadcast(small_table(ordered.sparkSession, shifts, "_part int, _shift bigint"))
+    number = (F.col("_id") + F.col("_shift")).alias(name)
+    return placed.join(per_partition, "_part").select(number, *map(quoted, ordered.columns))

@@ -5,19 +5,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, identifier, timestamp
+from backglance.functions.columns import computed_once, quoted
 from backglance.functions.times import day_number
-from backglance.operators.skew import heavy_entities, spread_points
-from backglance.operators.windows import POINT, join_windows, usable_inputs
+from backglance.operators.skew import broadcast_if_few, heavy_entities, spread_points
+from backglance.operators.windows import join_windows, usable_inputs
 from backglance.plans.lookback import Lookback
-
-MOST_BROADCAST_HASHES = 2_000_000
+from backglance.sources.inputs import POINT
 
 
 def window_facts(points: DataFrame, facts: DataFrame, window: Lookback) -> DataFrame:
     """One row per distinct point and fact in its window; a point without any gets one row with null fact columns."""
     points, facts = usable_inputs(points, facts)
-    columns = [identifier(name) for name in dict.fromkeys(points.columns + facts.columns)]
+    columns = [quoted(name) for name in dict.fromkeys(points.columns + facts.columns)]
     split = heavy_entities(points, facts)
     light = join_windows(split.light(points), split.light(facts), [window], "left").select(*columns)
     if not split:
@@ -28,28 +27,29 @@ def window_facts(points: DataFrame, facts: DataFrame, window: Lookback) -> DataF
 def reachable_facts(points: DataFrame, facts: DataFrame, windows: Iterable[Lookback]) -> DataFrame:
     """Keep a long history from being shuffled for the sake of a few labels.
 
-    Facts outside the labels' span of time go. So do those of other entities, if the labels are few enough to
-    broadcast a hash of each; otherwise the window join sorts them out as usual.
+    Only the facts within the span of their own entity's windows stay. If the labelled entities are too many to
+    broadcast a span for each, the one span of all windows is used instead.
     """
-    first, last, n_points = grouped(points, [], "min(label_time)", "max(label_time)", "count(*)").first()
-    if first is None:
-        return facts.where("false")
-    after_start = " or ".join(f"fact_time > {window.start(timestamp(first))}" for window in windows) or "false"
-    facts = facts.where(f"({after_start}) and fact_time < {timestamp(last)}")
-    if n_points > MOST_BROADCAST_HASHES:
-        return facts
-    wanted = F.broadcast(points.selectExpr("xxhash64(entity) as wanted"))
-    return facts.join(wanted, F.expr("xxhash64(entity) = wanted"), "semi")
+    earliest_start = F.array_min(F.array("label_time", *(window.start("label_time") for window in windows)))
+    span = F.min(earliest_start).alias("after"), F.max("label_time").alias("before")
+    facts, time = computed_once(facts, "fact_time"), F.col("fact_time")
+    spans = broadcast_if_few(points.groupBy(F.xxhash64("entity").alias("code")).agg(*span))
+    if spans is None:
+        first_day, last_day = points.agg(*span).select(day_number("after"), day_number("before")).first()
+        return facts.where(day_number(time).between(first_day, last_day))
+    is_reached = [F.xxhash64("entity") == F.col("code"), time > F.col("after"), time < F.col("before")]
+    return facts.join(spans, is_reached, "semi")
 
 
 def _join_by_day(points: DataFrame, facts: DataFrame, window: Lookback) -> DataFrame:
     """Joining on the day as well spreads an entity over many tasks, and pairs a label only with facts near it."""
-    points = spread_points(points)
-    start = window.start("label_time")
-    days = points.selectExpr("*", f"explode(sequence({day_number(start)}, {day_number('label_time')})) as fact_day")
-    dated = facts.selectExpr("*", f"{day_number('fact_time')} as fact_day")
-    day_key = ["entity", "fact_day"]
-    pairs = days.join(dated.hint("merge"), day_key).where(f"fact_time > {start} and fact_time < label_time")
-    spans = grouped(dated, day_key, "min(fact_time) as earliest", "max(fact_time) as latest")
-    reached = days.join(spans, day_key).where(f"latest > {start} and earliest < label_time").select(*POINT)
-    return pairs.unionByName(points.join(reached.distinct(), POINT, "anti"), allowMissingColumns=True)
+    points = spread_points(points.dropna(subset="label_time"))
+    start, end, day_key = window.start("label_time"), F.col("label_time"), ["entity", "fact_day"]
+    days = points.withColumn("fact_day", F.explode(F.sequence(day_number(start), day_number(end))))
+    dated = computed_once(facts, "fact_time").withColumn("fact_day", day_number("fact_time"))
+    pairs = days.join(dated.hint("merge"), day_key).where((F.col("fact_time") > start) & (F.col("fact_time") < end))
+
+    spans = dated.groupBy(*day_key).agg(F.min("fact_time").alias("earliest"), F.max("fact_time").alias("latest"))
+    reached = days.join(spans, day_key).where((F.col("latest") > start) & (F.col("earliest") < end))
+    without_facts = points.join(reached.select(*POINT).distinct(), POINT, "anti")
+    return pairs.unionByName(without_facts, allowMissingColumns=True)

@@ -3,113 +3,133 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backglance.functions.sql import double, grouped, over
+from backglance.functions.columns import aliased, as_column, computed_once
 from backglance.functions.times import MICROS_PER_DAY, epoch_micros
 from backglance.operators.skew import heavy_groups
 from backglance.sources.storage import cached
 
+# Keeps a number that lies exactly on a clipping limit from being lost to floating-point error.
+CLIPPING_MARGIN = 1 + 1e-12
+
 
 @dataclass(frozen=True)
 class Pass:
     """One pass over a group's rows, which see the group's state as further columns.
 
-    ``totals`` are aggregate calls over the rows. ``state`` is the whole next state, from the totals and the present one.
+    ``totals`` are aggregate calls over the rows. ``state`` is the whole next state, from the totals and this one.
     """
 
-    totals: Mapping[str, str]
-    state: Mapping[str, str]
+    totals: Mapping[str, Column]
+    state: Mapping[str, Column]
 
 
 def run_passes(rows: DataFrame, keys: Sequence[str], passes: Sequence[Pass]) -> DataFrame:
-    """Each group's keys, none of them null, and its state after the last pass.
+    """Each group's keys and its state after the last pass. Rows with a null in any column are skipped.
 
     Light groups are shuffled once and make all their passes inside that task. Heavy groups are never brought
     together: their rows stay cached where they are, and only totals and states travel.
     """
-    rows = rows.dropna(subset=list(keys))
     split = heavy_groups(rows, keys)
+    rows = computed_once(rows, *(name for name in rows.columns if name not in keys)).dropna()
     light = _run_in_place(split.light(rows), keys, passes)
     return light.unionByName(_run_spread_out(split.heavy(rows), keys, passes)) if split else light
 
 
-def robust_trend(facts: DataFrame, keys: Sequence[str], refits: int = 10) -> DataFrame:
+def robust_trend(
+    facts: DataFrame, keys: Sequence[str], number: Column | str = "value_num", refits: int = 10
+) -> DataFrame:
     """Per group with numbers at two or more times: ``n``, ``plain_gradient`` and a ``gradient`` that resists spikes.
 
     Both are in units per day. Each refit is weighted least squares with Huber's weights: 1 for a residual up to the
-    mean absolute residual ``d``, and ``d`` over the residual beyond.
+    mean absolute residual, and that mean over the residual beyond.
     """
-    day = f"{epoch_micros('fact_time')} / {MICROS_PER_DAY} as x"
-    rows = facts.where("value_num is not null and fact_time is not null").selectExpr(*keys, day, "value_num as y")
-    plain = "try_divide(covariance, variance)"
-    first_fit = Pass(
-        {
-            "size": "count(*)",
-            "earliest": "min(x)",
-            "latest": "max(x)",
-            "mean_x": "avg(x)",
-            "mean_y": "avg(y)",
-            "variance": "var_pop(x)",
-            "covariance": "covar_pop(x, y)",
-        },
-        {
-            "n": "size",
-            "plain_gradient": f"if(earliest < latest, {plain}, null)",
-            "centre": "mean_x",
-            "level": "mean_y",
-            "gradient": plain,
-        },
-    )
-    line = {name: name for name in first_fit.state}
-    u, r = "(x - centre)", "(y - level - gradient * (x - centre))"
-    w = f"if(abs({r}) <= d, 1, d / abs({r}))"
-    measure = Pass({"mean_residual": f"avg(abs({r}))"}, {**line, "d": "mean_residual"})
-    turn = "try_divide(wur - wu * wr / ww, wuu - wu * wu / ww)"
-    terms = {"ww": w, "wu": f"{w} * {u}", "wr": f"{w} * {r}", "wuu": f"{w} * {u} * {u}", "wur": f"{w} * {u} * {r}"}
-    refit = Pass(
-        {name: f"sum({term})" for name, term in terms.items()},
-        {**line, "level": f"level + (wr - {turn} * wu) / ww", "gradient": f"gradient + {turn}"},
-    )
-    fitted = run_passes(rows, keys, [first_fit, *[measure, refit] * refits])
-    return fitted.where("plain_gradient is not null").select(*keys, "n", "plain_gradient", "gradient")
-
-
-def clipped_statistics(facts: DataFrame, keys: Sequence[str], deviations: float = 3, most_clips: int = 10) -> DataFrame:
+    rows = facts.select(*keys, (epoch_micros("fact_time") / MICROS_PER_DAY).alias("x"), as_column(number).alias("y"))
+    fitted = run_passes(rows, keys, [_plain_fit(), *_weighted_refit() * refits])
+    return fitted.where(F.isnotnull("plain_gradient")).select(*keys, "n", "plain_gradient", "gradient")
+
+
+def clipped_statistics(
+    rows: DataFrame,
+    keys: Sequence[str],
+    number: Column | str = "value_num",
+    deviations: float = 3,
+    most_clips: int = 10,
+) -> DataFrame:
     """Per group, the level and spread of its numbers after repeatedly removing the outliers.
 
-    A clip removes every number more than ``deviations`` sample standard deviations from the mean of those still
-    kept. The result has ``n``, ``n_kept``, ``rounds`` (clips that removed something), ``kept_mean`` and ``kept_stddev``.
+    A clip removes every number more than ``deviations`` sample standard deviations from the mean of those still kept.
+    The result has ``n``, ``n_kept``, ``rounds`` (the clips that removed something), ``kept_mean`` and ``kept_stddev``.
     """
-    rows = facts.where("value_num is not null").selectExpr(*keys, "value_num as y")
-
-    def describe(kept: str, n: str, clips: str) -> Pass:
-        # The margin keeps a number that lies exactly on the limit from being lost to floating-point error.
-        reach = f"{double(deviations * (1 + 1e-12))} * deviation"
-        totals = {"size": "count", "mean": "avg", "deviation": "stddev_samp", "least": "min", "greatest": "max"}
-        return Pass(
-            {name: f"{function}({kept})" for name, function in totals.items()},
-            {
-                "n": n,
-                "n_kept": "size",
-                "rounds": clips,
-                "kept_mean": "mean",
-                "kept_stddev": "if(size > 1 and least = greatest, 0, deviation)",
-                "low": f"if(least = greatest, least, greatest(least, mean - {reach}))",
-                "high": f"if(least = greatest, greatest, least(greatest, mean + {reach}))",
-            },
-        )
-
-    clip = describe("if(y >= low and y <= high, y, null)", "n", "rounds + if(size < n_kept, 1, 0)")
-    return run_passes(rows, keys, [describe("y", "size", "0"), *[clip] * most_clips]).drop("low", "high")
+    y, size = F.col("y"), F.col("size")
+    describe_all = _describe(y, deviations, n=size, clips=F.lit(0))
+    kept = F.when(y.between(F.col("low"), F.col("high")), y)
+    clip = _describe(kept, deviations, n=F.col("n"), clips=F.col("rounds") + (size < F.col("n_kept")).cast("int"))
+    numbers = rows.select(*keys, as_column(number).alias("y"))
+    return run_passes(numbers, keys, [describe_all, *[clip] * most_clips]).drop("low", "high")
+
+
+def _plain_fit() -> Pass:
+    """The least-squares line, as its ``gradient`` and its ``level`` at the ``centre`` of the times."""
+    totals = {
+        "size": F.count("*"),
+        "earliest": F.min("x"),
+        "latest": F.max("x"),
+        "mean_x": F.avg("x"),
+        "mean_y": F.avg("y"),
+        "variance": F.var_pop("x"),
+        "covariance": F.covar_pop("x", "y"),
+    }
+    gradient = F.try_divide("covariance", "variance")
+    state = {
+        "n": F.col("size"),
+        "plain_gradient": F.when(F.col("earliest") < F.col("latest"), gradient),
+        "centre": F.col("mean_x"),
+        "level": F.col("mean_y"),
+        "gradient": gradient,
+    }
+    return Pass(totals, state)
+
+
+def _weighted_refit() -> list[Pass]:
+    """Measure the residuals ``r``, then correct the line by their weighted fit on the time ``u`` from the centre."""
+    line = {name: F.col(name) for name in ("n", "plain_gradient", "centre", "level", "gradient")}
+    u = F.col("x") - line["centre"]
+    r = F.col("y") - line["level"] - line["gradient"] * u
+    measure = Pass({"mean_residual": F.avg(F.abs(r))}, line | {"scale": F.col("mean_residual")})
+
+    w = F.when(F.abs(r) <= F.col("scale"), 1.0).otherwise(F.col("scale") / F.abs(r))
+    terms = {"sum_w": w, "sum_u": w * u, "sum_r": w * r, "sum_uu": w * u * u, "sum_ur": w * u * r}
+    sum_w, sum_u, sum_r, sum_uu, sum_ur = map(F.col, terms)
+    turn = F.try_divide(sum_ur - sum_u * sum_r / sum_w, sum_uu - sum_u * sum_u / sum_w)
+    corrected = {"level": line["level"] + (sum_r - turn * sum_u) / sum_w, "gradient": line["gradient"] + turn}
+    return [measure, Pass({name: F.sum(term) for name, term in terms.items()}, line | corrected)]
+
+
+def _describe(kept: Column, deviations: float, n: Column, clips: Column) -> Pass:
+    """Describe the ``kept`` numbers, and set the limits ``low`` and ``high`` for the next clip."""
+    functions = {"size": F.count, "mean": F.avg, "deviation": F.stddev_samp, "least": F.min, "greatest": F.max}
+    size, mean, deviation, least, greatest = map(F.col, functions)
+    varies, reach = least < greatest, deviations * CLIPPING_MARGIN * deviation
+    state = {
+        "n": n,
+        "n_kept": size,
+        "rounds": clips,
+        "kept_mean": mean,
+        "kept_stddev": F.when(varies, deviation).when(size > 1, 0.0),
+        "low": F.when(varies, F.greatest(least, mean - reach)).otherwise(least),
+        "high": F.when(varies, F.least(greatest, mean + reach)).otherwise(greatest),
+    }
+    return Pass({name: function(kept) for name, function in functions.items()}, state)
 
 
 def _run_in_place(rows: DataFrame, keys: Sequence[str], passes: Sequence[Pass]) -> DataFrame:
-    columns, group, state = rows.columns, over(keys), []
+    columns, group, state = rows.columns, Window.partitionBy(*keys), []
     for step in passes[:-1]:
-        totalled = rows.selectExpr("*", *(f"{call} {group} as {name}" for name, call in step.totals.items()))
-        rows, state = totalled.selectExpr(*columns, *_named(step.state)), list(step.state)
+        totalled = rows.withColumns({name: call.over(group) for name, call in step.totals.items()})
+        rows, state = totalled.select(*columns, *aliased(step.state)), list(step.state)
     return _next_state(rows, keys, state, passes[-1])
 
 
@@ -124,9 +144,5 @@ def _run_spread_out(rows: DataFrame, keys: Sequence[str], passes: Sequence[Pass]
 
 
 def _next_state(rows: DataFrame, keys: Sequence[str], state: Sequence[str], step: Pass) -> DataFrame:
-    totals = grouped(rows, keys, *(f"any_value({name}) as {name}" for name in state), *_named(step.totals))
-    return totals.selectExpr(*keys, *_named(step.state))
-
-
-def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} as {name}" for name, expression in expressions.items()]
+    carried = {name: F.any_value(name) for name in state}
+    return rows.groupBy(*keys).agg(*aliased(carried | step.totals)).select(*keys, *aliased(step.state))

@@ -1,93 +1,118 @@
-"""Statistics over whole groups of numbers: geometric mean and rank regression."""
+"""Statistics over whole groups of numbers: geometric mean and rank regression.
+
+``number`` is a numeric column or expression; rows for which it is null are skipped.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import BUILT_IN
-from backglance.functions.sql import grouped, over
+from backglance.functions.columns import aliased, as_column, computed_once, running
 from backglance.operators.skew import heavy_groups
 
 
-def geometric_mean(rows: DataFrame, keys: Sequence[str], number: str, nulls_as_zero: bool = False) -> DataFrame:
+def geometric_mean(
+    rows: DataFrame, keys: Sequence[str], number: Column | str, nulls_as_zero: bool = False
+) -> DataFrame:
     """Per group, the count ``n`` of its numbers and ``geo_mean``, the n-th root of their product.
 
-    One number gives itself. Otherwise a zero gives 0 and a negative product NaN. Nulls are skipped, unless
-    ``nulls_as_zero`` lets them count as 0.
+    One number gives itself. Otherwise a zero gives 0 and a negative product NaN. ``nulls_as_zero`` lets nulls
+    count as 0.
     """
-    numbers = _numbers(rows, keys, f"coalesce({number}, 0)" if nulls_as_zero else number)
-    return grouped(numbers, keys, "count(*) as n", f"{BUILT_IN['geomean'].continuous.over_group()} as geo_mean")
+    numbers = _numbers(rows, keys, F.zeroifnull(as_column(number)) if nulls_as_zero else number)
+    mean = BUILT_IN["geomean"].continuous.over_group()
+    return numbers.groupBy(*keys).agg(F.count("*").alias("n"), mean.alias("geo_mean"))
 
 
-def rank_regression(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+def rank_regression(rows: DataFrame, keys: Sequence[str], number: Column | str, errors: bool = False) -> DataFrame:
     """Per group, the least-squares line of exact position (0 to n - 1, ascending) on number.
 
     The result has ``n``, ``slope``, ``intercept`` and ``r2``; the last three are null below two distinct numbers.
     A steep slope means that the numbers are tightly packed, and an ``r2`` near 1 that they are evenly spread.
+
+    ``errors`` adds the fit's ``mean_square_error`` and the standard errors ``slope_error`` and ``intercept_error``,
+    which need three numbers.
     """
-    numbers = _numbers(rows, keys, number)
-    split = heavy_groups(numbers, keys)
-    moments = _rank_moments(split.light(numbers), keys)
+    split = heavy_groups(rows, keys)
+    moments = _rank_moments(_numbers(split.light(rows), keys, number), keys)
     if split:
-        moments = moments.unionByName(_rank_moments_by_band(split.heavy(numbers), keys))
-    return moments.selectExpr("*", "if(varies, try_divide(sxy, sxx), null) as slope").selectExpr(
-        *keys,
-        "bigint(n) as n",
-        "slope",
-        "(n - 1) / 2 - slope * mean as intercept",
-        "try_divide(slope * sxy, n * (n * n - 1) / 12) as r2",
-    )
+        moments = moments.unionByName(_rank_moments_by_band(_numbers(split.heavy(rows), keys, number), keys))
 
+    n, mean, sxx, sxy = map(F.col, ("n", "mean", "sxx", "sxy"))
+    slope, syy = F.when(F.col("varies"), F.try_divide(sxy, sxx)), n * (n * n - 1) / 12
+    fit = {
+        "n": n.cast("bigint"),
+        "slope": slope,
+        "intercept": (n - 1) / 2 - slope * mean,
+        "r2": F.try_divide(slope * sxy, syy),
+    }
+    if errors:
+        square_error = F.when(n > 2, F.abs(syy - slope * sxy) / (n - 2))
+        fit["mean_square_error"] = square_error
+        fit["slope_error"] = F.sqrt(F.try_divide(square_error, sxx))
+        fit["intercept_error"] = F.sqrt(square_error * (1 / n + F.try_divide(mean * mean, sxx)))
+    return moments.select(*keys, *aliased(fit))
 
-def _numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    return rows.selectExpr(*keys, f"double({number}) as value_num").where("value_num is not null")
+
+def _numbers(rows: DataFrame, keys: Sequence[str], number: Column | str) -> DataFrame:
+    numbers = rows.select(*keys, as_column(number).cast("double").alias("value_num"))
+    return computed_once(numbers, "value_num").where(F.isnotnull("value_num"))
 
 
 def _rank_moments(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ranked = numbers.selectExpr("*", f"row_number() {over(keys, 'value_num')} as position")
-    return grouped(
-        ranked,
-        keys,
-        "double(count(*)) as n",
-        "min(value_num) < max(value_num) as varies",
-        "avg(value_num) as mean",
-        "var_pop(value_num) * count(*) as sxx",
-        "covar_pop(value_num, position) * count(*) as sxy",
+    """``sxx`` adds the squared distances from the ``mean``, and ``sxy`` their products with the positions'."""
+    n = F.count("*").cast("double")
+    ranked = numbers.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy("value_num")))
+    return ranked.groupBy(*keys).agg(
+        n.alias("n"),
+        (F.min("value_num") < F.max("value_num")).alias("varies"),
+        F.avg("value_num").alias("mean"),
+        (F.var_pop("value_num") * n).alias("sxx"),
+        (F.covar_pop("value_num", "position") * n).alias("sxy"),
     )
 
 
 def _rank_moments_by_band(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rank distinct numbers within bands of neighbouring values; a band's ranks then shift by the count below it."""
-    band = [*keys, "band"]
-    distinct = grouped(numbers, [*keys, "value_num"], "double(count(*)) as copies")
-    banded = distinct.repartitionByRange(*keys, "value_num").selectExpr("*", "spark_partition_id() as band")
-    ascending = over(band, "value_num", running=True)
-    ranked = banded.selectExpr(
-        "*",
-        f"value_num - min(value_num) {ascending} as height",
-        f"sum(copies) {ascending} - (copies + 1) / 2 as position",
+    """The same for groups of any size: a band's positions are those within it, shifted by the count below it."""
+    size, band_mean, group = F.col("size"), F.col("band_mean"), Window.partitionBy(*keys)
+    n, total = F.sum(size), F.sum(size * band_mean)
+    offsets = {
+        "dx": band_mean - total.over(group) / n.over(group),
+        "dy": n.over(running(keys, "band")) - (size + n.over(group)) / 2,
+    }
+    dx, dy = map(F.col, offsets)
+    placed = _band_moments(numbers, keys).withColumns(offsets)
+    return placed.groupBy(*keys).agg(
+        n.alias("n"),
+        (F.sum("n_distinct") > 1).alias("varies"),
+        (total / n).alias("mean"),
+        F.sum(F.col("sxx") + size * dx * dx).alias("sxx"),
+        F.sum(F.col("sxy") + size * dx * dy).alias("sxy"),
     )
-    bands = grouped(
-        ranked,
-        band,
-        "sum(copies) as size",
-        "count(*) as n_distinct",
-        "min(value_num) + sum(copies * height) / sum(copies) as band_mean",
-        "sum(copies * height * height) - pow(sum(copies * height), 2) / sum(copies) as sxx",
-        "sum(copies * height * position) - sum(copies * height) * (sum(copies) - 1) / 2 as sxy",
-    )
-    whole = over(keys)
-    placed = bands.selectExpr(
+
+
+def _band_moments(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count equal numbers, cut the distinct ones into bands of neighbours, and rank them within their band.
+
+    Equal numbers take consecutive positions; for the moments, all may take the middle one.
+    """
+    band = [*keys, "band"]
+    copies, height, position = map(F.col, ("copies", "height", "position"))
+    distinct = numbers.groupBy(*keys, "value_num").agg(F.count("*").cast("double").alias("copies"))
+    banded = distinct.repartitionByRange(*keys, "value_num").withColumn("band", F.spark_partition_id())
+    ascending = running(band, "value_num")
+    ranked = banded.select(
         "*",
-        f"band_mean - sum(size * band_mean) {whole} / sum(size) {whole} as dx",
-        f"sum(size) {over(keys, 'band', running=True)} - (size + sum(size) {whole}) / 2 as dy",
+        (F.col("value_num") - F.min("value_num").over(ascending)).alias("height"),
+        (F.sum(copies).over(ascending) - (copies + 1) / 2).alias("position"),
     )
-    return grouped(
-        placed,
-        keys,
-        "sum(size) as n",
-        "sum(n_distinct) > 1 as varies",
-        "sum(size * band_mean) / sum(size) as mean",
-        "sum(sxx + size * dx * dx) as sxx",
-        "sum(sxy + size * dx * dy) as sxy",
+    size, total_height = F.sum(copies), F.sum(copies * height)
+    return ranked.groupBy(*band).agg(
+        size.alias("size"),
+        F.count("*").alias("n_distinct"),
+        (F.min("value_num") + total_height / size).alias("band_mean"),
+        (F.sum(copies * height * height) - total_height * total_height / size).alias("sxx"),
+        (F.sum(copies * height * position) - total_height * (size - 1) / 2).alias("sxy"),
     )

@@ -4,17 +4,21 @@ Both plans of an operator give the same result; the limits below only decide whi
 per session with ``spark.conf.set``.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from backglance.functions.sql import grouped
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+# A key is heavy beyond this many rows; an entity also beyond this many combinations of a label and a fact.
 MAX_ROWS = "spark.backglance.skew.maxRows"
 MAX_PAIRS = "spark.backglance.skew.maxPairs"
+# About how many rows of a heavy key one task gets, where the key is cut into equal bands.
 BAND_ROWS = "spark.backglance.skew.bandRows"
-DEFAULTS = {MAX_ROWS: 100_000, MAX_PAIRS: 4_000_000, BAND_ROWS: 500_000}
+# The most rows that the library broadcasts. They hold a few numbers each and no text.
+BROADCAST_ROWS = "spark.backglance.broadcast.maxRows"
+DEFAULTS = {MAX_ROWS: 100_000, MAX_PAIRS: 4_000_000, BAND_ROWS: 500_000, BROADCAST_ROWS: 500_000}
 
 # If more keys pass a limit, the heaviest are listed. Each of the others then holds under 1/20,000 of the work
 # and takes the ordinary plan.
@@ -24,22 +28,28 @@ SALTS = 64
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """Heavy keys by their hash. A light key that shares a hash merely takes the other plan."""
+    """Heavy keys by their hash. A light key that shares a hash merely takes the other plan.
+
+    ``point_bands`` is the number of bands that the label points of the entity with the most of them fill.
+    """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
+    point_bands: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def heavy(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._listed())
+        return rows.where(self.is_listed())
 
     def light(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"not {self._listed()}") if self else rows
+        return rows.where(~self.is_listed()) if self else rows
 
-    def _listed(self) -> str:
-        return f"{_hash(self.columns)} in ({', '.join(f'{code}L' for code in self.hashes)})" if self else "false"
+    def is_listed(self) -> Column:
+        # ``isin`` would make a call into the JVM for each of thousands of hashes.
+        listed = ", ".join(f"{code}L" for code in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) in ({listed})") if self else F.lit(False)
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -47,23 +57,30 @@ def setting(rows: DataFrame, name: str) -> int:
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle of this session has before adaptive execution packs them."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-    """The groups with too many rows. Runs one job, which shuffles nothing but hashes and counts."""
-    sizes = grouped(rows.selectExpr(f"{_hash(keys)} as code"), ["code"], "count(*) as weight")
-    return _heaviest(sizes.where(f"weight > {setting(rows, MAX_ROWS)}"), keys)
+    """The groups with too many rows. Runs one job, which reads only the keys and shuffles hashes and counts."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("code")).agg(F.count("*").alias("weight"))
+    found = _heaviest(sizes.where(F.col("weight") > setting(rows, MAX_ROWS)))
+    return HeavyKeys(tuple(keys), tuple(row.code for row in found))
 
 
 def heavy_entities(points: DataFrame, facts: DataFrame) -> HeavyKeys:
-    """The entities with too many rows, or with too many combinations of a label point and a fact."""
-    code = f"{_hash(['entity'])} as code"
-    tally = points.where("entity is not null").selectExpr(code, "1d as points", "0d as facts")
-    tally = tally.union(facts.where("entity is not null").selectExpr(code, "0d", "1d"))
-    sizes = grouped(tally, ["code"], "count(*) as size", "sum(points) * sum(facts) + count(*) as weight")
-    beyond = f"size > {setting(facts, MAX_ROWS)} or weight > {setting(facts, MAX_PAIRS)}"
-    return _heaviest(sizes.where(beyond), ["entity"])
+    """The entities with too many rows, or with too many combinations of a label point and a fact. Runs one job."""
+    code = F.xxhash64("entity").alias("code")
+    both = points.select(code, F.lit(1.0).alias("is_point")).union(facts.select(code, F.lit(0.0)))
+    n_rows, n_points = F.count("*"), F.sum("is_point")
+    weight = n_points * (n_rows - n_points) + n_rows
+    sizes = both.groupBy("code").agg(n_rows.alias("n_rows"), n_points.alias("n_points"), weight.alias("weight"))
+    is_heavy = (F.col("n_rows") > setting(facts, MAX_ROWS)) | (F.col("weight") > setting(facts, MAX_PAIRS))
+    found = _heaviest(sizes.where(is_heavy))
+    bands = math.ceil(max([1, *(row.n_points for row in found)]) / setting(facts, BAND_ROWS))
+    return HeavyKeys(("entity",), tuple(row.code for row in found), min(bands, shuffle_width(facts)))
 
 
 def spread_points(points: DataFrame) -> DataFrame:
@@ -72,21 +89,37 @@ def spread_points(points: DataFrame) -> DataFrame:
     The width is fixed because the points are about to be multiplied: adaptive execution would go by their small
     size and pack them into one task.
     """
-    return points.repartition(shuffle_width(points), "entity", "label_time").distinct()
+    return points.distinct().repartition(shuffle_width(points), "entity", "label_time")
 
 
 def salted_join(points: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the distinct points of heavy entities to a few rows per key, splitting each key ``SALTS`` ways."""
-    salted = points.selectExpr("*", f"int(pmod(xxhash64(label_time), {SALTS})) as salt")
-    salted = salted.repartition(shuffle_width(points), *keys, "salt").distinct()
-    copies = per_key.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) as salt")
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    salted = points.distinct().select("*", _salt(F.lit(SALTS)))
+    copies = per_key.select("*", _every_salt(F.lit(SALTS)))
+    return salted.repartition(shuffle_width(points), *keys, "salt").join(copies, [*keys, "salt"]).drop("salt")
+
+
+def look_up_entities(points: DataFrame, per_entity: DataFrame, split: HeavyKeys) -> DataFrame:
+    """Left join of points to one row per entity, in which only the heavy entities are salted."""
+    salts = F.when(split.is_listed(), SALTS).otherwise(1)
+    copies = per_entity.select("*", _every_salt(salts))
+    return points.select("*", _salt(salts)).join(copies, ["entity", "salt"], "left").drop("salt")
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame | None:
+    """Rows of fixed width, computed once and marked for broadcast; None if there are too many for that."""
+    most = setting(rows, BROADCAST_ROWS)
+    fetched = rows.limit(most + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema)) if len(fetched) <= most else None
+
+
+def _salt(salts: Column) -> Column:
+    return F.pmod(F.hash("label_time"), salts).alias("salt")
 
 
-def _hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
 
 
-def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-    listed = sizes.selectExpr("-weight as place", "code").orderBy("place", "code").limit(MOST_HEAVY_KEYS)
-    return HeavyKeys(tuple(keys), tuple(row.code for row in listed.collect()))
+def _heaviest(sizes: DataFrame) -> list[Row]:
+    return sizes.orderBy(F.desc("weight"), "code").take(MOST_HEAVY_KEYS)

@@ -1,20 +1,25 @@
 """Rhythms in the fact log: before each label, and across the whole log."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, identifier, one_of, timestamp
+from backglance.functions.columns import one_row_each, quoted, record
 from backglance.functions.statistics import Sum
-from backglance.functions.times import seconds_between
+from backglance.functions.times import SECONDS_PER_DAY, instant, seconds_between
 from backglance.operators import fourier
 from backglance.operators.skew import heavy_entities, spread_points
 from backglance.operators.window_scan import BACKWARDS, FORWARDS, scan_days
 from backglance.operators.windows import join_windows, usable_inputs
 from backglance.plans.lookback import Days
+from backglance.sources.inputs import complete_facts
 from backglance.sources.storage import small_table
 
+SECONDS_PER_HOUR = 3600
+
 
 def window_amplitudes(points: DataFrame, facts: DataFrame, days: int, cycles: Mapping[str, int]) -> DataFrame:
     """Each distinct point with Fourier magnitudes of its daily totals over the last ``days`` days.
@@ -22,43 +27,55 @@ def window_amplitudes(points: DataFrame, facts: DataFrame, days: int, cycles: Ma
     Days are counted from the window's start, not from midnight. ``cycles`` maps each new column's name to its number
     of cycles per window. An empty window gives zeros.
     """
-    amounts = facts.selectExpr("entity", "fact_time", "value_num as amount")
-    points, amounts = usable_inputs(points, amounts)
-    keys = [identifier(name) for name in points.columns]
+    points, amounts = usable_inputs(points, facts.select("entity", "fact_time", F.col("value_num").alias("amount")))
+    keys = [quoted(name) for name in points.columns]
     split = heavy_entities(points, amounts)
     inside = join_windows(split.light(points), split.light(amounts), [Days(days)], "left")
-    terms = inside.selectExpr(*keys, f"{seconds_between('window_start', 'fact_time')} div 86400 as day_no", "amount")
-    if split:
-        heavy = _daily_totals(spread_points(split.heavy(points)), split.heavy(amounts), days)
-        terms = terms.unionByName(heavy.select(*keys, "day_no", "amount"))
-
-    def magnitude(k: int) -> str:
-        angle = f"2 * pi() * (day_no * {k} % {days}) / {days}"
-        return f"coalesce(hypot(sum(amount * cos({angle})), sum(amount * sin({angle}))), 0)"
-
-    return grouped(terms, points.columns, *(f"{magnitude(k)} as {identifier(name)}" for name, k in cycles.items()))
+    day_no = F.floor(seconds_between("window_start", "fact_time") / SECONDS_PER_DAY)
+    magnitudes = [_magnitude(k, days).alias(name) for name, k in cycles.items()]
+    light = inside.withColumn("day_no", day_no).groupBy(*keys).agg(*magnitudes)
+    if not split:
+        return light
+    heavy_points = spread_points(split.heavy(points).dropna(subset="label_time"))
+    return light.unionByName(_daily_totals(heavy_points, split.heavy(amounts), days).groupBy(*keys).agg(*magnitudes))
 
 
 def activity_amplitudes(facts: DataFrame, attributes: Sequence[str], end: datetime, hours: int) -> DataFrame:
-    """The spectrum of each attribute's hourly number of facts over the ``hours`` before ``end``."""
-    start = timestamp(end - timedelta(hours=hours))
-    counted = f"entity is not null and {one_of('attribute', attributes)} and fact_time >= {start}"
-    hour = f"{seconds_between(start, 'fact_time')} div 3600 as bin"
-    activity = facts.where(counted).selectExpr("attribute", hour, "1L as amount")
-    silent = small_table(facts.sparkSession, [(name, 0, 0) for name in attributes], "a string, b bigint, c bigint")
-    spectrum = fourier.to_rows(fourier.forward(fourier.from_bins(activity.union(silent), ["attribute"], hours)), "k")
-    return spectrum.where(f"k <= {hours // 2}").selectExpr(
-        "attribute", "k", f"try_divide({hours}d, k) as period_hours", "hypot(re, im) as amplitude"
+    """The spectrum of each attribute's hourly number of facts over the ``hours`` before ``end``.
+
+    One row per attribute and ``k`` cycles, up to half the hours, with its ``period_hours`` and ``amplitude``.
+    """
+    start = instant(end - timedelta(hours=hours))
+    hour = F.floor(seconds_between(start, "fact_time") / SECONDS_PER_HOUR)
+    activity = (
+        complete_facts(facts)
+        .where(F.col("attribute").isin(*attributes) & (F.col("fact_time") >= start))
+        .select("attribute", hour.alias("bin"), F.lit(1).alias("amount"))
     )
+    zeros = [(attribute, 0, 0) for attribute in attributes]
+    even_if_silent = small_table(facts.sparkSession, zeros, "attribute string, bin bigint, amount int")
+    series = fourier.from_bins(activity.unionByName(even_if_silent), ["attribute"], hours)
+    period = F.try_divide(F.lit(float(hours)), "k")
+    return (
+        fourier.to_rows(fourier.forward(series), "k")
+        .where(F.col("k") <= hours // 2)
+        .select("attribute", "k", period.alias("period_hours"), F.hypot("re", "im").alias("amplitude"))
+    )
+
+
+def _magnitude(cycles: int, days: int) -> Column:
+    amount, angle = F.col("amount"), F.col("day_no") * cycles % days * (math.tau / days)
+    return F.zeroifnull(F.hypot(F.sum(amount * F.cos(angle)), F.sum(amount * F.sin(angle))))
 
 
 def _daily_totals(points: DataFrame, amounts: DataFrame, days: int) -> DataFrame:
     """A label's day is the end of one calendar day and the start of the next; each is one running sum."""
-    halves = f"array(struct({BACKWARDS} as way, day_no > 0 as inclusive), ({FORWARDS} as way, false as inclusive))"
-    probes = (
-        points.selectExpr("*", f"explode(sequence(0, {days - 1})) as day_no")
-        .selectExpr("*", f"inline({halves})")
-        .selectExpr("*", f"label_time - make_dt_interval({days} - day_no - if(way = {FORWARDS}, 1, 0)) as time")
-    )
-    totals = scan_days(probes, amounts.where("fact_time is not null"), {"amount": Sum("amount")})
+    day_no = F.col("day_no")
+    opens = F.col("label_time") - F.make_dt_interval(days - day_no)
+    halves = [
+        record(time=opens, way=F.lit(BACKWARDS), inclusive=day_no > 0),
+        record(time=opens + Days(1).interval(), way=F.lit(FORWARDS), inclusive=F.lit(False)),
+    ]
+    each_day = points.withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    totals = scan_days(each_day.select("*", one_row_each(halves)), amounts, {"amount": Sum("amount")})
     return totals.unionByName(points, allowMissingColumns=True)

@@ -1,28 +1,37 @@
 """Computing and merging named statistics over DataFrames."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, identifier, over
+from backglance.functions.columns import aliased, quoted, running
 from backglance.functions.statistics import Mergeable, Statistic
 
 
-def take_readings(facts: DataFrame, keep: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
+def take_readings(facts: DataFrame, keep: Sequence[Column | str], statistics: Mapping[str, Statistic]) -> DataFrame:
     """Narrow facts to the columns ``keep`` and what the statistics read of them."""
-    return facts.selectExpr(*keep, *(f"{reading} as {name}" for reading, name in _reading_names(statistics).items()))
+    names = _reading_names(statistics)
+    readers = {names[statistic.reading_key]: statistic for statistic in statistics.values()}
+    return facts.select(*keep, *(statistic.reading().alias(name) for name, statistic in readers.items()))
 
 
 def summarise(readings: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
-    """One row per group of readings, with a column for each statistic's summary."""
-    names = _reading_names(statistics)
-    return grouped(readings, keys, *(f"{s.summarise(names[s.reading()])} as {name}" for name, s in statistics.items()))
+    """One row per group of what ``take_readings`` gave, with a column for each statistic's summary.
+
+    Readings may have a column ``near``, as ``Statistic.summarise_near`` describes it.
+    """
+    columns = {key: F.col(name) for key, name in _reading_names(statistics).items()}
+    near = F.col("near") if "near" in readings.columns else F.lit(0)
+    summaries = {name: each.summarise_near(columns[each.reading_key], near) for name, each in statistics.items()}
+    return readings.groupBy(*map(quoted, keys)).agg(*aliased(summaries))
 
 
 def merge(summaries: DataFrame, keys: Sequence[str], statistics: Mapping[str, Mergeable]) -> DataFrame:
     """Merge the few summaries that share their keys."""
-    anchored = _with_anchors(summaries, statistics, over([identifier(key) for key in keys]))
-    return grouped(anchored, keys, *(f"{s.merge(name)} as {name}" for name, s in statistics.items()))
+    keys = [quoted(key) for key in keys]
+    merged = {name: statistic.merge(F.col(name)) for name, statistic in statistics.items()}
+    return _share_origins(summaries, statistics, Window.partitionBy(*keys)).groupBy(*keys).agg(*aliased(merged))
 
 
 def merge_preceding(
@@ -33,21 +42,29 @@ def merge_preceding(
     Cells and probes are sorted together and merged in one running pass, so the cost is their sum and not their
     product. Probes that no cell precedes are left out.
     """
-    running = over(lane, "position, is_cell nulls first", running=True)
-    rows = cells.selectExpr("*", "true as is_cell").unionByName(probes, allowMissingColumns=True)
-    merged = _with_anchors(rows, statistics, running).selectExpr(
-        *map(identifier, probes.columns),
-        *(f"{statistic.merge(name, running)} as {name}" for name, statistic in statistics.items()),
-        f"is_cell is null and count(is_cell) {running} > 0 as is_answered",
+    # A probe's ``is_cell`` is null, which sorts it before the cells of its own position.
+    rows = cells.withColumn("is_cell", F.lit(True)).unionByName(probes, allowMissingColumns=True)
+    frame = running(lane, "position", "is_cell")
+    merged = {name: statistic.merge(F.col(name), frame) for name, statistic in statistics.items()}
+    is_answered = F.isnull("is_cell") & (F.count("is_cell").over(frame) > 0)
+    return (
+        _share_origins(rows, statistics, frame)
+        .select(*map(quoted, probes.columns), *aliased(merged), is_answered.alias("is_answered"))
+        .where("is_answered")
+        .drop("is_answered", "position")
     )
-    return merged.where("is_answered").drop("is_answered", "position")
 
 
-def _reading_names(statistics: Mapping[str, Statistic]) -> dict[str, str]:
-    readings = dict.fromkeys(statistic.reading() for statistic in statistics.values())
-    return {reading: f"reading_{index}" for index, reading in enumerate(readings)}
+def _reading_names(statistics: Mapping[str, Statistic]) -> dict[Hashable, str]:
+    keys = dict.fromkeys(statistic.reading_key for statistic in statistics.values())
+    return {key: f"reading_{index}" for index, key in enumerate(keys)}
 
 
-def _with_anchors(summaries: DataFrame, statistics: Mapping[str, Mergeable], window: str) -> DataFrame:
-    anchors = [f"{anchor} as {name}_anchor" for name, s in statistics.items() if (anchor := s.anchor(name, window))]
-    return summaries.selectExpr("*", *anchors) if anchors else summaries
+def _share_origins(summaries: DataFrame, statistics: Mapping[str, Mergeable], frame: WindowSpec) -> DataFrame:
+    """Tell the power sums that are about to be merged the first origin among them."""
+    names = [name for name, statistic in statistics.items() if statistic.has_origin]
+    if not names:
+        return summaries
+    origins = {f"{name}_origin": F.first(f"{name}.origin", ignorenulls=True).over(frame) for name in names}
+    told = {name: F.struct(f"{name}.*", F.col(f"{name}_origin").alias("shared_origin")) for name in names}
+    return summaries.withColumns(origins).withColumns(told)

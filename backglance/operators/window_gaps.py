@@ -12,9 +12,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, over
+from backglance.functions.columns import computed_once, one_row_each, record, running
 from backglance.operators.skew import BAND_ROWS, salted_join, setting, shuffle_width
 from backglance.plans.lookback import Lookback
 from backglance.sources.storage import checkpoint
@@ -22,51 +23,59 @@ from backglance.sources.storage import checkpoint
 # Tasks receive this module's functions with their code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Up to this many numbers, a table of all their distances is quicker than halving further.
 TABULATED_LENGTH = 96
 
 
 def window_gaps(
-    points: DataFrame, facts: DataFrame, windows: Sequence[Lookback], number: str, by: Sequence[str]
+    points: DataFrame, facts: DataFrame, windows: Sequence[Lookback], number: Column, by: Sequence[str]
 ) -> DataFrame:
     """One row per point, ``window_no`` and ``by`` with numbers; ``gaps`` adds the distances between any two."""
     series = ["entity", *by]
-    band = [*series, "window_no", "period", "band"]
-    numbers = facts.selectExpr(*series, "fact_time", f"double({number}) as x").where("x is not null")
-    banded = _cut_into_bands(numbers, series, windows)
-
-    bounds = ", ".join(
-        f"struct({no} as window_no, {w.period('label_time')} as period, {w.start('label_time')} as window_start)"
-        for no, w in enumerate(windows)
-    )
-    bands = banded.selectExpr(*(f"{column} as {column}" for column in band)).distinct()
-    asked = salted_join(points.selectExpr("*", f"inline(array({bounds}))"), bands, ["entity", "window_no", "period"])
-    schema = asked.selectExpr("*", "0d as base", "0d as n", "0d as total", "0d as gaps").schema.toNullable()
-    width = shuffle_width(facts)
-    sides = [rows.repartition(width, *band).groupBy(*band) for rows in (asked, banded)]
-    per_band = sides[0].cogroup(sides[1]).applyInArrow(_answer_band, schema).where("n > 0")
+    numbers = facts.select(*series, "fact_time", number.cast("double").alias("x"))
+    banded = _cut_into_bands(computed_once(numbers, "fact_time", "x").dropna(), series, windows)
+    per_band = _ask_bands(points, banded, [*series, "window_no", "period", "band"], windows)
 
     cell = [*series, "label_time", "window_no"]
-    placed = per_band.selectExpr(
-        *cell,
-        "gaps",
-        f"2 * sum(n) {over(cell, 'band', running=True)} - n - sum(n) {over(cell)} as below_minus_above",
-        f"total + n * (base - min(base) {over(cell)}) as total",
-    )
-    return grouped(placed, cell, "sum(gaps + below_minus_above * total) as gaps")
+    n, base, all_bands = F.col("n"), F.col("base"), Window.partitionBy(*cell)
+    below_minus_above = 2 * F.sum(n).over(running(cell, "band")) - n - F.sum(n).over(all_bands)
+    total = F.col("total") + n * (base - F.min(base).over(all_bands))
+    shares = per_band.select(*cell, (F.col("gaps") + below_minus_above * total).alias("share"))
+    return shares.groupBy(*cell).agg(F.sum("share").alias("gaps"))
 
 
 def _cut_into_bands(numbers: DataFrame, series: Sequence[str], windows: Sequence[Lookback]) -> DataFrame:
-    """A fact is within reach of the labels of its own period and of the next, so it is placed in both."""
-    periods = ", ".join(
-        f"struct({no} as window_no, {window.period('fact_time')} + {ahead} as period)"
-        for no, window in enumerate(windows)
+    """A fact is within reach of the labels of its own period and of the next, so it is placed in both.
+
+    Spark samples the bands' bounds anew whenever it computes them, so the bands are checkpointed.
+    """
+    periods = (
+        record(window_no=F.lit(number), period=window.period("fact_time") + ahead)
+        for number, window in enumerate(windows)
         for ahead in (0, 1)
     )
-    counted = grouped(numbers, [*series, "fact_time", "x"], "double(count(*)) as copies")
     n_bands = max(1, math.ceil(numbers.count() * 2 * len(windows) / setting(numbers, BAND_ROWS)))
-    placed = counted.selectExpr("*", f"inline(array({periods}))")
-    ranged = placed.repartitionByRange(n_bands, *series, "window_no", "period", "x", "fact_time")
-    return checkpoint(ranged.selectExpr("*", "spark_partition_id() as band"))
+    return checkpoint(
+        numbers.groupBy(*series, "fact_time", "x")
+        .agg(F.count("*").cast("double").alias("copies"))
+        .select("*", one_row_each(periods))
+        .repartitionByRange(n_bands, *series, "window_no", "period", "x", "fact_time")
+        .withColumn("band", F.spark_partition_id())
+    )
+
+
+def _ask_bands(points: DataFrame, banded: DataFrame, band: Sequence[str], windows: Sequence[Lookback]) -> DataFrame:
+    """Per window and band with numbers in it: their count ``n``, their ``total`` above ``base``, and their ``gaps``."""
+    bounds = (
+        record(window_no=F.lit(number), period=window.period("label_time"), window_start=window.start("label_time"))
+        for number, window in enumerate(windows)
+    )
+    # The aliases give the columns new identities; the two sides of a cogroup may not share any.
+    bands = banded.select(*(F.col(name).alias(name) for name in band)).distinct()
+    asked = salted_join(points.select("*", one_row_each(bounds)), bands, ["entity", "window_no", "period"])
+    schema = asked.withColumns(dict.fromkeys(["base", "n", "total", "gaps"], F.lit(0.0))).schema.toNullable()
+    questions, numbers = (rows.repartition(shuffle_width(rows), *band).groupBy(*band) for rows in (asked, banded))
+    return questions.cogroup(numbers).applyInArrow(_answer_band, schema).where(F.col("n") > 0)
 
 
 def _answer_band(asked: pa.Table, band: pa.Table) -> pa.Table:
@@ -74,19 +83,29 @@ def _answer_band(asked: pa.Table, band: pa.Table) -> pa.Table:
     times, x, copies = (band[name].to_numpy() for name in ("fact_time", "x", "copies"))
     starts = np.searchsorted(times, asked["window_start"].to_numpy(), side="right")
     ends = np.searchsorted(times, asked["label_time"].to_numpy(), side="left")
-    base = np.median(x)
-    counts, totals = _running(copies), _running(copies * (x - base))
-    results = {
-        "base": np.full(len(asked), base),
-        "n": counts[ends] - counts[starts],
-        "total": totals[ends] - totals[starts],
-        "gaps": slice_gaps(x, copies, np.zeros_like(x), starts, ends),
-    }
+    base, n, total = _slice_totals(x, copies, starts, ends)
+    results = {"base": base, "n": n, "total": total, "gaps": slice_gaps(x, copies, np.zeros_like(x), starts, ends)}
     for name, values in results.items():
         asked = asked.append_column(name, pa.array(values, pa.float64()))
     return asked
 
 
+def _slice_totals(x: np.ndarray, copies: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each slice: one of its numbers as a base, its count, and its total above that base.
+
+    All windows of a period reach across the period's start. Summing outwards from there adds nothing that lies
+    outside a window, so an earlier spike costs no precision.
+    """
+    pivot = ends.min()
+    back_base, ahead_base = x[max(pivot - 1, 0)], x[min(pivot, len(x) - 1)]
+    back_n = _running(copies[:pivot][::-1])[pivot - starts]
+    back_total = _running((copies * (x - back_base))[:pivot][::-1])[pivot - starts]
+    ahead_n = _running(copies[pivot:])[ends - pivot]
+    ahead_total = _running((copies * (x - ahead_base))[pivot:])[ends - pivot]
+    base = np.where(ahead_n > 0, ahead_base, back_base)
+    return base, back_n + ahead_n, back_total + back_n * (back_base - base) + ahead_total
+
+
 def slice_gaps(x: np.ndarray, copies: np.ndarray, pull: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each slice ``[start, end)``, the sum of its ``pull`` and of the distances between any two of its numbers.
 

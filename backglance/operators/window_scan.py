@@ -1,101 +1,173 @@
 """Window summaries for heavy entities, at a cost of facts plus labels instead of facts times labels.
 
-Facts are first reduced to *cells*, one summary per instant or day. Cells lie in *lanes*, short stretches of one
-series that are read forwards or backwards, and a label sends *probes* into them to pick up running summaries.
-Lanes are independent of each other, so one entity is spread over as many tasks as it has days.
+Facts are first reduced, where they are read, to *cells*: summaries of facts that no window edge separates. Cells lie
+in *lanes*, short stretches of one series that are read forwards or backwards, and a label sends *probes* into the
+lanes to pick up running summaries. Lanes are independent, so one entity is spread over as many tasks as it has days.
+
+The calendar is cut into *periods* as long as the window (the method of van Herk and of Gil and Werman). Any window
+is then made of four pieces, each a running summary that starts at an end of its lane::
+
+    window start                  period boundary                       label time
+         |<-- rest of day --|<-- whole days --|-- whole days -->|-- start of day -->|
+
+Nothing is ever subtracted, so minima and sketches work as well as sums, and an old spike costs no precision.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import identifier
+from backglance.functions.columns import computed_once, one_row_each, quoted, record
 from backglance.functions.statistics import Mergeable
-from backglance.functions.times import day_number, epoch_micros, midnight
-from backglance.operators.skew import salted_join
-from backglance.operators.summaries import merge, merge_preceding, summarise, take_readings
+from backglance.functions.times import MICROS_PER_DAY, TICK, day_number, duration, epoch_micros, midnight
+from backglance.operators.skew import broadcast_if_few, salted_join
+from backglance.operators.summaries import merge_preceding, summarise, take_readings
 from backglance.plans.lookback import Lookback
 
+# The ``way`` in which a lane is read.
 FORWARDS, BACKWARDS = 1, -1
+
+# The ``track`` of the lanes that run through one day. Those through a period have their window's number.
 WITHIN_DAY = -1
 
-# 2 ** 39 microseconds are a little over six days.
-TOP_LEVEL = 39
+# For facts with ``known_at``: blocks span 2 ** 39 microseconds, a little over six days, unless a window would
+# then span more than 2 ** 5 of them.
+BLOCK_BITS = 39
+BLOCKS_PER_WINDOW_BITS = 5
 
 
-def scan_windows(
-    points: DataFrame,
-    facts: DataFrame,
-    windows: Sequence[Lookback],
-    statistics: Mapping[str, Mergeable],
-    by: Sequence[str],
-) -> DataFrame:
-    """Merge every window from four running summaries.
+@dataclass(frozen=True)
+class WindowScan:
+    """Cuts windows into pieces whose summaries, merged per point, ``window_no`` and series, are the window's.
 
-    The calendar is cut into periods as long as the window (the method of van Herk and of Gil and Werman). A window
-    is then the rest of its first day, the further days of that period, the days of the next period before the
-    label's day, and the label's day up to the label. Nothing is ever subtracted, so minima and sketches work too.
-    """
-    series = ["entity", *by]
-    readings = take_readings(facts, [*series, "fact_time"], statistics)
-    grains = f"inline(array(struct(false as daily, fact_time as time), (true as daily, {midnight('fact_time')} as time)))"
-    cells = summarise(readings.selectExpr("*", grains), [*series, "daily", "time"], statistics)
-
-    both_ways = (FORWARDS, BACKWARDS)
-    day_places = [_day_place("time", way, number, window) for number, window in enumerate(windows) for way in both_ways]
-    instant_places = [_instant_place("time", way) for way in both_ways]
-    placed = cells.selectExpr(*series, *statistics, f"inline(if(daily, {_rows(day_places)}, {_rows(instant_places)}))")
-
-    pieces = [
-        f"{number} as window_no, {place}"
-        for number, window in enumerate(windows)
-        for edge, way in ((window.start("label_time"), BACKWARDS), ("label_time", FORWARDS))
-        for place in (_instant_place(edge, way), _day_place(edge, way, number, window))
-    ]
-    probes = salted_join(points, facts.select(*series).distinct(), ["entity"])
-    probes = probes.selectExpr("*", f"inline({_rows(pieces)})")
-    answered = merge_preceding(placed, probes, ["block", "track", "way", *series], statistics)
-    return merge(answered, [*points.columns, "window_no", *by], statistics)
-
-
-def scan_known_windows(
-    points: DataFrame,
-    facts: DataFrame,
-    windows: Sequence[Lookback],
-    statistics: Mapping[str, Mergeable],
-    by: Sequence[str],
-) -> DataFrame:
-    """The same for facts that count only after their ``known_at``.
-
-    A window is then no range of facts, but each fact still counts for a range of label times. That range is cut at
-    the coarsest binary boundary inside it, as in an interval tree, so that each part touches an end of its block
-    and a running summary from the other end picks it up. A label probes its block at each level in use.
+    ``series`` names the columns that tell one series of facts from another. A period's lane exists in
+    ``lane_copies`` copies, among which its probes are divided, so that no task gets all labels of a period.
     """
-    series = ["entity", *by]
-    readings = take_readings(facts.where("known_at is not null"), [*series, "fact_time", "known_at"], statistics)
-    reaches = ", ".join(window.reach("fact_time") for window in windows)
-    ranges = (
-        readings.selectExpr("*", f"posexplode(array({reaches})) as (window_no, reach)")
-        .selectExpr("*", "inline(reach)")
-        .selectExpr(
-            "*",
-            f"greatest({epoch_micros('since')}, {epoch_micros('greatest(fact_time, known_at)')} + 1) as opens",
-            f"{epoch_micros('until')} as closes",
+
+    windows: Sequence[Lookback]
+    statistics: Mapping[str, Mergeable]
+    series: Sequence[str]
+    lane_copies: int
+
+    def cells(self, points: DataFrame, facts: DataFrame) -> DataFrame:
+        """Summarise facts as coarsely as the points allow, each cell with its ``time`` and its range of tracks.
+
+        Only between a day's first and last window edge must instants be kept apart. An entity with a billion facts
+        and daily labels therefore shuffles three cells a day from each task that reads it.
+        """
+
+        def cell(time: Column, in_day: bool, in_periods: bool) -> Column:
+            first, last = WITHIN_DAY if in_day else 0, len(self.windows) - 1 if in_periods else WITHIN_DAY
+            return record(time=time, first_track=F.lit(first), last_track=F.lit(last))
+
+        time, day, first_edge, last_edge = map(F.col, ("fact_time", "day", "first_edge", "last_edge"))
+        homes = (
+            F.when(first_edge.isNull(), F.array(cell(day, in_day=False, in_periods=True)))
+            .when(time < first_edge, F.array(cell(day, in_day=True, in_periods=True)))
+            .when(time > last_edge, F.array(cell(last_edge + duration(TICK), in_day=True, in_periods=True)))
+            .otherwise(F.array(cell(time, in_day=True, in_periods=False), cell(day, in_day=False, in_periods=True)))
+        )
+        readings = self._with_edges(self._readings(facts, "fact_time"), points)
+        placed = readings.select("*", F.inline(homes)).withColumn("near", day_number(day) * MICROS_PER_DAY)
+        return summarise(placed, ["time", *self.series, "first_track", "last_track"], self.statistics)
+
+    def pieces(self, asked: DataFrame, cells: DataFrame) -> DataFrame:
+        """Up to four pieces per window for each row of ``asked``, which is a point with one of its entity's series."""
+        in_period = F.col("track") != WITHIN_DAY
+        laid_out = (
+            cells.select(*self.series, "time", *self.statistics, _each("first_track", "last_track").alias("track"))
+            .select("*", _both_ways())
+            .select("*", _each(F.lit(0), F.when(in_period, self.lane_copies - 1).otherwise(0)).alias("copy"))
+        )
+        own_copy = F.when(in_period, F.pmod(F.xxhash64("label_time"), F.lit(self.lane_copies))).otherwise(0)
+        probes = self._probes(asked).select("*", own_copy.alias("copy"))
+        lane = ["block", "track", "way", "copy", *self.series]
+        answered = merge_preceding(self._place(laid_out), self._place(probes), lane, self.statistics)
+        return answered.select(*map(quoted, asked.columns), F.explode("serves").alias("window_no"), *self.statistics)
+
+    def known_pieces(self, points: DataFrame, facts: DataFrame) -> DataFrame:
+        """The pieces for facts that count only after their ``known_at``.
+
+        A window is then no range of facts, but each fact still counts for a range of label times. That range is cut
+        at the coarsest binary boundary inside it, as in an interval tree, so that each part touches an end of its
+        block and a running summary from the other end picks it up. A label probes its block at each level in use.
+        """
+        parts = self._cut_into_blocks(self._label_ranges(facts))
+        tracks = ["window_no", "level", "way", *self.series]
+        cells = summarise(parts, ["position", "block", *tracks], self.statistics)
+
+        asked = salted_join(points, parts.select(*tracks).distinct(), ["entity"])
+        moment = epoch_micros("label_time")
+        probes = asked.select("*", _block_of(moment).alias("block"), (F.col("way") * moment).alias("position"))
+        return merge_preceding(cells, probes, ["block", *tracks], self.statistics).drop("block", "level", "way")
+
+    def _readings(self, facts: DataFrame, *times: str) -> DataFrame:
+        timed = computed_once(facts, "fact_time").dropna(subset=times)
+        return take_readings(timed, [*self.series, *times], self.statistics)
+
+    def _starts(self) -> list[Column]:
+        return [window.start("label_time") for window in self.windows]
+
+    def _with_edges(self, readings: DataFrame, points: DataFrame) -> DataFrame:
+        """Add each fact's ``day`` and the first and last window edge that its entity has on that day, if any.
+
+        If the days with edges are too many to broadcast, every fact is taken to lie on an edge, which is always safe.
+        """
+        code = F.xxhash64("entity").alias("code")
+        edges = points.select(code, F.explode(F.array("label_time", *self._starts())).alias("edge"))
+        spans = edges.groupBy("code", midnight("edge").alias("day")).agg(
+            F.min("edge").alias("first_edge"), F.max("edge").alias("last_edge")
+        )
+        dated, few_spans = readings.select("*", code, midnight("fact_time").alias("day")), broadcast_if_few(spans)
+        if few_spans is None:
+            return dated.withColumns({"first_edge": F.col("fact_time"), "last_edge": F.col("fact_time")})
+        return dated.join(few_spans, ["code", "day"], "left")
+
+    def _probes(self, asked: DataFrame) -> DataFrame:
+        """The start of the label's day ``serves`` all windows; each window has three further probes of its own."""
+        numbers = list(range(len(self.windows)))
+        kinds = [(WITHIN_DAY, FORWARDS, numbers)]
+        for number in numbers:
+            kinds += [(WITHIN_DAY, BACKWARDS, [number]), (number, BACKWARDS, [number]), (number, FORWARDS, [number])]
+        probes = (record(track=F.lit(track), way=F.lit(way), serves=F.lit(serves)) for track, way, serves in kinds)
+        start = F.array(*self._starts())[F.get("serves", 0)]
+        edge = F.when(F.col("way") == FORWARDS, F.col("label_time")).otherwise(start)
+        return asked.select("*", one_row_each(probes)).select("*", edge.alias("time"))
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """Turn ``time`` into the ``block``, a day or a period, of the row's lane and its ``position`` in that lane."""
+        track, day = F.col("track"), day_number("time")
+        periods = (F.when(track == number, window.period("time")) for number, window in enumerate(self.windows))
+        position = F.col("way") * F.when(track == WITHIN_DAY, epoch_micros("time")).otherwise(day)
+        return rows.select("*", F.coalesce(*periods, day).alias("block"), position.alias("position")).drop("time")
+
+    def _label_ranges(self, facts: DataFrame) -> DataFrame:
+        """Per fact and window, the label times ``[opens, closes)``, in microseconds, for which the fact counts."""
+        reaches = F.array(*(window.reach(F.col("fact_time")) for window in self.windows))
+        opens = F.greatest("since", F.greatest("fact_time", "known_at") + duration(TICK))
+        return (
+            self._readings(facts, "fact_time", "known_at")
+            .select("*", F.posexplode(reaches).alias("window_no", "reach"))
+            .select("*", F.inline("reach"))
+            .where(opens < F.col("until"))
+            .withColumns({"opens": epoch_micros(opens), "closes": epoch_micros("until")})
         )
-        .where("opens < closes")
-        .selectExpr("*", f"least({TOP_LEVEL}, length(bin(opens ^ closes)) - 1) as level")
-        .selectExpr("*", "explode(sequence(shiftright(opens, level), shiftright(closes, level))) as block")
-        .selectExpr("*", f"if(block < shiftright(closes, level), {FORWARDS}, {BACKWARDS}) as way")
-    )
-    position = f"if(way = {FORWARDS}, greatest(opens, shiftleft(block, level)) - 1, -closes) as position"
-    tracks = ["window_no", "level", "way", *series]
-    cells = summarise(ranges.selectExpr("*", position), ["block", *tracks, "position"], statistics)
 
-    probes = salted_join(points, ranges.select(*tracks).distinct(), ["entity"])
-    moment = epoch_micros("label_time")
-    probes = probes.selectExpr("*", f"shiftright({moment}, level) as block", f"way * {moment} as position")
-    answered = merge_preceding(cells, probes, ["block", *tracks], statistics)
-    return merge(answered, [*points.columns, "window_no", *by], statistics)
+    def _cut_into_blocks(self, ranges: DataFrame) -> DataFrame:
+        longest = max(window.most_days for window in self.windows) * MICROS_PER_DAY
+        top_level = max(BLOCK_BITS, longest.bit_length() - BLOCKS_PER_WINDOW_BITS)
+        opens, closes = F.col("opens"), F.col("closes")
+        highest_differing_bit = F.length(F.bin(opens.bitwiseXOR(closes))) - 1
+        runs_to_block_end = F.col("block") < _block_of(closes)
+        opens_in_block = F.greatest(opens, F.call_function("shiftleft", "block", "level"))
+        return (
+            ranges.withColumn("level", F.least(highest_differing_bit, F.lit(top_level)))
+            .withColumn("block", _each(_block_of(opens), _block_of(closes)))
+            .withColumn("way", F.when(runs_to_block_end, FORWARDS).otherwise(BACKWARDS))
+            .withColumn("position", F.when(runs_to_block_end, opens_in_block - 1).otherwise(-closes))
+        )
 
 
 def scan_days(probes: DataFrame, facts: DataFrame, statistics: Mapping[str, Mergeable]) -> DataFrame:
@@ -104,27 +176,26 @@ def scan_days(probes: DataFrame, facts: DataFrame, statistics: Mapping[str, Merg
     A probe has ``entity``, ``time``, ``way`` and ``inclusive``. ``FORWARDS`` gives the day's facts before that time,
     ``BACKWARDS`` those after it; ``inclusive`` adds those at the time itself.
     """
-    cells = summarise(take_readings(facts, ["entity", "fact_time"], statistics), ["entity", "fact_time"], statistics)
-    places = _rows([_instant_place("fact_time", way) for way in (FORWARDS, BACKWARDS)])
-    placed = cells.selectExpr("entity", *statistics, f"inline({places})")
-    located = probes.selectExpr(
-        "*", f"{day_number('time')} as block", f"way * {epoch_micros('time')} + int(inclusive) as position"
+    block, position = day_number("time").alias("block"), F.col("way") * epoch_micros("time")
+    timed = computed_once(facts, "fact_time").dropna(subset="fact_time")
+    readings = take_readings(timed, ["entity", F.col("fact_time").alias("time")], statistics)
+    cells = summarise(readings, ["entity", "time"], statistics).select("*", _both_ways())
+    answered = merge_preceding(
+        cells.select("*", block, position.alias("position")),
+        probes.select("*", block, (position + F.col("inclusive").cast("int")).alias("position")),
+        ["block", "way", "entity"],
+        statistics,
     )
-    answered = merge_preceding(placed, located, ["block", "way", "entity"], statistics)
-    return answered.select(*map(identifier, probes.columns), *statistics)
-
-
-def _instant_place(time: str, way: int) -> str:
-    return _place(WITHIN_DAY, day_number(time), way, epoch_micros(time))
+    return answered.drop("block")
 
 
-def _day_place(time: str, way: int, window_no: int, window: Lookback) -> str:
-    return _place(window_no, window.period(time), way, day_number(time))
+def _each(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(first, last))
 
 
-def _place(track: int, block: str, way: int, position: str) -> str:
-    return f"{track} as track, {block} as block, {way} as way, {way} * {position} as position"
+def _both_ways() -> Column:
+    return F.explode(F.lit([FORWARDS, BACKWARDS])).alias("way")
 
 
-def _rows(fields: Sequence[str]) -> str:
-    return "array(" + ", ".join(f"struct({row})" for row in fields) + ")"
+def _block_of(micros: Column) -> Column:
+    return F.call_function("shiftright", micros, "level")

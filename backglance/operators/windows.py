@@ -8,21 +8,22 @@ Most entities are small. They are shuffled once, by entity, and joined to their
 labels would swamp a task are found beforehand and answered by ``window_scan``, which forms no pairs.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backglance.functions.aggregates import CHANGES
+from backglance.functions.aggregates import CHANGES, needs_whole_series
+from backglance.functions.columns import computed_once
 from backglance.functions.statistics import Gaps, Statistic
+from backglance.functions.times import epoch_micros
 from backglance.operators.flips import mark_changes, mark_changes_by_day
-from backglance.operators.skew import heavy_entities
-from backglance.operators.summaries import summarise, take_readings
+from backglance.operators.skew import heavy_entities, salted_join
+from backglance.operators.summaries import merge, summarise, take_readings
 from backglance.operators.window_gaps import window_gaps
-from backglance.operators.window_scan import scan_known_windows, scan_windows
+from backglance.operators.window_scan import WindowScan
 from backglance.plans.lookback import Lookback
-
-POINT = ["entity", "label_time"]
+from backglance.sources.inputs import POINT
 
 
 def summarise_windows(
@@ -32,32 +33,37 @@ def summarise_windows(
     statistics: Mapping[str, Statistic],
     by: Sequence[str] = ("attribute",),
     keep_points: bool = False,
+    per_point: Callable[[DataFrame], DataFrame] = lambda summaries: summaries,
 ) -> DataFrame:
     """One row per distinct point, window and value of the fact columns ``by`` that has facts.
 
     The result has the points' columns, ``window_no`` (the index into ``windows``), ``by``, and a column per
     statistic. With ``keep_points`` every point is present, if need be in rows whose ``by`` columns are null.
+
+    ``per_point`` is a further step that groups these rows by point. It is applied while each point's rows still lie
+    in one partition, which saves it a shuffle.
     """
     points, facts = usable_inputs(points, facts, by)
-    if "known_at" in facts.columns and any(s == CHANGES or isinstance(s, Gaps) for s in statistics.values()):
+    if "known_at" in facts.columns and any(map(needs_whole_series, statistics.values())):
         raise ValueError("flips and rank slopes cannot be restricted to the facts known at label time")
     split = heavy_entities(points, facts)
     light = _summarise_light(split.light(points), split.light(facts), windows, statistics, by, keep_points)
     if not split:
-        return light
-    heavy = _summarise_heavy(split.heavy(points), split.heavy(facts), windows, statistics, by)
-    if keep_points:
-        heavy = heavy.unionByName(split.heavy(points), allowMissingColumns=True)
-    return light.unionByName(heavy)
+        return per_point(light)
+    points, facts = split.heavy(points).dropna(subset="label_time"), split.heavy(facts)
+    heavy = _summarise_heavy(points, facts, windows, statistics, by, keep_points, split.point_bands)
+    return per_point(light).unionByName(per_point(heavy))
 
 
 def usable_inputs(points: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Leave out points and facts whose keys are incomplete, and refuse entities that could not be compared."""
-    kinds = [rows.schema["entity"].dataType.simpleString() for rows in (points, facts)]
-    if kinds[0] != kinds[1]:
-        raise TypeError(f"entity is {kinds[0]} in the labels but {kinds[1]} in the facts")
-    complete = " and ".join(f"{column} is not null" for column in ["entity", *by])
-    return points.where("entity is not null and label_time is not null"), facts.where(complete)
+    """Leave out rows without an entity or a ``by`` column, and refuse entities that could not be compared.
+
+    Times are not looked at yet, so that counting the rows per entity does not have to parse them.
+    """
+    label_type, fact_type = (rows.schema["entity"].dataType.simpleString() for rows in (points, facts))
+    if label_type != fact_type:
+        raise TypeError(f"entity is {label_type} in the labels but {fact_type} in the facts")
+    return points.dropna(subset="entity"), facts.dropna(subset=["entity", *by])
 
 
 def join_windows(points: DataFrame, facts: DataFrame, windows: Sequence[Lookback], how: str = "inner") -> DataFrame:
@@ -65,13 +71,21 @@ def join_windows(points: DataFrame, facts: DataFrame, windows: Sequence[Lookback
 
     The result stays partitioned by entity, so grouping it by point needs no further shuffle.
     """
-    starts = ", ".join(window.start("label_time") for window in windows)
-    bounds = points.repartition("entity").distinct()
-    bounds = bounds.selectExpr("*", f"posexplode(array({starts})) as (window_no, window_start)")
-    inside = "entity = fact_entity and fact_time < label_time and fact_time > window_start"
+    starts = F.array(*(window.start("label_time") for window in windows))
+    bounds = (
+        computed_once(points, "label_time")
+        .dropna(subset="label_time")
+        .repartition("entity")
+        .distinct()
+        .select("*", epoch_micros("label_time").alias("near"))
+        .select("*", F.posexplode(starts).alias("window_no", "window_start"))
+    )
+    label_time, fact_time = F.col("label_time"), F.col("fact_time")
+    inside = [F.col("entity") == F.col("fact_entity"), fact_time < label_time, fact_time > F.col("window_start")]
     if "known_at" in facts.columns:
-        inside += " and known_at < label_time"
-    return bounds.join(facts.withColumnRenamed("entity", "fact_entity").hint("merge"), F.expr(inside), how)
+        inside.append(F.col("known_at") < label_time)
+    facts = computed_once(facts, "fact_time").withColumnRenamed("entity", "fact_entity")
+    return bounds.join(facts.hint("merge"), inside, how)
 
 
 def _summarise_light(
@@ -97,15 +111,23 @@ def _summarise_heavy(
     windows: Sequence[Lookback],
     statistics: Mapping[str, Statistic],
     by: Sequence[str],
+    keep_points: bool,
+    point_bands: int,
 ) -> DataFrame:
-    facts = facts.where("fact_time is not null")
+    series = ["entity", *by]
     ranked = {name: statistic for name, statistic in statistics.items() if isinstance(statistic, Gaps)}
     mergeable = {name: statistic for name, statistic in statistics.items() if name not in ranked}
+    scan = WindowScan(windows, mergeable, series, point_bands)
     if "known_at" in facts.columns:
-        return scan_known_windows(points, facts, windows, mergeable, by)
-    marked = mark_changes_by_day(facts, ["entity", *by]) if CHANGES in statistics.values() else facts
-    summaries = scan_windows(points, marked, windows, mergeable, by)
+        pieces = scan.known_pieces(points, facts)
+    else:
+        marked = mark_changes_by_day(facts, series) if CHANGES in statistics.values() else facts
+        asked = salted_join(points, facts.select(*series).distinct(), ["entity"])
+        pieces = scan.pieces(asked, scan.cells(points, marked))
+    if keep_points:
+        pieces = pieces.unionByName(points.distinct(), allowMissingColumns=True)
+    summaries = merge(pieces.repartition(*POINT), [*points.columns, "window_no", *by], mergeable)
     for name, statistic in ranked.items():
-        gaps = window_gaps(points.select(*POINT), facts, windows, statistic.of, by).withColumnRenamed("gaps", name)
-        summaries = summaries.join(gaps, [*POINT, "window_no", *by], "left")
+        gaps = window_gaps(points.select(*POINT), facts, windows, statistic.reading(), by)
+        summaries = summaries.join(gaps.withColumnRenamed("gaps", name), [*POINT, "window_no", *by], "left")
     return summaries

@@ -143,7 +143,7 @@ def parse_features(text: str) -> list[Feature]:
     """
     features = {}
     for item in split_list(text):
-        attribute, _, declared = item.partition(":")
+        attribute, declared, *_ = f"{item}:".split(":")
         if not attribute or not declared:
             raise PlanError(f"feature {item!r} is not written attribute:type")
         features[attribute] = Feature(attribute, Kind.CATEGORICAL if declared.lower() == "string" else Kind.CONTINUOUS)

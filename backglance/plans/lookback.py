@@ -1,72 +1,127 @@
-"""Look-back windows."""
+"""Look-back windows. Both bounds are open: a fact exactly at the start or at the label time is outside."""
 
+import calendar
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import MINYEAR, datetime, timedelta
 
-from backglance.functions.times import day_number, midnight, month_number
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from backglance.functions.columns import as_column, record
+from backglance.functions.times import TICK, day_number, midnight, month_number
 
-@dataclass(frozen=True)
-class Months:
-    """The facts strictly between a time minus ``length`` calendar months and that time.
-
-    Subtraction keeps the time of day and clamps to the month's last day: March 31 minus one month is February 28.
-    """
 
+@dataclass(frozen=True)
+class Lookback(ABC):
     length: int
 
     def __post_init__(self):
-        _require_positive(self.length)
+        if self.length < 1:
+            raise ValueError(f"a window needs a positive length, not {self.length}")
 
     @property
+    @abstractmethod
     def suffix(self) -> str:
-        return str(self.length)
+        """How the window is written in column names."""
+
+    @property
+    @abstractmethod
+    def most_days(self) -> int:
+        """No window of this length spans more days."""
+
+    @abstractmethod
+    def interval(self) -> Column:
+        """The length as a Spark interval."""
+
+    def start(self, label_time: Column | str) -> Column:
+        return as_column(label_time) - self.interval()
 
-    def start(self, time: str) -> str:
-        return f"({time} - interval '{self.length}' month)"
+    @abstractmethod
+    def first_instant(self, label_time: datetime) -> datetime:
+        """The earliest time inside the window of a label time that is known beforehand."""
 
-    def period(self, time: str) -> str:
+    @abstractmethod
+    def period(self, time: Column | str) -> Column:
         """Numbers stretches of the calendar so that every window starts in one stretch and ends in the next."""
-        return f"floor({month_number(time)} / {self.length})"
 
-    def reach(self, time: str) -> str:
-        """The label times whose window starts before ``time``, from ``time`` on, as an array of ``[since, until)``.
+    @abstractmethod
+    def reach(self, fact_time: Column) -> Column:
+        """The label times from ``fact_time`` on whose window starts before it, as an array of ``[since, until)``."""
 
-        Clamping makes this more than one range: a fact of February 28 at noon is out of the one-month window on the
-        afternoon of March 28, and back in it on the mornings of March 29, 30 and 31.
+
+class Months(Lookback):
+    """A number of calendar months.
+
+    Subtraction keeps the time of day and clamps to the month's last day: March 31 minus one month is February 28.
+    """
+
+    @property
+    def suffix(self) -> str:
+        return str(self.length)
+
+    @property
+    def most_days(self) -> int:
+        return 31 * self.length
+
+    def interval(self) -> Column:
+        return F.make_ym_interval(months=F.lit(self.length))
+
+    def first_instant(self, label_time: datetime) -> datetime:
+        year, month_index = divmod(label_time.year * 12 + label_time.month - 1 - self.length, 12)
+        if year < MINYEAR:
+            return datetime.min
+        _, last_day = calendar.monthrange(year, month_index + 1)
+        return label_time.replace(year=year, month=month_index + 1, day=min(label_time.day, last_day)) + TICK
+
+    def period(self, time: Column | str) -> Column:
+        return F.floor(month_number(time) / self.length)
+
+    def reach(self, fact_time: Column) -> Column:
+        """Clamping makes this more than one range.
+
+        A fact of February 28 at noon is out of the one-month window on the afternoon of March 28, and back in it on
+        the mornings of March 29, 30 and 31.
         """
-        expiry = f"({time} + interval '{self.length}' month)"
-        day, expiry_day = f"cast({time} as date)", f"cast({expiry} as date)"
-        until = f"if(day({expiry_day}) < day({day}), {midnight(expiry)} + interval '1' day, {expiry})"
-        returns = f"if({day} = last_day({day}), datediff(last_day({expiry_day}), {expiry_day}), 0)"
-        return f"""transform(sequence(0, {returns}), k -> struct(
-            if(k = 0, {time}, {midnight(expiry)} + make_dt_interval(k)) as since,
-            {until} + make_dt_interval(k) as until))"""
+        expiry = fact_time + self.interval()
+        day, expiry_day = F.to_date(fact_time), F.to_date(expiry)
+        is_clamped = F.dayofmonth(expiry_day) < F.dayofmonth(day)
+        until = F.when(is_clamped, midnight(F.date_add(expiry_day, 1))).otherwise(expiry)
+        returns = F.when(day == F.last_day(day), F.datediff(F.last_day(expiry_day), expiry_day)).otherwise(0)
 
+        def stay(days_later: Column) -> Column:
+            since = F.when(days_later == 0, fact_time).otherwise(midnight(F.date_add(expiry_day, days_later)))
+            return record(since=since, until=until + F.make_dt_interval(days_later))
 
-@dataclass(frozen=True)
-class Days:
-    """The facts strictly between a time minus ``length`` times 86,400 seconds and that time."""
+        return F.transform(F.sequence(F.lit(0), returns), stay)
 
-    length: int
 
-    def __post_init__(self):
-        _require_positive(self.length)
+class Days(Lookback):
+    """A number of days of 86,400 seconds."""
 
     @property
     def suffix(self) -> str:
         return f"{self.length}d"
 
-    def start(self, time: str) -> str:
-        return f"({time} - interval '{self.length}' day)"
+    @property
+    def most_days(self) -> int:
+        return self.length
 
-    def period(self, time: str) -> str:
-        return f"floor({day_number(time)} / {self.length})"
+    def interval(self) -> Column:
+        return F.make_dt_interval(F.lit(self.length))
 
-    def reach(self, time: str) -> str:
-        return f"array(struct({time} as since, {time} + interval '{self.length}' day as until))"
+    def first_instant(self, label_time: datetime) -> datetime:
+        return label_time - min(timedelta(days=self.length) - TICK, label_time - datetime.min)
 
+    def period(self, time: Column | str) -> Column:
+        return F.floor(day_number(time) / self.length)
 
-Lookback = Months | Days
+    def reach(self, fact_time: Column) -> Column:
+        return F.array(record(since=fact_time, until=fact_time + self.interval()))
+
+
+# Years have four digits, so this window has no lower bound in effect.
+ALL_HISTORY = Months(12 * 10_000)
 
 
 def as_lookback(window: Lookback | int | str) -> Lookback:
@@ -75,12 +130,3 @@ def as_lookback(window: Lookback | int | str) -> Lookback:
         return window
     text = str(window)
     return Days(int(text[:-1])) if text.endswith("d") else Months(int(text))
-
-
-def _require_positive(length: int) -> None:
-    if length < 1:
-        raise ValueError(f"a window needs a positive length, not {length}")
-
-
-# Years have four digits, so this window has no lower bound in effect.
-ALL_HISTORY = Months(12 * 10_000)

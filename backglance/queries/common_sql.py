@@ -99,7 +99,8 @@ def with_matrix(columns: Sequence[Column], tables: str = TYPED, facts: str = "fa
             ("days", "(epoch(fact_time) - epoch(label_time)) / 86400", "value_num"),
         ):
             if f"{{{kind}}}" in AGGREGATES[aggregate]:
-                lists[names[kind]] = f"list({item} ORDER BY fact_time, {order}) FILTER ({chosen} AND {order} IS NOT NULL)"
+                listing = f"list({item} ORDER BY fact_time, {order})"
+                lists[names[kind]] = f"{listing} FILTER ({chosen} AND {order} IS NOT NULL)"
         features.append(f"{AGGREGATES[aggregate].format(**names)} AS {name}")
     attributes = ", ".join(dict.fromkeys(f"'{attribute}'" for _, attribute, _, _ in columns))
     return f"""{tables},

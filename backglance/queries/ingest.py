@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import time_ranges
-from backglance.functions.times import epoch_seconds
+from backglance.functions.times import epoch_seconds, time_ranges
 from backglance.jobs.fact_store import FactStore
 from backglance.jobs.ingest import convert_archive, load_fact_lines, load_label_lines
 from backglance.reports.attributes import frequent_values, profile_attributes
@@ -19,12 +19,12 @@ from backglance.sources.wide import WideTable
 def preprocess_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the log with its value as a number and its time as epoch seconds."""
     facts = Warehouse(spark, sf_dir).facts()
-    return facts.selectExpr("entity", "attribute", "value", "value_num", f"{epoch_seconds('fact_time')} as epoch_seconds")
+    return facts.select("entity", "attribute", "value", "value_num", epoch_seconds("fact_time").alias("epoch_seconds"))
 
 
 def fact_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the pipe files into a typed fact table, setting bad lines aside."""
-    lines = Warehouse(spark, sf_dir).table("fact_lines").where("feed = 'pipe'")
+    lines = Warehouse(spark, sf_dir).table("fact_lines").where(F.col("feed") == "pipe")
     return load_fact_lines(lines, run_folder(spark, "fact-files"))
 
 

@@ -5,7 +5,8 @@ from backglance.queries.common_sql import DICTIONARY, TYPED, fields, number, tim
 _WHOLE = "CASE WHEN regexp_full_match(value, ' *[+-]?[0-9]+ *') THEN try_cast(value AS BIGINT) END"
 _ARCHIVE_TIME = time("(f[4] || ' 00:00:00')")
 
-PREPROCESS_FACTS = f"{TYPED} SELECT entity, attribute, value, value_num, epoch(fact_time)::BIGINT AS epoch_seconds FROM log"
+PREPROCESS_FACTS = f"""{TYPED}
+SELECT entity, attribute, value, value_num, epoch(fact_time)::BIGINT AS epoch_seconds FROM log"""
 
 FACT_FILE_INGEST = f"""
 SELECT file_id, line_no, f[1] AS entity, f[2] AS attribute, f[3] AS value, {number("f[3]")} AS value_num,
@@ -101,7 +102,9 @@ SELECT landed_month, verdict, count(*) AS n_rows, count(DISTINCT entity) AS n_en
 SNAPSHOT_MELT = """WITH
 usable AS (SELECT * FROM account_snapshots WHERE entity != '' AND taken_at IS NOT NULL),
 numbers AS (
-    UNPIVOT (SELECT entity, taken_at, COLUMNS(['cards', 'overdue_days', 'credit_cap', 'points', 'used_share', 'debt'])::DOUBLE
+    UNPIVOT (
+        SELECT entity, taken_at,
+            COLUMNS(['cards', 'overdue_days', 'credit_cap', 'points', 'used_share', 'debt'])::DOUBLE
         FROM usable)
     ON COLUMNS(* EXCLUDE (entity, taken_at)) INTO NAME attribute VALUE cell),
 texts AS (

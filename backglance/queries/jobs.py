@@ -3,11 +3,12 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backglance.jobs import command_line
 from backglance.jobs.declared_features import build_declared_features
 from backglance.jobs.feature_job import run_on_raw_files
-from backglance.jobs.legacy import legacy_matrix
+from backglance.jobs.legacy import legacy_differences, legacy_matrix
 from backglance.jobs.saved_jobs import run_saved_jobs
 from backglance.operators.matrix import feature_matrix, to_long
 from backglance.plans.dictionary import Declarations
@@ -15,9 +16,12 @@ from backglance.plans.features import FeaturePlan
 from backglance.sources.delimited import write_delimited
 from backglance.sources.inputs import prepare_facts, prepare_labels
 from backglance.sources.lines import write_lines
-from backglance.sources.storage import Location, run_folder, write_table
+from backglance.sources.location import Location
+from backglance.sources.storage import run_folder, write_table
 from backglance.sources.warehouse import Warehouse
 
+LEGACY_PLAN = FeaturePlan.grid("funds:int", "count,min,max,sum,stddev", [2])
+
 
 def feature_job_command_line(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the job on delimited files, with every setting given as an option."""
@@ -62,7 +66,7 @@ def feature_job_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the job on the delivered pipe files as they are, with their headers, cut lines and bad quotes."""
     tables, folder = Warehouse(spark, sf_dir), run_folder(spark, "raw-file-job")
     for name in ("fact_lines", "label_lines"):
-        write_lines(tables.table(name).where("feed = 'pipe'"), "line", f"{folder}/{name}")
+        write_lines(tables.table(name).where(F.col("feed") == "pipe"), "line", f"{folder}/{name}")
     plan = FeaturePlan.grid("spend:double,funds:long", "count,mean", [2, 6])
     inputs = f"{folder}/fact_lines", f"{folder}/label_lines"
     return run_on_raw_files(spark, *inputs, plan, f"{folder}/matrix", f"{folder}/quarantine")
@@ -72,8 +76,13 @@ def feature_job_legacy_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The matrix that older models expect: extremes in text order, and repeated labels multiplying their facts."""
     tables = Warehouse(spark, sf_dir)
     labels = tables.labels().select("entity", "rawtime", "label_time")
-    matrix = legacy_matrix(labels, tables.facts("funds"), "funds:int", "count,min,max,sum,stddev", [2])
-    return write_table(matrix, run_folder(spark, "legacy-matrix"))
+    return write_table(legacy_matrix(labels, tables.facts("funds"), LEGACY_PLAN), run_folder(spark, "legacy-matrix"))
+
+
+def legacy_switch_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows of each legacy feature would change under the standard semantics, to plan the retraining."""
+    tables = Warehouse(spark, sf_dir)
+    return legacy_differences(tables.labels(), tables.facts("funds"), LEGACY_PLAN)
 
 
 def feature_jobs_from_configs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,7 +128,7 @@ def _write_config(tables: Warehouse, features: str, aggregates: str, windows: st
     }
     config = Location(tables.spark, f"{folder}/job.json")
     config.write_text(json.dumps(settings, indent=1))
-    return config.url()
+    return config.url
 
 
 def _as_options(settings: dict[str, str]) -> list[str]:

@@ -9,6 +9,7 @@ from backglance.queries.common_sql import (
     inside,
     number,
     per_label,
+    per_point,
     time,
 )
 
@@ -44,7 +45,22 @@ inflated AS (
         CASE WHEN count(value_num) = 1 THEN 'NaN'::DOUBLE ELSE stddev_samp(value_num) END AS funds_stddev_2
     FROM observed o LEFT JOIN facts f ON f.entity = o.entity AND attribute = 'funds' AND {inside(2)}
     GROUP BY ALL)
-SELECT entity, rawtime, inflated.* EXCLUDE (entity, label_time) FROM observed JOIN inflated USING (entity, label_time)"""
+SELECT entity, rawtime, inflated.* EXCLUDE (entity, label_time)
+FROM observed JOIN inflated USING (entity, label_time)"""
+
+_STANDARD = grid("funds", "count min max sum stddev", [2])
+_BOTH_VERSIONS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS feature, m.{name} AS new, l.{name} IS NULL AS was_null,
+        {number(f"l.{name}") if aggregate in ("min", "max") else f"l.{name}"} AS old
+    FROM legacy l JOIN standard m USING (entity, rawtime)"""
+    for name, _, aggregate, _ in _STANDARD
+)
+
+LEGACY_SWITCH_REPORT = f"""WITH legacy AS ({FEATURE_JOB_LEGACY_PARITY}), standard AS ({per_point(_STANDARD)})
+SELECT feature, count(*) AS n_rows,
+    n_rows - count(*) FILTER (abs(old - new) <= 1e-6 * (1 + abs(new)) OR new IS NULL AND was_null) AS n_changed,
+    n_changed / n_rows AS changed_share
+FROM ({_BOTH_VERSIONS}) GROUP BY feature"""
 
 
 def _declared(results: dict[str, str]) -> str:

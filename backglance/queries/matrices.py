@@ -3,9 +3,10 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import STANDARD
-from backglance.functions.sql import time_ranges
+from backglance.functions.times import time_ranges
 from backglance.jobs.backfill import Backfill, month_starts
 from backglance.jobs.export import export_in_time_order, publish_snapshot
 from backglance.jobs.feature_job import write_matrix
@@ -47,7 +48,8 @@ def monthly_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     facts, months = Warehouse(spark, sf_dir).facts(), month_starts(date(2022, 2, 1), date(2025, 1, 1))
     plan = FeaturePlan()
     for window in (12, 1):
-        plan += FeaturePlan.grid("spend:double", "count,sum", [window]) + FeaturePlan.grid("funds:long", "max", [window])
+        plan += FeaturePlan.grid("spend:double", "count,sum", [window])
+        plan += FeaturePlan.grid("funds:long", "max", [window])
     backfill = Backfill(spark, run_folder(spark, "backfill"), plan)
     backfill.fill(facts, months[:12])
     backfill.fill(facts, months)
@@ -69,11 +71,11 @@ def snapshot_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def orders_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each order the history of its customer's earlier orders."""
-    orders = Warehouse(spark, sf_dir).table("orders").where("o_custkey is not null and o_orderdate is not null")
-    columns = orders.selectExpr("o_custkey", "o_orderdate", "o_totalprice as totalprice", "o_orderstatus as orderstatus")
-    history = WideTable(columns, "o_custkey", "o_orderdate")
-    placed = "cast(o_orderdate as timestamp_ntz)"
-    labels = orders.selectExpr("o_orderkey", "o_custkey as entity", f"{placed} as o_orderdate", f"{placed} as label_time")
+    orders = Warehouse(spark, sf_dir).table("orders").dropna(subset=["o_custkey", "o_orderdate"])
+    entity, placed = F.col("o_custkey").alias("entity"), F.col("o_orderdate").cast("timestamp_ntz")
+    readings = F.col("o_totalprice").alias("totalprice"), F.col("o_orderstatus").alias("orderstatus")
+    history = WideTable(orders.select(entity, "o_orderdate", *readings), "entity", "o_orderdate")
+    labels = orders.select("o_orderkey", entity, placed.alias("o_orderdate"), placed.alias("label_time"))
     plan = FeaturePlan.grid(history.features.values(), "count,mean,last", [4, 18])
     return feature_matrix(labels, history.facts(), plan).withColumnRenamed("entity", "o_custkey")
 
@@ -81,7 +83,7 @@ def orders_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def events_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each purchase its user's clicks, errors and purchases of the day and the week before it."""
     events = numeric_facts(Warehouse(spark, sf_dir).table("events"), "user_id", "event_type", "value", "ts")
-    purchases = events.where("attribute = 'purchase'").selectExpr("entity", "fact_time as label_time")
+    purchases = events.where(F.col("attribute") == "purchase").select("entity", F.col("fact_time").alias("label_time"))
     plan = FeaturePlan.grid("click:double,error:double,purchase:double", "count,sum", [Days(1), Days(7)])
     return point_features(purchases, events, plan).withColumnsRenamed({"entity": "user_id", "label_time": "ts"})
 

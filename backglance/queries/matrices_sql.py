@@ -103,4 +103,6 @@ FROM matrix m"""
 
 MATRIX_ADD_FEATURES = per_label(grid("spend funds", "min max", [12, 1]))
 
-AS_KNOWN_FEATURE_MATRIX = per_point(grid("funds spend", "count mean max last", [3, 1]), counts_if="landed_at < label_time")
+AS_KNOWN_FEATURE_MATRIX = per_point(
+    grid("funds spend", "count mean max last", [3, 1]), counts_if="landed_at < label_time"
+)

@@ -4,36 +4,41 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import timestamp
+from backglance.functions.times import instant
 from backglance.operators import fourier
 from backglance.operators.refit import clipped_statistics, robust_trend
 from backglance.operators.series import geometric_mean, rank_regression
 from backglance.operators.spectrum import activity_amplitudes
 from backglance.plans.lookback import Months
-from backglance.sources.inputs import IS_FACT
+from backglance.sources.inputs import SERIES, fact_number
 from backglance.sources.storage import run_folder, write_table
 from backglance.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-SERIES = ["entity", "attribute"]
 YEAR_END = datetime(2025, 1, 1)
 
 
 def series_geometric_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The geometric mean of every entity's numeric attributes over their whole history."""
-    return geometric_mean(Warehouse(spark, sf_dir).facts().where(IS_FACT), SERIES, "value_num")
+    return geometric_mean(Warehouse(spark, sf_dir).facts(), SERIES, fact_number())
 
 
 def series_rank_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rank regression of every entity and attribute."""
-    return rank_regression(Warehouse(spark, sf_dir).facts().where(IS_FACT), SERIES, "value_num")
+    return rank_regression(Warehouse(spark, sf_dir).facts(), SERIES, fact_number())
 
 
 def attribute_rank_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rank regression of each attribute over all entities: how evenly its values are spread."""
-    return rank_regression(Warehouse(spark, sf_dir).facts().where(IS_FACT), ["attribute"], "value_num")
+    return rank_regression(Warehouse(spark, sf_dir).facts(), ["attribute"], fact_number())
+
+
+def rank_regression_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rank regression of each entity's spend and funds with its standard errors, to tell firm fits from loose."""
+    return rank_regression(Warehouse(spark, sf_dir).facts("spend", "funds"), SERIES, fact_number(), errors=True)
 
 
 def fourier_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,15 +64,15 @@ def activity_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def robust_gradient(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each entity's trend in funds over two years, plain and with spikes weighted down."""
-    end = timestamp(YEAR_END)
-    funds = Warehouse(spark, sf_dir).facts("funds").where(f"fact_time > {Months(24).start(end)} and fact_time < {end}")
-    return robust_trend(funds, ["entity"], refits=10)
+    time, end = F.col("fact_time"), instant(YEAR_END)
+    number = F.when((time > Months(24).start(end)) & (time < end), F.col("value_num"))
+    return robust_trend(Warehouse(spark, sf_dir).facts("funds"), ["entity"], number, refits=10)
 
 
 def clipped_series_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each entity's usual level and spread of spend and funds, with outliers removed."""
-    facts = Warehouse(spark, sf_dir).facts("spend", "funds").where(IS_FACT)
-    return clipped_statistics(facts, SERIES, deviations=3, most_clips=10)
+    facts = Warehouse(spark, sf_dir).facts("spend", "funds")
+    return clipped_statistics(facts, SERIES, fact_number(), deviations=3, most_clips=10)
 
 
 def _checked_series(spark: SparkSession, sf_dir: str) -> DataFrame:

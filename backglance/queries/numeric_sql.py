@@ -10,17 +10,24 @@ SELECT entity, attribute, count(*) AS n,
 FROM facts WHERE value_num IS NOT NULL GROUP BY entity, attribute"""
 
 
-def _rank_regression(keys: str) -> str:
+def _rank_regression(keys: str, further: str = "") -> str:
     return f"""{TYPED},
 ranked AS (
     SELECT {keys}, value_num AS x, row_number() OVER (PARTITION BY {keys} ORDER BY value_num) - 1 AS y,
         min(value_num) OVER series < max(value_num) OVER series AS varies
     FROM facts WHERE value_num IS NOT NULL WINDOW series AS (PARTITION BY {keys}))
 SELECT {keys}, count(*) AS n, regr_slope(y, x) FILTER (varies) AS slope,
-    regr_intercept(y, x) FILTER (varies) AS intercept, regr_r2(y, x) FILTER (varies) AS r2
-FROM ranked GROUP BY ALL"""
+    regr_intercept(y, x) FILTER (varies) AS intercept, regr_r2(y, x) FILTER (varies) AS r2 {further}
+FROM ranked GROUP BY {keys}"""
 
 
 SERIES_RANK_REGRESSION = _rank_regression("entity, attribute")
 
 ATTRIBUTE_RANK_REGRESSION = _rank_regression("attribute")
+
+_ERRORS = """,
+    CASE WHEN n > 2 THEN abs(1 - r2) * regr_syy(y, x) / (n - 2) END AS mean_square_error,
+    sqrt(mean_square_error / regr_sxx(y, x)) AS slope_error, slope_error * sqrt(avg(x * x)) AS intercept_error"""
+
+RANK_REGRESSION_ERRORS = f"""
+SELECT * FROM ({_rank_regression("entity, attribute", _ERRORS)}) WHERE attribute IN ('spend', 'funds')"""

@@ -3,8 +3,9 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import timestamp
+from backglance.functions.times import instant
 from backglance.models.linear import LinearModel
 from backglance.models.risk import train_outcome_model
 from backglance.plans.features import FeaturePlan
@@ -66,7 +67,7 @@ def stream_outcome_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the outcome model on the labels before April 2024, then score later labels as they arrive."""
     tables, folder = Warehouse(spark, sf_dir), run_folder(spark, "live-scores")
     facts, path = tables.facts(*OUTCOME_INPUTS.attributes), f"{folder}/model.json"
-    earlier = tables.outcomes().where(f"label_time < {timestamp(TRAINING_END)}")
+    earlier = tables.outcomes().where(F.col("label_time") < instant(TRAINING_END))
     trained = train_outcome_model(earlier, facts, OUTCOME_INPUTS, OUTCOME_PENALTY, path)
     model = None if trained is None else LinearModel.load(spark, path)
     return with_rawtime(replay(OutcomeScoring(spark, folder, facts, model, TRAINING_END), tables.table("label_rows")))

@@ -1,8 +1,10 @@
 """Look-back windows and the aggregates over them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import BUILT_IN, Aggregate, Formula
+from backglance.functions.columns import one_row_each, record
 from backglance.functions.statistics import Count, Max, Min, Sum
 from backglance.functions.times import seconds_between, time_text
 from backglance.operators.latest import latest_values
@@ -12,21 +14,21 @@ from backglance.operators.pairs import window_facts
 from backglance.operators.spectrum import window_amplitudes
 from backglance.plans.features import FeaturePlan, Kind
 from backglance.plans.lookback import Days, Months
-from backglance.sources.inputs import IS_POINT, with_rawtime
+from backglance.sources.inputs import label_points, with_rawtime
 from backglance.sources.warehouse import Warehouse
 
 
 def label_window_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each point's calendar-month windows start, and how long they are."""
-    starts = ", ".join(f"{months}, {Months(months).start('label_time')}" for months in (1, 2, 4, 6, 18))
-    points = Warehouse(spark, sf_dir).points().where(IS_POINT).distinct()
-    return points.selectExpr("*", f"explode(map({starts})) as (months, window_start)").selectExpr(
+    starts = (record(months=F.lit(m), window_start=Months(m).start("label_time")) for m in (1, 2, 4, 6, 18))
+    bounds = label_points(Warehouse(spark, sf_dir).labels()).select("*", one_row_each(starts))
+    return bounds.select(
         "entity",
-        f"{time_text('label_time')} as rawtime",
+        time_text("label_time").alias("rawtime"),
         "months",
         "label_time",
         "window_start",
-        f"{seconds_between('window_start', 'label_time')} as span_seconds",
+        seconds_between("window_start", "label_time").alias("span_seconds"),
     )
 
 
@@ -34,7 +36,7 @@ def window_fact_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plan facts in each point's two-month window, to trace a feature value to its causes."""
     tables = Warehouse(spark, sf_dir)
     pairs = window_facts(tables.points(), tables.facts("plan").select("entity", "value", "fact_time"), Months(2))
-    return with_rawtime(pairs.selectExpr("*", f"{seconds_between('fact_time', 'label_time')} as age_seconds"))
+    return with_rawtime(pairs.withColumn("age_seconds", seconds_between("fact_time", "label_time")))
 
 
 def force_categorical_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,10 +89,9 @@ def tombstone_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def custom_aggregate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two user-defined aggregates, requested by name like a built-in one."""
-    catalog = BUILT_IN.plus(
-        Aggregate("range", continuous=Formula("{0} - {1}", [Max("value_num"), Min("value_num")])),
-        Aggregate("rms", continuous=Formula("sqrt({0} / {1})", [Sum("value_num * value_num"), Count("value_num")])),
-    )
+    value_range = Formula([Max("value_num"), Min("value_num")], lambda greatest, least: greatest - least)
+    rms = Formula([Sum("value_num * value_num"), Count("value_num")], lambda squares, n: F.sqrt(squares / n))
+    catalog = BUILT_IN.plus(Aggregate("range", continuous=value_range), Aggregate("rms", continuous=rms))
     plan = FeaturePlan.grid("spend:double,channel:string", "range,rms,count", [1, 6], catalog=catalog)
     return per_point(Warehouse(spark, sf_dir), plan)
 
@@ -117,7 +118,7 @@ def per_fact_rolling_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every transaction its entity's spending over the day and the month before it."""
     spend = Warehouse(spark, sf_dir).facts("spend")
     plan = FeaturePlan.grid("spend:double", "count,sum,max", [Days(1), Months(1)])
-    return with_rawtime(point_features(spend.selectExpr("entity", "fact_time as label_time"), spend, plan))
+    return with_rawtime(point_features(spend.select("entity", F.col("fact_time").alias("label_time")), spend, plan))
 
 
 def latest_state_at_label(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import double, grouped
 from backglance.functions.statistics import DistinctSketch
-from backglance.sources.inputs import IS_FACT
+from backglance.sources.inputs import complete_facts
+
+QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5000
@@ -14,34 +16,41 @@ QUANTILE_ACCURACY = 5000
 
 def profile_attributes(facts: DataFrame) -> DataFrame:
     """Per attribute: exact counts of values and numbers; estimated reach, cardinality and quantiles."""
-
-    def distinct(column: str) -> str:
-        return f"hll_sketch_estimate({DistinctSketch(column).summarise(column)})"
-
-    profile = grouped(
-        _values(facts),
-        ["attribute"],
-        "count(*) as n_values",
-        "count(value_num) as n_numbers",
-        f"{distinct('entity')} as distinct_entities",
-        f"{distinct('value')} as distinct_values",
-        f"percentile_approx(value_num, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) as marks",
+    profile = (
+        _values(facts)
+        .groupBy("attribute")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count("value_num").alias("n_numbers"),
+            _distinct("entity").alias("distinct_entities"),
+            _distinct("value").alias("distinct_values"),
+            F.percentile_approx("value_num", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("marks"),
+        )
     )
-    return profile.selectExpr("* except (marks)", "marks[0] as p01", "marks[1] as p50", "marks[2] as p99")
+    return profile.withColumns({name: F.get("marks", index) for index, name in enumerate(QUANTILES)}).drop("marks")
 
 
 def frequent_values(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """Per attribute, every value that holds ``share`` of its values and none that holds under half of that.
 
     The frequent-items sketch tracks 40 / ``share`` values, which keeps each ``estimate`` within a tenth of
-    ``share`` of the attribute's values.
+    ``share`` of the attribute's values. The cut lies midway between the two promises.
     """
-    sketch = f"approx_top_k(value, {math.ceil(2 / share)}, {math.ceil(40 / share)})"
-    leaders = grouped(_values(facts), ["attribute"], "count(*) as n_values", f"{sketch} as leaders")
-    listed = leaders.selectExpr("attribute", "n_values", "inline(leaders) as (value, estimate)")
-    frequent = listed.where(f"estimate >= {double(0.75 * share)} * n_values")
-    return frequent.select("attribute", "value", "n_values", "estimate")
+    most_leaders, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
+    leaders = F.call_function("approx_top_k", "value", most_leaders, tracked)
+    return (
+        _values(facts)
+        .groupBy("attribute")
+        .agg(F.count("*").alias("n_values"), leaders.alias("leaders"))
+        .select("attribute", "n_values", F.inline("leaders").alias("value", "estimate"))
+        .where(F.col("estimate") >= 0.75 * share * F.col("n_values"))
+        .select("attribute", "value", "n_values", "estimate")
+    )
 
 
 def _values(facts: DataFrame) -> DataFrame:
-    return facts.where(f"{IS_FACT} and value is not null")
+    return complete_facts(facts).dropna(subset="value")
+
+
+def _distinct(name: str) -> Column:
+    return F.hll_sketch_estimate(DistinctSketch(name).summarise(F.col(name)))

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import STANDARD
-from backglance.functions.sql import grouped, identifier, literal, over
+from backglance.functions.columns import one_row_each, record
 from backglance.functions.times import month_text
-from backglance.operators.matrix import point_features, to_long
+from backglance.operators.matrix import as_array, point_features, to_long
 from backglance.plans.features import Feature, FeatureColumn, FeaturePlan
 from backglance.plans.lookback import Lookback
 from backglance.sources.storage import small_table
@@ -19,55 +20,60 @@ def profile_columns(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Cells are turned into rows first: four aggregates over many rows run far faster than thousands over few.
     """
-    cells = matrix.selectExpr(f"posexplode({_as_array(names)}) as (column_no, cell)").where("cell is not null")
-    summaries = "count(*) as n_filled", "min(cell) as cell_min", "max(cell) as cell_max", "avg(cell) as cell_mean"
-    columns = small_table(matrix.sparkSession, enumerate(names), "column_no int, column_name string")
-    profile = columns.join(grouped(cells, ["column_no"], *summaries), "column_no", "left")
-    return profile.drop("column_no").fillna({"n_filled": 0})
+    cells = matrix.select(F.posexplode(as_array(names)).alias("column_no", "cell")).where(F.isnotnull("cell"))
+    measured = cells.groupBy("column_no").agg(
+        F.count("*").alias("n_filled"),
+        F.min("cell").alias("cell_min"),
+        F.max("cell").alias("cell_max"),
+        F.avg("cell").alias("cell_mean"),
+    )
+    listed = small_table(matrix.sparkSession, enumerate(names), "column_no int, column_name string")
+    return listed.join(measured, "column_no", "left").drop("column_no").fillna({"n_filled": 0})
 
 
 def monthly_drift(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per feature and label month: its fill, its mean, and that mean's ``shift`` in overall standard deviations."""
-    cells = to_long(matrix, [f"{month_text('label_time')} as label_month"], names)
-    months = grouped(
-        cells,
-        ["feature", "label_month"],
-        "count(*) as n_points",
-        "count(result) as n_filled",
-        "avg(result) as month_mean",
-        "var_pop(result) as variance",
-        "min(result) as least",
-        "max(result) as greatest",
-    )
-    whole = over(["feature"])
-    centred = months.selectExpr(
-        "*",
-        f"month_mean - try_divide(sum(n_filled * month_mean) {whole}, sum(n_filled) {whole}) as distance",
-        f"if(min(least) {whole} < max(greatest) {whole}, sum(n_filled) {whole} - 1, null) as freedom",
+    """Per feature and label month: its fill, its mean, and that mean's ``shift`` in overall standard deviations.
+
+    The overall mean and deviation follow from the monthly ones, so the matrix is read once.
+    """
+    cells = to_long(matrix, [month_text("label_time").alias("label_month")], names)
+    months = cells.groupBy("feature", "label_month").agg(
+        F.count("*").alias("n_points"),
+        F.count("result").alias("n_filled"),
+        F.avg("result").alias("month_mean"),
+        F.var_pop("result").alias("variance"),
+        F.min("result").alias("least"),
+        F.max("result").alias("greatest"),
     )
-    deviation = f"sqrt(sum(n_filled * (variance + distance * distance)) {whole} / freedom)"
-    shift = f"try_divide(distance, {deviation}) as shift"
-    return centred.selectExpr("feature", "label_month", "n_points", "n_filled", "month_mean", shift)
+    n, mean, distance = map(F.col, ("n_filled", "month_mean", "distance"))
+    all_months = Window.partitionBy("feature")
+    overall_n = F.sum(n).over(all_months)
+    overall_mean = F.try_divide(F.sum(n * mean).over(all_months), overall_n)
+    overall_squares = F.sum(n * (F.col("variance") + distance * distance)).over(all_months)
+    varies = F.min("least").over(all_months) < F.max("greatest").over(all_months)
+    shift = F.when(varies, F.try_divide(distance, F.sqrt(overall_squares / (overall_n - 1))))
+    centred = months.withColumn("distance", mean - overall_mean)
+    return centred.select("feature", "label_month", "n_points", "n_filled", "month_mean", shift.alias("shift"))
 
 
 def column_correlations(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of every two named columns, over the ``n`` rows in which both are filled."""
+    """Pearson's correlation of every two named columns, over the ``n`` rows in which both are filled.
+
+    Cells are paired within their row and summed up in the same task, so only one summary per column pair is shuffled.
+    """
     names = sorted(names)
-    both = (
-        matrix.selectExpr(f"{_as_array(names)} as cells")
-        .selectExpr("cells", "posexplode(cells) as (b, y)")
-        .where("y is not null")
-        .selectExpr("b", "y", "posexplode(slice(cells, 1, b)) as (a, x)")
-        .where("x is not null")
-    )
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    varying = f"if(min(x) < max(x) and min(y) < max(y), {pearson}, null) as correlation"
-    listed = small_table(
-        matrix.sparkSession,
-        [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)],
-        "a int, b int, feature_a string, feature_b string",
+    both_filled = (
+        matrix.select(as_array(names).alias("cells"))
+        .select("cells", F.posexplode("cells").alias("b", "y"))
+        .where(F.isnotnull("y"))
+        .select("b", "y", F.posexplode(F.slice("cells", 1, F.col("b"))).alias("a", "x"))
+        .where(F.isnotnull("x"))
     )
-    measured = grouped(both, ["a", "b"], "count(*) as n", varying)
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    pearson = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
+    measured = both_filled.groupBy("a", "b").agg(F.count("*").alias("n"), pearson.alias("correlation"))
+    pairs = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
+    listed = small_table(matrix.sparkSession, pairs, "a int, b int, feature_a string, feature_b string")
     return listed.join(measured, ["a", "b"], "left").drop("a", "b").fillna({"n": 0})
 
 
@@ -76,16 +82,13 @@ def arrival_leakage(points: DataFrame, facts: DataFrame, attribute: str, window:
 
     Where they differ, a model trained on the historical matrix sees facts that production would not have had.
     """
-    views = facts.where(f"attribute = {literal(attribute)}").selectExpr(
-        "* except (attribute)", "stack(2, 'full', fact_time, 'known', landed_at) as (attribute, known_at)"
-    )
+    known_since = {"full": "fact_time", "known": "landed_at"}
+    views = (record(attribute=F.lit(view), known_at=F.col(time)) for view, time in known_since.items())
+    twice = facts.where(F.col("attribute") == attribute).drop("attribute").select("*", one_row_each(views))
     columns = tuple(
         FeatureColumn(f"{view}_{aggregate}", Feature(view), STANDARD[aggregate], window)
         for aggregate in ("count", "sum")
-        for view in ("full", "known")
+        for view in known_since
     )
-    return point_features(points, views, FeaturePlan(columns)).selectExpr("*", "full_count != known_count as differs")
-
-
-def _as_array(names: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({identifier(name)})' for name in names)})"
+    matrix = point_features(points, twice, FeaturePlan(columns))
+    return matrix.withColumn("differs", F.col("full_count") != F.col("known_count"))

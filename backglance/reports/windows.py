@@ -2,37 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import GREATEST, LEAST, VALUES
-from backglance.functions.sql import grouped
 from backglance.functions.statistics import Count
-from backglance.operators.windows import POINT, summarise_windows
+from backglance.operators.windows import summarise_windows
 from backglance.plans.lookback import Lookback, Months
-from backglance.sources.inputs import IS_FACT, IS_POINT
+from backglance.sources.inputs import POINT, complete_facts, label_points
+
+SCREENED = {"count": VALUES, "min": LEAST, "max": GREATEST}
 
 
 def coverage(points: DataFrame, facts: DataFrame, months: Sequence[int]) -> DataFrame:
     """Per attribute and window length: how many points have a value in it, and how many values."""
-    points = points.where(IS_POINT).select(*POINT)
-    n_points = points.distinct().count()
-    counts = summarise_windows(points, facts, [Months(m) for m in months], {"n": VALUES})
-    totals = grouped(
-        counts, ["attribute", "window_no"], "count_if(n > 0) as n_covered", "sum(n) as total", "max(n) as most"
+    n_points = F.lit(label_points(points).count()).cast("bigint")
+    counts = summarise_windows(points.select(*POINT), facts, [Months(length) for length in months], {"n": VALUES})
+    totals = counts.groupBy("attribute", "window_no").agg(
+        F.count_if(F.col("n") > 0).alias("n_covered"), F.sum("n").alias("total_values"), F.max("n").alias("max_values")
     )
-    return (
-        _every_attribute(facts, months)
-        .join(totals, ["attribute", "window_no"], "left")
-        .selectExpr(
-            "attribute",
-            "months",
-            f"{n_points}L as n_points",
-            "coalesce(n_covered, 0) as n_covered",
-            "coalesce(total, 0) as total_values",
-            "coalesce(most, 0) as max_values",
-            f"try_divide(coalesce(n_covered, 0), {n_points}) as coverage",
-        )
+    listed = _every_attribute(facts, months).join(totals, ["attribute", "window_no"], "left").fillna(0)
+    return listed.select(
+        "attribute",
+        "months",
+        n_points.alias("n_points"),
+        "n_covered",
+        "total_values",
+        "max_values",
+        F.try_divide("n_covered", n_points).alias("coverage"),
     )
 
 
@@ -41,49 +38,57 @@ def outcome_correlations(outcomes: DataFrame, facts: DataFrame, months: Sequence
 
     Only windows with facts are ever materialised. The others have count 0 and enter the moments as one block.
     """
-    points = outcomes.where("outcome is not null").select(*POINT, "outcome")
-    n_points, n_bad = grouped(points, [], "count(*)", "count_if(outcome = 1)").first()
-    statistics = {"n": VALUES, "least": LEAST, "greatest": GREATEST}
-    features = summarise_windows(points, facts, [Months(m) for m in months], statistics).selectExpr(
-        "attribute", "window_no", "outcome", "stack(3, 'count', double(n), 'min', least, 'max', greatest) as (agg, x)"
-    )
-    key = ["attribute", "window_no", "agg"]
-    moments = grouped(
-        features.where("x is not null"),
-        key,
-        "count(*) as seen",
-        "sum(outcome) as seen_bad",
-        "avg(x) as mean",
-        "if(min(x) < max(x), var_pop(x) * count(*), 0) as sxx",
-        "covar_pop(x, outcome) * count(*) as sxy",
-    )
-    listed = _every_attribute(facts, months).selectExpr("*", "explode(array('count', 'min', 'max')) as agg")
-    sized = (listed.join(moments, key, "left").fillna(0)).selectExpr(
-        "*", f"if(agg = 'count', {n_points}L, seen) as n", f"double(if(agg = 'count', {n_bad}L, seen_bad)) as bad"
-    )
-    sxx = "sxx + mean * mean * seen * try_divide(n - seen, n)"
-    sxy = "sxy + mean * (seen_bad - seen * try_divide(bad, n))"
-    syy = "bad * try_divide(n - bad, n)"
-    correlation = f"try_divide({sxy}, sqrt({sxx}) * sqrt({syy})) as correlation"
-    return sized.selectExpr("attribute", "agg", "months", "n", correlation)
+    points = outcomes.dropna(subset="outcome").select(*POINT, "outcome")
+    n_points, n_bad = points.agg(F.count("*"), F.count_if(F.col("outcome") == 1)).first()
+    listed = _every_attribute(facts, months).withColumn("agg", F.explode(F.lit(list(SCREENED))))
+    moments = listed.join(_seen_moments(points, facts, months), ["attribute", "window_no", "agg"], "left").fillna(0)
+
+    seen, seen_bad, mean = map(F.col, ("seen", "seen_bad", "mean"))
+    is_count = F.col("agg") == "count"
+    n, bad = F.when(is_count, n_points).otherwise(seen), F.when(is_count, n_bad).otherwise(seen_bad)
+    sxx = F.col("sxx") + mean * mean * seen * F.try_divide(n - seen, n)
+    sxy = F.col("sxy") + mean * (seen_bad - seen * F.try_divide(bad, n))
+    syy = bad * F.try_divide(n - bad, n)
+    correlation = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
+    return moments.select("attribute", "agg", "months", n.alias("n"), correlation.alias("correlation"))
 
 
 def heaviest(points: DataFrame, facts: DataFrame, window: Lookback, top: int) -> DataFrame:
     """The ``top`` labelled entities by ``n_pairs``, the number of facts summed over their points' windows."""
-    points = points.where(IS_POINT).select(*POINT)
-    facts = facts.where("attribute is not null")
-    windows = summarise_windows(points, facts, [window], {"n": Count("fact_time")}, by=[])
+    attributed = facts.dropna(subset="attribute")
+    windows = summarise_windows(points.select(*POINT), attributed, [window], {"n": Count("fact_time")}, by=[])
+    counters, one, zero = ["n_points", "n_facts", "n_pairs"], F.lit(1), F.lit(0)
     tally = (
-        points.distinct()
-        .selectExpr("entity", "1L as n_points", "0L as n_facts", "0L as n_pairs")
-        .union(facts.where(IS_FACT).selectExpr("entity", "0L", "1L", "0L"))
-        .union(windows.selectExpr("entity", "0L", "0L", "n"))
+        label_points(points)
+        .select("entity", one, zero, zero)
+        .toDF("entity", *counters)
+        .union(complete_facts(facts).select("entity", zero, one, zero))
+        .union(windows.select("entity", zero, zero, "n"))
+    )
+    totals = tally.groupBy("entity").agg(*(F.sum(name).alias(name) for name in counters))
+    order = F.desc("n_pairs"), "entity"
+    leaders = totals.where(F.col("n_points") > 0).orderBy(*order).limit(top)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+def _seen_moments(points: DataFrame, facts: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Moments of each screened feature ``x`` and the outcome, over the points whose window has something for it."""
+    summaries = summarise_windows(points, facts, [Months(length) for length in months], SCREENED)
+    features = summaries.unpivot(["attribute", "window_no", "outcome"], list(SCREENED), "agg", "x")
+    seen = F.count("*")
+    return (
+        features.where(F.isnotnull("x"))
+        .groupBy("attribute", "window_no", "agg")
+        .agg(
+            seen.alias("seen"),
+            F.sum("outcome").alias("seen_bad"),
+            F.avg("x").alias("mean"),
+            F.when(F.min("x") < F.max("x"), F.var_pop("x") * seen).otherwise(0).alias("sxx"),
+            (F.covar_pop("x", "outcome") * seen).alias("sxy"),
+        )
     )
-    totals = grouped(tally, ["entity"], *(f"sum({name}) as {name}" for name in ("n_points", "n_facts", "n_pairs")))
-    leaders = totals.where("n_points > 0").orderBy(F.desc("n_pairs"), "entity").limit(top)
-    return leaders.selectExpr("row_number() over (order by n_pairs desc, entity) as place", "*")
 
 
 def _every_attribute(facts: DataFrame, months: Sequence[int]) -> DataFrame:
-    lengths = f"posexplode(array({', '.join(map(str, months))})) as (window_no, months)"
-    return facts.where(IS_FACT).select("attribute").distinct().selectExpr("attribute", lengths)
+    lengths = F.posexplode(F.lit(list(months))).alias("window_no", "months")
+    return complete_facts(facts).select("attribute").distinct().select("attribute", lengths)

@@ -1,6 +1,6 @@
 """The Spark session that the command-line entry points use."""
 
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +12,13 @@ SESSION_DEFAULTS = {
 }
 
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session() -> SparkSession:
     """The running session, or a new one. Master, memory and shuffle width are left to ``spark-submit``."""
-    active = SparkSession.getActiveSession()
-    if active is not None and not settings:
-        return active
-    return SparkSession.builder.appName("backglance").config(map=SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("backglance").config(map=SESSION_DEFAULTS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def log_progress() -> None:
+    """Show the library's reports, such as the counts of unusable rows, on standard error."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("backglance").setLevel(logging.INFO)

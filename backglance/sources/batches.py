@@ -1,18 +1,19 @@
 """Parquet tables that grow by numbered batches, so that incremental jobs can be repeated safely.
 
-Each batch is a folder ``batch=<n>`` that counts once Spark has marked it complete. Writing a finished batch again
-does nothing, and an unfinished one is invisible until it is rewritten. That turns the at-least-once calls of
+Each batch is a folder ``batch=<n>`` that counts once it is marked complete. Writing a finished batch again does
+nothing, and an unfinished one is invisible until it is rewritten. That turns the at-least-once calls of
 ``foreachBatch``, or of a scheduler's retries, into exactly-once results. A table has one writer at a time.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backglance.functions.sql import identifier, over
-from backglance.sources.storage import COMPLETE_MARK, Location, is_complete, write_table
+from backglance.functions.columns import quoted
+from backglance.sources.location import Location
+from backglance.sources.storage import is_complete, write_table
 
 
 class BatchTable:
@@ -22,21 +23,25 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
-
-    def batches(self, before: int | None = None) -> list[int]:
-        marks = Location(self.spark, f"{self.path}/batch=*/{COMPLETE_MARK}").matches()
-        numbers = sorted(int(re.findall(r"batch=(\d+)/", mark)[-1]) for mark in marks)
-        return [number for number in numbers if before is None or number < before]
+        self._finished: set[int] = set()
 
     def has(self, batch: int) -> bool:
-        return is_complete(self.spark, f"{self.path}/batch={batch}")
+        if batch not in self._finished and is_complete(self.spark, self._folder(batch)):
+            self._finished.add(batch)
+        return batch in self._finished
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the finished batches, ascending."""
+        names = Location(self.spark, self.path).names()
+        numbers = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return [number for number in numbers if (before is None or number < before) and self.has(number)]
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
         if not self.has(batch):
-            self._schema = write_table(rows, f"{self.path}/batch={batch}").schema
+            self._schema = write_table(rows, self._folder(batch)).schema
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The rows of all finished batches, or of those before a number. None if there is no such batch."""
@@ -46,11 +51,14 @@ class BatchTable:
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """The rows whose keys no earlier batch holds."""
         stored = self.read(before)
-        return rows if stored is None else rows.join(stored, list(keys), "anti").select(*map(identifier, rows.columns))
+        return rows if stored is None else rows.join(stored, list(keys), "anti").select(*map(quoted, rows.columns))
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
 
     def _read_batches(self, batches: Sequence[int]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
 
 
 class KeyedTable(BatchTable):
@@ -65,9 +73,12 @@ class KeyedTable(BatchTable):
         self.snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows``, at most one per key. Batches must come in ascending order, or a snapshot would hide one."""
+        if not self.has(batch) and batch < self.next_batch():
+            raise ValueError(f"batch {batch} comes too late: {self.path} already holds a later one")
         stored = self.read(before=batch) if batch % self.snapshot_every == 0 else None
         if stored is not None:
-            rows = self._newest(rows.selectExpr("*", "1 as batch").unionByName(stored.selectExpr("*", "0 as batch")))
+            rows = self._newest(rows.withColumn("batch", F.lit(batch)).unionByName(stored, allowMissingColumns=True))
         self.append(rows, batch)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
@@ -79,9 +90,9 @@ class KeyedTable(BatchTable):
         needed = [batch for batch in batches if batch >= snapshot]
         versions = self._read_batches(needed)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "semi").select(*map(identifier, versions.columns))
+            versions = versions.join(matching, matching.columns, "semi").select(*map(quoted, versions.columns))
         return self._newest(versions) if len(needed) > 1 else versions.drop("batch")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        age = f"row_number() {over([identifier(key) for key in self.keys], 'batch desc')} as age"
-        return versions.selectExpr("*", age).where("age = 1").drop("age", "batch")
+        age = F.row_number().over(Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc_nulls_last("batch")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch")

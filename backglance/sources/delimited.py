@@ -1,8 +1,9 @@
 """Fact and label files in Spark's CSV dialect, with pipes between the fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import identifier, literal
+from backglance.functions.columns import as_column
 
 DELIMITER = "|"
 FACT_FIELDS = "entity string, attribute string, value string, rawtime string"
@@ -24,10 +25,8 @@ def read_label_files(spark: SparkSession, path: str, delimiter: str = DELIMITER,
 def write_delimited(rows: DataFrame, path: str) -> None:
     """Write text columns as headerless files. A record is one line, so line breaks become ``\\n`` and ``\\r``."""
 
-    def one_line(column: str) -> str:
-        for mark, spelling in (("\n", r"\n"), ("\r", r"\r")):
-            column = f"replace({column}, {literal(mark)}, {literal(spelling)})"
-        return column
+    def one_line(text: Column) -> Column:
+        return F.replace(F.replace(text, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
 
-    lines = rows.selectExpr(*(f"{one_line(name)} as {name}" for name in map(identifier, rows.columns)))
+    lines = rows.withColumns({name: one_line(as_column(name)) for name in rows.columns})
     lines.write.csv(path, sep=DELIMITER, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -1,15 +1,20 @@
-"""Gives raw facts and labels their types. No input makes these steps fail."""
+"""Gives raw facts and labels their types. No content makes these steps fail.
+
+A *fact* is a row with an entity, an attribute and a valid time; its value may be null. A *point* is a distinct entity
+and valid time among the labels.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from backglance.functions.columns import as_column, computed_once
 from backglance.functions.parsing import as_number, as_text, as_time
-from backglance.functions.sql import grouped, identifier, one_of
 from backglance.functions.times import time_text
 
-IS_FACT = "entity is not null and attribute is not null and fact_time is not null"
-IS_POINT = "entity is not null and label_time is not null"
+POINT = ["entity", "label_time"]
+SERIES = ["entity", "attribute"]
 
 
 def prepare_facts(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
@@ -19,55 +24,78 @@ def prepare_facts(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     row stays: empty text, a value that is no number and an invalid time become null. Naming ``attributes`` keeps
     only theirs, through a filter that reaches the file scan.
     """
-    entity, attribute, value, time, *further = map(identifier, raw.columns)
+    entity, attribute, value, time, *further = _leading_text(raw, "entity", "attribute", "value", "time")
     if attributes:
-        raw = raw.where(one_of(attribute, attributes))
-    return raw.selectExpr(
-        f"{as_text(entity)} as entity",
-        f"{as_text(attribute)} as attribute",
-        f"{as_text(value)} as value",
-        f"{as_number(value)} as value_num",
-        f"{as_time(time)} as fact_time",
+        raw = raw.where(attribute.isin(*attributes))
+    return raw.select(
+        as_text(entity).alias("entity"),
+        as_text(attribute).alias("attribute"),
+        as_text(value).alias("value"),
+        as_number(value).alias("value_num"),
+        as_time(time).alias("fact_time"),
         *further,
     )
 
 
+def is_fact() -> Column:
+    return F.isnotnull("entity") & F.isnotnull("attribute") & F.isnotnull("fact_time")
+
+
+def complete_facts(typed: DataFrame) -> DataFrame:
+    """The typed rows that are facts."""
+    return computed_once(typed, "fact_time").where(is_fact())
+
+
+def fact_number() -> Column:
+    """A typed row's number if the row is a fact, else null."""
+    return F.when(is_fact(), F.col("value_num"))
+
+
 def rejected_facts(raw: DataFrame) -> DataFrame:
     """The raw rows that are no facts, unchanged, each with its ``reason``."""
-    entity, attribute, _, time, *_ = map(identifier, raw.columns)
-    reason = f"""case when {as_text(entity)} is null then 'no_entity'
-        when {as_text(attribute)} is null then 'no_attribute'
-        when {as_time(time)} is null then 'bad_time' end"""
-    return raw.selectExpr("*", f"{reason} as reason").where("reason is not null")
+    entity, attribute, _, time, *_ = _leading_text(raw, "entity", "attribute", "value", "time")
+    reason = (
+        F.when(as_text(entity).isNull(), "no_entity")
+        .when(as_text(attribute).isNull(), "no_attribute")
+        .when(as_time(time).isNull(), "bad_time")
+    )
+    return raw.withColumn("reason", reason).dropna(subset="reason")
 
 
 def type_labels(raw: DataFrame) -> DataFrame:
     """Read the first two text columns as entity and time: ``entity``, further columns, ``rawtime``, ``label_time``."""
-    (entity, _), (time, _), *further = [(identifier(name), kind) for name, kind in raw.dtypes]
-    return raw.selectExpr(
-        f"{as_text(entity)} as entity",
-        *(f"{as_text(name)} as {name}" if kind == "string" else name for name, kind in further),
-        f"{as_text(time)} as rawtime",
-        f"{as_time(time)} as label_time",
+    entity, time, *_ = _leading_text(raw, "entity", "time")
+    further = (
+        as_text(as_column(name)).alias(name) if kind == "string" else as_column(name) for name, kind in raw.dtypes[2:]
     )
+    times = as_text(time).alias("rawtime"), as_time(time).alias("label_time")
+    return raw.select(as_text(entity).alias("entity"), *further, *times)
 
 
 def prepare_labels(raw: DataFrame) -> DataFrame:
     """The typed label rows that have an entity. Those with an invalid time stay and will get empty windows."""
-    return type_labels(raw).where("entity is not null")
+    return type_labels(raw).dropna(subset="entity")
+
+
+def label_points(labels: DataFrame) -> DataFrame:
+    """One row per point."""
+    return labels.select(*POINT).dropna().distinct()
 
 
 def label_outcomes(labels: DataFrame) -> DataFrame:
     """One row per point: ``outcome`` is 1 if any of its rows says so, else 0 if any does; ``loss`` is the greatest."""
-    return grouped(
-        labels.where(IS_POINT),
-        ["entity", "label_time"],
-        "max(case outcome when '1' then 1 when '0' then 0 end) as outcome",
-        f"max({as_number('loss')}) as loss",
-    )
+    outcome = F.when(F.col("outcome") == "1", 1).when(F.col("outcome") == "0", 0)
+    verdicts = F.max(outcome).alias("outcome"), F.max(as_number(F.col("loss"))).alias("loss")
+    return labels.dropna(subset=POINT).groupBy(*POINT).agg(*verdicts)
 
 
 def with_rawtime(rows: DataFrame) -> DataFrame:
     """Show ``label_time`` as the text that the labels came with, under the name ``rawtime``."""
-    shown = f"{time_text('label_time')} as rawtime"
-    return rows.selectExpr(*(shown if name == "label_time" else identifier(name) for name in rows.columns))
+    return rows.withColumn("label_time", time_text("label_time")).withColumnRenamed("label_time", "rawtime")
+
+
+def _leading_text(raw: DataFrame, *roles: str) -> list[Column]:
+    """All columns, after checking that text columns for the roles come first."""
+    if [kind for _, kind in raw.dtypes[: len(roles)]] != ["string"] * len(roles):
+        raise TypeError(f"expected text columns for {', '.join(roles)} first, found {raw.schema.simpleString()}")
+    return [as_column(name) for name in raw.columns]

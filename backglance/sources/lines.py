@@ -1,67 +1,84 @@
 """Splits and checks the unparsed lines of delivered files.
 
-Both functions take rows with ``feed`` (the file's layout) and ``line``, keep every row and column, and add the
-line's fields and a ``verdict``: the first fault that applies, or ``ok``.
+Both checks take rows with ``feed`` (the file's layout) and ``line``, keep every row and column, and add the line's
+fields and a ``verdict``: the first fault that applies, or ``ok``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from backglance.functions.columns import computed_once
 from backglance.functions.parsing import as_midnight, as_number, as_text, as_time, is_blank, split_fields
-from backglance.functions.sql import literal
 
-IS_OK = "verdict = 'ok'"
+OK = "ok"
+
+
+def is_ok() -> Column:
+    return F.col("verdict") == OK
 
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """The lines of text files, each with its ``file``."""
-    return spark.read.text(path).selectExpr("_metadata.file_path as file", f"{literal(feed)} as feed", "value as line")
+    file = F.col("_metadata.file_path").alias("file")
+    return spark.read.text(path).select(file, F.lit(feed).alias("feed"), F.col("value").alias("line"))
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:
-    rows.selectExpr(f"coalesce({column}, '')").write.text(path)
+    """Write one column as text files in a new folder."""
+    rows.select(F.coalesce(column, F.lit(""))).write.text(path)
 
 
 def check_fact_lines(lines: DataFrame) -> DataFrame:
     """Feed ``pipe`` is ``entity|attribute|value|time``; feed ``comma`` is the archive layout, which has dates."""
-    fields = f"case feed when 'pipe' then {split_fields('line', '|')} when 'comma' then {split_fields('line', ',')} end"
-    named = _name_fields(lines.selectExpr("*", f"{fields} as fields"), "entity", "attribute", "value", "rawtime")
-    typed = named.selectExpr(
-        "*",
-        f"{as_number('value')} as value_num",
-        f"if(feed = 'comma', {as_midnight('rawtime')}, {as_time('rawtime')}) as fact_time",
+    feed, line, rawtime = map(F.col, ("feed", "line", "rawtime"))
+    fields = F.when(feed == "pipe", split_fields(line, "|")).when(feed == "comma", split_fields(line, ","))
+    typed = {
+        "value_num": as_number(F.col("value")),
+        "fact_time": F.when(feed == "comma", as_midnight(rawtime)).otherwise(as_time(rawtime)),
+    }
+    verdict = (
+        _unreadable("pipe", "comma")
+        .when(F.slice("fields", 1, 4) == F.lit(["entity", "attribute", "value", "time"]), "header")
+        .when(F.size("fields") < 4, "short")
+        .when(F.isnull("entity"), "no_entity")
+        .when(F.isnull("attribute"), "no_attribute")
+        .when(F.isnull("fact_time"), "bad_time")
+        .otherwise(OK)
     )
-    verdict = f"""case
-        when feed not in ('pipe', 'comma') then 'unknown_feed'
-        when {is_blank("line")} then 'blank'
-        when fields is null then 'bad_quote'
-        when slice(fields, 1, 4) = array('entity', 'attribute', 'value', 'time') then 'header'
-        when size(fields) < 4 then 'short'
-        when entity is null then 'no_entity'
-        when attribute is null then 'no_attribute'
-        when fact_time is null then 'bad_time'
-        else 'ok' end"""
-    return typed.selectExpr("* except (fields)", f"{verdict} as verdict")
+    named = _with_fields(lines, fields, "entity", "attribute", "value", "rawtime")
+    return named.withColumns(typed).withColumn("verdict", verdict).drop("fields")
 
 
 def check_label_lines(lines: DataFrame) -> DataFrame:
     """Feed ``pipe`` is ``entity|time`` and any number of ``extras``; feed ``colon`` is ``entity:time``, unquoted."""
-    fields = f"case feed when 'pipe' then {split_fields('line', '|')} when 'colon' then split(line, ':', 2) end"
-    typed = _name_fields(lines.selectExpr("*", f"{fields} as fields"), "entity", "rawtime").selectExpr(
-        "*",
-        f"{as_time('rawtime')} as label_time",
-        "transform(filter(fields, (field, i) -> i >= 2), field -> if(field = '', null, field)) as extras",
+    feed, line, rawtime = map(F.col, ("feed", "line", "rawtime"))
+    fields = F.when(feed == "pipe", split_fields(line, "|")).when(feed == "colon", F.split(line, ":", 2))
+    typed = {
+        "label_time": as_time(rawtime),
+        "extras": F.transform(F.filter("fields", lambda _, index: index >= 2), as_text),
+    }
+    is_header = F.when(feed == "colon", line == "id").otherwise((F.col("entity") == "entity") & (rawtime == "time"))
+    verdict = (
+        _unreadable("pipe", "colon")
+        .when(is_header, "header")
+        .when(F.size("fields") < 2, "short")
+        .when(F.isnull("entity"), "no_entity")
+        .when(F.isnull("label_time"), "bad_time")
+        .otherwise(OK)
     )
-    verdict = f"""case
-        when feed not in ('pipe', 'colon') then 'unknown_feed'
-        when {is_blank("line")} then 'blank'
-        when fields is null then 'bad_quote'
-        when if(feed = 'colon', line = 'id', entity = 'entity' and rawtime = 'time') then 'header'
-        when size(fields) < 2 then 'short'
-        when entity is null then 'no_entity'
-        when label_time is null then 'bad_time'
-        else 'ok' end"""
-    return typed.selectExpr("* except (fields)", f"{verdict} as verdict")
-
-
-def _name_fields(lines: DataFrame, *names: str) -> DataFrame:
-    return lines.selectExpr("*", *(f"{as_text(f'get(fields, {index})')} as {name}" for index, name in enumerate(names)))
+    named = _with_fields(lines, fields, "entity", "rawtime")
+    return named.withColumns(typed).withColumn("verdict", verdict).drop("fields")
+
+
+def _unreadable(*known_feeds: str) -> Column:
+    """The verdicts on lines that cannot even be split; further cases can be chained on."""
+    return (
+        F.when(~F.col("feed").isin(*known_feeds), "unknown_feed")
+        .when(is_blank(F.col("line")), "blank")
+        .when(F.isnull("fields"), "bad_quote")
+    )
+
+
+def _with_fields(lines: DataFrame, fields: Column, *names: str) -> DataFrame:
+    split = computed_once(lines.withColumn("fields", fields), "fields")
+    return split.withColumns({name: as_text(F.get("fields", index)) for index, name in enumerate(names)})

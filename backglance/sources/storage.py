@@ -1,55 +1,27 @@
-"""Folders and files on any file system that Hadoop can reach."""
+"""Stored and intermediate tables.
 
+Nothing here deletes data. An output that is replaced is kept beside the new one, under ``_replaced``, for as long as
+its owner wants to be able to go back to it.
+"""
+
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import urlparse
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-COMPLETE_MARK = "_SUCCESS"
-
-
-class Location:
-    """A path, with the few metadata operations that jobs need. Rows are only ever read and written by Spark."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+from backglance.sources.location import Location
 
-    def url(self) -> str:
-        return self._files.makeQualified(self._path).toString()
+log = logging.getLogger(__name__)
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
-
-    def matches(self) -> list[str]:
-        """The paths that match this one, read as a glob pattern."""
-        return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or []]
-
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+COMPLETE_MARK = "_SUCCESS"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder for the files of one run."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{unique_name()}"
+    log.info("this run writes to %s", folder)
+    return folder
+
+
+def unique_name() -> str:
+    """A name that no other run uses and that sorts by age."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -96,20 +75,44 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet in place of an earlier output, finished or not, and return them as stored.
 
-    A path that holds anything but such an output is refused, so that a mistyped setting cannot cost other data.
+    The earlier output stays readable until the new one is complete, so a run that stops costs nothing. A path that
+    holds anything but such an output is refused, so that a mistyped setting cannot displace other data.
     """
-    foreign = [name for name in Location(rows.sparkSession, path).names() if not _is_table_file(name)]
+    spark = rows.sparkSession
+    target = Location(spark, path)
+    foreign = [name for name in target.names() if not _is_table_file(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of an earlier output")
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if target.exists():
+        staged = target.sibling(f"_staging/{unique_name()}")
+        rows.write.parquet(staged.url)
+        put_in_place(staged, target)
+    else:
+        rows.write.parquet(path)
+    mark_complete(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def put_in_place(staged: Location, target: Location) -> None:
+    """Move a finished folder to its path. What was there is kept under ``_replaced``."""
+    if target.exists():
+        kept = target.sibling(f"_replaced/{target.name}/{unique_name()}")
+        target.move_to(kept)
+        log.info("the earlier %s is kept as %s", target.url, kept.url)
+    staged.move_to(target)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Spark leaves its mark only after every task of a write has committed."""
+    """The mark is left only after every task of a write has committed."""
     return Location(spark, f"{path}/{COMPLETE_MARK}").exists()
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the mark where Spark has not: in a single partition, or on a cluster that has turned it off."""
+    if not is_complete(spark, path):
+        Location(spark, f"{path}/{COMPLETE_MARK}").write_text("")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_table`` wrote, unless that write never finished."""
     if not is_complete(spark, path):
@@ -117,11 +120,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def is_remote(path: str) -> bool:
-    """True for a URL such as ``hdfs://...``, false for a plain path."""
-    return bool(urlparse(path).scheme)
-
-
 def _is_table_file(name: str) -> bool:
-    is_part = name.startswith("part-") and name.endswith(".parquet")
-    return is_part or name in (COMPLETE_MARK, "_temporary") or name.startswith(".spark-staging-")
+    """A Parquet part, or one of the marks and work folders that Spark's readers skip."""
+    return (name.startswith("part-") and name.endswith(".parquet")) or name.startswith(("_", ".spark-staging-"))

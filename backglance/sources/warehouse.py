@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from backglance.plans.dictionary import Dictionary
-from backglance.sources.inputs import label_outcomes, prepare_facts, prepare_labels
+from backglance.sources.inputs import POINT, label_outcomes, prepare_facts, prepare_labels
 
 _LINES = "file_id bigint, line_no bigint, feed string, line string"
 
@@ -37,13 +37,15 @@ class Warehouse:
         return prepare_facts(self.table("fact_log"), attributes)
 
     def labels(self) -> DataFrame:
+        """The typed label rows that have an entity, with their ``outcome`` and ``loss`` as text."""
         return prepare_labels(self.table("label_rows").drop("landed_at"))
 
     def points(self) -> DataFrame:
         """``entity`` and ``label_time`` of the labels. Window operators skip invalid times and collapse repeats."""
-        return prepare_labels(self.table("label_rows")).select("entity", "label_time")
+        return prepare_labels(self.table("label_rows")).select(*POINT)
 
     def outcomes(self) -> DataFrame:
+        """One row per point, with its ``outcome`` and ``loss`` as numbers."""
         return label_outcomes(prepare_labels(self.table("label_rows")))
 
     def dictionary(self) -> Dictionary:

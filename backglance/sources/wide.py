@@ -1,81 +1,83 @@
-"""Facts from ordinary typed tables, which have one column per attribute."""
+"""Facts from ordinary typed tables."""
 
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType, StringType
 
-from backglance.functions.parsing import as_text, is_finite
-from backglance.functions.sql import identifier, literal
+from backglance.functions.columns import as_column, is_finite, one_row_each, record
+from backglance.functions.parsing import as_text
 from backglance.plans.features import Feature, Kind
 
 log = logging.getLogger(__name__)
 
 
 class WideTable:
-    """Boolean and string columns are categorical features; integer and floating columns are continuous ones.
+    """A table with one column per attribute, beside its ``entity`` and ``time`` columns.
 
-    Columns of other types cannot be features. They are logged and listed in ``unsupported``.
+    Boolean and string columns are categorical features; integer and floating columns are continuous ones. Columns of
+    other types cannot be features. They are logged and listed in ``unsupported``.
     """
 
     def __init__(self, rows: DataFrame, entity: str, time: str):
         self.rows, self.entity, self.time = rows, entity, time
         self.features: dict[str, Feature] = {}
         self.unsupported: dict[str, str] = {}
-        for field in rows.schema:
-            if field.name in (entity, time):
-                continue
+        for field in rows.drop(entity, time).schema:
             if isinstance(field.dataType, BooleanType | StringType):
                 self.features[field.name] = Feature(field.name, Kind.CATEGORICAL)
             elif isinstance(field.dataType, IntegralType | FloatType | DoubleType):
                 self.features[field.name] = Feature(field.name, Kind.CONTINUOUS)
             else:
                 self.unsupported[field.name] = field.dataType.simpleString()
-                log.warning("column %s is left out: no feature can have type %s", field.name, field.dataType.simpleString())
+        for name, type_name in self.unsupported.items():
+            log.warning("column %s is left out: no feature can have type %s", name, type_name)
 
     def melt(self, columns: Iterable[str] | None = None) -> DataFrame:
         """One row per usable cell: ``entity``, ``attribute``, ``kind``, ``value_num``, ``value_text``, ``fact_time``.
 
         Null, empty, NaN and infinite cells give no row, nor do rows without an entity or a time.
         """
-        cells = ", ".join(_cell(self.features[name]) for name in (self.features if columns is None else columns))
+        cells = [_cell(self.features[name]) for name in (self.features if columns is None else columns)]
         if not cells:
             raise ValueError("the table has no column that can be a feature")
-        entity, time = identifier(self.entity), identifier(self.time)
-        melted = self.rows.where(f"{entity} is not null and {time} is not null").selectExpr(
-            f"{entity} as entity", f"inline(array({cells}))", f"cast({time} as timestamp_ntz) as fact_time"
+        entity, time = as_column(self.entity), as_column(self.time)
+        return (
+            self.rows.where((entity.cast("string") != "") & time.isNotNull())
+            .select(entity.alias("entity"), one_row_each(cells), time.cast("timestamp_ntz").alias("fact_time"))
+            .dropna(how="all", subset=["value_num", "value_text"])
         )
-        return melted.where("string(entity) != '' and (value_num is not null or value_text is not null)")
 
     def facts(self, columns: Iterable[str] | None = None) -> DataFrame:
         """The same cells in the layout that the window operators read."""
-        value = "coalesce(value_text, string(value_num)) as value"
-        return self.melt(columns).selectExpr("entity", "attribute", value, "value_num", "fact_time")
+        value = F.coalesce("value_text", F.col("value_num").cast("string")).alias("value")
+        return self.melt(columns).select("entity", "attribute", value, "value_num", "fact_time")
 
 
 def numeric_facts(events: DataFrame, entity: str, attribute: str, number: str, time: str) -> DataFrame:
     """Facts from a typed event log that has one numeric value per row. NaN and infinite values become null."""
-    finite = _finite(identifier(number))
-    return events.selectExpr(
-        f"{identifier(entity)} as entity",
-        f"{identifier(attribute)} as attribute",
-        f"string({finite}) as value",
-        f"{finite} as value_num",
-        f"cast({identifier(time)} as timestamp_ntz) as fact_time",
+    finite = _finite(as_column(number))
+    return events.select(
+        as_column(entity).alias("entity"),
+        as_column(attribute).alias("attribute"),
+        finite.cast("string").alias("value"),
+        finite.alias("value_num"),
+        as_column(time).cast("timestamp_ntz").alias("fact_time"),
     )
 
 
-def _finite(column: str) -> str:
-    return f"if({is_finite(f'double({column})')}, double({column}), null)"
+def _finite(cell: Column) -> Column:
+    number = cell.cast("double")
+    return F.when(is_finite(number), number)
 
 
-def _cell(feature: Feature) -> str:
-    column = identifier(feature.attribute)
-    number, text = "double(null)", "string(null)"
-    if feature.kind == Kind.CONTINUOUS:
-        number = _finite(column)
-    else:
-        text = as_text(f"string({column})")
-    name, kind = literal(feature.attribute), literal(feature.kind)
-    return f"struct({name} as attribute, {kind} as kind, {number} as value_num, {text} as value_text)"
+def _cell(feature: Feature) -> Column:
+    cell, is_continuous = as_column(feature.attribute), feature.kind == Kind.CONTINUOUS
+    return record(
+        attribute=F.lit(feature.attribute),
+        kind=F.lit(feature.kind.value),
+        value_num=_finite(cell) if is_continuous else F.lit(None).cast("double"),
+        value_text=F.lit(None).cast("string") if is_continuous else as_text(cell.cast("string")),
+    )

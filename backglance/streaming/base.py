@@ -1,31 +1,51 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from backglance.sources.storage import cached
+from backglance.sources.batches import BatchTable
 
 
-class StreamJob(ABC):
-    """A streaming query that applies each micro-batch to stored tables under ``folder``.
+@dataclass(frozen=True)
+class Flow:
+    """One streaming query. ``store`` gets each micro-batch of ``rows`` with its number, and writes ``table`` last.
 
-    After a stop, Spark offers the unfinished micro-batch again under the same number. The tables are written by
-    that number (see ``sources.batches``), so no row is lost or doubled.
+    After a stop, Spark offers the unfinished micro-batch again under the same number. Tables are written by that
+    number (see ``sources.batches``), so no row is lost or doubled.
     """
 
+    rows: DataFrame
+    table: BatchTable
+    store: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
+
+    def start(self, every: str | None) -> StreamingQuery:
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{self.table.path}/_checkpoint").start()
+
+    def _store_once(self, rows: DataFrame, batch: int) -> None:
+        if self.table.has(batch):
+            # Stateful operators commit a micro-batch only if all of its rows are read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.store(rows, batch)
+
+
+class StreamJob(ABC):
+    """Streaming queries that maintain stored tables under ``folder``."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job: from raw streams to the rows that ``apply`` receives."""
-
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Bring the stored tables up to date with one micro-batch."""
+    def flows(self, *streams: DataFrame) -> list[Flow]:
+        """The job's queries over its raw input streams."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -34,16 +54,16 @@ class StreamJob(ABC):
     def close(self) -> None:
         """Called when the input has ended, for jobs that hold rows back."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint: keep running at an interval such as ``"5 minutes"``, or stop once caught up."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._apply_once)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Resume from the checkpoints: keep running at an interval such as ``"5 minutes"``, or stop once caught up."""
+        return [flow.start(every) for flow in self.flows(*streams)]
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
-
-    def _apply_once(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.apply(rows, batch)
+        queries = self.start(*streams)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()

@@ -5,22 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, one_of
+from backglance.functions.parsing import as_number
 from backglance.functions.times import month_text
-from backglance.jobs.fact_store import merge_latest, present_rows
 from backglance.operators.flips import chain_stretches, daily_stretches
 from backglance.sources.batches import BatchTable, KeyedTable
-from backglance.sources.inputs import IS_FACT, prepare_facts, rejected_facts
-from backglance.streaming.base import StreamJob
-
-SERIES = ["entity", "attribute"]
+from backglance.sources.inputs import SERIES, complete_facts, prepare_facts, rejected_facts
+from backglance.sources.storage import cached
+from backglance.streaming.base import Flow, StreamJob
 
 
 class FactIngest(StreamJob):
     """A typed table that holds each fact once, however often and however late it is sent again.
 
-    Copies are recognised in the table itself, not in streaming state, which would have to grow for ever. Only the
-    months that a micro-batch touches are looked up, and Parquet's statistics skip the files without them.
+    Copies are recognised in the table itself, not in streaming state, which would be a second copy of the log. Only
+    the months that a micro-batch touches are looked up, and Parquet's statistics skip the pages without them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,30 +26,30 @@ class FactIngest(StreamJob):
         self.facts = BatchTable(spark, f"{folder}/facts")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        return raw
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.quarantine.append(rejected_facts(rows), batch)
-        month = f"{month_text('fact_time')} as fact_month"
-        facts = prepare_facts(rows).where(IS_FACT).selectExpr(*SERIES, "value", "value_num", "fact_time", month)
-        new = facts.distinct()
-        stored = self.facts.read(before=batch)
-        if stored is not None:
-            months = grouped(facts, [], "collect_set(fact_month)").first()[0]
-            same = " and ".join(f"new.{name} <=> old.{name}" for name in ("fact_time", *SERIES, "value"))
-            new = new.alias("new").join(stored.where(one_of("fact_month", months)).alias("old"), F.expr(same), "anti")
-        self.facts.append(new.sortWithinPartitions("fact_time"), batch)
+    def flows(self, raw: DataFrame) -> list[Flow]:
+        month = month_text("fact_time").alias("fact_month")
+        facts = complete_facts(prepare_facts(raw)).select(*SERIES, "value", "fact_time", month)
+        return [Flow(facts, self.facts, self._add), Flow(rejected_facts(raw), self.quarantine, self.quarantine.append)]
 
     def read(self) -> DataFrame:
-        return self.facts.read().drop("fact_month")
+        return self.facts.read().select(*SERIES, "value", "value_num", "fact_time")
+
+    def _add(self, facts: DataFrame, batch: int) -> None:
+        sightings, stored = facts.withColumn("is_new", F.lit(True)), self.facts.read(before=batch)
+        if stored is not None:
+            months = facts.agg(F.collect_set("fact_month")).first()[0]
+            nearby = stored.where(F.col("fact_month").isin(months))
+            sightings = sightings.union(nearby.select(*facts.columns, F.lit(False)))
+        new = sightings.groupBy(*facts.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+        typed = new.withColumn("value_num", as_number(F.col("value")))
+        self.facts.append(typed.sortWithinPartitions("fact_time"), batch)
 
 
 class LatestState(StreamJob):
     """A serving table with each entity's latest value per attribute. A latest value that is the tombstone deletes it.
 
-    Deletions stay in the table and are hidden from readers, so an older fact that arrives later cannot undo one.
-    Facts dated after their own arrival come from a wrong clock and are ignored.
+    The streaming state remembers deletions, so an older fact that arrives later cannot undo one. Facts dated after
+    their own arrival come from a wrong clock and are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tombstone: str = "NA"):
@@ -59,15 +57,19 @@ class LatestState(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/latest", SERIES)
         self.tombstone = tombstone
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        facts = prepare_facts(raw).where(f"{IS_FACT} and value is not null and fact_time <= landed_at")
-        return facts.select(*SERIES, "fact_time", "value")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        merge_latest(self.table, rows, batch, "fact_time", self.tombstone)
+    def flows(self, raw: DataFrame) -> list[Flow]:
+        winners = (
+            complete_facts(prepare_facts(raw))
+            .where(F.isnotnull("value") & (F.col("fact_time") <= F.col("landed_at")))
+            .groupBy(*SERIES)
+            .agg(F.max(F.struct("fact_time", "value")).alias("latest"))
+            .select(*SERIES, "latest.value", "latest.fact_time")
+            .withColumn("is_deleted", F.col("value") == self.tombstone)
+        )
+        return [Flow(winners, self.table, self.table.upsert, output_mode="update")]
 
     def read(self) -> DataFrame:
-        return present_rows(self.table)
+        return self.table.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
 class MonthlyClose(StreamJob):
@@ -77,34 +79,28 @@ class MonthlyClose(StreamJob):
     in the side table ``late_facts``.
     """
 
-    KEY = [*SERIES, "fact_month"]
-    FIGURES = {"n_on_time": "sum", "n_late": "sum", "value_sum": "sum", "value_min": "min", "value_max": "max"}
-
     def __init__(self, spark: SparkSession, folder: str, attributes: Sequence[str], grace_days: int = 7):
         super().__init__(spark, folder)
-        self.months = KeyedTable(spark, f"{folder}/months", self.KEY)
+        self.months = KeyedTable(spark, f"{folder}/months", [*SERIES, "fact_month"])
         self.late_facts = BatchTable(spark, f"{folder}/late_facts")
         self.attributes = attributes
         self.grace_days = grace_days
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        numbers = prepare_facts(raw, self.attributes).where(f"{IS_FACT} and value_num is not null")
-        is_late = f"datediff(cast(landed_at as date), last_day(cast(fact_time as date))) > {self.grace_days}"
-        return numbers.selectExpr("*", f"{month_text('fact_time')} as fact_month", f"{is_late} as is_late")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.late_facts.append(rows.where("is_late").drop("is_late"), batch)
-        figures = rows.selectExpr(
-            *self.KEY,
-            "bigint(not is_late) as n_on_time",
-            "bigint(is_late) as n_late",
-            *(f"if(is_late, null, value_num) as {name}" for name in ("value_sum", "value_min", "value_max")),
+    def flows(self, raw: DataFrame) -> list[Flow]:
+        numbers = complete_facts(prepare_facts(raw, self.attributes)).dropna(subset="value_num")
+        is_late = F.datediff(F.to_date("landed_at"), F.last_day(F.to_date("fact_time"))) > self.grace_days
+        on_time = F.when(~is_late, F.col("value_num"))
+        figures = numbers.groupBy(*SERIES, month_text("fact_time").alias("fact_month")).agg(
+            F.count(on_time).alias("n_on_time"),
+            F.count_if(is_late).alias("n_late"),
+            F.sum(on_time).alias("value_sum"),
+            F.min(on_time).alias("value_min"),
+            F.max(on_time).alias("value_max"),
         )
-        stored = self.months.read(before=batch, matching=rows.select(*self.KEY).distinct())
-        if stored is not None:
-            figures = figures.unionByName(stored)
-        totals = (f"{function}({name}) as {name}" for name, function in self.FIGURES.items())
-        self.months.upsert(grouped(figures, self.KEY, *totals), batch)
+        return [
+            Flow(figures, self.months, self.months.upsert, output_mode="update"),
+            Flow(numbers.where(is_late), self.late_facts, self.late_facts.append),
+        ]
 
     def read(self) -> DataFrame:
         return self.months.read()
@@ -124,18 +120,22 @@ class FlipCounts(StreamJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", SERIES)
         self.attributes = attributes
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        values = prepare_facts(raw, self.attributes).where(f"{IS_FACT} and value is not null")
-        return values.selectExpr(*SERIES, "cast(fact_time as date) as day", "fact_time", "value")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.values.append(rows, batch)
-        earlier = self.values.read(before=batch)
-        touched = rows.select(*self.days.keys).distinct()
-        values = rows if earlier is None else rows.unionByName(earlier.join(touched, self.days.keys, "semi"))
-        self.days.upsert(daily_stretches(values, SERIES), batch)
-        series = chain_stretches(self.days.read(batch + 1, matching=rows.select(*SERIES).distinct()), SERIES)
-        self.counts.upsert(series.selectExpr(*SERIES, "n_values", "flips as num_flips", "closing.value as last_text"), batch)
+    def flows(self, raw: DataFrame) -> list[Flow]:
+        values = complete_facts(prepare_facts(raw, self.attributes)).dropna(subset="value")
+        dated = values.select(*SERIES, F.to_date("fact_time").alias("day"), "fact_time", "value")
+        return [Flow(dated, self.counts, self._recount)]
 
     def read(self) -> DataFrame:
         return self.counts.read()
+
+    def _recount(self, new: DataFrame, batch: int) -> None:
+        with cached(new):
+            self.values.append(new, batch)
+            values, earlier = new, self.values.read(before=batch)
+            if earlier is not None:
+                values = new.unionByName(earlier.join(new.select(*self.days.keys).distinct(), self.days.keys, "semi"))
+            self.days.upsert(daily_stretches(values, SERIES), batch)
+
+            days = self.days.read(before=batch + 1, matching=new.select(*SERIES).distinct())
+            results = F.col("flips").alias("num_flips"), F.col("closing.value").alias("last_text")
+            self.counts.upsert(chain_stretches(days, SERIES).select(*SERIES, "n_values", *results), batch)

@@ -1,21 +1,21 @@
 """Feature matrices that follow a stream of facts, of labels, or of both."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.aggregates import CHANGES
-from backglance.functions.sql import grouped, timestamp
-from backglance.functions.statistics import Mergeable
-from backglance.operators.matrix import Layout, feature_matrix, point_features
+from backglance.functions.times import TICK, duration, instant
+from backglance.operators.layout import Layout
+from backglance.operators.matrix import feature_matrix, point_features
 from backglance.operators.pairs import reachable_facts
 from backglance.operators.summaries import merge
-from backglance.operators.windows import POINT
+from backglance.operators.windows import summarise_windows
 from backglance.plans.features import FeaturePlan, PlanError
 from backglance.sources.batches import BatchTable, KeyedTable
-from backglance.sources.inputs import IS_FACT, IS_POINT, prepare_facts, prepare_labels
+from backglance.sources.inputs import POINT, complete_facts, prepare_facts, prepare_labels
 from backglance.sources.storage import cached
-from backglance.streaming.base import StreamJob
+from backglance.streaming.base import Flow, StreamJob
 
 
 class FactsToFeatures(StreamJob):
@@ -32,30 +32,31 @@ class FactsToFeatures(StreamJob):
         self.layout = Layout(plan)
         if not self.layout.sources:
             raise PlanError("no column of the plan depends on facts")
-        if any(s == CHANGES or not isinstance(s, Mergeable) for s in self.layout.statistics.values()):
+        if not self.layout.is_mergeable:
             raise PlanError("flips and rank slopes cannot be updated from the new facts alone")
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        facts = prepare_facts(raw, self.layout.plan.attributes)
-        return facts.select("entity", "attribute", "value", "value_num", "fact_time")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        if self.matrix.has(batch):
-            return
-        if not self.matrix.batches(before=batch):
-            self._store(self.layout.summarise(self.points, rows, keep_points=True), batch)
-            return
-        with cached(self.layout.summarise(self.points, rows, keep_points=False)) as fresh:
-            stored = self.matrix.read(before=batch, matching=fresh.select(*POINT))
-            both = fresh.unionByName(stored.selectExpr(*POINT, "inline(summaries)"))
-            self._store(merge(both.repartition(*POINT), [*POINT, "window_no", "source"], self.layout.statistics), batch)
+    def flows(self, raw: DataFrame) -> list[Flow]:
+        facts = self.layout.source_facts(prepare_facts(raw, self.layout.plan.attributes))
+        return [Flow(facts.select("entity", "source", "value", "value_num", "fact_time"), self.matrix, self._update)]
 
     def read(self) -> DataFrame:
         return self.matrix.read().drop("summaries")
 
+    def _update(self, facts: DataFrame, batch: int) -> None:
+        windows, statistics = self.layout.windows, self.layout.statistics
+        is_first = not self.matrix.batches(before=batch)
+        fresh = summarise_windows(self.points, facts, windows, statistics, by=["source"], keep_points=is_first)
+        if is_first:
+            self._store(fresh, batch)
+            return
+        with cached(fresh):
+            stored = self.matrix.read(before=batch, matching=fresh.select(*POINT))
+            both = fresh.unionByName(stored.select(*POINT, F.inline("summaries"))).repartition(*POINT)
+            self._store(merge(both, [*POINT, "window_no", "source"], statistics), batch)
+
     def _store(self, summaries: DataFrame, batch: int) -> None:
-        kept = f"if(source is not null, struct(window_no, source, {', '.join(self.layout.statistics)}), null)"
-        gathered = self.layout.gather(summaries, POINT, f"collect_list({kept}) as summaries")
+        kept = F.when(F.isnotnull("source"), F.struct("window_no", "source", *self.layout.statistics))
+        gathered = self.layout.gather(summaries, POINT, F.collect_list(kept).alias("summaries"))
         self.matrix.upsert(self.layout.spread(gathered, [*POINT, "summaries"]), batch)
 
 
@@ -68,23 +69,24 @@ class LabelsToFeatures(StreamJob):
         self.facts = facts
         self.plan = plan
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        return prepare_labels(raw.drop("landed_at"))
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        if not self.matrix.has(batch):
-            facts = reachable_facts(rows, self.facts, self.plan.windows)
-            self.matrix.append(feature_matrix(rows, facts, self.plan), batch)
+    def flows(self, raw: DataFrame) -> list[Flow]:
+        return [Flow(prepare_labels(raw.drop("landed_at")), self.matrix, self._answer)]
 
     def read(self) -> DataFrame:
         return self.matrix.read()
 
+    def _answer(self, labels: DataFrame, batch: int) -> None:
+        facts = reachable_facts(labels, self.facts, self.plan.windows)
+        self.matrix.append(feature_matrix(labels, facts, self.plan), batch)
+
 
 class FactsAndLabels(StreamJob):
     """Builds features from a stream of raw facts and a stream of raw labels, both in order of ``landed_at``.
 
     A fact counts for a point if it lands at most ``grace`` after the label time. A point waits until a fact has
     landed beyond that deadline, and is then computed and stored once. ``close`` stores those still waiting.
+
+    Micro-batches take the even batch numbers of the matrix, which leaves the odd ones for ``close``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, plan: FeaturePlan, grace: timedelta):
@@ -95,30 +97,33 @@ class FactsAndLabels(StreamJob):
         self.plan = plan
         self.grace = grace
 
-    def prepare(self, raw_facts: DataFrame, raw_labels: DataFrame) -> DataFrame:
-        facts = prepare_facts(raw_facts, self.plan.attributes).where(IS_FACT)
-        points = prepare_labels(raw_labels).where(IS_POINT).select(*POINT)
-        return facts.unionByName(points, allowMissingColumns=True)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.facts.append(rows.where("label_time is null").drop("label_time"), batch)
-        self.points.append(rows.where("label_time is not null").select(*POINT).distinct(), batch)
-        clock: datetime | None = grouped(rows, [], "max(landed_at)").first()[0]
-        if clock is not None:
-            self._store(f"label_time < {timestamp(clock - self.grace)}", 2 * batch)
+    def flows(self, raw_facts: DataFrame, raw_labels: DataFrame) -> list[Flow]:
+        facts = complete_facts(prepare_facts(raw_facts, self.plan.attributes))
+        points = prepare_labels(raw_labels).select(*POINT).dropna()
+        return [Flow(facts.unionByName(points, allowMissingColumns=True), self.points, self._advance)]
 
     def close(self) -> None:
         """Store the waiting points with the facts that have landed so far. Call it when the input has ended."""
-        # Micro-batches take the matrix's even numbers, which leaves the odd ones for this.
-        self._store("true", 2 * self.points.next_batch() - 1)
+        self._store(self.points.read(), 2 * self.points.next_batch() - 1)
 
     def read(self) -> DataFrame:
         return self.matrix.read()
 
-    def _store(self, is_due: str, number: int) -> None:
+    def _advance(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            self.facts.append(rows.where(F.isnull("label_time")).drop("label_time"), batch)
+            new_points = rows.select(*POINT).dropna().distinct()
+            clock = rows.agg(F.max("landed_at")).first()[0]
+            if clock is not None:
+                earlier = self.points.read(before=batch)
+                points = new_points if earlier is None else new_points.unionByName(earlier)
+                self._store(points.where(F.col("label_time") < instant(clock) - duration(self.grace)), 2 * batch)
+            self.points.append(new_points, batch)
+
+    def _store(self, due: DataFrame, number: int) -> None:
         if self.matrix.has(number):
             return
-        just_over_grace = f"interval {self.grace // timedelta(microseconds=1) + 1} microseconds"
-        facts = self.facts.read().selectExpr("*", f"landed_at - {just_over_grace} as known_at")
-        with cached(self.matrix.unseen(self.points.read().where(is_due), POINT, before=number)) as due:
-            self.matrix.append(point_features(due, reachable_facts(due, facts, self.plan.windows), self.plan), number)
+        facts = self.facts.read().withColumn("known_at", F.col("landed_at") - duration(self.grace + TICK))
+        with cached(self.matrix.unseen(due, POINT, before=number)) as points:
+            reachable = reachable_facts(points, facts, self.plan.windows)
+            self.matrix.append(point_features(points, reachable, self.plan), number)

@@ -3,29 +3,30 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import grouped, time_ranges
+from backglance.functions.times import time_ranges
 from backglance.streaming.base import StreamJob
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Feed the tables to the job in about equal deliveries by ``landed_at``, and return its result.
+    """Feed the tables to a new job in about equal deliveries by ``landed_at``, and return its result.
 
     Each delivery is added to an inbox folder per table. The job then resumes from its checkpoint, catches up and
     stops, as it would on a nightly schedule.
     """
-    inboxes = [f"{job.folder}/inbox-{number}" for number in range(len(tables))]
-    for condition in _delivery_conditions(tables, deliveries):
-        for table, inbox in zip(tables, inboxes):
-            table.where(condition).write.mode("append").parquet(inbox)
-        job.catch_up(*(job.spark.readStream.schema(table.schema).parquet(inbox) for table, inbox in zip(tables, inboxes)))
+    inboxes = {f"{job.folder}/inbox-{number}": table for number, table in enumerate(tables)}
+    for is_delivered in _delivery_conditions(tables, deliveries):
+        for inbox, table in inboxes.items():
+            table.where(is_delivered).write.mode("append").parquet(inbox)
+        job.catch_up(*(job.spark.readStream.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items()))
     job.close()
     return job.read()
 
 
-def _delivery_conditions(tables: Sequence[DataFrame], deliveries: int) -> list[str]:
+def _delivery_conditions(tables: Sequence[DataFrame], deliveries: int) -> list[Column]:
     arrivals = reduce(DataFrame.union, (table.select("landed_at") for table in tables))
-    shares = ", ".join(f"{number / deliveries}d" for number in range(deliveries))
-    quantiles = grouped(arrivals, [], f"percentile_approx(landed_at, array({shares}), 100)").first()[0] or []
-    return time_ranges("landed_at", sorted(set(quantiles))[1:])
+    shares = [number / deliveries for number in range(deliveries)]
+    starts = arrivals.agg(F.percentile_approx("landed_at", shares, accuracy=100)).first()[0] or []
+    return time_ranges("landed_at", sorted(set(starts))[1:])

@@ -3,16 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backglance.functions.sql import timestamp
+from backglance.functions.times import instant
 from backglance.models.inputs import model_inputs
 from backglance.models.linear import LinearModel
 from backglance.operators.pairs import reachable_facts
-from backglance.operators.windows import POINT
 from backglance.sources.batches import BatchTable
-from backglance.sources.inputs import prepare_labels
+from backglance.sources.inputs import POINT, prepare_labels
 from backglance.sources.storage import cached
-from backglance.streaming.base import StreamJob
+from backglance.streaming.base import Flow, StreamJob
 
 
 class OutcomeScoring(StreamJob):
@@ -28,20 +28,20 @@ class OutcomeScoring(StreamJob):
         self.model = model
         self.since = since
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        return prepare_labels(raw).where(f"label_time >= {timestamp(self.since)}").select(*POINT)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        if not self.scores.has(batch):
-            with cached(self.scores.unseen(rows.distinct(), POINT, before=batch)) as points:
-                self.scores.append(self._score(points), batch)
+    def flows(self, raw: DataFrame) -> list[Flow]:
+        points = prepare_labels(raw).where(F.col("label_time") >= instant(self.since)).select(*POINT)
+        return [Flow(points.dropDuplicates(), self.scores, self._store)]
 
     def read(self) -> DataFrame:
         return self.scores.read()
 
+    def _store(self, points: DataFrame, batch: int) -> None:
+        with cached(points):
+            self.scores.append(self._score(points), batch)
+
     def _score(self, points: DataFrame) -> DataFrame:
         if self.model is None:
-            return points.selectExpr(*POINT, "double(null) as probability")
+            return points.withColumn("probability", F.lit(None).cast("double"))
         plan = self.model.plan
         inputs = model_inputs(points, reachable_facts(points, self.facts, plan.windows), plan)
-        return inputs.selectExpr(*POINT, f"{self.model.prediction()} as probability")
+        return inputs.select(*POINT, self.model.prediction().alias("probability"))

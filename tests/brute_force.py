@@ -107,6 +107,7 @@ def awkward_log(seed: int = 1) -> tuple[list[tuple[str, datetime]], list[Fact]]:
             attribute, moment = chance.choice(["amount", "amount", "state", "other"]), chance.choice(moments)
             value = chance.choice([None, "a", "a", "b", "B", "é", "NA"] if attribute == "state" else amounts)
             number = float(value) if attribute != "state" and value not in (None, "n/a") else None
-            facts += [Fact(entity, attribute, value, number, moment, moment + chance.choice(delays))] * chance.choice([1, 1, 2])
+            fact = Fact(entity, attribute, value, number, moment, moment + chance.choice(delays))
+            facts += [fact] * chance.choice([1, 1, 2])
     points = [(entity, moment) for entity in ("busy", "quiet") for moment in moments] + [("unknown", moments[0])]
     return points, facts

@@ -6,6 +6,8 @@ from backglance.session import SESSION_DEFAULTS
 
 pytest.register_assert_rewrite("tests.support")
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +19,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.leafNodeDefaultParallelism", "2")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -27,13 +29,24 @@ def spark():
 
 
 @pytest.fixture
-def all_heavy(spark):
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def all_heavy(configure):
     """Sends every key through the plans for heavy keys, and cuts their numbers into several bands."""
-    spark.conf.set(MAX_ROWS, 0)
-    spark.conf.set(BAND_ROWS, 400)
-    yield
-    spark.conf.unset(MAX_ROWS)
-    spark.conf.unset(BAND_ROWS)
+    configure(MAX_ROWS, 0)
+    configure(BAND_ROWS, 400)
 
 
 @pytest.fixture(params=["light", "heavy"])
@@ -43,8 +56,6 @@ def either_plan(request):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(configure):
     """Keeps tiny shuffles from being packed into one partition."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -55,7 +55,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            differing = [(i, a, b) for i, (a, b) in enumerate(zip(got, wanted, strict=True)) if not _close(a, b, tolerance)]
+            cells = enumerate(zip(got, wanted, strict=True))
+            differing = [(column, a, b) for column, (a, b) in cells if not _close(a, b, tolerance)]
             assert not differing, f"(column, got, wanted) {differing[:5]} in row {got[:5]}"
 
 

@@ -53,7 +53,8 @@ def test_the_job_runs_from_short_options_and_counts_unusable_rows(spark, config)
 def test_a_second_run_with_overrides_replaces_the_first(spark, config, tmp_path):
     (tmp_path / "job.json").write_text(json.dumps(config))
     command_line.run(["-c", f"{tmp_path}/job.json"], spark)
-    command_line.run(["--config-path", (tmp_path / "job.json").as_uri(), "--force-categorical", "funds", "--window", "6"], spark)
+    overrides = ["--force-categorical", "funds", "--window", "6"]
+    command_line.run(["--config-path", (tmp_path / "job.json").as_uri(), *overrides], spark)
     stored = spark.read.option("mergeSchema", True).parquet(config["output-path"])
     assert stored.columns[3:] == ["funds_max_6"]
     assert_same_rows(rows_of(stored), [("1", "bad", MARCH, "NULL"), ("2", None, "soon", "NULL")])
@@ -73,10 +74,9 @@ def test_raw_files_lose_only_the_quarantined_lines(spark, config, tmp_path):
     paths = config["eavt-path"], config["labels-path"]
     matrix = run_on_raw_files(spark, *paths, plan, f"{tmp_path}/matrix", f"{tmp_path}/quarantine")
     assert_same_rows(rows_of(matrix), [("1", [], None, 0), ("1", ["a", None, "b"], MARCH, 2)])
-    assert_same_rows(
-        rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("input", "verdict")),
-        [("facts", "header"), ("facts", "no_entity"), ("labels", "header"), ("labels", "bad_quote"), ("labels", "blank")],
-    )
+    rejected = [("facts", "header"), ("facts", "no_entity")]
+    rejected += [("labels", "header"), ("labels", "bad_quote"), ("labels", "blank")]
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("input", "verdict")), rejected)
 
 
 def test_saved_jobs_share_a_pass_but_keep_their_own_meaning(spark, config, tmp_path):
@@ -127,28 +127,37 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, tmp_path):
 
 def test_every_label_line_is_loaded_or_quarantined(spark, tmp_path):
     loaded = load_label_lines(lines_table(spark, "colon", ["id", f"1:{MARCH}", "1:soon"]), str(tmp_path))
-    expected = [(7, 1, "header", None, None, None), (7, 2, "ok", "1", datetime(2024, 3, 1), []), (7, 3, "bad_time", None, None, None)]
+    expected = [
+        (7, 1, "header", None, None, None),
+        (7, 2, "ok", "1", datetime(2024, 3, 1), []),
+        (7, 3, "bad_time", None, None, None),
+    ]
     assert_same_rows(rows_of(loaded), expected)
 
 
 def test_converted_archives_read_back_as_the_same_facts(spark, tmp_path):
-    lines = ['1,memo,"a,b|c",2024-03-01,more', ' 1,memo,say "hi",2024-03-01', "1,memo,,2024-03-01", '1,memo,a|"b,2024-03-01']
+    lines = ['1,memo,"a,b|c",2024-03-01,more', ' 1,memo,say "hi",2024-03-01']
+    lines += ["1,memo,,2024-03-01", '1,memo,a|"b,2024-03-01']
     convert_archive(lines_table(spark, "comma", lines), str(tmp_path))
-    read_back = check_fact_lines(read_lines(spark, f"{tmp_path}/converted", "pipe")).select("entity", "value", "rawtime")
-    assert_same_rows(rows_of(read_back), [("1", "a,b|c", MARCH), (" 1", 'say "hi"', MARCH), ("1", None, MARCH)])
+    read_back = check_fact_lines(read_lines(spark, f"{tmp_path}/converted", "pipe"))
+    expected = [("1", "a,b|c", MARCH), (" 1", 'say "hi"', MARCH), ("1", None, MARCH)]
+    assert_same_rows(rows_of(read_back.select("entity", "value", "rawtime")), expected)
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("line_no", "reason")) == [(4, "unquotable")]
 
 
 def test_the_fact_store_inserts_updates_deletes_and_revives(spark, tmp_path):
     def load(day, **values):
-        rows = [(entity, "a", value, JANUARY, datetime(2024, 2, day)) for entity, many in values.items() for value in many]
-        return small_table(spark, [*rows, ("x", "a", "1", "soon", datetime(2024, 2, day))], SCHEMAS["fact_log"])
+        landed = datetime(2024, 2, day)
+        rows = [(entity, "a", value, JANUARY, landed) for entity, many in values.items() for value in many]
+        return small_table(spark, [*rows, ("x", "a", "1", "soon", landed)], SCHEMAS["fact_log"])
 
     store = FactStore(spark, str(tmp_path))
-    store.merge(load(2, kept=["1", "1"], fixed=["9"], gone=["1"], back=["NA"], tied=[None, "10", "9"], buried=["NA"]), 0)
+    first = load(2, kept=["1", "1"], fixed=["9"], gone=["1"], back=["NA"], tied=[None, "10", "9"], buried=["NA"])
+    store.merge(first, 0)
     for _ in range(2):
         store.merge(load(3, fixed=[None], gone=["NA"], back=["2"]).union(load(1, buried=["1"], kept=["7"])), 1)
-    assert_same_rows(rows_of(store.read().select("entity", "value")), [("kept", "1"), ("fixed", None), ("back", "2"), ("tied", "9")])
+    expected = [("kept", "1"), ("fixed", None), ("back", "2"), ("tied", "9")]
+    assert_same_rows(rows_of(store.read().select("entity", "value")), expected)
     changes = spark.read.parquet(f"{tmp_path}/facts/batch=1").select("entity", "change")
     assert_same_rows(rows_of(changes), [("fixed", "update"), ("gone", "delete"), ("back", "insert")])
     assert store.quarantine.read().count() == 3
@@ -167,7 +176,8 @@ def test_a_refresh_writes_only_new_and_affected_points(spark, tmp_path):
 
 
 def test_extending_a_matrix_keeps_its_rows_and_stored_cells(spark):
-    stored = small_table(spark, [("1", MARCH, -99.0)] * 2 + [("1", None, None)], "entity string, rawtime string, funds_min_1 double")
+    rows = [("1", MARCH, -99.0)] * 2 + [("1", None, None)]
+    stored = small_table(spark, rows, "entity string, rawtime string, funds_min_1 double")
     extended = extend_matrix(stored, facts_from(spark, FACTS), FeaturePlan.grid("funds:int", "min", [1, 2]))
     assert extended.columns == ["entity", "rawtime", "funds_min_2", "funds_min_1"]
     assert_same_rows(rows_of(extended), [("1", MARCH, 9.0, -99.0)] * 2 + [("1", None, None, None)])
@@ -191,9 +201,9 @@ def test_a_backfill_resumes_and_replaces_single_months(spark, tmp_path):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_exported_files_read_in_order_of_time_and_entity_text(spark, tmp_path):
-    points = spark.range(300).selectExpr("string(id) as entity", "make_timestamp_ntz(2024, 1, 3 - int(id) % 3, 0, 0, 0) as label_time")
-    export_in_time_order(points, str(tmp_path))
-    files = sorted(tmp_path.glob("*.parquet"))
+    time = "make_timestamp_ntz(2024, 1, 3 - int(id) % 3, 0, 0, 0) as label_time"
+    export_in_time_order(spark.range(300).selectExpr("string(id) as entity", time), f"{tmp_path}/sorted")
+    files = sorted(tmp_path.glob("sorted/*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1
     assert [row["row_no"] for row in rows] == list(range(1, 301))

@@ -14,14 +14,16 @@ from backglance import (
     FeatureColumn,
     FeaturePlan,
     Formula,
+    Kind,
     Months,
+    PlanError,
     Sum,
     feature_matrix,
     features_at,
     prepare_labels,
     replace_nulls,
 )
-from backglance.jobs.legacy import legacy_matrix
+from backglance.jobs.legacy import legacy_differences, legacy_matrix
 from backglance.sources.storage import small_table
 from backglance.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, data_folder, facts_from, labels_from, rows_of
@@ -84,7 +86,8 @@ def test_label_rows_pass_through_and_repeats_inflate_nothing(spark):
 
 
 def test_aggregates_that_do_not_apply_need_no_facts(spark):
-    labels, facts, plan = labels_from(spark, LABELS[:1]), facts_from(spark, []), FeaturePlan.grid("a:string", "sum", [1])
+    labels, facts = labels_from(spark, LABELS[:1]), facts_from(spark, [])
+    plan = FeaturePlan.grid("a:string", "sum", [1])
     assert rows_of(feature_matrix(labels, facts, plan)) == [(*LABELS[0], "NULL")]
     assert rows_of(feature_matrix(labels, facts, plan, not_applicable=None)) == [(*LABELS[0], None)]
 
@@ -97,14 +100,17 @@ def test_null_replacement_touches_only_missing_features(spark):
 
 
 def test_one_attribute_can_be_read_with_different_tombstones(spark):
-    columns = [FeatureColumn(f"but_{t}", Feature("balance", tombstone=t), STANDARD["sum"], Months(6)) for t in ("1500", "1200", None)]
+    columns = [
+        FeatureColumn(f"but_{tombstone}", Feature("balance", tombstone=tombstone), STANDARD["sum"], Months(6))
+        for tombstone in ("1500", "1200", None)
+    ]
     matrix = feature_matrix(labels_from(spark, LABELS[:1]), facts_from(spark, BALANCES), FeaturePlan(tuple(columns)))
     assert rows_of(matrix) == [(*LABELS[0], 1200.0, 1500.0, 2700.0)]
 
 
 @pytest.mark.usefixtures("either_plan")
 def test_a_user_defined_aggregate_works_like_a_built_in_one(spark):
-    share = Formula("{0} / {1}", [Sum("if(value_num > 1300, 1, 0)"), Count("value_num")], empty="0")
+    share = Formula([Sum("if(value_num > 1300, 1, 0)"), Count("value_num")], lambda high, n: high / n, empty=0)
     plan = FeaturePlan.grid("balance:int", "high", [2], catalog=BUILT_IN.plus(Aggregate("high", share)))
     matrix = feature_matrix(labels_from(spark, [LABELS[1], ("3", LABELS[1][1])]), facts_from(spark, BALANCES), plan)
     assert_same_rows(rows_of(matrix.drop("rawtime")), [("1", 0.75), ("3", 0.0)])
@@ -114,23 +120,53 @@ def test_a_user_defined_aggregate_works_like_a_built_in_one(spark):
 def test_a_cutoff_covers_every_entity_with_an_earlier_fact(spark):
     others = [("old", "memo", None, "1999-01-01 00:00:00"), ("new", "balance", "1", "2018-08-01 16:00:00")]
     plan = FeaturePlan.grid("balance:int", "count,last,num_flips", [1, 2])
+    matrix = features_at([datetime(2018, 8, 1, 16)], facts_from(spark, BALANCES + others), plan)
     assert_same_rows(
-        rows_of(features_at(datetime(2018, 8, 1, 16), facts_from(spark, BALANCES + others), plan)),
+        rows_of(matrix.drop("label_time")),
         [("1", 4, 1500.0, 1, 2, 1500.0, 0), ("2", 1, 20000.0, 0, 1, 20000.0, 0), ("old", 0, None, 0, 0, None, 0)],
     )
 
 
 def test_legacy_features_order_by_text_and_multiply_repeated_labels(spark):
     time, earlier = "2020-01-02 00:00:00", "2020-01-01 00:00:00"
-    facts = facts_from(spark, [("twice", "a", "9", earlier), ("twice", "a", "10", earlier), ("once", "a", "5", earlier)])
+    values = [("twice", "9"), ("twice", "10"), ("once", "5")]
+    facts = facts_from(spark, [(entity, "a", value, earlier) for entity, value in values])
     labels = labels_from(spark, [("twice", time), ("twice", time), ("once", time), ("none", time), ("once", "soon")])
+    plan = FeaturePlan.grid("a:int", "count,min,max,sum,stddev,skew", [1])
     assert_same_rows(
-        rows_of(legacy_matrix(labels, facts, "a:int", "count,min,max,sum,stddev,skew", [1])),
+        rows_of(legacy_matrix(labels, facts, plan)),
         [("twice", time, 4, "10", "9", 38.0, 3**-0.5, 0.0)] * 2
         + [("once", time, 1, "5", "5", 5.0, NAN, NAN), ("none", time, 0, None, None, None, None, None)],
     )
 
 
+def test_the_switch_report_counts_the_rows_that_legacy_quirks_affect(spark):
+    time, earlier = "2020-01-02 00:00:00", "2020-01-01 00:00:00"
+    values = [("twice", "4"), ("twice", "5"), ("ordered", "9"), ("ordered", "10"), ("wordy", "n/a"), ("plain", "007")]
+    facts = facts_from(spark, [(entity, "a", value, earlier) for entity, value in values])
+    labels = labels_from(spark, [(entity, time) for entity in ("twice", "twice", "ordered", "wordy", "plain", "none")])
+    report = legacy_differences(labels, facts, FeaturePlan.grid("a:int", "count,max,mean", [1]))
+    assert_same_rows(rows_of(report), [("a_count_1", 6, 2, 1 / 3), ("a_max_1", 6, 2, 1 / 3), ("a_mean_1", 6, 0, 0.0)])
+    with pytest.raises(PlanError, match="gradient"):
+        legacy_matrix(labels, facts, FeaturePlan.grid("a:int", "gradient", [1]))
+
+
+def test_attributes_and_tombstones_may_hold_any_text(spark):
+    # The names are made up to look like markup and injected SQL.
+    texts = ["it's", "back\\slash\\", "${env:HOME}", "100\\%", "`tick`", "'); drop table t; --", "a.b", "{0}"]
+    texts += ["é😀\n"]
+    rows = [("1", text, value, "2018-06-30 00:00:00") for text in texts for value in (text, "!")]
+    plan = FeaturePlan.grid([Feature(text, Kind.CATEGORICAL, tombstone=text) for text in texts], "last", [1])
+    matrix = replace_nulls(feature_matrix(labels_from(spark, LABELS[:1]), facts_from(spark, rows), plan), plan, "NA")
+    assert matrix.columns[2:] == [f"{text}_last_1" for text in reversed(texts)]
+    assert rows_of(matrix) == [(*LABELS[0], *["!"] * len(texts))]
+
+
+def test_inputs_without_leading_text_columns_are_refused(spark):
+    with pytest.raises(TypeError, match="entity, time"):
+        prepare_labels(spark.range(1))
+
+
 def test_entities_of_different_types_are_refused(spark):
     labels = labels_from(spark, LABELS).selectExpr("int(entity) as entity", "label_time")
     with pytest.raises(TypeError, match="entity"):
@@ -147,6 +183,7 @@ def test_more_columns_add_no_scan_join_or_shuffle(spark, capsys):
         explained = capsys.readouterr().out
         assert re.search(r"PushedFilters: \[.*In\(attribute", explained)
         assert "Python" not in explained
-        shapes.append([len(re.findall(rf"^\(\d+\) {node}", explained, re.M)) for node in ("Scan", r"\w+Join", "Exchange")])
+        nodes = "Scan", r"\w+Join", "Exchange"
+        shapes.append([len(re.findall(rf"^\(\d+\) {node}", explained, re.MULTILINE)) for node in nodes])
         assert explained.count("fact_log.parquet") == 1
     assert shapes[0] == shapes[1]

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from backglance import FeaturePlan
+from backglance.jobs.backfill import month_starts
 from backglance.models.forecast import forecast_levels
 from backglance.models.linear import LinearModel
 from backglance.models.risk import estimate_losses, score_later_points, train_outcome_model
-from backglance.models.selection import Grid, busiest_numeric_attributes, search_configurations, select_forwards
+from backglance.models.search import Grid, busiest_numeric_attributes, search_configurations
+from backglance.models.selection import select_forwards
 from backglance.models.structure import principal_components, rank_anomalies, segment
 from backglance.sources.storage import small_table
 from tests.support import area_under_roc, assert_same_rows, facts_from, rows_of
@@ -39,13 +41,14 @@ def people(spark):
         for i in range(SIZE)
         for j, name in enumerate(["risk", "noise"])
     ]
+    facts += [("0", "risk", "n/a", str(START - timedelta(days=2))), ("0", "memo", "hi", None)]
     outcomes = [(str(i), START + timedelta(days=i), int(y[i]), float(loss[i])) for i in range(SIZE)]
     incomplete = [("no facts", START, 1, 5.0), ("nothing", CUTOFF, None, None)]
     return SimpleNamespace(
         x=x,
         y=y,
         loss=loss,
-        facts=facts_from(spark, [*facts, ("0", "risk", "n/a", str(START - timedelta(days=2))), ("0", "memo", "hi", None)]),
+        facts=facts_from(spark, facts),
         complete=small_table(spark, outcomes, OUTCOMES),
         outcomes=small_table(spark, outcomes + incomplete, OUTCOMES),
     )
@@ -71,7 +74,8 @@ def test_one_outcome_alone_trains_nothing(people, tmp_path):
     good = people.outcomes.where("outcome = 0")
     assert train_outcome_model(good, people.facts, PLAN, 0.05, f"{tmp_path}/model.json") is None
     assert select_forwards(good, people.facts, PLAN, steps=2).isEmpty()
-    assert {row[2] for row in rows_of(score_later_points(good, people.facts, PLAN, CUTOFF, str(tmp_path)).rows)} == {0.5}
+    scores = score_later_points(good, people.facts, PLAN, CUTOFF, str(tmp_path))
+    assert {score for _, _, score in rows_of(scores.rows)} == {0.5}
 
 
 def test_later_points_are_scored_well_without_their_outcomes(people, tmp_path):
@@ -82,14 +86,17 @@ def test_later_points_are_scored_well_without_their_outcomes(people, tmp_path):
     assert measured > 0.8
     assert scores.held_out_auc == pytest.approx(measured, abs=1e-3)
 
-    flipped = people.outcomes.selectExpr("entity", "label_time", f"if(label_time >= '{CUTOFF}', 1 - outcome, outcome) as outcome")
-    assert_same_rows(rows_of(score_later_points(flipped, people.facts, PLAN, CUTOFF, f"{tmp_path}/second").rows), rows_of(scores.rows))
+    flip = f"if(label_time >= '{CUTOFF}', 1 - outcome, outcome) as outcome"
+    flipped = people.outcomes.selectExpr("entity", "label_time", flip)
+    again = score_later_points(flipped, people.facts, PLAN, CUTOFF, f"{tmp_path}/second")
+    assert_same_rows(rows_of(again.rows), rows_of(scores.rows))
 
 
 def test_losses_follow_the_ridge_solution(people, tmp_path):
     trains = (people.loss > 0) & (np.arange(SIZE) < 600)
     design, n = with_intercept(people.x[trains]), trains.sum()
-    weights = np.linalg.solve(design.T @ design / n + np.diag([0, 0.1, 0.1]), design.T @ np.log(people.loss[trains]) / n)
+    penalty = np.diag([0, 0.1, 0.1])
+    weights = np.linalg.solve(design.T @ design / n + penalty, design.T @ np.log(people.loss[trains]) / n)
     expected = zip(map(str, range(SIZE)), trains.tolist(), np.exp(with_intercept(people.x) @ weights).tolist())
     estimates = estimate_losses(people.outcomes, people.facts, PLAN, CUTOFF, 0.1, str(tmp_path)).drop("rawtime")
     assert_same_rows(rows_of(estimates), [*expected, ("no facts", False, None), ("nothing", False, None)])
@@ -109,7 +116,8 @@ def test_forward_selection_prefers_signal_and_survives_copies_and_constants(peop
 def test_the_search_finds_the_attribute_that_matters(people):
     space = Grid(busiest_numeric_attributes(people.facts, top=5), ["count", "mean"], [1])
     assert space.attributes == ["noise", "risk"]
-    found = search_configurations(people.outcomes, people.facts, space, START + timedelta(days=300), CUTOFF, most=(1, 1, 1))
+    validate_from = START + timedelta(days=300)
+    found = search_configurations(people.outcomes, people.facts, space, validate_from, CUTOFF, most=(1, 1, 1))
     best, *others = found.orderBy("place").collect()
     assert (best.static_features, best.dynamic_features, best.window) == ("risk:double", "mean", "1")
     assert best.test_auc == pytest.approx(area_under_roc(people.x[600:, 0], people.y[600:]), abs=1e-3)
@@ -126,7 +134,8 @@ def test_principal_components_and_their_scores(spark, people, tmp_path):
         for c in range(2)
         for j, name in enumerate(PLAN.names)
     ]
-    assert_same_rows(rows_of(principal_components(people.complete, people.facts, PLAN, 2, f"{tmp_path}/scores")), expected)
+    loadings = principal_components(people.complete, people.facts, PLAN, 2, f"{tmp_path}/scores")
+    assert_same_rows(rows_of(loadings), expected)
     scores = np.array(rows_of(spark.read.parquet(f"{tmp_path}/scores").select("component_1", "component_2")))
     assert np.cov(scores.T) == pytest.approx(np.diag(variances), abs=1e-9)
     assert principal_components(people.complete, people.facts.limit(0), PLAN, 2, f"{tmp_path}/alike").isEmpty()
@@ -136,8 +145,12 @@ def test_anomalies_are_ranked_by_mahalanobis_distance(people):
     offsets = people.x - people.x.mean(axis=0)
     shares = offsets * (offsets @ np.linalg.inv(np.cov(people.x.T, bias=True)))
     order = np.argsort(-shares.sum(axis=1))
-    expected = [(place, str(i), shares[i].sum() ** 0.5, PLAN.names[shares[i].argmax()]) for place, i in enumerate(order, start=1)]
-    assert_same_rows(rows_of(rank_anomalies(people.complete, people.facts, PLAN, shrinkage=0).drop("label_time")), expected)
+    expected = [
+        (place, str(i), shares[i].sum() ** 0.5, PLAN.names[shares[i].argmax()])
+        for place, i in enumerate(order, start=1)
+    ]
+    ranked = rank_anomalies(people.complete, people.facts, PLAN, shrinkage=0)
+    assert_same_rows(rows_of(ranked.drop("label_time")), expected)
 
 
 def test_segments_recover_separate_groups(spark):
@@ -150,9 +163,9 @@ def test_segments_recover_separate_groups(spark):
 def test_forecasts_beat_the_previous_month_and_never_see_their_own(spark):
     chance = np.random.default_rng(9)
     rows = [
-        (str(entity), "spend", repr(float(np.exp(level + chance.normal()))), f"{2023 + month // 12}-{month % 12 + 1:02}-01 00:00:00")
+        (str(entity), "spend", repr(float(np.exp(level + chance.normal()))), f"{month} 00:00:00")
         for entity, level in enumerate(chance.normal(5, 1, 150))
-        for month in range(20)
+        for month in month_starts(date(2023, 1, 1), date(2024, 8, 1))
     ]
     rows += [("gone", "spend", "5", "2023-12-31 23:59:59"), ("stuck", "spend", "5", "2099-01-01 00:00:00")]
     forecasts = rows_of(forecast_levels(facts_from(spark, rows), date(2024, 7, 1), 2))

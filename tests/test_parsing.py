@@ -1,48 +1,53 @@
 """The strict readers. The misspelt numbers, times and lines are made up for these tests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from backglance.functions.parsing import as_integer, as_midnight, as_number, as_time, split_fields
-from backglance.functions.sql import identifier, literal
-from backglance.functions.times import epoch_micros, epoch_seconds, time_text
+from backglance.functions.times import duration, epoch_micros, epoch_seconds, instant, time_text
 from backglance.sources.storage import small_table
 from tests.support import rows_of
 
 
-def read(spark, expression, texts):
-    return dict(rows_of(small_table(spark, [(text,) for text in texts], "text string").selectExpr("text", expression)))
+def read(spark, reader, texts):
+    table = small_table(spark, [(text,) for text in texts], "text string")
+    return dict(rows_of(table.select("text", reader(F.col("text")))))
 
 
 def test_numbers_are_finite_ascii_decimals(spark):
     numbers = {"+7": 7.0, ".5": 0.5, "4.": 4.0, "007": 7.0, "2E0": 2.0, "  -1.5e-2 ": -0.015, "1e-999": 0.0}
-    others = [None, "", " ", ".", "NaN", "Infinity", "1e999", "12d", "0x1F", "1,250.00", "٤٢", "7\n", "\t7", "1e", "- 1"]
+    others = [None, "", " ", ".", "NaN", "Infinity", "1e999", "12d", "0x1F", "1,250.00"]
+    others += ["٤٢", "7\n", "\t7", "1e", "- 1"]
     expected = numbers | dict.fromkeys(others)
-    assert read(spark, as_number("text"), expected) == expected
+    assert read(spark, as_number, expected) == expected
 
 
 def test_integers_fit_64_bits(spark):
     expected = {" +7 ": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, "4.": None, "1e1": None}
-    assert read(spark, as_integer("text"), expected) == expected
+    assert read(spark, as_integer, expected) == expected
 
 
 def test_times_have_one_spelling_and_no_zone(spark):
-    valid = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59", "2024-03-10 02:30:00", "9999-12-31 23:59:59"]
+    valid = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59", "2024-03-10 02:30:00"]
+    valid += ["9999-12-31 23:59:59"]
     invalid = [None, "", "2023-02-29 10:15:00", "0000-01-01 00:00:00", "2023-7-4 9:05:00", "2023-01-01T00:00:00"]
-    invalid += ["2023-01-01 24:00:00", "2016-12-31 23:59:60", " 2023-01-01 00:00:00", "2023-01-01 00:00:00\n", "2023-01-01"]
+    invalid += ["2023-01-01 24:00:00", "2016-12-31 23:59:60"]
+    invalid += [" 2023-01-01 00:00:00", "2023-01-01 00:00:00\n", "2023-01-01"]
     seconds = {text: int((datetime.fromisoformat(text) - datetime(1970, 1, 1)).total_seconds()) for text in valid}
-    assert read(spark, epoch_seconds(as_time("text")), valid + invalid) == seconds | dict.fromkeys(invalid)
-    assert read(spark, time_text(as_time("text")), valid) == {text: text for text in valid}
+    assert read(spark, lambda text: epoch_seconds(as_time(text)), valid + invalid) == seconds | dict.fromkeys(invalid)
+    assert read(spark, lambda text: time_text(as_time(text)), valid) == {text: text for text in valid}
 
 
 def test_microseconds_are_exact_on_both_sides_of_1970(spark):
     expected = {"1969-12-31 23:59:59.999999": -1, "2024-03-10 02:30:00.000001": 1_710_037_800_000_001}
-    assert read(spark, epoch_micros("cast(text as timestamp_ntz)"), expected) == expected
+    assert read(spark, lambda text: epoch_micros(text.cast("timestamp_ntz")), expected) == expected
 
 
 def test_dates_are_midnights(spark):
     expected = {"2024-02-29": datetime(2024, 2, 29), "2023-02-29": None, "2024-2-9": None, "2024-02-29 00:00:00": None}
-    assert read(spark, as_midnight("text"), expected) == expected
+    assert read(spark, as_midnight, expected) == expected
 
 
 def split_by_hand(line):
@@ -62,11 +67,10 @@ def split_by_hand(line):
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(characters) for size in range(7) for characters in product('a|"\\', repeat=size)]
     lines += ['"' + "x|" * 50_000 + '"|end', '"q"|' * 20_000]
-    assert read(spark, split_fields("text", "|"), lines) == {line: split_by_hand(line) for line in lines}
+    assert read(spark, lambda line: split_fields(line, "|"), lines) == {line: split_by_hand(line) for line in lines}
 
 
-def test_any_text_survives_quoting(spark):
-    texts = ["it's", "back\\slash\\", "${env:HOME}", "100\\%", "`tick`", "'); drop table t; --", "a.b", "{0}", "é😀\n"]
-    frame = spark.range(1).selectExpr(*(f"{literal(text)} as {identifier(text.replace('$', ''))}" for text in texts))
-    assert list(frame.first()) == texts
-    assert frame.columns == [text.replace("$", "") for text in texts]
+def test_literal_times_and_durations_ignore_daylight_saving(spark):
+    skipped, length = datetime(2024, 3, 10, 2, 30), timedelta(days=7, microseconds=1)
+    times = spark.range(1).select(instant(skipped), instant(skipped) - duration(length))
+    assert rows_of(times) == [(skipped, skipped - length)]

@@ -134,5 +134,6 @@ def test_derived_entries_follow_their_fields_and_their_own_source():
 def test_coded_entries_follow_their_names():
     declared = DICTIONARY.coded_features()
     [column] = declared.plan
-    assert (column.feature.attribute, column.aggregate.name, column.window) == ("gauge_01_count", "num_flips", Months(12))
+    assert column.feature.attribute == "gauge_01_count"
+    assert (column.aggregate.name, column.window) == ("num_flips", Months(12))
     assert list(declared.unusable) == ["y:plan_spread_2m", "y:plan_count_0m"]

@@ -64,23 +64,27 @@ def test_saved_jobs_report_their_missing_cells(spark):
         "dormant": grid("arrears", "count sum", [9]),
         "desk_adhoc": grid("logins channel", "count last mean", [3], categorical="channel"),
     }
-    expected = {name: (name, False, None, None, None) for (name,) in connect(folder).sql("SELECT job_name FROM job_configs").fetchall()}
+    saved = connect(folder).sql("SELECT job_name FROM job_configs").fetchall()
+    expected = {name: (name, False, None, None, None) for (name,) in saved}
     for name, columns in valid.items():
         matrix = connect(folder).sql(per_label(columns)).fetchall()
-        expected[name] = name, True, [column[0] for column in columns], len(matrix), sum(row[4:].count(None) for row in matrix)
+        null_cells = sum(row[4:].count(None) for row in matrix)
+        expected[name] = name, True, [column[0] for column in columns], len(matrix), null_cells
     assert_same_rows(rows_of(jobs.feature_jobs_from_configs(spark, folder)), expected.values())
 
 
 def test_risk_scores_separate_later_outcomes(spark):
     folder = data_folder("sf0.01")
     scores = {(entity, time): score for entity, time, score in rows_of(models.outcome_classifier_scores(spark, folder))}
-    later = connect(folder).sql(f"{TYPED} SELECT entity, rawtime, outcome FROM points WHERE rawtime >= '2024-04'").fetchall()
+    later_points = f"{TYPED} SELECT entity, rawtime, outcome FROM points WHERE rawtime >= '2024-04'"
+    later = connect(folder).sql(later_points).fetchall()
     assert set(scores) == {row[:2] for row in later}
     assert area_under_roc(*zip(*((scores[row[:2]], row[2]) for row in later if row[2] is not None))) >= 0.70
 
 
 def test_spending_forecasts_beat_the_previous_month(spark):
-    actual, previous, forecast = np.array([row[2:] for row in rows_of(models.spend_forecast(spark, data_folder("sf0.01")))]).T
+    rows = rows_of(models.spend_forecast(spark, data_folder("sf0.01")))
+    actual, previous, forecast = np.array([row[2:] for row in rows]).T
     assert np.mean((forecast - actual) ** 2) <= 0.8 * np.mean((previous - actual) ** 2)
 
 
@@ -89,7 +93,8 @@ def test_segments_are_settled_and_tight(spark):
     for _, *vector, number in rows_of(models.entity_segments(spark, data_folder("sf0.01"))):
         members[number].append(vector)
     assert sorted(members) == [0, 1, 2, 3]
-    vectors, own = np.concatenate(list(members.values())), np.repeat(range(4), [len(group) for group in members.values()])
+    vectors = np.concatenate(list(members.values()))
+    own = np.repeat(range(4), [len(group) for group in members.values()])
     distances = np.square(vectors[:, None] - [np.mean(group, axis=0) for group in members.values()]).sum(axis=2)
     assert (distances.argmin(axis=1) == own).mean() >= 0.99
     assert distances[range(len(own)), own].sum() <= 0.45 * np.square(vectors - vectors.mean(axis=0)).sum()

@@ -21,7 +21,8 @@ NAN = float("nan")
 
 
 def numbers_table(spark, groups):
-    return small_table(spark, [(key, x) for key, numbers in groups.items() for x in numbers], "key string, value_num double")
+    rows = [(key, x) for key, numbers in groups.items() for x in numbers]
+    return small_table(spark, rows, "key string, value_num double")
 
 
 def test_geometric_mean(spark):
@@ -34,22 +35,37 @@ def test_geometric_mean(spark):
         "huge": ([1e300] * 50, 50, 1e300),
     }
     rows = numbers_table(spark, {key: case[0] for key, case in cases.items()} | {"none": [None]})
-    assert_same_rows(rows_of(geometric_mean(rows, ["key"], "value_num")), [(key, *case[1:]) for key, case in cases.items()])
+    expected = [(key, n, mean) for key, (_, n, mean) in cases.items()]
+    assert_same_rows(rows_of(geometric_mean(rows, ["key"], "value_num")), expected)
     assert ("plain", 3, 0.0) in rows_of(geometric_mean(rows, ["key"], "value_num", nulls_as_zero=True))
 
 
 @pytest.mark.usefixtures("either_plan", "many_partitions")
 def test_rank_regression(spark):
     chance = random.Random(3)
-    varied = {"ties": [chance.randint(0, 40) for _ in range(500)], "level": [2.4e9 + chance.randint(0, 999) for _ in range(300)]}
+    varied = {
+        "ties": [chance.randint(0, 40) for _ in range(500)],
+        "level": [2.4e9 + chance.randint(0, 999) for _ in range(300)],
+    }
     expected = [("small", 3, 9 / 14, -0.5, 27 / 28), ("equal", 3, None, None, None), ("single", 1, None, None, None)]
     for key, numbers in varied.items():
         ascending, positions = sorted(numbers), list(range(len(numbers)))
-        expected.append((key, len(numbers), *line(ascending, positions), statistics.correlation(ascending, positions) ** 2))
+        r2 = statistics.correlation(ascending, positions) ** 2
+        expected.append((key, len(numbers), *line(ascending, positions), r2))
     rows = numbers_table(spark, varied | {"small": [4, 1, 2, None], "equal": [0.1] * 3, "single": [5]})
     assert_same_rows(rows_of(rank_regression(rows, ["key"], "value_num")), expected)
 
 
+def test_the_errors_of_a_rank_regression_need_three_numbers(spark):
+    numbers = [1.0, 2.0, 2.0, 4.0, 9.0]
+    coefficients, covariance = np.polyfit(numbers, range(5), 1, cov=True)
+    squares = np.square(np.polyval(coefficients, numbers) - range(5)).sum()
+    rows = numbers_table(spark, {"five": numbers, "two": [1, 2], "equal": [3, 3, 3]})
+    errors = rank_regression(rows, ["key"], "value_num", errors=True).drop("n", "slope", "intercept", "r2")
+    undefined = [(key, None, None, None) for key in ("two", "equal")]
+    assert_same_rows(rows_of(errors), [("five", squares / 3, *np.sqrt(covariance.diagonal())), *undefined])
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_clipped_statistics(spark):
     chance = random.Random(4)
@@ -153,7 +169,8 @@ def test_unsound_series_are_reported(series):
 def test_activity_spectrum_counts_whole_hours_and_keeps_silent_attributes(spark):
     end, hours = datetime(2024, 3, 11), 48
     seconds_before = [0, 1, 3600, 3601, 3601, 77_400, 48 * 3600, 48 * 3600 + 1]
-    rows = [("e", "a", None, str(end - timedelta(seconds=s))) for s in seconds_before] + [(None, "a", "1", "2024-03-10 12:00:00")]
+    rows = [("e", "a", None, str(end - timedelta(seconds=s))) for s in seconds_before]
+    rows += [(None, "a", "1", "2024-03-10 12:00:00")]
     counts = np.bincount([47, 47, 46, 46, 26, 0], minlength=hours)
     expected = [
         (name, k, hours / k if k else None, abs(x) * (name == "a"))

@@ -68,14 +68,22 @@ def test_each_label_line_gets_its_first_fault(spark):
 
 
 def test_rejected_facts_keep_their_raw_text(spark):
-    rejected = [("", None, "1", "?", "no_entity"), ("e", "", "1", TIME, "no_attribute"), ("e", "a", "1", "?", "bad_time")]
+    rejected = [
+        ("", None, "1", "?", "no_entity"),
+        ("e", "", "1", TIME, "no_attribute"),
+        ("e", "a", "1", "?", "bad_time"),
+    ]
     raw = small_table(spark, [row[:4] for row in rejected] + [("e", "a", None, TIME)], RAW_FACTS)
     assert_same_rows(rows_of(rejected_facts(raw)), rejected)
 
 
 def test_a_wide_table_melts_by_column_type(spark, caplog):
     time = datetime(2024, 1, 1)
-    rows = [("e", time, True, "", 3, float("nan"), ["x"]), ("", time, True, "a", 1, 1.0, []), ("e", None, True, "a", 1, 1.0, [])]
+    rows = [
+        ("e", time, True, "", 3, float("nan"), ["x"]),
+        ("", time, True, "a", 1, 1.0, []),
+        ("e", None, True, "a", 1, 1.0, []),
+    ]
     schema = "who string, at timestamp_ntz, frozen boolean, name string, `a.b` tinyint, debt float, tags array<string>"
     table = WideTable(small_table(spark, rows, schema), "who", "at")
     assert [feature.kind for feature in table.features.values()] == [Kind.CATEGORICAL] * 2 + [Kind.CONTINUOUS] * 2
@@ -88,6 +96,8 @@ def test_a_wide_table_melts_by_column_type(spark, caplog):
 def test_an_output_replaces_only_an_earlier_output(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/out")
     assert rows_of(write_table(spark.range(1).toDF("other"), f"{tmp_path}/out")) == [(0,)]
+    [earlier] = (tmp_path / "_replaced" / "out").iterdir()
+    assert read_table(spark, str(earlier)).count() == 3
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
@@ -97,13 +107,24 @@ def test_an_output_replaces_only_an_earlier_output(spark, tmp_path):
 
 def test_a_failed_write_is_never_read_and_can_be_repeated(spark, tmp_path):
     path = f"{tmp_path}/out"
-    write_table(spark.range(3), path)
-    with pytest.raises(Exception, match="stopped"):
-        write_table(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) as other"), path)
+
+    def stop_while_writing():
+        with pytest.raises(Exception, match="stopped"):
+            write_table(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) as other"), path)
+
+    stop_while_writing()
     with pytest.raises(FileNotFoundError):
         read_table(spark, path)
+    write_table(spark.range(3), path)
+    stop_while_writing()
+    assert_same_rows(rows_of(read_table(spark, path).select("id")), [(0,), (1,), (2,)])
     write_table(spark.range(1).toDF("other"), path)
-    assert read_table(spark, path).first().asDict() == {"other": 0}
+    assert [row.asDict() for row in read_table(spark, path).collect()] == [{"other": 0}]
+
+
+def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path):
+    stored = write_table(spark.range(3), f"{tmp_path}/out")
+    assert rows_of(write_table(stored.selectExpr("sum(id) as total"), f"{tmp_path}/out")) == [(3,)]
 
 
 def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
@@ -123,13 +144,22 @@ def test_a_keyed_table_shows_the_newest_rows_and_starts_afresh_at_snapshots(spar
     for batch, keys in enumerate(["abc", "b", "cd", "d"]):
         table.upsert(small_table(spark, [(key, batch) for key in keys], "key string, version int"), batch)
     assert_same_rows(rows_of(table.read()), [("a", 0), ("b", 1), ("c", 2), ("d", 3)])
-    assert_same_rows(rows_of(table.read(before=2, matching=small_table(spark, ["b", "b", "z"], "key string"))), [("b", 1)])
+    wanted = small_table(spark, ["b", "b", "z"], "key string")
+    assert_same_rows(rows_of(table.read(before=2, matching=wanted)), [("b", 1)])
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_a_keyed_table_refuses_a_batch_that_a_later_one_would_hide(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(1), 5)
+    with pytest.raises(ValueError, match="too late"):
+        table.upsert(spark.range(1), 4)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert storage.run_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

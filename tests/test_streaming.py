@@ -119,7 +119,8 @@ def test_aggregates_that_need_the_history_are_refused(spark, folder):
 
 
 def test_each_arriving_label_row_is_answered_once(spark, labels, folder):
-    job = LabelsToFeatures(spark, folder, facts_from(spark, [fact("4", 1, 2)[:4]]), FeaturePlan.grid("a:int", "sum", [1]))
+    history = facts_from(spark, [fact("4", 1, 2)[:4]])
+    job = LabelsToFeatures(spark, folder, history, FeaturePlan.grid("a:int", "sum", [1]))
     job.catch_up(labels.deliver(label("soon", 5)))
     stop_and_resume(job, labels.deliver(label(2, 6), label(2, 6), label(2, 6, entity=None)))
     assert_same_rows(rows_of(job.read().select("rawtime", "a_sum_1")), [("soon", None)] + [(str(day(2)), 4.0)] * 2)
@@ -129,7 +130,8 @@ def test_points_wait_for_late_facts_but_not_for_ever(spark, facts, labels, folde
     job = FactsAndLabels(spark, folder, FeaturePlan.grid("a:int", "sum", [1]), grace=timedelta(days=7))
     job.catch_up(facts.deliver(fact("1", 9, 17), fact("9", STUCK, 17)), labels.deliver(label(10, 11), label(15, 16)))
     assert rows_of(job.read()) == []
-    stop_and_resume(job, facts.deliver(fact("10", 9, 17), fact("100", 9, 17.5)), labels.deliver(label(10, 18), label(2, 18)))
+    late_facts = facts.deliver(fact("10", 9, 17), fact("100", 9, 17.5))
+    stop_and_resume(job, late_facts, labels.deliver(label(10, 18), label(2, 18)))
     closed = [("e", day(10), 11.0), ("e", day(2), None)]
     assert_same_rows(rows_of(job.read()), closed)
     for _ in range(2):

@@ -10,13 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from backglance import BUILT_IN, STANDARD, FeaturePlan, Kind, Months, point_features
+from backglance import BUILT_IN, STANDARD, FeaturePlan, Kind, Months, features_at, point_features
+from backglance.functions.aggregates import VALUES
 from backglance.operators import pairs
 from backglance.operators.latest import latest_values
 from backglance.operators.long_features import category_counts
-from backglance.operators.skew import heavy_entities
+from backglance.operators.skew import BAND_ROWS, BROADCAST_ROWS, heavy_entities
 from backglance.operators.spectrum import window_amplitudes
 from backglance.operators.window_gaps import slice_gaps
+from backglance.operators.window_scan import WindowScan
 from backglance.sources.storage import small_table
 from tests.brute_force import FACT_SCHEMA, POINT_SCHEMA, Fact, aggregate, awkward_log, in_window
 from tests.support import assert_same_rows, rows_of
@@ -31,7 +33,8 @@ def points(spark):
 
 @pytest.fixture
 def facts(spark):
-    incomplete = [fact._replace(**{field: None}) for fact in FACTS[:9] for field in ("entity", "attribute", "fact_time")]
+    keys = "entity", "attribute", "fact_time"
+    incomplete = [fact._replace(**{key: None}) for fact in FACTS[:9] for key in keys]
     return small_table(spark, FACTS + incomplete, FACT_SCHEMA)
 
 
@@ -54,7 +57,38 @@ def test_every_built_in_aggregate(points, facts):
 def test_facts_count_only_once_they_are_known(points, facts):
     plan = FeaturePlan.grid("amount:double", STANDARD, [1, 3, "9d"])
     matrix = point_features(points, facts.withColumnRenamed("landed_at", "known_at"), plan)
-    assert_same_rows(rows_of(matrix), by_brute_force(plan, POINTS, FACTS, lambda fact, moment: fact.landed_at < moment))
+    expected = by_brute_force(plan, POINTS, FACTS, lambda fact, moment: fact.landed_at < moment)
+    assert_same_rows(rows_of(matrix), expected)
+
+
+@pytest.mark.usefixtures("all_heavy")
+@pytest.mark.parametrize(
+    ("chosen", "limits"),
+    [(POINTS[3::7], {}), (POINTS[::5], {}), (POINTS[3::7], {BROADCAST_ROWS: 0}), (POINTS, {BAND_ROWS: 30})],
+    ids=["sparse", "midnights", "too_many_to_broadcast", "copied_lanes"],
+)
+def test_heavy_entities_however_their_labels_lie(spark, facts, configure, chosen, limits):
+    for name, value in limits.items():
+        configure(name, value)
+    plan = FeaturePlan.grid("amount:double", "count,sum,first,last", [1, 3, "1d"])
+    matrix = point_features(small_table(spark, chosen, POINT_SCHEMA), facts, plan)
+    assert_same_rows(rows_of(matrix), by_brute_force(plan, chosen, FACTS))
+
+
+def test_daily_labels_reduce_a_heavy_entity_to_a_few_cells_a_day(spark):
+    facts = spark.range(10 * 1440).selectExpr(
+        "'house' as entity", "'1' as value", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id)) as fact_time"
+    )
+    points = small_table(spark, [("house", datetime(2024, 1, day)) for day in range(1, 11)], POINT_SCHEMA)
+    assert WindowScan([Months(1)], {"n": VALUES}, ["entity"], 1).cells(points, facts).count() == 3 * 10
+
+
+@pytest.mark.parametrize("aggregates", [set(BUILT_IN) - {"num_flips", "slope"}, {"num_flips"}])
+def test_features_at_shared_cutoffs(facts, aggregates):
+    cutoffs = [moment for _, moment in POINTS[:100:9]]
+    known = {(fact.entity, cutoff) for fact in FACTS for cutoff in cutoffs if fact.fact_time < cutoff}
+    plan = FeaturePlan.grid("amount:double,state:string", sorted(aggregates), [1, 9999, "30d"])
+    assert_same_rows(rows_of(features_at(cutoffs, facts, plan)), by_brute_force(plan, known, FACTS))
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -93,9 +127,10 @@ def test_category_counts(points, facts):
 def test_a_deletion_hides_older_values(points, facts):
     expected = []
     for entity, moment in POINTS:
-        history = [(f.fact_time, f.value) for f in in_window(FACTS, entity, "state", moment, 999) if f.value is not None]
+        history = [(f.fact_time, f.value) for f in in_window(FACTS, entity, "state", moment, 999) if f.value]
         time, value = max(history, default=(None, "NA"))
-        expected.append((entity, moment, *((None, None) if value == "NA" else (value, int((moment - time).total_seconds())))))
+        latest = (None, None) if value == "NA" else (value, int((moment - time).total_seconds()))
+        expected.append((entity, moment, *latest))
     assert_same_rows(rows_of(latest_values(points, facts, ["state"], tombstone="NA")), expected)
 
 
@@ -103,7 +138,8 @@ def test_a_deletion_hides_older_values(points, facts):
 def test_window_amplitudes(points, facts):
     def amplitude(entity, moment, k):
         inside, start = in_window(FACTS, entity, "amount", moment, "32d"), moment - timedelta(days=32)
-        return abs(sum(((f.value_num or 0) * cmath.exp(2j * cmath.pi * k * (f.fact_time - start).days / 32) for f in inside), 0j))
+        terms = ((f.value_num or 0) * cmath.exp(2j * cmath.pi * k * (f.fact_time - start).days / 32) for f in inside)
+        return abs(sum(terms, 0j))
 
     amplitudes = window_amplitudes(points, facts.where("attribute = 'amount'"), 32, {"level": 0, "fast": 5})
     assert_same_rows(rows_of(amplitudes), [(*point, amplitude(*point, 0), amplitude(*point, 5)) for point in POINTS])
@@ -147,8 +183,8 @@ def test_an_entity_with_every_fact_as_a_label_is_found_and_answered(spark):
 
 
 @pytest.mark.parametrize("most_broadcast", [0, 1000])
-def test_narrowing_the_facts_changes_no_feature(spark, facts, monkeypatch, most_broadcast):
-    monkeypatch.setattr(pairs, "MOST_BROADCAST_HASHES", most_broadcast)
+def test_narrowing_the_facts_changes_no_feature(spark, facts, configure, most_broadcast):
+    configure(BROADCAST_ROWS, most_broadcast)
     plan, few = FeaturePlan.grid("amount:double", "count", [1, "40d"]), POINTS[60:76]
     points = small_table(spark, few, POINT_SCHEMA)
     narrowed = pairs.reachable_facts(points, facts, plan.windows)
@@ -157,7 +193,8 @@ def test_narrowing_the_facts_changes_no_feature(spark, facts, monkeypatch, most_
 
 
 def test_narrowing_allows_for_a_later_label_whose_window_starts_earlier(spark, facts):
-    plan, few = FeaturePlan.grid("amount:double", "count", [1]), [("busy", datetime(2024, 3, 30, 23)), ("busy", datetime(2024, 3, 31))]
+    plan = FeaturePlan.grid("amount:double", "count", [1])
+    few = [("busy", datetime(2024, 3, 30, 23)), ("busy", datetime(2024, 3, 31))]
     points = small_table(spark, few, POINT_SCHEMA)
     narrowed = pairs.reachable_facts(points, facts, plan.windows)
     assert_same_rows(rows_of(point_features(points, narrowed, plan)), by_brute_force(plan, few, FACTS))
