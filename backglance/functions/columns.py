@@ -21,7 +21,7 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
 
 def record(**fields: Column) -> Column:
     """A struct with the named fields."""
-    return F.struct(*aliased(fields))
+    return F.named_struct(*(part for name, column in fields.items() for part in (F.lit(name), column)))
 
 
 def one_row_each(records: Iterable[Column]) -> Column:

@@ -5,7 +5,7 @@ account whose facts are spread over a thousand tasks, and a stream that delivers
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Hashable
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -29,7 +29,7 @@ class Statistic(ABC):
     of: str
 
     def reading(self) -> Column:
-        """What one fact contributes. It is evaluated before the shuffle, so nothing else of the fact travels."""
+        """What one fact contributes. It is evaluated before the shuffle, so the rest of its value stays behind."""
         return F.expr(self.of)
 
     @property
@@ -59,23 +59,25 @@ class Mergeable(Statistic):
 class _Fold(Mergeable):
     """A statistic that merges its summaries with the same function that made them."""
 
+    fold: ClassVar[Callable[[Column], Column]]
+
+    def summarise(self, reading: Column) -> Column:
+        return self.fold(reading)
+
     def merge(self, summary: Column, frame: WindowSpec | None = None) -> Column:
-        return _over(self.summarise(summary), frame)
+        return _over(self.fold(summary), frame)
 
 
 class Sum(_Fold):
-    def summarise(self, reading: Column) -> Column:
-        return F.sum(reading)
+    fold = staticmethod(F.sum)
 
 
 class Min(_Fold):
-    def summarise(self, reading: Column) -> Column:
-        return F.min(reading)
+    fold = staticmethod(F.min)
 
 
 class Max(_Fold):
-    def summarise(self, reading: Column) -> Column:
-        return F.max(reading)
+    fold = staticmethod(F.max)
 
 
 class Count(Mergeable):
@@ -89,19 +91,24 @@ class Count(Mergeable):
         return _over(F.sum(summary), frame)
 
 
-class _Timed(Statistic):
-    def reading(self) -> Column:
-        value = super().reading()
-        return F.when(value.isNotNull(), record(time=F.col("fact_time"), value=value))
+class _Timed(_Fold):
+    """Folds each reading together with its fact's time, which travels with the readings anyway."""
+
+    def summarise(self, reading: Column) -> Column:
+        return super().summarise(F.when(reading.isNotNull(), record(time=F.col("fact_time"), value=reading)))
 
 
-class Earliest(_Timed, Min):
+class Earliest(_Timed):
     """The ``time`` and ``value`` that are lowest by time and then by value."""
 
+    fold = staticmethod(F.min)
 
-class Latest(_Timed, Max):
+
+class Latest(_Timed):
     """The ``time`` and ``value`` that are highest by time and then by value."""
 
+    fold = staticmethod(F.max)
+
 
 class PowerSums(Mergeable):
     """Sums of powers of the readings' distances from an ``origin``, which always lies among the readings.

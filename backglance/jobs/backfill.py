@@ -24,7 +24,7 @@ def month_starts(first: date, last: date) -> list[date]:
 class Backfill:
     """A Parquet table partitioned by ``as_of``, with a row for each entity that has any fact before that midnight.
 
-    Partitions are staged, then moved into the table and marked complete one by one. A restart therefore neither
+    Partitions are staged, then marked complete and moved into the table one by one. A restart therefore neither
     repeats a finished date nor trusts one whose write was cut short.
     """
 
@@ -52,10 +52,9 @@ class Backfill:
         rows.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(staging)
         self._schema = rows.schema
         for day in days:
-            staged = Location(self.spark, _partition(staging, day))
-            staged.make_folder()
-            put_in_place(staged, Location(self.spark, _partition(self.path, day)))
-            mark_complete(self.spark, _partition(self.path, day))
+            staged, target = _partition(staging, day), _partition(self.path, day)
+            mark_complete(self.spark, staged)
+            put_in_place(Location(self.spark, staged), Location(self.spark, target))
 
     def read(self) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)

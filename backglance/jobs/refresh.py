@@ -8,7 +8,7 @@ from backglance.functions.columns import quoted
 from backglance.functions.parsing import as_time
 from backglance.operators.matrix import feature_matrix, point_features
 from backglance.operators.pairs import reachable_facts
-from backglance.operators.windows import summarise_windows
+from backglance.operators.windows import WindowRequest, summarise_windows
 from backglance.plans.features import FeaturePlan
 from backglance.sources.batches import KeyedTable
 from backglance.sources.inputs import POINT, label_points
@@ -40,7 +40,8 @@ class StoredMatrix:
         stored = self.table.read(before=version).select(*POINT, "added_in")
         added = label_points(new_points).join(stored, POINT, "anti").withColumn("added_in", F.lit(version))
         values = new_facts.where(F.isnotnull("value") & F.col("attribute").isin(self.plan.attributes))
-        reached = summarise_windows(stored, values, self.plan.windows, {"n": VALUES}, by=[]).select(*stored.columns)
+        request = WindowRequest(self.plan.windows, {"n": VALUES})
+        reached = summarise_windows(stored, values, request).select(*stored.columns)
         with cached(added.unionByName(reached).withColumn("computed_in", F.lit(version))) as stale:
             facts = reachable_facts(stale, all_facts, self.plan.windows)
             self.table.upsert(point_features(stale, facts, self.plan), version)

@@ -34,14 +34,14 @@ def features_at(cutoffs: Iterable[datetime], facts: DataFrame, plan: FeaturePlan
     ends = sorted({*cutoffs, *(window.first_instant(cutoff) for cutoff in cutoffs for window in layout.windows)})
     time = F.col("fact_time")
     stretch = F.coalesce(*(F.when(time < instant(end), number) for number, end in enumerate(ends))).alias("stretch")
-    readings = take_readings(layout.with_sources(earlier), ["entity", "source", stretch], layout.statistics)
+    readings = take_readings(layout.with_sources(earlier), ["entity", "source", time, stretch], layout.statistics)
     near = F.get(F.lit([(end - EPOCH) // TICK for end in ends]), "stretch")
     cells = summarise(readings.withColumn("near", near), ["entity", "source", "stretch"], layout.statistics)
     cells = cells.withColumn("is_oldest", F.row_number().over(Window.partitionBy("entity").orderBy("stretch")) == 1)
 
     schema = "stretch int, label_time timestamp_ntz, window_no int"
     uses = small_table(facts.sparkSession, _uses(ends, cutoffs, layout.windows), schema)
-    is_needed = F.when(F.isnull("window_no"), F.col("is_oldest")).otherwise(F.isnotnull("source"))
+    is_needed = F.when(F.isnull("window_no"), F.col("is_oldest")).otherwise(layout.is_read())
     pieces = cells.join(F.broadcast(uses), "stretch").where(is_needed)
     summaries = merge(pieces, [*POINT, "window_no", "source"], layout.statistics)
     return layout.spread(layout.gather(summaries, POINT), POINT)

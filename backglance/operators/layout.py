@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import needs_whole_series
 from backglance.functions.columns import quoted, record
+from backglance.operators.windows import WindowRequest
 from backglance.plans.features import FeatureColumn, FeaturePlan
 
 # What a column holds whose aggregate does not apply to its feature, such as the mean of a category.
@@ -40,6 +41,14 @@ class Layout:
         """True if the facts may be summarised in any parts, each without a look at the others."""
         return not any(map(needs_whole_series, self.statistics.values()))
 
+    def is_read(self) -> Column:
+        """True for the combinations of ``source`` and ``window_no`` that some column reads."""
+        return self._slot().isin(sorted({self._slot_of(column) for column in self.plan if column.formula}))
+
+    def request(self, keep_points: bool) -> WindowRequest:
+        """What to ask of the ``source_facts``."""
+        return WindowRequest(self.windows, self.statistics, ["source"], self.is_read(), keep_points)
+
     def source_facts(self, facts: DataFrame) -> DataFrame:
         """The facts that some column reads, with their ``source``."""
         return self.with_sources(facts.where(F.col("attribute").isin([attribute for attribute, _ in self.sources])))
@@ -64,7 +73,7 @@ class Layout:
             f"formula_{number}": formula.compute(*(summary[statistic] for statistic in formula.statistics))
             for number, formula in enumerate(self.formulas)
         }
-        slot = F.col("source") * len(self.windows) + F.col("window_no")
+        slot = self._slot()
         entry = F.when(slot.isNotNull(), F.struct(slot, record(**results)))
         gathered = F.map_from_entries(F.collect_list("_entry")).alias("_results")
         return summaries.withColumn("_entry", entry).groupBy(*map(quoted, keys)).agg(gathered, *further)
@@ -77,11 +86,16 @@ class Layout:
         formula = column.formula
         if formula is None:
             return F.lit(self.not_applicable).cast("string")
-        slot = self.sources.index(_source(column)) * len(self.windows) + self.windows.index(column.window)
         # Text takes one call into the JVM where Column operators take ten, which counts with thousands of columns.
-        result = F.expr(f"_results[{slot}].formula_{self.formulas.index(formula)}")
+        result = F.expr(f"_results[{self._slot_of(column)}].formula_{self.formulas.index(formula)}")
         return result if formula.empty is None else F.coalesce(result, F.lit(formula.empty))
 
+    def _slot(self) -> Column:
+        return F.col("source") * len(self.windows) + F.col("window_no")
+
+    def _slot_of(self, column: FeatureColumn) -> int:
+        return self.sources.index(_source(column)) * len(self.windows) + self.windows.index(column.window)
+
 
 def _source(column: FeatureColumn) -> tuple[str, str | None]:
     return column.feature.attribute, column.feature.tombstone

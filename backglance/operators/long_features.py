@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import GREATEST, LATEST_TEXT, LEAST, NUMBERS, TOTAL, VALUES
-from backglance.operators.windows import summarise_windows
+from backglance.operators.windows import WindowRequest, summarise_windows
 from backglance.plans.lookback import Lookback, Months
 from backglance.sources.inputs import POINT
 
@@ -14,8 +14,8 @@ from backglance.sources.inputs import POINT
 def attribute_features(points: DataFrame, facts: DataFrame, months: Sequence[int]) -> DataFrame:
     """One row per point, attribute and window length that has a value: counts, sum, extremes and the last text."""
     numeric = {"n_values": VALUES, "n_numbers": NUMBERS, "value_sum": TOTAL, "value_min": LEAST, "value_max": GREATEST}
-    values, windows = facts.dropna(subset="value"), [Months(length) for length in months]
-    summaries = summarise_windows(points.select(*POINT), values, windows, numeric | {"latest": LATEST_TEXT})
+    request = WindowRequest([Months(length) for length in months], numeric | {"latest": LATEST_TEXT}, by=["attribute"])
+    summaries = summarise_windows(points.select(*POINT), facts.dropna(subset="value"), request)
     length = F.get(F.lit(list(months)), "window_no").alias("months")
     return summaries.select(*POINT, "attribute", length, *numeric, F.col("latest.value").alias("last_text"))
 
@@ -27,5 +27,6 @@ def category_counts(points: DataFrame, facts: DataFrame, window: Lookback) -> Da
         share = F.col("n") / F.sum("n").over(Window.partitionBy(*POINT))
         return counts.select(*POINT, "category", "n", share.alias("share"))
 
-    points, categorised = points.select(*POINT), facts.withColumn("category", F.col("value"))
-    return summarise_windows(points, categorised, [window], {"n": VALUES}, by=["category"], per_point=with_shares)
+    categorised = facts.withColumn("category", F.col("value"))
+    request = WindowRequest([window], {"n": VALUES}, by=["category"])
+    return summarise_windows(points.select(*POINT), categorised, request, per_point=with_shares)

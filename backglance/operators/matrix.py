@@ -8,6 +8,7 @@ entity, and a second one if it finds heavy entities; the matrix itself is lazy.
 import math
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,12 +71,5 @@ def as_array(names: Sequence[str], kind: str = "double") -> Column:
 
 
 def _results(points: DataFrame, facts: DataFrame, layout: Layout, keep_points: bool) -> DataFrame:
-    return summarise_windows(
-        points,
-        layout.source_facts(facts),
-        layout.windows,
-        layout.statistics,
-        by=["source"],
-        keep_points=keep_points,
-        per_point=lambda summaries: layout.gather(summaries, points.columns),
-    )
+    gather = partial(layout.gather, keys=points.columns)
+    return summarise_windows(points, layout.source_facts(facts), layout.request(keep_points), per_point=gather)

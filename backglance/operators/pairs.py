@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backglance.functions.columns import computed_once, quoted
 from backglance.functions.times import day_number
 from backglance.operators.skew import broadcast_if_few, heavy_entities, spread_points
-from backglance.operators.windows import join_windows, usable_inputs
+from backglance.operators.windows import WindowRequest, join_windows, usable_inputs
 from backglance.plans.lookback import Lookback
 from backglance.sources.inputs import POINT
 
@@ -18,7 +18,8 @@ def window_facts(points: DataFrame, facts: DataFrame, window: Lookback) -> DataF
     points, facts = usable_inputs(points, facts)
     columns = [quoted(name) for name in dict.fromkeys(points.columns + facts.columns)]
     split = heavy_entities(points, facts)
-    light = join_windows(split.light(points), split.light(facts), [window], "left").select(*columns)
+    request = WindowRequest([window], statistics={}, keep_points=True)
+    light = join_windows(split.light(points), split.light(facts), request).select(*columns)
     if not split:
         return light
     return light.union(_join_by_day(split.heavy(points), split.heavy(facts), window).select(*columns))

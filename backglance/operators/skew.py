@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from backglance.sources.storage import checkpoint
+
 # A key is heavy beyond this many rows; an entity also beyond this many combinations of a label and a fact.
 MAX_ROWS = "spark.backglance.skew.maxRows"
 MAX_PAIRS = "spark.backglance.skew.maxPairs"
@@ -20,8 +22,8 @@ BAND_ROWS = "spark.backglance.skew.bandRows"
 BROADCAST_ROWS = "spark.backglance.broadcast.maxRows"
 DEFAULTS = {MAX_ROWS: 100_000, MAX_PAIRS: 4_000_000, BAND_ROWS: 500_000, BROADCAST_ROWS: 500_000}
 
-# If more keys pass a limit, the heaviest are listed. Each of the others then holds under 1/20,000 of the work
-# and takes the ordinary plan.
+# At most this many keys, the heaviest, are fetched and listed in filters. Each of the others then holds under
+# 1/20,000 of the work.
 MOST_HEAVY_KEYS = 20_000
 SALTS = 64
 
@@ -31,19 +33,25 @@ class HeavyKeys:
     """Heavy keys by their hash. A light key that shares a hash merely takes the other plan.
 
     ``point_bands`` is the number of bands that the label points of the entity with the most of them fill.
+    ``unlisted`` holds the ``heavy_code`` of further heavy keys if there were too many to list. Joining with it is
+    safe, because the keys that could skew that join are the listed ones.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
     point_bands: int = 1
+    unlisted: DataFrame | None = None
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def heavy(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.is_listed())
+        listed = rows.where(self.is_listed())
+        return listed if self.unlisted is None else listed.union(self._join_unlisted(rows, "semi"))
 
     def light(self, rows: DataFrame) -> DataFrame:
+        if self.unlisted is not None:
+            return self._join_unlisted(rows, "anti")
         return rows.where(~self.is_listed()) if self else rows
 
     def is_listed(self) -> Column:
@@ -51,6 +59,9 @@ class HeavyKeys:
         listed = ", ".join(f"{code}L" for code in self.hashes)
         return F.expr(f"xxhash64({', '.join(self.columns)}) in ({listed})") if self else F.lit(False)
 
+    def _join_unlisted(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.where(~self.is_listed()).join(self.unlisted, F.xxhash64(*self.columns) == F.col("heavy_code"), how)
+
 
 def setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
@@ -64,7 +75,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-    """The groups with too many rows. Runs one job, which reads only the keys and shuffles hashes and counts."""
+    """The heaviest groups with too many rows. Runs one job, which reads only the keys and shuffles their counts."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("code")).agg(F.count("*").alias("weight"))
     found = _heaviest(sizes.where(F.col("weight") > setting(rows, MAX_ROWS)))
     return HeavyKeys(tuple(keys), tuple(row.code for row in found))
@@ -78,9 +89,11 @@ def heavy_entities(points: DataFrame, facts: DataFrame) -> HeavyKeys:
     weight = n_points * (n_rows - n_points) + n_rows
     sizes = both.groupBy("code").agg(n_rows.alias("n_rows"), n_points.alias("n_points"), weight.alias("weight"))
     is_heavy = (F.col("n_rows") > setting(facts, MAX_ROWS)) | (F.col("weight") > setting(facts, MAX_PAIRS))
-    found = _heaviest(sizes.where(is_heavy))
+    heavy = sizes.where(is_heavy)
+    found = _heaviest(heavy)
+    unlisted = checkpoint(heavy.select(F.col("code").alias("heavy_code"))) if len(found) == MOST_HEAVY_KEYS else None
     bands = math.ceil(max([1, *(row.n_points for row in found)]) / setting(facts, BAND_ROWS))
-    return HeavyKeys(("entity",), tuple(row.code for row in found), min(bands, shuffle_width(facts)))
+    return HeavyKeys(("entity",), tuple(row.code for row in found), min(bands, shuffle_width(facts)), unlisted)
 
 
 def spread_points(points: DataFrame) -> DataFrame:

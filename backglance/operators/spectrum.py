@@ -13,7 +13,7 @@ from backglance.functions.times import SECONDS_PER_DAY, instant, seconds_between
 from backglance.operators import fourier
 from backglance.operators.skew import heavy_entities, spread_points
 from backglance.operators.window_scan import BACKWARDS, FORWARDS, scan_days
-from backglance.operators.windows import join_windows, usable_inputs
+from backglance.operators.windows import WindowRequest, join_windows, usable_inputs
 from backglance.plans.lookback import Days
 from backglance.sources.inputs import complete_facts
 from backglance.sources.storage import small_table
@@ -30,7 +30,8 @@ def window_amplitudes(points: DataFrame, facts: DataFrame, days: int, cycles: Ma
     points, amounts = usable_inputs(points, facts.select("entity", "fact_time", F.col("value_num").alias("amount")))
     keys = [quoted(name) for name in points.columns]
     split = heavy_entities(points, amounts)
-    inside = join_windows(split.light(points), split.light(amounts), [Days(days)], "left")
+    request = WindowRequest([Days(days)], statistics={}, keep_points=True)
+    inside = join_windows(split.light(points), split.light(amounts), request)
     day_no = F.floor(seconds_between("window_start", "fact_time") / SECONDS_PER_DAY)
     magnitudes = [_magnitude(k, days).alias(name) for name, k in cycles.items()]
     light = inside.withColumn("day_no", day_no).groupBy(*keys).agg(*magnitudes)

@@ -96,7 +96,7 @@ def _slice_totals(x: np.ndarray, copies: np.ndarray, starts: np.ndarray, ends: n
     All windows of a period reach across the period's start. Summing outwards from there adds nothing that lies
     outside a window, so an earlier spike costs no precision.
     """
-    pivot = ends.min()
+    pivot = ends.min(initial=len(x))
     back_base, ahead_base = x[max(pivot - 1, 0)], x[min(pivot, len(x) - 1)]
     back_n = _running(copies[:pivot][::-1])[pivot - starts]
     back_total = _running((copies * (x - back_base))[:pivot][::-1])[pivot - starts]

@@ -9,8 +9,9 @@ labels would swamp a task are found beforehand and answered by ``window_scan``,
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import CHANGES, needs_whole_series
@@ -26,33 +27,51 @@ from backglance.plans.lookback import Lookback
 from backglance.sources.inputs import POINT
 
 
+@dataclass(frozen=True, eq=False)
+class WindowRequest:
+    """Which statistics are wanted, by name, for which windows and each value of the fact columns ``by``.
+
+    ``only`` is a condition on ``window_no`` and ``by`` that leaves out combinations nobody reads. With
+    ``keep_points`` every point is present in the result, if need be in rows whose ``by`` columns are null.
+    """
+
+    windows: Sequence[Lookback]
+    statistics: Mapping[str, Statistic]
+    by: Sequence[str] = ()
+    only: Column | None = None
+    keep_points: bool = False
+
+    @property
+    def series(self) -> list[str]:
+        return ["entity", *self.by]
+
+    @property
+    def counts_flips(self) -> bool:
+        return CHANGES in self.statistics.values()
+
+
 def summarise_windows(
     points: DataFrame,
     facts: DataFrame,
-    windows: Sequence[Lookback],
-    statistics: Mapping[str, Statistic],
-    by: Sequence[str] = ("attribute",),
-    keep_points: bool = False,
+    request: WindowRequest,
     per_point: Callable[[DataFrame], DataFrame] = lambda summaries: summaries,
 ) -> DataFrame:
-    """One row per distinct point, window and value of the fact columns ``by`` that has facts.
+    """One row per distinct point, window and value of ``by`` that has facts.
 
-    The result has the points' columns, ``window_no`` (the index into ``windows``), ``by``, and a column per
-    statistic. With ``keep_points`` every point is present, if need be in rows whose ``by`` columns are null.
+    The result has the points' columns, ``window_no`` (the index into the windows), ``by``, and a column per statistic.
 
     ``per_point`` is a further step that groups these rows by point. It is applied while each point's rows still lie
     in one partition, which saves it a shuffle.
     """
-    points, facts = usable_inputs(points, facts, by)
-    if "known_at" in facts.columns and any(map(needs_whole_series, statistics.values())):
+    points, facts = usable_inputs(points, facts, request.by)
+    if "known_at" in facts.columns and any(map(needs_whole_series, request.statistics.values())):
         raise ValueError("flips and rank slopes cannot be restricted to the facts known at label time")
     split = heavy_entities(points, facts)
-    light = _summarise_light(split.light(points), split.light(facts), windows, statistics, by, keep_points)
+    light = per_point(_summarise_light(split.light(points), split.light(facts), request))
     if not split:
-        return per_point(light)
-    points, facts = split.heavy(points).dropna(subset="label_time"), split.heavy(facts)
-    heavy = _summarise_heavy(points, facts, windows, statistics, by, keep_points, split.point_bands)
-    return per_point(light).unionByName(per_point(heavy))
+        return light
+    heavy = _summarise_heavy(split.heavy(points), split.heavy(facts), request, split.point_bands)
+    return light.unionByName(per_point(heavy))
 
 
 def usable_inputs(points: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -66,12 +85,12 @@ def usable_inputs(points: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -
     return points.dropna(subset="entity"), facts.dropna(subset=["entity", *by])
 
 
-def join_windows(points: DataFrame, facts: DataFrame, windows: Sequence[Lookback], how: str = "inner") -> DataFrame:
+def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
     """Join each distinct point's windows to the facts inside them. Meant for light entities.
 
     The result stays partitioned by entity, so grouping it by point needs no further shuffle.
     """
-    starts = F.array(*(window.start("label_time") for window in windows))
+    starts = F.array(*(window.start("label_time") for window in request.windows))
     bounds = (
         computed_once(points, "label_time")
         .dropna(subset="label_time")
@@ -81,53 +100,41 @@ def join_windows(points: DataFrame, facts: DataFrame, windows: Sequence[Lookback
         .select("*", F.posexplode(starts).alias("window_no", "window_start"))
     )
     label_time, fact_time = F.col("label_time"), F.col("fact_time")
-    inside = [F.col("entity") == F.col("fact_entity"), fact_time < label_time, fact_time > F.col("window_start")]
+    counts = [F.col("entity") == F.col("fact_entity"), fact_time < label_time, fact_time > F.col("window_start")]
     if "known_at" in facts.columns:
-        inside.append(F.col("known_at") < label_time)
+        counts.append(F.col("known_at") < label_time)
+    if request.only is not None:
+        counts.append(request.only)
     facts = computed_once(facts, "fact_time").withColumnRenamed("entity", "fact_entity")
-    return bounds.join(facts.hint("merge"), inside, how)
+    return bounds.join(facts.hint("merge"), counts, "left" if request.keep_points else "inner")
 
 
-def _summarise_light(
-    points: DataFrame,
-    facts: DataFrame,
-    windows: Sequence[Lookback],
-    statistics: Mapping[str, Statistic],
-    by: Sequence[str],
-    keep_points: bool,
-) -> DataFrame:
-    series = ["entity", *by]
+def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
     times = [column for column in ("fact_time", "known_at") if column in facts.columns]
-    if CHANGES in statistics.values():
-        facts = mark_changes(facts, series)
-    readings = take_readings(facts, [*series, *times], statistics)
-    inside = join_windows(points, readings, windows, "left" if keep_points else "inner")
-    return summarise(inside, [*points.columns, "window_no", *by], statistics)
+    marked = mark_changes(facts, request.series) if request.counts_flips else facts
+    readings = take_readings(marked, [*request.series, *times], request.statistics)
+    inside = join_windows(points, readings, request)
+    return summarise(inside, [*points.columns, "window_no", *request.by], request.statistics)
 
 
-def _summarise_heavy(
-    points: DataFrame,
-    facts: DataFrame,
-    windows: Sequence[Lookback],
-    statistics: Mapping[str, Statistic],
-    by: Sequence[str],
-    keep_points: bool,
-    point_bands: int,
-) -> DataFrame:
-    series = ["entity", *by]
-    ranked = {name: statistic for name, statistic in statistics.items() if isinstance(statistic, Gaps)}
-    mergeable = {name: statistic for name, statistic in statistics.items() if name not in ranked}
-    scan = WindowScan(windows, mergeable, series, point_bands)
+def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest, point_bands: int) -> DataFrame:
+    points = points.dropna(subset="label_time")
+    ranked = {name: statistic for name, statistic in request.statistics.items() if isinstance(statistic, Gaps)}
+    mergeable = {name: statistic for name, statistic in request.statistics.items() if name not in ranked}
+    scan = WindowScan(request.windows, mergeable, request.series, lane_copies=point_bands)
     if "known_at" in facts.columns:
         pieces = scan.known_pieces(points, facts)
     else:
-        marked = mark_changes_by_day(facts, series) if CHANGES in statistics.values() else facts
-        asked = salted_join(points, facts.select(*series).distinct(), ["entity"])
+        marked = mark_changes_by_day(facts, request.series) if request.counts_flips else facts
+        asked = salted_join(points, facts.select(*request.series).distinct(), ["entity"])
         pieces = scan.pieces(asked, scan.cells(points, marked))
-    if keep_points:
+    if request.only is not None:
+        pieces = pieces.where(request.only)
+    if request.keep_points:
         pieces = pieces.unionByName(points.distinct(), allowMissingColumns=True)
-    summaries = merge(pieces.repartition(*POINT), [*points.columns, "window_no", *by], mergeable)
+
+    summaries = merge(pieces.repartition(*POINT), [*points.columns, "window_no", *request.by], mergeable)
     for name, statistic in ranked.items():
-        gaps = window_gaps(points.select(*POINT), facts, windows, statistic.reading(), by)
-        summaries = summaries.join(gaps.withColumnRenamed("gaps", name), [*POINT, "window_no", *by], "left")
+        gaps = window_gaps(points.select(*POINT), facts, request.windows, statistic.reading(), request.by)
+        summaries = summaries.join(gaps.withColumnRenamed("gaps", name), [*POINT, "window_no", *request.by], "left")
     return summaries

@@ -1,6 +1,7 @@
 """Reports on the columns of a built matrix."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -14,20 +15,29 @@ from backglance.plans.features import Feature, FeatureColumn, FeaturePlan
 from backglance.plans.lookback import Lookback
 from backglance.sources.storage import small_table
 
+# Spark reads in vectors and compiles a stage as a whole only up to a hundred columns.
+COLUMNS_PER_SCAN = 90
 
-def profile_columns(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per named numeric column, the number of filled cells and their least, greatest and mean value.
 
-    Cells are turned into rows first: four aggregates over many rows run far faster than thousands over few.
+def profile_columns(stored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per named numeric column of a stored matrix, the number of filled cells and their least, greatest and mean value.
+
+    Cells are turned into rows first: four aggregates over many rows run far faster than thousands over few. Each
+    group of columns has a scan of its own, so Parquet still delivers every column once.
     """
-    cells = matrix.select(F.posexplode(as_array(names)).alias("column_no", "cell")).where(F.isnotnull("cell"))
+
+    def cells_from(first: int) -> DataFrame:
+        group = stored.select(F.posexplode(as_array(names[first : first + COLUMNS_PER_SCAN])).alias("place", "cell"))
+        return group.where(F.isnotnull("cell")).select((F.col("place") + first).alias("column_no"), "cell")
+
+    cells = reduce(DataFrame.union, map(cells_from, range(0, len(names), COLUMNS_PER_SCAN)))
     measured = cells.groupBy("column_no").agg(
         F.count("*").alias("n_filled"),
         F.min("cell").alias("cell_min"),
         F.max("cell").alias("cell_max"),
         F.avg("cell").alias("cell_mean"),
     )
-    listed = small_table(matrix.sparkSession, enumerate(names), "column_no int, column_name string")
+    listed = small_table(stored.sparkSession, enumerate(names), "column_no int, column_name string")
     return listed.join(measured, "column_no", "left").drop("column_no").fillna({"n_filled": 0})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import GREATEST, LEAST, VALUES
 from backglance.functions.statistics import Count
-from backglance.operators.windows import summarise_windows
+from backglance.operators.windows import WindowRequest, summarise_windows
 from backglance.plans.lookback import Lookback, Months
 from backglance.sources.inputs import POINT, complete_facts, label_points
 
@@ -17,7 +17,8 @@ SCREENED = {"count": VALUES, "min": LEAST, "max": GREATEST}
 def coverage(points: DataFrame, facts: DataFrame, months: Sequence[int]) -> DataFrame:
     """Per attribute and window length: how many points have a value in it, and how many values."""
     n_points = F.lit(label_points(points).count()).cast("bigint")
-    counts = summarise_windows(points.select(*POINT), facts, [Months(length) for length in months], {"n": VALUES})
+    request = WindowRequest([Months(length) for length in months], {"n": VALUES}, by=["attribute"])
+    counts = summarise_windows(points.select(*POINT), facts, request)
     totals = counts.groupBy("attribute", "window_no").agg(
         F.count_if(F.col("n") > 0).alias("n_covered"), F.sum("n").alias("total_values"), F.max("n").alias("max_values")
     )
@@ -56,7 +57,7 @@ def outcome_correlations(outcomes: DataFrame, facts: DataFrame, months: Sequence
 def heaviest(points: DataFrame, facts: DataFrame, window: Lookback, top: int) -> DataFrame:
     """The ``top`` labelled entities by ``n_pairs``, the number of facts summed over their points' windows."""
     attributed = facts.dropna(subset="attribute")
-    windows = summarise_windows(points.select(*POINT), attributed, [window], {"n": Count("fact_time")}, by=[])
+    windows = summarise_windows(points.select(*POINT), attributed, WindowRequest([window], {"n": Count("fact_time")}))
     counters, one, zero = ["n_points", "n_facts", "n_pairs"], F.lit(1), F.lit(0)
     tally = (
         label_points(points)
@@ -73,7 +74,8 @@ def heaviest(points: DataFrame, facts: DataFrame, window: Lookback, top: int) ->
 
 def _seen_moments(points: DataFrame, facts: DataFrame, months: Sequence[int]) -> DataFrame:
     """Moments of each screened feature ``x`` and the outcome, over the points whose window has something for it."""
-    summaries = summarise_windows(points, facts, [Months(length) for length in months], SCREENED)
+    request = WindowRequest([Months(length) for length in months], SCREENED, by=["attribute"])
+    summaries = summarise_windows(points, facts, request)
     features = summaries.unpivot(["attribute", "window_no", "outcome"], list(SCREENED), "agg", "x")
     seen = F.count("*")
     return (

@@ -45,10 +45,6 @@ class Location:
         finally:
             stream.close()
 
-    def make_folder(self) -> None:
-        """Create the folder unless it exists."""
-        self._files.mkdirs(self._path)
-
     def move_to(self, target: "Location") -> None:
         """Rename to a path that is still free."""
         self._files.mkdirs(target._path.getParent())

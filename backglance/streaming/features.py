@@ -43,16 +43,15 @@ class FactsToFeatures(StreamJob):
         return self.matrix.read().drop("summaries")
 
     def _update(self, facts: DataFrame, batch: int) -> None:
-        windows, statistics = self.layout.windows, self.layout.statistics
         is_first = not self.matrix.batches(before=batch)
-        fresh = summarise_windows(self.points, facts, windows, statistics, by=["source"], keep_points=is_first)
+        fresh = summarise_windows(self.points, facts, self.layout.request(keep_points=is_first))
         if is_first:
             self._store(fresh, batch)
             return
         with cached(fresh):
             stored = self.matrix.read(before=batch, matching=fresh.select(*POINT))
             both = fresh.unionByName(stored.select(*POINT, F.inline("summaries"))).repartition(*POINT)
-            self._store(merge(both, [*POINT, "window_no", "source"], statistics), batch)
+            self._store(merge(both, [*POINT, "window_no", "source"], self.layout.statistics), batch)
 
     def _store(self, summaries: DataFrame, batch: int) -> None:
         kept = F.when(F.isnotnull("source"), F.struct("window_no", "source", *self.layout.statistics))

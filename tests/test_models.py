@@ -103,14 +103,16 @@ def test_losses_follow_the_ridge_solution(people, tmp_path):
 
 
 def test_forward_selection_prefers_signal_and_survives_copies_and_constants(people):
-    def r2(columns):
-        design = with_intercept(people.x[:, columns])
+    risk_counts = signed_log(np.array([2] + [1] * (SIZE - 1)))
+
+    def r2(n_columns):
+        design = with_intercept(np.column_stack([people.x, risk_counts])[:, :n_columns])
         return float(1 - np.var(people.y - design @ np.linalg.lstsq(design, people.y)[0]) / np.var(people.y))
 
     plan = FeaturePlan.grid("noise:double,risk:double", "mean,max,count", [1])
-    expected = [(1, "risk_max_1", r2([0])), (2, "noise_max_1", r2([0, 1]))]
-    expected += [(3, "noise_count_1", r2([0, 1])), (4, "noise_mean_1", r2([0, 1]))]
-    assert_same_rows(rows_of(select_forwards(people.complete, people.facts, plan, steps=4)), expected)
+    expected = [(1, "risk_max_1", r2(1)), (2, "noise_max_1", r2(2)), (3, "risk_count_1", r2(3))]
+    expected += [(4, "noise_count_1", r2(3)), (5, "noise_mean_1", r2(3)), (6, "risk_mean_1", r2(3))]
+    assert_same_rows(rows_of(select_forwards(people.complete, people.facts, plan, steps=7)), expected)
 
 
 def test_the_search_finds_the_attribute_that_matters(people):

@@ -22,6 +22,7 @@ from backglance.queries import (
     windows,
     windows_sql,
 )
+from backglance.queries.__main__ import main
 from backglance.queries.common_sql import TYPED, grid, per_label
 from tests.support import area_under_roc, assert_matches_sql, assert_same_rows, connect, data_folder, rows_of
 
@@ -46,6 +47,14 @@ def test_query_matches_its_sql(spark, query, sql):
     assert_matches_sql(query(spark, data_folder("sf0.001")), sql, data_folder("sf0.001"))
 
 
+def test_queries_can_be_listed_and_run_from_the_command_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "window_flips" in capsys.readouterr().out
+    main(["fact_file_audit", data_folder("sf0.001"), f"{tmp_path}/audit"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/audit"), ingest_sql.FACT_FILE_AUDIT, data_folder("sf0.001"))
+
+
 def test_replaced_text_reads_back_as_the_same_numbers(spark):
     folder = data_folder("sf0.001")
     plain = connect(folder).sql(per_label(grid("plan funds", "max last", [1], categorical="plan"))).fetchall()

@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 
 from backglance import BUILT_IN, STANDARD, FeaturePlan, Kind, Months, features_at, point_features
 from backglance.functions.aggregates import VALUES
-from backglance.operators import pairs
+from backglance.operators import pairs, skew
 from backglance.operators.latest import latest_values
 from backglance.operators.long_features import category_counts
-from backglance.operators.skew import BAND_ROWS, BROADCAST_ROWS, heavy_entities
+from backglance.operators.skew import BAND_ROWS, BROADCAST_ROWS, MAX_ROWS, heavy_entities
 from backglance.operators.spectrum import window_amplitudes
 from backglance.operators.window_gaps import slice_gaps
 from backglance.operators.window_scan import WindowScan
@@ -53,6 +53,12 @@ def test_every_built_in_aggregate(points, facts):
     assert_same_rows(rows_of(point_features(points, facts, plan)), by_brute_force(plan, POINTS, FACTS))
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_each_attribute_can_have_windows_of_its_own(points, facts):
+    plan = FeaturePlan.grid("amount:double", "sum", [1]) + FeaturePlan.grid("state:string", "count", [3, "9d"])
+    assert_same_rows(rows_of(point_features(points, facts, plan)), by_brute_force(plan, POINTS, FACTS))
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_facts_count_only_once_they_are_known(points, facts):
     plan = FeaturePlan.grid("amount:double", STANDARD, [1, 3, "9d"])
@@ -75,6 +81,15 @@ def test_heavy_entities_however_their_labels_lie(spark, facts, configure, chosen
     assert_same_rows(rows_of(matrix), by_brute_force(plan, chosen, FACTS))
 
 
+def test_heavy_entities_beyond_the_list_still_avoid_the_join(points, facts, configure, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_HEAVY_KEYS", 1)
+    configure(MAX_ROWS, 50)
+    light = heavy_entities(points, facts).light(facts).select("entity").dropna().distinct()
+    assert rows_of(light) == [("unlabelled",)]
+    plan = FeaturePlan.grid("amount:double", "count", [1])
+    assert_same_rows(rows_of(point_features(points, facts, plan)), by_brute_force(plan, POINTS, FACTS))
+
+
 def test_daily_labels_reduce_a_heavy_entity_to_a_few_cells_a_day(spark):
     facts = spark.range(10 * 1440).selectExpr(
         "'house' as entity", "'1' as value", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id)) as fact_time"
