@@ -1,6 +1,8 @@
 """Small general helpers for building columns."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def are_present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this is a condition that Spark can reason about."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def is_finite(number: Column | str) -> Column:
     """False for both infinities and for NaN, which Spark orders above infinity."""
     return F.abs(number) < float("inf")

@@ -55,6 +55,7 @@ class Backfill:
             staged, target = _partition(staging, day), _partition(self.path, day)
             mark_complete(self.spark, staged)
             put_in_place(Location(self.spark, staged), Location(self.spark, target))
+        self.spark.catalog.refreshByPath(self.path)
 
     def read(self) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)

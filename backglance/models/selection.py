@@ -28,7 +28,7 @@ def select_forwards(outcomes: DataFrame, facts: DataFrame, plan: FeaturePlan, st
     Missing features count as 0. There are no rows unless both outcomes occur.
     """
     known, names = outcomes.dropna(subset="outcome").select(*POINT, "outcome"), sorted(plan.names)
-    covariance = Moments.of(model_inputs(known, facts, plan).fillna(0), [*names, "outcome"]).covariance
+    covariance = Moments.of(model_inputs(known, facts, plan), [*names, "outcome"]).covariance
     chosen = islice(_greedy_order(covariance), steps)
     rows = [(step, names[index], r2) for step, (index, r2) in enumerate(chosen, start=1)]
     return small_table(outcomes.sparkSession, rows, "step int, feature string, r2 double")

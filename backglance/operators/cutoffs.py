@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backglance.functions.times import EPOCH, TICK, instant
@@ -27,28 +27,38 @@ def features_at(cutoffs: Iterable[datetime], facts: DataFrame, plan: FeaturePlan
     Flips, rank slopes and very many cut-offs take the general way through label points.
     """
     cutoffs, layout = sorted(set(cutoffs)), Layout(plan)
-    earlier = complete_facts(facts).where(F.col("fact_time") < instant(cutoffs[-1]))
+    entities = complete_facts(facts).groupBy("entity").agg(F.min("fact_time").alias("first_seen"))
     if not layout.is_mergeable or not 0 < len(cutoffs) * len(layout.windows) <= MOST_FIXED_WINDOWS:
-        return point_features(_points(earlier, cutoffs), facts, plan)
+        points = entities.withColumn("label_time", F.explode(F.array(*map(instant, cutoffs))))
+        return point_features(points.where(F.col("first_seen") < F.col("label_time")).select(*POINT), facts, plan)
 
     ends = sorted({*cutoffs, *(window.first_instant(cutoff) for cutoff in cutoffs for window in layout.windows)})
-    time = F.col("fact_time")
-    stretch = F.coalesce(*(F.when(time < instant(end), number) for number, end in enumerate(ends))).alias("stretch")
-    readings = take_readings(layout.with_sources(earlier), ["entity", "source", time, stretch], layout.statistics)
-    near = F.get(F.lit([(end - EPOCH) // TICK for end in ends]), "stretch")
-    cells = summarise(readings.withColumn("near", near), ["entity", "source", "stretch"], layout.statistics)
-    cells = cells.withColumn("is_oldest", F.row_number().over(Window.partitionBy("entity").orderBy("stretch")) == 1)
+    debuts = entities.select("entity", _stretch_of(F.col("first_seen"), ends))
+    cells = _summarise_stretches(facts, ends, layout).unionByName(debuts, allowMissingColumns=True)
 
     schema = "stretch int, label_time timestamp_ntz, window_no int"
-    uses = small_table(facts.sparkSession, _uses(ends, cutoffs, layout.windows), schema)
-    is_needed = F.when(F.isnull("window_no"), F.col("is_oldest")).otherwise(layout.is_read())
-    pieces = cells.join(F.broadcast(uses), "stretch").where(is_needed)
+    uses = F.broadcast(small_table(facts.sparkSession, _uses(ends, cutoffs, layout.windows), schema))
+    is_debut = F.isnull("source") & F.isnull("window_no")
+    pieces = cells.repartition("entity").join(uses, "stretch").where(layout.is_read() | is_debut)
     summaries = merge(pieces, [*POINT, "window_no", "source"], layout.statistics)
-    return layout.spread(layout.gather(summaries, POINT), POINT)
+    return layout.to_columns(layout.gather(summaries, POINT), POINT)
+
+
+def _stretch_of(time: Column, ends: Sequence[datetime]) -> Column:
+    """The number of the first stretch that ends after ``time``."""
+    return F.coalesce(*(F.when(time < instant(end), number) for number, end in enumerate(ends))).alias("stretch")
+
+
+def _summarise_stretches(facts: DataFrame, ends: Sequence[datetime], layout: Layout) -> DataFrame:
+    time = F.col("fact_time")
+    inside = complete_facts(layout.source_facts(facts)).where((time >= instant(ends[0])) & (time < instant(ends[-1])))
+    readings = take_readings(inside, ["entity", "source", time, _stretch_of(time, ends)], layout.statistics)
+    near = F.get(F.lit([(end - EPOCH) // TICK for end in ends]), "stretch")
+    return summarise(readings.withColumn("near", near), ["entity", "source", "stretch"], layout.statistics)
 
 
 def _uses(ends: Sequence[datetime], cutoffs: Sequence[datetime], windows: Sequence[Lookback]) -> list[tuple]:
-    """For each stretch, the later cut-offs: once without a window, and once for each window that holds it."""
+    """For each stretch, the later cut-offs with each window that holds it, and without one for entities new in it."""
     return [
         (stretch, cutoff, window_no)
         for stretch, end in enumerate(ends)
@@ -56,13 +66,3 @@ def _uses(ends: Sequence[datetime], cutoffs: Sequence[datetime], windows: Sequen
         if end <= cutoff
         for window_no in [None, *(no for no, window in enumerate(windows) if window.first_instant(cutoff) < end)]
     ]
-
-
-def _points(facts: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    return (
-        facts.groupBy("entity")
-        .agg(F.min("fact_time").alias("first_seen"))
-        .withColumn("label_time", F.explode(F.array(*map(instant, cutoffs))))
-        .where(F.col("first_seen") < F.col("label_time"))
-        .select(*POINT)
-    )

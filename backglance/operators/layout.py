@@ -50,16 +50,13 @@ class Layout:
         return WindowRequest(self.windows, self.statistics, ["source"], self.is_read(), keep_points)
 
     def source_facts(self, facts: DataFrame) -> DataFrame:
-        """The facts that some column reads, with their ``source``."""
-        return self.with_sources(facts.where(F.col("attribute").isin([attribute for attribute, _ in self.sources])))
-
-    def with_sources(self, facts: DataFrame) -> DataFrame:
-        """Add ``source`` and blank out tombstones. Facts that no column reads get a null source."""
+        """The facts that some column reads, with their ``source`` and with tombstones blanked out."""
         numbers = defaultdict(list)
-        for number, (attribute, _) in enumerate(self.sources):
-            numbers[attribute].append(number)
+        for number, (name, _) in enumerate(self.sources):
+            numbers[name].append(number)
         lookup = F.create_map(*(F.lit(part) for entry in numbers.items() for part in entry))
-        facts = facts.withColumn("source", F.explode_outer(F.try_element_at(lookup, "attribute")))
+        attribute = F.col("attribute")
+        facts = facts.where(attribute.isin(*numbers)).withColumn("source", F.explode(lookup[attribute]))
         tombstones = [tombstone for _, tombstone in self.sources]
         if not any(tombstones):
             return facts
@@ -78,7 +75,7 @@ class Layout:
         gathered = F.map_from_entries(F.collect_list("_entry")).alias("_results")
         return summaries.withColumn("_entry", entry).groupBy(*map(quoted, keys)).agg(gathered, *further)
 
-    def spread(self, gathered: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def to_columns(self, gathered: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` followed by the plan's columns, picked out of ``_results``."""
         return gathered.select(*map(quoted, keep), *map(self._pick, self.plan)).toDF(*keep, *self.plan.names)
 

@@ -32,16 +32,17 @@ def feature_matrix(
     layout = Layout(plan, not_applicable)
     own_columns = [column for column in labels.columns if column != "label_time"]
     if layout.sources:
+        # Each label row meets one row here, so adaptive execution can split a point that is repeated very often.
         labels = labels.join(_results(labels.select(*POINT), facts, layout, keep_points=False), POINT, "left")
-    return layout.spread(labels, own_columns)
+    return layout.to_columns(labels, own_columns)
 
 
 def point_features(points: DataFrame, facts: DataFrame, plan: FeaturePlan) -> DataFrame:
     """Every distinct row of ``points`` that has an entity and a time, followed by the plan's features."""
     layout = Layout(plan)
     if not layout.sources:
-        return layout.spread(points.dropna(subset=POINT).distinct(), points.columns)
-    return layout.spread(_results(points, facts, layout, keep_points=True), points.columns)
+        return layout.to_columns(points.dropna(subset=POINT).distinct(), points.columns)
+    return layout.to_columns(_results(points, facts, layout, keep_points=True), points.columns)
 
 
 def replace_nulls(matrix: DataFrame, plan: FeaturePlan, replacement: str | None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from backglance.functions.columns import computed_once, quoted
 from backglance.functions.times import day_number
-from backglance.operators.skew import broadcast_if_few, heavy_entities, spread_points
-from backglance.operators.windows import WindowRequest, join_windows, usable_inputs
+from backglance.operators.skew import broadcast_if_few, heavy_entities, spread
+from backglance.operators.windows import WindowRequest, join_windows, timed_points, usable_inputs
 from backglance.plans.lookback import Lookback
 from backglance.sources.inputs import POINT
 
@@ -44,7 +44,7 @@ def reachable_facts(points: DataFrame, facts: DataFrame, windows: Iterable[Lookb
 
 def _join_by_day(points: DataFrame, facts: DataFrame, window: Lookback) -> DataFrame:
     """Joining on the day as well spreads an entity over many tasks, and pairs a label only with facts near it."""
-    points = spread_points(points.dropna(subset="label_time"))
+    points = spread(timed_points(points).distinct(), "label_time", "entity")
     start, end, day_key = window.start("label_time"), F.col("label_time"), ["entity", "fact_day"]
     days = points.withColumn("fact_day", F.explode(F.sequence(day_number(start), day_number(end))))
     dated = computed_once(facts, "fact_time").withColumn("fact_day", day_number("fact_time"))

@@ -4,7 +4,6 @@ Both plans of an operator give the same result; the limits below only decide whi
 per session with ``spark.conf.set``.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +24,8 @@ DEFAULTS = {MAX_ROWS: 100_000, MAX_PAIRS: 4_000_000, BAND_ROWS: 500_000, BROADCA
 # At most this many keys, the heaviest, are fetched and listed in filters. Each of the others then holds under
 # 1/20,000 of the work.
 MOST_HEAVY_KEYS = 20_000
+
+# A power of two, so that a salt is the low bits of a hash.
 SALTS = 64
 
 
@@ -32,14 +33,12 @@ SALTS = 64
 class HeavyKeys:
     """Heavy keys by their hash. A light key that shares a hash merely takes the other plan.
 
-    ``point_bands`` is the number of bands that the label points of the entity with the most of them fill.
     ``unlisted`` holds the ``heavy_code`` of further heavy keys if there were too many to list. Joining with it is
     safe, because the keys that could skew that join are the listed ones.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
-    point_bands: int = 1
     unlisted: DataFrame | None = None
 
     def __bool__(self) -> bool:
@@ -67,13 +66,6 @@ def setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """How many partitions a shuffle of this session has before adaptive execution packs them."""
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     """The heaviest groups with too many rows. Runs one job, which reads only the keys and shuffles their counts."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("code")).agg(F.count("*").alias("weight"))
@@ -87,29 +79,26 @@ def heavy_entities(points: DataFrame, facts: DataFrame) -> HeavyKeys:
     both = points.select(code, F.lit(1.0).alias("is_point")).union(facts.select(code, F.lit(0.0)))
     n_rows, n_points = F.count("*"), F.sum("is_point")
     weight = n_points * (n_rows - n_points) + n_rows
-    sizes = both.groupBy("code").agg(n_rows.alias("n_rows"), n_points.alias("n_points"), weight.alias("weight"))
+    sizes = both.groupBy("code").agg(n_rows.alias("n_rows"), weight.alias("weight"))
     is_heavy = (F.col("n_rows") > setting(facts, MAX_ROWS)) | (F.col("weight") > setting(facts, MAX_PAIRS))
     heavy = sizes.where(is_heavy)
     found = _heaviest(heavy)
     unlisted = checkpoint(heavy.select(F.col("code").alias("heavy_code"))) if len(found) == MOST_HEAVY_KEYS else None
-    bands = math.ceil(max([1, *(row.n_points for row in found)]) / setting(facts, BAND_ROWS))
-    return HeavyKeys(("entity",), tuple(row.code for row in found), min(bands, shuffle_width(facts)), unlisted)
+    return HeavyKeys(("entity",), tuple(row.code for row in found), unlisted)
 
 
-def spread_points(points: DataFrame) -> DataFrame:
-    """Distinct label points, dealt evenly over all tasks whatever their entity.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all tasks by their keys, ahead of a step that multiplies them or is costly per row.
 
-    The width is fixed because the points are about to be multiplied: adaptive execution would go by their small
-    size and pack them into one task.
+    The width is fixed: adaptive execution would go by the rows' present size and pack them into too few tasks.
     """
-    return points.distinct().repartition(shuffle_width(points), "entity", "label_time")
+    return rows.repartition(_shuffle_width(rows), *keys)
 
 
 def salted_join(points: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the distinct points of heavy entities to a few rows per key, splitting each key ``SALTS`` ways."""
-    salted = points.distinct().select("*", _salt(F.lit(SALTS)))
-    copies = per_key.select("*", _every_salt(F.lit(SALTS)))
-    return salted.repartition(shuffle_width(points), *keys, "salt").join(copies, [*keys, "salt"]).drop("salt")
+    """Join distinct points of heavy entities to a few rows per key, splitting each key ``SALTS`` ways."""
+    salted = spread(points.select("*", _salt(F.lit(SALTS))), *keys, "salt")
+    return salted.join(per_key.select("*", _every_salt(F.lit(SALTS))), [*keys, "salt"]).drop("salt")
 
 
 def look_up_entities(points: DataFrame, per_entity: DataFrame, split: HeavyKeys) -> DataFrame:
@@ -126,8 +115,15 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema)) if len(fetched) <= most else None
 
 
+def _shuffle_width(rows: DataFrame) -> int:
+    """How many partitions a shuffle of this session has before adaptive execution packs them."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salt(salts: Column) -> Column:
-    return F.pmod(F.hash("label_time"), salts).alias("salt")
+    return F.hash("label_time").bitwiseAND(salts - 1).alias("salt")
 
 
 def _every_salt(salts: Column) -> Column:

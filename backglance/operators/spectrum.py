@@ -11,9 +11,9 @@ from backglance.functions.columns import one_row_each, quoted, record
 from backglance.functions.statistics import Sum
 from backglance.functions.times import SECONDS_PER_DAY, instant, seconds_between
 from backglance.operators import fourier
-from backglance.operators.skew import heavy_entities, spread_points
+from backglance.operators.skew import heavy_entities, spread
 from backglance.operators.window_scan import BACKWARDS, FORWARDS, scan_days
-from backglance.operators.windows import WindowRequest, join_windows, usable_inputs
+from backglance.operators.windows import WindowRequest, join_windows, timed_points, usable_inputs
 from backglance.plans.lookback import Days
 from backglance.sources.inputs import complete_facts
 from backglance.sources.storage import small_table
@@ -37,7 +37,7 @@ def window_amplitudes(points: DataFrame, facts: DataFrame, days: int, cycles: Ma
     light = inside.withColumn("day_no", day_no).groupBy(*keys).agg(*magnitudes)
     if not split:
         return light
-    heavy_points = spread_points(split.heavy(points).dropna(subset="label_time"))
+    heavy_points = spread(timed_points(split.heavy(points)).distinct(), "label_time", "entity")
     return light.unionByName(_daily_totals(heavy_points, split.heavy(amounts), days).groupBy(*keys).agg(*magnitudes))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backglance.functions.columns import computed_once, one_row_each, record, running
-from backglance.operators.skew import BAND_ROWS, salted_join, setting, shuffle_width
+from backglance.operators.skew import BAND_ROWS, salted_join, setting, spread
 from backglance.plans.lookback import Lookback
 from backglance.sources.storage import checkpoint
 
@@ -30,7 +30,7 @@ TABULATED_LENGTH = 96
 def window_gaps(
     points: DataFrame, facts: DataFrame, windows: Sequence[Lookback], number: Column, by: Sequence[str]
 ) -> DataFrame:
-    """One row per point, ``window_no`` and ``by`` with numbers; ``gaps`` adds the distances between any two."""
+    """Per distinct point, ``window_no`` and ``by`` with numbers, ``gaps`` adds the distances between any two."""
     series = ["entity", *by]
     numbers = facts.select(*series, "fact_time", number.cast("double").alias("x"))
     banded = _cut_into_bands(computed_once(numbers, "fact_time", "x").dropna(), series, windows)
@@ -74,7 +74,7 @@ def _ask_bands(points: DataFrame, banded: DataFrame, band: Sequence[str], window
     bands = banded.select(*(F.col(name).alias(name) for name in band)).distinct()
     asked = salted_join(points.select("*", one_row_each(bounds)), bands, ["entity", "window_no", "period"])
     schema = asked.withColumns(dict.fromkeys(["base", "n", "total", "gaps"], F.lit(0.0))).schema.toNullable()
-    questions, numbers = (rows.repartition(shuffle_width(rows), *band).groupBy(*band) for rows in (asked, banded))
+    questions, numbers = (spread(rows, *band).groupBy(*band) for rows in (asked, banded))
     return questions.cogroup(numbers).applyInArrow(_answer_band, schema).where(F.col("n") > 0)
 
 

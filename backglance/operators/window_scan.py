@@ -22,93 +22,54 @@ from pyspark.sql import functions as F
 from backglance.functions.columns import computed_once, one_row_each, quoted, record
 from backglance.functions.statistics import Mergeable
 from backglance.functions.times import MICROS_PER_DAY, TICK, day_number, duration, epoch_micros, midnight
-from backglance.operators.skew import broadcast_if_few, salted_join
-from backglance.operators.summaries import merge_preceding, summarise, take_readings
+from backglance.operators.skew import broadcast_if_few, salted_join, spread
+from backglance.operators.summaries import merge, merge_preceding, summarise, take_readings
 from backglance.plans.lookback import Lookback
 
 # The ``way`` in which a lane is read.
 FORWARDS, BACKWARDS = 1, -1
 
-# The ``track`` of the lanes that run through one day. Those through a period have their window's number.
-WITHIN_DAY = -1
-
-# For facts with ``known_at``: blocks span 2 ** 39 microseconds, a little over six days, unless a window would
-# then span more than 2 ** 5 of them.
-BLOCK_BITS = 39
-BLOCKS_PER_WINDOW_BITS = 5
-
 
 @dataclass(frozen=True)
 class WindowScan:
     """Cuts windows into pieces whose summaries, merged per point, ``window_no`` and series, are the window's.
 
-    ``series`` names the columns that tell one series of facts from another. A period's lane exists in
-    ``lane_copies`` copies, among which its probes are divided, so that no task gets all labels of a period.
+    ``series`` names the columns that tell one series of facts from another.
     """
 
     windows: Sequence[Lookback]
     statistics: Mapping[str, Mergeable]
     series: Sequence[str]
-    lane_copies: int
 
     def cells(self, points: DataFrame, facts: DataFrame) -> DataFrame:
-        """Summarise facts as coarsely as the points allow, each cell with its ``time`` and its range of tracks.
+        """Summarise facts as coarsely as the points allow.
 
-        Only between a day's first and last window edge must instants be kept apart. An entity with a billion facts
-        and daily labels therefore shuffles three cells a day from each task that reads it.
+        Each cell has a ``time`` and says whether it belongs ``in_day`` lanes, ``in_period`` lanes or both. Only between
+        a day's first and last window edge must instants be kept apart, so an entity with a billion facts and daily
+        labels shuffles three cells a day from each task that reads it.
         """
 
-        def cell(time: Column, in_day: bool, in_periods: bool) -> Column:
-            first, last = WITHIN_DAY if in_day else 0, len(self.windows) - 1 if in_periods else WITHIN_DAY
-            return record(time=time, first_track=F.lit(first), last_track=F.lit(last))
+        def cell(time: Column, in_day: bool, in_period: bool) -> Column:
+            return record(time=time, in_day=F.lit(in_day), in_period=F.lit(in_period))
 
         time, day, first_edge, last_edge = map(F.col, ("fact_time", "day", "first_edge", "last_edge"))
         homes = (
-            F.when(first_edge.isNull(), F.array(cell(day, in_day=False, in_periods=True)))
-            .when(time < first_edge, F.array(cell(day, in_day=True, in_periods=True)))
-            .when(time > last_edge, F.array(cell(last_edge + duration(TICK), in_day=True, in_periods=True)))
-            .otherwise(F.array(cell(time, in_day=True, in_periods=False), cell(day, in_day=False, in_periods=True)))
+            F.when(first_edge.isNull(), F.array(cell(day, in_day=False, in_period=True)))
+            .when(time < first_edge, F.array(cell(day, in_day=True, in_period=True)))
+            .when(time > last_edge, F.array(cell(last_edge + duration(TICK), in_day=True, in_period=True)))
+            .otherwise(F.array(cell(time, in_day=True, in_period=False), cell(day, in_day=False, in_period=True)))
         )
-        readings = self._with_edges(self._readings(facts, "fact_time"), points)
+        readings = self._with_edges(_timed_readings(facts, self.series, self.statistics), points)
         placed = readings.select("*", F.inline(homes)).withColumn("near", day_number(day) * MICROS_PER_DAY)
-        return summarise(placed, ["time", *self.series, "first_track", "last_track"], self.statistics)
-
-    def pieces(self, asked: DataFrame, cells: DataFrame) -> DataFrame:
-        """Up to four pieces per window for each row of ``asked``, which is a point with one of its entity's series."""
-        in_period = F.col("track") != WITHIN_DAY
-        laid_out = (
-            cells.select(*self.series, "time", *self.statistics, _each("first_track", "last_track").alias("track"))
-            .select("*", _both_ways())
-            .select("*", _each(F.lit(0), F.when(in_period, self.lane_copies - 1).otherwise(0)).alias("copy"))
-        )
-        own_copy = F.when(in_period, F.pmod(F.xxhash64("label_time"), F.lit(self.lane_copies))).otherwise(0)
-        probes = self._probes(asked).select("*", own_copy.alias("copy"))
-        lane = ["block", "track", "way", "copy", *self.series]
-        answered = merge_preceding(self._place(laid_out), self._place(probes), lane, self.statistics)
-        return answered.select(*map(quoted, asked.columns), F.explode("serves").alias("window_no"), *self.statistics)
-
-    def known_pieces(self, points: DataFrame, facts: DataFrame) -> DataFrame:
-        """The pieces for facts that count only after their ``known_at``.
-
-        A window is then no range of facts, but each fact still counts for a range of label times. That range is cut
-        at the coarsest binary boundary inside it, as in an interval tree, so that each part touches an end of its
-        block and a running summary from the other end picks it up. A label probes its block at each level in use.
-        """
-        parts = self._cut_into_blocks(self._label_ranges(facts))
-        tracks = ["window_no", "level", "way", *self.series]
-        cells = summarise(parts, ["position", "block", *tracks], self.statistics)
-
-        asked = salted_join(points, parts.select(*tracks).distinct(), ["entity"])
-        moment = epoch_micros("label_time")
-        probes = asked.select("*", _block_of(moment).alias("block"), (F.col("way") * moment).alias("position"))
-        return merge_preceding(cells, probes, ["block", *tracks], self.statistics).drop("block", "level", "way")
+        return summarise(placed, ["time", *self.series, "in_day", "in_period"], self.statistics)
 
-    def _readings(self, facts: DataFrame, *times: str) -> DataFrame:
-        timed = computed_once(facts, "fact_time").dropna(subset=times)
-        return take_readings(timed, [*self.series, *times], self.statistics)
+    def pieces(self, points: DataFrame, all_series: DataFrame, cells: DataFrame) -> DataFrame:
+        """The pieces of every window of the distinct ``points``, for each series of their entity."""
+        return self._edge_days(points, all_series, cells).unionByName(self._whole_days(points, all_series, cells))
 
-    def _starts(self) -> list[Column]:
-        return [window.start("label_time") for window in self.windows]
+    def _edges(self) -> Column:
+        """A point's own time, followed by the start of each of its windows."""
+        return F.array("label_time", *(window.start("label_time") for window in self.windows))
 
     def _with_edges(self, readings: DataFrame, points: DataFrame) -> DataFrame:
         """Add each fact's ``day`` and the first and last window edge that its entity has on that day, if any.
@@ -116,58 +77,52 @@ class WindowScan:
         If the days with edges are too many to broadcast, every fact is taken to lie on an edge, which is always safe.
         """
         code = F.xxhash64("entity").alias("code")
-        edges = points.select(code, F.explode(F.array("label_time", *self._starts())).alias("edge"))
-        spans = edges.groupBy("code", midnight("edge").alias("day")).agg(
-            F.min("edge").alias("first_edge"), F.max("edge").alias("last_edge")
+        spans = broadcast_if_few(
+            points.select(code, F.explode(self._edges()).alias("edge"))
+            .groupBy("code", midnight("edge").alias("day"))
+            .agg(F.min("edge").alias("first_edge"), F.max("edge").alias("last_edge"))
         )
-        dated, few_spans = readings.select("*", code, midnight("fact_time").alias("day")), broadcast_if_few(spans)
-        if few_spans is None:
+        dated = readings.select("*", code, midnight("fact_time").alias("day"))
+        if spans is None:
             return dated.withColumns({"first_edge": F.col("fact_time"), "last_edge": F.col("fact_time")})
-        return dated.join(few_spans, ["code", "day"], "left")
-
-    def _probes(self, asked: DataFrame) -> DataFrame:
-        """The start of the label's day ``serves`` all windows; each window has three further probes of its own."""
-        numbers = list(range(len(self.windows)))
-        kinds = [(WITHIN_DAY, FORWARDS, numbers)]
-        for number in numbers:
-            kinds += [(WITHIN_DAY, BACKWARDS, [number]), (number, BACKWARDS, [number]), (number, FORWARDS, [number])]
-        probes = (record(track=F.lit(track), way=F.lit(way), serves=F.lit(serves)) for track, way, serves in kinds)
-        start = F.array(*self._starts())[F.get("serves", 0)]
-        edge = F.when(F.col("way") == FORWARDS, F.col("label_time")).otherwise(start)
-        return asked.select("*", one_row_each(probes)).select("*", edge.alias("time"))
-
-    def _place(self, rows: DataFrame) -> DataFrame:
-        """Turn ``time`` into the ``block``, a day or a period, of the row's lane and its ``position`` in that lane."""
-        track, day = F.col("track"), day_number("time")
-        periods = (F.when(track == number, window.period("time")) for number, window in enumerate(self.windows))
-        position = F.col("way") * F.when(track == WITHIN_DAY, epoch_micros("time")).otherwise(day)
-        return rows.select("*", F.coalesce(*periods, day).alias("block"), position.alias("position")).drop("time")
-
-    def _label_ranges(self, facts: DataFrame) -> DataFrame:
-        """Per fact and window, the label times ``[opens, closes)``, in microseconds, for which the fact counts."""
-        reaches = F.array(*(window.reach(F.col("fact_time")) for window in self.windows))
-        opens = F.greatest("since", F.greatest("fact_time", "known_at") + duration(TICK))
-        return (
-            self._readings(facts, "fact_time", "known_at")
-            .select("*", F.posexplode(reaches).alias("window_no", "reach"))
-            .select("*", F.inline("reach"))
-            .where(opens < F.col("until"))
-            .withColumns({"opens": epoch_micros(opens), "closes": epoch_micros("until")})
+        return dated.join(spans, ["code", "day"], "left")
+
+    def _edge_days(self, points: DataFrame, all_series: DataFrame, cells: DataFrame) -> DataFrame:
+        """The start of the label's day, which serves all windows, and the rest of each window's first day."""
+        is_label = F.col("edge_no") == 0
+        probes = (
+            salted_join(points, all_series, ["entity"])
+            .select("*", F.posexplode(self._edges()).alias("edge_no", "time"))
+            .select("*", F.when(is_label, FORWARDS).otherwise(BACKWARDS).alias("way"))
         )
-
-    def _cut_into_blocks(self, ranges: DataFrame) -> DataFrame:
-        longest = max(window.most_days for window in self.windows) * MICROS_PER_DAY
-        top_level = max(BLOCK_BITS, longest.bit_length() - BLOCKS_PER_WINDOW_BITS)
-        opens, closes = F.col("opens"), F.col("closes")
-        highest_differing_bit = F.length(F.bin(opens.bitwiseXOR(closes))) - 1
-        runs_to_block_end = F.col("block") < _block_of(closes)
-        opens_in_block = F.greatest(opens, F.call_function("shiftleft", "block", "level"))
-        return (
-            ranges.withColumn("level", F.least(highest_differing_bit, F.lit(top_level)))
-            .withColumn("block", _each(_block_of(opens), _block_of(closes)))
-            .withColumn("way", F.when(runs_to_block_end, FORWARDS).otherwise(BACKWARDS))
-            .withColumn("position", F.when(runs_to_block_end, opens_in_block - 1).otherwise(-closes))
+        lanes = cells.select(*self.series, "time", *self.statistics, _both_ways(F.col("in_day")))
+        served = F.when(is_label, F.lit(list(range(len(self.windows))))).otherwise(F.array(F.col("edge_no") - 1))
+        keys = dict.fromkeys(map(quoted, [*points.columns, *self.series]))
+        answered = _probe_days(lanes, probes, self.series, self.statistics)
+        return answered.select(*keys, F.explode(served).alias("window_no"), *self.statistics)
+
+    def _whole_days(self, points: DataFrame, all_series: DataFrame, cells: DataFrame) -> DataFrame:
+        """The days between the edges. They are the same for all labels of a day, and are merged once for them."""
+        day_key, way = ["entity", "label_day"], F.col("way")
+        dated = computed_once(points.select("*", midnight("label_time").alias("label_day")), "label_day")
+        points = spread(dated, *day_key)
+        label_days = points.select("entity", F.col("label_day").alias("label_time")).distinct()
+        ends = (
+            record(window_no=F.lit(number), way=F.lit(direction), period=window.period(edge), time=edge)
+            for number, window in enumerate(self.windows)
+            for direction, edge in ((BACKWARDS, window.start("label_time")), (FORWARDS, F.col("label_time")))
         )
+        probes = salted_join(label_days, all_series, ["entity"]).select("*", one_row_each(ends))
+
+        periods = F.posexplode(F.array(*(window.period("time") for window in self.windows)))
+        lanes = cells.select(*self.series, "time", *self.statistics, _both_ways(F.col("in_period")))
+        lanes = lanes.select("*", periods.alias("window_no", "period"))
+        lanes, probes = (rows.withColumn("position", way * day_number("time")) for rows in (lanes, probes))
+        answered = merge_preceding(lanes, probes, ["period", "window_no", "way", *self.series], self.statistics)
+
+        by_day = spread(answered.withColumnRenamed("label_time", "label_day"), *day_key)
+        whole_days = merge(by_day, ["label_day", "window_no", *self.series], self.statistics)
+        return points.join(whole_days.hint("merge"), day_key).drop("label_day")
 
 
 def scan_days(probes: DataFrame, facts: DataFrame, statistics: Mapping[str, Mergeable]) -> DataFrame:
@@ -176,26 +131,30 @@ def scan_days(probes: DataFrame, facts: DataFrame, statistics: Mapping[str, Merg
     A probe has ``entity``, ``time``, ``way`` and ``inclusive``. ``FORWARDS`` gives the day's facts before that time,
     ``BACKWARDS`` those after it; ``inclusive`` adds those at the time itself.
     """
-    block, position = day_number("time").alias("block"), F.col("way") * epoch_micros("time")
+    cells = summarise(_timed_readings(facts, ["entity"], statistics), ["entity", "fact_time"], statistics)
+    lanes = cells.withColumnRenamed("fact_time", "time").select("*", _both_ways(F.lit(True)))
+    return _probe_days(lanes, probes, ["entity"], statistics, lead=F.col("inclusive").cast("int"))
+
+
+def _probe_days(
+    lanes: DataFrame,
+    probes: DataFrame,
+    series: Sequence[str],
+    statistics: Mapping[str, Mergeable],
+    lead: Column | int = 0,
+) -> DataFrame:
+    """Merge the cells of each probe's day that lie before its ``time`` plus ``lead`` microseconds, going its way."""
+    day, position = day_number("time").alias("day"), F.col("way") * epoch_micros("time")
+    placed_cells = lanes.select("*", day, position.alias("position"))
+    placed_probes = probes.select("*", day, (position + lead).alias("position"))
+    return merge_preceding(placed_cells, placed_probes, ["day", "way", *series], statistics)
+
+
+def _timed_readings(facts: DataFrame, series: Sequence[str], statistics: Mapping[str, Mergeable]) -> DataFrame:
     timed = computed_once(facts, "fact_time").dropna(subset="fact_time")
-    readings = take_readings(timed, ["entity", F.col("fact_time").alias("time")], statistics)
-    cells = summarise(readings, ["entity", "time"], statistics).select("*", _both_ways())
-    answered = merge_preceding(
-        cells.select("*", block, position.alias("position")),
-        probes.select("*", block, (position + F.col("inclusive").cast("int")).alias("position")),
-        ["block", "way", "entity"],
-        statistics,
-    )
-    return answered.drop("block")
-
-
-def _each(first: Column | str, last: Column | str) -> Column:
-    return F.explode(F.sequence(first, last))
-
-
-def _both_ways() -> Column:
-    return F.explode(F.lit([FORWARDS, BACKWARDS])).alias("way")
+    return take_readings(timed, [*series, "fact_time"], statistics)
 
 
-def _block_of(micros: Column) -> Column:
-    return F.call_function("shiftright", micros, "level")
+def _both_ways(is_wanted: Column) -> Column:
+    """Unwanted cells give no row. A filter would be pushed below the cells' shuffle, which both kinds of lane share."""
+    return F.explode(F.when(is_wanted, F.lit([FORWARDS, BACKWARDS]))).alias("way")

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import CHANGES, needs_whole_series
-from backglance.functions.columns import computed_once
+from backglance.functions.columns import are_present, computed_once
 from backglance.functions.statistics import Gaps, Statistic
 from backglance.functions.times import epoch_micros
 from backglance.operators.flips import mark_changes, mark_changes_by_day
-from backglance.operators.skew import heavy_entities, salted_join
+from backglance.operators.skew import heavy_entities, spread
 from backglance.operators.summaries import merge, summarise, take_readings
 from backglance.operators.window_gaps import window_gaps
+from backglance.operators.window_known import known_pieces
 from backglance.operators.window_scan import WindowScan
 from backglance.plans.lookback import Lookback
 from backglance.sources.inputs import POINT
@@ -70,7 +71,7 @@ def summarise_windows(
     light = per_point(_summarise_light(split.light(points), split.light(facts), request))
     if not split:
         return light
-    heavy = _summarise_heavy(split.heavy(points), split.heavy(facts), request, split.point_bands)
+    heavy = _summarise_heavy(split.heavy(points), split.heavy(facts), request)
     return light.unionByName(per_point(heavy))
 
 
@@ -82,7 +83,12 @@ def usable_inputs(points: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -
     label_type, fact_type = (rows.schema["entity"].dataType.simpleString() for rows in (points, facts))
     if label_type != fact_type:
         raise TypeError(f"entity is {label_type} in the labels but {fact_type} in the facts")
-    return points.dropna(subset="entity"), facts.dropna(subset=["entity", *by])
+    return points.where(are_present("entity")), facts.where(are_present("entity", *by))
+
+
+def timed_points(points: DataFrame) -> DataFrame:
+    """The rows that have an entity and a time."""
+    return computed_once(points, "label_time").where(are_present(*POINT))
 
 
 def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
@@ -92,8 +98,7 @@ def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) ->
     """
     starts = F.array(*(window.start("label_time") for window in request.windows))
     bounds = (
-        computed_once(points, "label_time")
-        .dropna(subset="label_time")
+        timed_points(points)
         .repartition("entity")
         .distinct()
         .select("*", epoch_micros("label_time").alias("near"))
@@ -117,24 +122,23 @@ def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest
     return summarise(inside, [*points.columns, "window_no", *request.by], request.statistics)
 
 
-def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest, point_bands: int) -> DataFrame:
-    points = points.dropna(subset="label_time")
+def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
+    points = timed_points(points).distinct()
     ranked = {name: statistic for name, statistic in request.statistics.items() if isinstance(statistic, Gaps)}
     mergeable = {name: statistic for name, statistic in request.statistics.items() if name not in ranked}
-    scan = WindowScan(request.windows, mergeable, request.series, lane_copies=point_bands)
     if "known_at" in facts.columns:
-        pieces = scan.known_pieces(points, facts)
+        pieces = known_pieces(points, facts, request.windows, mergeable, request.series)
     else:
         marked = mark_changes_by_day(facts, request.series) if request.counts_flips else facts
-        asked = salted_join(points, facts.select(*request.series).distinct(), ["entity"])
-        pieces = scan.pieces(asked, scan.cells(points, marked))
+        scan = WindowScan(request.windows, mergeable, request.series)
+        pieces = scan.pieces(points, facts.select(*request.series).distinct(), scan.cells(points, marked))
     if request.only is not None:
         pieces = pieces.where(request.only)
     if request.keep_points:
-        pieces = pieces.unionByName(points.distinct(), allowMissingColumns=True)
+        pieces = pieces.unionByName(points, allowMissingColumns=True)
 
-    summaries = merge(pieces.repartition(*POINT), [*points.columns, "window_no", *request.by], mergeable)
+    summaries = merge(spread(pieces, *POINT), [*points.columns, "window_no", *request.by], mergeable)
     for name, statistic in ranked.items():
-        gaps = window_gaps(points.select(*POINT), facts, request.windows, statistic.reading(), request.by)
+        gaps = window_gaps(points.select(*POINT).distinct(), facts, request.windows, statistic.reading(), request.by)
         summaries = summaries.join(gaps.withColumnRenamed("gaps", name), [*POINT, "window_no", *request.by], "left")
     return summaries

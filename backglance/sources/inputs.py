@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backglance.functions.columns import as_column, computed_once
+from backglance.functions.columns import are_present, as_column, computed_once
 from backglance.functions.parsing import as_number, as_text, as_time
 from backglance.functions.times import time_text
 
@@ -38,7 +38,7 @@ def prepare_facts(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
 
 
 def is_fact() -> Column:
-    return F.isnotnull("entity") & F.isnotnull("attribute") & F.isnotnull("fact_time")
+    return are_present("entity", "attribute", "fact_time")
 
 
 def complete_facts(typed: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
         staged = target.sibling(f"_staging/{unique_name()}")
         rows.write.parquet(staged.url)
         put_in_place(staged, target)
+        spark.catalog.refreshByPath(path)
     else:
         rows.write.parquet(path)
     mark_complete(spark, path)

@@ -56,7 +56,7 @@ class FactsToFeatures(StreamJob):
     def _store(self, summaries: DataFrame, batch: int) -> None:
         kept = F.when(F.isnotnull("source"), F.struct("window_no", "source", *self.layout.statistics))
         gathered = self.layout.gather(summaries, POINT, F.collect_list(kept).alias("summaries"))
-        self.matrix.upsert(self.layout.spread(gathered, [*POINT, "summaries"]), batch)
+        self.matrix.upsert(self.layout.to_columns(gathered, [*POINT, "summaries"]), batch)
 
 
 class LabelsToFeatures(StreamJob):

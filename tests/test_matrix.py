@@ -1,6 +1,7 @@
 """Feature matrices on rows small enough to check by hand."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -20,6 +21,7 @@ from backglance import (
     Sum,
     feature_matrix,
     features_at,
+    point_features,
     prepare_labels,
     replace_nulls,
 )
@@ -187,3 +189,15 @@ def test_more_columns_add_no_scan_join_or_shuffle(spark, capsys):
         shapes.append([len(re.findall(rf"^\(\d+\) {node}", explained, re.MULTILINE)) for node in nodes])
         assert explained.count("fact_log.parquet") == 1
     assert shapes[0] == shapes[1]
+
+
+@pytest.mark.usefixtures("all_heavy")
+def test_the_plan_for_heavy_entities_parses_their_rows_once(spark, capsys):
+    tables = Warehouse(spark, data_folder("sf0.001"))
+    matrix = point_features(tables.points(), tables.facts("spend"), FeaturePlan.grid("spend:int", "sum", [1, 6]))
+    matrix.collect()
+    matrix.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    scans = Counter(re.sub(r"#\d+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", executed))
+    assert scans == {"entity,attribute,value,rawtime": 2, "entity,rawtime": 2, "entity,attribute": 1}
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", executed)

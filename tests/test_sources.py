@@ -123,8 +123,8 @@ def test_a_failed_write_is_never_read_and_can_be_repeated(spark, tmp_path):
 
 
 def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path):
-    stored = write_table(spark.range(3), f"{tmp_path}/out")
-    assert rows_of(write_table(stored.selectExpr("sum(id) as total"), f"{tmp_path}/out")) == [(3,)]
+    with storage.cached(write_table(spark.range(3), f"{tmp_path}/out")) as stored:
+        assert rows_of(write_table(stored.selectExpr("sum(id) as id"), f"{tmp_path}/out")) == [(3,)]
 
 
 def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):

@@ -15,7 +15,7 @@ from backglance.functions.aggregates import VALUES
 from backglance.operators import pairs, skew
 from backglance.operators.latest import latest_values
 from backglance.operators.long_features import category_counts
-from backglance.operators.skew import BAND_ROWS, BROADCAST_ROWS, MAX_ROWS, heavy_entities
+from backglance.operators.skew import BROADCAST_ROWS, MAX_ROWS, heavy_entities
 from backglance.operators.spectrum import window_amplitudes
 from backglance.operators.window_gaps import slice_gaps
 from backglance.operators.window_scan import WindowScan
@@ -70,8 +70,8 @@ def test_facts_count_only_once_they_are_known(points, facts):
 @pytest.mark.usefixtures("all_heavy")
 @pytest.mark.parametrize(
     ("chosen", "limits"),
-    [(POINTS[3::7], {}), (POINTS[::5], {}), (POINTS[3::7], {BROADCAST_ROWS: 0}), (POINTS, {BAND_ROWS: 30})],
-    ids=["sparse", "midnights", "too_many_to_broadcast", "copied_lanes"],
+    [(POINTS[3::7], {}), (POINTS[::5], {}), (POINTS[3::7], {BROADCAST_ROWS: 0}), (POINTS, {})],
+    ids=["sparse", "midnights", "too_many_to_broadcast", "dense"],
 )
 def test_heavy_entities_however_their_labels_lie(spark, facts, configure, chosen, limits):
     for name, value in limits.items():
