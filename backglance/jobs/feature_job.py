@@ -1,7 +1,7 @@
 """The feature job: facts and labels in, a point-in-time feature matrix out as Parquet."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def run_feature_job(spark: SparkSession, settings: JobSettings) -> JobResult:
     is_needed = F.col("attribute").isin(plan.attributes) | F.isnull("entity") | F.isnull("fact_time")
     with cached(typed.where(is_needed)) as facts:
         faults = count_faults(facts, labels)
-        log.info("unusable input rows: %s", faults)
+        log.log(logging.WARNING if any(astuple(faults)) else logging.INFO, "unusable input rows: %s", faults)
         named = labels.dropna(subset="entity")
         return JobResult(write_matrix(named, facts, plan, settings.output_path, settings.null_replacement), faults)
 

@@ -15,6 +15,7 @@ from backglance.models.inputs import logistic, weighted_sum, with_vector
 from backglance.models.moments import Moments
 from backglance.plans.features import FeaturePlan
 from backglance.sources.location import Location
+from backglance.sources.storage import write_json
 
 # Training makes dozens of quick passes; smaller partitions would spend them on scheduling.
 TRAINING_ROWS_PER_TASK = 250_000
@@ -38,8 +39,8 @@ class LinearModel:
         return _INVERSE_LINKS[self.link](weighted_sum(inputs, list(self.weights.values()), self.intercept))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model and its feature settings as a new JSON file."""
-        Location(spark, path).write_text(json.dumps(vars(self) | {"plan": self.plan.to_records()}, indent=1))
+        """Write the model and its feature settings as a JSON file."""
+        write_json(spark, vars(self) | {"plan": self.plan.to_records()}, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, catalog: Catalog = BUILT_IN) -> "LinearModel":

@@ -1,7 +1,5 @@
 """The feature job, in each of the ways it can be set up."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,7 @@ from backglance.plans.features import FeaturePlan
 from backglance.sources.delimited import write_delimited
 from backglance.sources.inputs import prepare_facts, prepare_labels
 from backglance.sources.lines import write_lines
-from backglance.sources.location import Location
-from backglance.sources.storage import run_folder, write_table
+from backglance.sources.storage import run_folder, write_json, write_table
 from backglance.sources.warehouse import Warehouse
 
 LEGACY_PLAN = FeaturePlan.grid("funds:int", "count,min,max,sum,stddev", [2])
@@ -126,9 +123,7 @@ def _write_config(tables: Warehouse, features: str, aggregates: str, windows: st
         "force-categorical": "null",
         "null-replacement": "",
     }
-    config = Location(tables.spark, f"{folder}/job.json")
-    config.write_text(json.dumps(settings, indent=1))
-    return config.url
+    return write_json(tables.spark, settings, f"{folder}/job.json").url
 
 
 def _as_options(settings: dict[str, str]) -> list[str]:

@@ -4,10 +4,11 @@ Nothing here deletes data. An output that is replaced is kept beside the new one
 its owner wants to be able to go back to it.
 """
 
+import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -59,6 +60,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for several actions. Their lineage stays, so a lost executor's share is recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:
@@ -94,8 +98,19 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_json(spark: SparkSession, content: Mapping, path: str) -> Location:
+    """Write a small document, such as a model, in place of an earlier one. Readers never see half of it."""
+    target = Location(spark, path)
+    if target.names() not in ([], [target.name]):
+        raise FileExistsError(f"{path} is a folder")
+    staged = target.sibling(f"_staging/{unique_name()}")
+    staged.write_text(json.dumps(content, indent=1))
+    put_in_place(staged, target)
+    return target
+
+
 def put_in_place(staged: Location, target: Location) -> None:
-    """Move a finished folder to its path. What was there is kept under ``_replaced``."""
+    """Move a finished file or folder to its path. What was there is kept under ``_replaced``."""
     if target.exists():
         kept = target.sibling(f"_replaced/{target.name}/{unique_name()}")
         target.move_to(kept)

@@ -1,5 +1,6 @@
 """Models on a made-up population whose outcome depends on ``risk`` and not on ``noise``."""
 
+import json
 from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
@@ -79,7 +80,7 @@ def test_one_outcome_alone_trains_nothing(people, tmp_path):
 
 
 def test_later_points_are_scored_well_without_their_outcomes(people, tmp_path):
-    scores = score_later_points(people.outcomes, people.facts, PLAN, CUTOFF, f"{tmp_path}/first")
+    scores = score_later_points(people.outcomes, people.facts, PLAN, CUTOFF, str(tmp_path))
     by_entity = {entity: score for entity, _, score in rows_of(scores.rows)}
     assert 0 < by_entity.pop("nothing") < 1
     measured = area_under_roc([by_entity[str(i)] for i in range(600, SIZE)], people.y[600:])
@@ -88,8 +89,10 @@ def test_later_points_are_scored_well_without_their_outcomes(people, tmp_path):
 
     flip = f"if(label_time >= '{CUTOFF}', 1 - outcome, outcome) as outcome"
     flipped = people.outcomes.selectExpr("entity", "label_time", flip)
-    again = score_later_points(flipped, people.facts, PLAN, CUTOFF, f"{tmp_path}/second")
-    assert_same_rows(rows_of(again.rows), rows_of(scores.rows))
+    first_rows = rows_of(scores.rows)
+    again = score_later_points(flipped, people.facts, PLAN, CUTOFF, str(tmp_path))
+    assert_same_rows(rows_of(again.rows), first_rows)
+    assert json.loads((tmp_path / "evaluation.json").read_text())["auc"] == pytest.approx(1 - measured, abs=1e-3)
 
 
 def test_losses_follow_the_ridge_solution(people, tmp_path):
