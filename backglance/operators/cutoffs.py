@@ -39,7 +39,7 @@ def features_at(cutoffs: Iterable[datetime], facts: DataFrame, plan: FeaturePlan
     schema = "stretch int, label_time timestamp_ntz, window_no int"
     uses = F.broadcast(small_table(facts.sparkSession, _uses(ends, cutoffs, layout.windows), schema))
     is_debut = F.isnull("source") & F.isnull("window_no")
-    pieces = cells.repartition("entity").join(uses, "stretch").where(layout.is_read() | is_debut)
+    pieces = cells.repartition("entity").join(uses, "stretch").where(layout.is_read(F.col("window_no")) | is_debut)
     summaries = merge(pieces, [*POINT, "window_no", "source"], layout.statistics)
     return layout.to_columns(layout.gather(summaries, POINT), POINT)
 

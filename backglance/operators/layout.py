@@ -35,19 +35,21 @@ class Layout:
         self.formulas = list(dict.fromkeys(column.formula for column in computed))
         needed = dict.fromkeys(statistic for formula in self.formulas for statistic in formula.statistics)
         self.statistics = {f"summary_{index}": statistic for index, statistic in enumerate(needed)}
+        self._slots = sorted(set(map(self._slot_of, computed)))
 
     @property
     def is_mergeable(self) -> bool:
         """True if the facts may be summarised in any parts, each without a look at the others."""
         return not any(map(needs_whole_series, self.statistics.values()))
 
-    def is_read(self) -> Column:
-        """True for the combinations of ``source`` and ``window_no`` that some column reads."""
-        return self._slot().isin(sorted({self._slot_of(column) for column in self.plan if column.formula}))
+    def is_read(self, window_no: Column) -> Column:
+        """True if some column reads the row's ``source`` over that window."""
+        return self._slot(window_no).isin(self._slots)
 
     def request(self, keep_points: bool) -> WindowRequest:
         """What to ask of the ``source_facts``."""
-        return WindowRequest(self.windows, self.statistics, ["source"], self.is_read(), keep_points)
+        only = self.is_read if len(self._slots) < len(self.sources) * len(self.windows) else None
+        return WindowRequest(self.windows, self.statistics, ["source"], only, keep_points)
 
     def source_facts(self, facts: DataFrame) -> DataFrame:
         """The facts that some column reads, with their ``source`` and with tombstones blanked out."""
@@ -70,7 +72,7 @@ class Layout:
             f"formula_{number}": formula.compute(*(summary[statistic] for statistic in formula.statistics))
             for number, formula in enumerate(self.formulas)
         }
-        slot = self._slot()
+        slot = self._slot(F.col("window_no"))
         entry = F.when(slot.isNotNull(), F.struct(slot, record(**results)))
         gathered = F.map_from_entries(F.collect_list("_entry")).alias("_results")
         return summaries.withColumn("_entry", entry).groupBy(*map(quoted, keys)).agg(gathered, *further)
@@ -87,8 +89,8 @@ class Layout:
         result = F.expr(f"_results[{self._slot_of(column)}].formula_{self.formulas.index(formula)}")
         return result if formula.empty is None else F.coalesce(result, F.lit(formula.empty))
 
-    def _slot(self) -> Column:
-        return F.col("source") * len(self.windows) + F.col("window_no")
+    def _slot(self, window_no: Column) -> Column:
+        return F.col("source") * len(self.windows) + window_no
 
     def _slot_of(self, column: FeatureColumn) -> int:
         return self.sources.index(_source(column)) * len(self.windows) + self.windows.index(column.window)

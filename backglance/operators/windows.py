@@ -8,14 +8,16 @@ Most entities are small. They are shuffled once, by entity, and joined to their
 labels would swamp a task are found beforehand and answered by ``window_scan``, which forms no pairs.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import CHANGES, needs_whole_series
-from backglance.functions.columns import are_present, computed_once
+from backglance.functions.columns import aliased, are_present, computed_once
 from backglance.functions.statistics import Gaps, Statistic
 from backglance.functions.times import epoch_micros
 from backglance.operators.flips import mark_changes, mark_changes_by_day
@@ -32,14 +34,14 @@ from backglance.sources.inputs import POINT
 class WindowRequest:
     """Which statistics are wanted, by name, for which windows and each value of the fact columns ``by``.
 
-    ``only`` is a condition on ``window_no`` and ``by`` that leaves out combinations nobody reads. With
+    ``only`` gives, for a window's number, a condition on ``by`` that leaves out combinations nobody reads. With
     ``keep_points`` every point is present in the result, if need be in rows whose ``by`` columns are null.
     """
 
     windows: Sequence[Lookback]
     statistics: Mapping[str, Statistic]
     by: Sequence[str] = ()
-    only: Column | None = None
+    only: Callable[[Column], Column] | None = None
     keep_points: bool = False
 
     @property
@@ -94,24 +96,28 @@ def timed_points(points: DataFrame) -> DataFrame:
 def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
     """Join each distinct point's windows to the facts inside them. Meant for light entities.
 
-    The result stays partitioned by entity, so grouping it by point needs no further shuffle.
+    Each fact is compared with a point once, and only then dealt to the windows that hold it. The result stays
+    partitioned by entity, so grouping it by point needs no further shuffle.
     """
     starts = F.array(*(window.start("label_time") for window in request.windows))
-    bounds = (
-        timed_points(points)
-        .repartition("entity")
-        .distinct()
-        .select("*", epoch_micros("label_time").alias("near"))
-        .select("*", F.posexplode(starts).alias("window_no", "window_start"))
-    )
-    label_time, fact_time = F.col("label_time"), F.col("fact_time")
-    counts = [F.col("entity") == F.col("fact_entity"), fact_time < label_time, fact_time > F.col("window_start")]
+    bounds = {"starts": starts, "earliest_start": F.array_min(starts), "near": epoch_micros("label_time")}
+    points = timed_points(points).repartition("entity").distinct().select("*", *aliased(bounds))
+    facts = computed_once(facts, "fact_time").withColumnRenamed("entity", "fact_entity")
+
+    label_time, fact_time, window_no = map(F.col, ("label_time", "fact_time", "window_no"))
+    counts = [F.col("entity") == F.col("fact_entity"), fact_time < label_time, fact_time > F.col("earliest_start")]
+    is_inside = fact_time > F.col("window_start")
     if "known_at" in facts.columns:
         counts.append(F.col("known_at") < label_time)
     if request.only is not None:
-        counts.append(request.only)
-    facts = computed_once(facts, "fact_time").withColumnRenamed("entity", "fact_entity")
-    return bounds.join(facts.hint("merge"), counts, "left" if request.keep_points else "inner")
+        each = ((fact_time > F.get("starts", no)) & request.only(F.lit(no)) for no in range(len(request.windows)))
+        counts.append(reduce(operator.or_, each))
+        is_inside &= request.only(window_no)
+    return (
+        points.join(facts.hint("merge"), counts, "left" if request.keep_points else "inner")
+        .select("*", F.posexplode("starts").alias("window_no", "window_start"))
+        .where(is_inside | (fact_time.isNull() & (window_no == 0)))
+    )
 
 
 def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
@@ -123,7 +129,11 @@ def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest
 
 
 def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
-    points = timed_points(points).distinct()
+    """Points, series and cells are each used twice, and read once as long as both uses have the same plan.
+
+    Their ``entity`` is shielded, because Spark would otherwise copy its filters across the joins of one use only.
+    """
+    points = timed_points(computed_once(points, "entity")).distinct()
     ranked = {name: statistic for name, statistic in request.statistics.items() if isinstance(statistic, Gaps)}
     mergeable = {name: statistic for name, statistic in request.statistics.items() if name not in ranked}
     if "known_at" in facts.columns:
@@ -131,9 +141,10 @@ def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest
     else:
         marked = mark_changes_by_day(facts, request.series) if request.counts_flips else facts
         scan = WindowScan(request.windows, mergeable, request.series)
-        pieces = scan.pieces(points, facts.select(*request.series).distinct(), scan.cells(points, marked))
+        all_series = computed_once(facts.select(*request.series).distinct(), "entity")
+        pieces = scan.pieces(points, all_series, scan.cells(points, marked))
     if request.only is not None:
-        pieces = pieces.where(request.only)
+        pieces = pieces.where(request.only(F.col("window_no")))
     if request.keep_points:
         pieces = pieces.unionByName(points, allowMissingColumns=True)
 

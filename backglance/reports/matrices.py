@@ -1,43 +1,46 @@
 """Reports on the columns of a built matrix."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import STANDARD
-from backglance.functions.columns import one_row_each, record
+from backglance.functions.columns import one_row_each, quoted, record
 from backglance.functions.times import month_text
 from backglance.operators.matrix import as_array, point_features, to_long
 from backglance.plans.features import Feature, FeatureColumn, FeaturePlan
 from backglance.plans.lookback import Lookback
 from backglance.sources.storage import small_table
 
-# Spark reads in vectors and compiles a stage as a whole only up to a hundred columns.
-COLUMNS_PER_SCAN = 90
+_PARTIAL_RESULTS = "count", "min", "max", "sum"
 
 
-def profile_columns(stored: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per named numeric column of a stored matrix, the number of filled cells and their least, greatest and mean value.
+def profile_columns(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per named numeric column, the number of filled cells and their least, greatest and mean value.
 
-    Cells are turned into rows first: four aggregates over many rows run far faster than thousands over few. Each
-    group of columns has a scan of its own, so Parquet still delivers every column once.
+    Spark compiles no aggregation over a thousand columns, so each batch of rows is reduced column by column in Arrow,
+    and Spark merges the partial results.
     """
 
-    def cells_from(first: int) -> DataFrame:
-        group = stored.select(F.posexplode(as_array(names[first : first + COLUMNS_PER_SCAN])).alias("place", "cell"))
-        return group.where(F.isnotnull("cell")).select((F.col("place") + first).alias("column_no"), "cell")
-
-    cells = reduce(DataFrame.union, map(cells_from, range(0, len(names), COLUMNS_PER_SCAN)))
-    measured = cells.groupBy("column_no").agg(
-        F.count("*").alias("n_filled"),
-        F.min("cell").alias("cell_min"),
-        F.max("cell").alias("cell_max"),
-        F.avg("cell").alias("cell_mean"),
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.cast(pa.float64(), safe=False) for column in batch.columns]
+            partial = {name: [pc.call_function(name, [cells]) for cells in columns] for name in _PARTIAL_RESULTS}
+            yield pa.record_batch({"column_no": range(len(columns)), **partial})
+
+    schema = "column_no bigint, count bigint, min double, max double, sum double"
+    partials = matrix.select(*map(quoted, names)).mapInArrow(reduce_batches, schema)
+    measured = partials.groupBy("column_no").agg(
+        F.sum("count").alias("n_filled"),
+        F.min("min").alias("cell_min"),
+        F.max("max").alias("cell_max"),
+        F.try_divide(F.sum("sum"), F.sum("count")).alias("cell_mean"),
     )
-    listed = small_table(stored.sparkSession, enumerate(names), "column_no int, column_name string")
+    listed = small_table(matrix.sparkSession, enumerate(names), "column_no int, column_name string")
     return listed.join(measured, "column_no", "left").drop("column_no").fillna({"n_filled": 0})
 
 

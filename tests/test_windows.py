@@ -95,7 +95,7 @@ def test_daily_labels_reduce_a_heavy_entity_to_a_few_cells_a_day(spark):
         "'house' as entity", "'1' as value", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id)) as fact_time"
     )
     points = small_table(spark, [("house", datetime(2024, 1, day)) for day in range(1, 11)], POINT_SCHEMA)
-    assert WindowScan([Months(1)], {"n": VALUES}, ["entity"], 1).cells(points, facts).count() == 3 * 10
+    assert WindowScan([Months(1)], {"n": VALUES}, ["entity"]).cells(points, facts).count() == 3 * 10
 
 
 @pytest.mark.parametrize("aggregates", [set(BUILT_IN) - {"num_flips", "slope"}, {"num_flips"}])
