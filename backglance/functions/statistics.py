@@ -170,7 +170,7 @@ class Shape(Spread):
 class Trend(PowerSums):
     """What the least-squares line of a number (y) on its fact's time in microseconds (x) needs.
 
-    Spark's running covariance rounds at the size of its inputs. Times are therefore counted from a nearby one, and
+    Spark's running covariance loses digits on large inputs. Times are therefore counted from a nearby one, and
     numbers are cut into their rough level, which seldom moves, and a small rest.
     """
 

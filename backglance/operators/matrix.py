@@ -38,7 +38,11 @@ def feature_matrix(
 
 
 def point_features(points: DataFrame, facts: DataFrame, plan: FeaturePlan) -> DataFrame:
-    """Every distinct row of ``points`` that has an entity and a time, followed by the plan's features."""
+    """Every distinct row of ``points`` that has an entity and a time, followed by the plan's features.
+
+    This saves the last join of ``feature_matrix``. Further columns of the points travel through the window join
+    instead, so keep them few, and do not name them like a column of the facts.
+    """
     layout = Layout(plan)
     if not layout.sources:
         return layout.to_columns(points.dropna(subset=POINT).distinct(), points.columns)
