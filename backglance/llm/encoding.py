@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, which is asked about each word only once."""
 
 import json
+import os
 import re
 from functools import lru_cache
 
@@ -12,7 +13,7 @@ from backglance.llm.words import SPACE, Ragged, hash_bytes, ranges, running_sums
 
 _SLOT_BITS = 22
 _REMEMBERED_IDS = 8_000_000
-_PIECES_PER_CALL = 500
+_PIECES_PER_STRING = 500
 
 
 @lru_cache(maxsize=1)
@@ -25,6 +26,8 @@ class Encoder:
     """Encodes whole texts, without added special tokens, padding or truncation. Null is empty."""
 
     def __init__(self, definition: str):
+        # A task has one core, and Spark keeps the others busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -60,7 +63,7 @@ class WordEncoder(Encoder):
         unknown = np.flatnonzero(pieces["key"] != keys)
         _, firsts, which = np.unique(keys[unknown], return_index=True, return_inverse=True)
         new = unknown[firsts]
-        bounds = self._remember(text.values.tobytes(), cuts[new], cuts[new + 1])
+        bounds = self._remember(text.values, cuts[new], cuts[new + 1] - cuts[new])
         entries = np.rec.fromarrays([keys[new], bounds[:-1], np.diff(bounds)], self._slots.dtype)
         self._slots[slots[new]], pieces[unknown] = entries, entries[which]
 
@@ -73,34 +76,39 @@ class WordEncoder(Encoder):
             self._slots[:] = 0
             self._ids, self._used = np.empty(max(ids, _REMEMBERED_IDS), np.int32), 0
 
-    def _remember(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Encode pieces and return the bounds of their ids in the memory, which follow from the tokens' sizes."""
-        pieces = [data[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
-        first = self._used
-        for done in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[done : done + _PIECES_PER_CALL]
-            ids = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-            self._ids[self._used : self._used + len(ids)] = ids
-            self._used += len(ids)
+    def _remember(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Encode pieces and return the bounds of their ids in the memory, which follow from the tokens' sizes.
+
+        A piece that opens a word may follow any other, so the library gets long strings instead of single words.
+        """
+        pieces, first = Ragged(data[ranges(starts, sizes)], running_sums(sizes)), self._used
+        follows = (sizes > 1) & _opens_word(data[starts], data.take(starts + 1, mode="clip"))
+        follows[::_PIECES_PER_STRING] = False
+        strings = Ragged(pieces.values, pieces.bounds[np.append(~follows, True)])
+        for string in strings:
+            (encoded,) = self.tokenizer.encode_batch_fast([string.tobytes().decode()], add_special_tokens=False)
+            self._ids[self._used : self._used + len(encoded)] = encoded.ids
+            self._used += len(encoded)
         token_bounds = running_sums(self._token_bytes[self._ids[first : self._used]])
-        return first + np.searchsorted(token_bounds, running_sums(ends - starts))
+        return first + np.searchsorted(token_bounds, pieces.bounds)
 
 
 def _cuts(text: Ragged) -> np.ndarray:
-    """Where no token crosses: at a text's ends, before the space or line feed that precedes a word, and between an
-    ASCII letter and a comma or full stop.
-    """
-    before, here, after = text.values[:-2], text.values[1:-1], text.values[2:]
-    # Outside ASCII, white space starts with one of the bytes C2, E1, E2 and E3.
-    word_follows = (after > SPACE) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
-    letter_precedes = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    """Where no token crosses: at a text's ends, where a word opens, and between an ASCII letter and ``,`` or ``.``."""
+    before, here, after = text.values[:-2] | 0x20, text.values[1:-1], text.values[2:]
+    ends_word = ((here == ord(",")) | (here == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut = np.zeros(len(text.values) + 1, bool)
-    is_cut[1:-2] = ((here == SPACE) | (here == ord("\n"))) & word_follows
-    is_cut[1:-2] |= ((here == ord(",")) | (here == ord("."))) & letter_precedes
+    is_cut[1:-2] = _opens_word(here, after) | ends_word
     is_cut[text.bounds] = True
     return np.flatnonzero(is_cut)
 
 
+def _opens_word(here: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A space or line feed that no white space follows. Outside ASCII, that starts with byte C2, E1, E2 or E3."""
+    is_solid = (after > SPACE) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    return ((here == SPACE) | (here == ord("\n"))) & is_solid
+
+
 def _encodes_word_by_word(definition: dict) -> bool:
     """Whether the tokenizer is plain byte-level BPE, with no added token that a cut could split."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]

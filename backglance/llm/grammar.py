@@ -10,7 +10,7 @@ from backglance.llm.words import ODD, running_sums
 # A rule and its length take the room of four symbols, so it must be used more often than that.
 MIN_USES = 5
 # Rounds end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.01
+MIN_GAIN = 0.02
 
 _SLOT_BITS = 19
 
@@ -35,9 +35,9 @@ class Grammar:
         """
         present = np.bincount(ids) > 0
         alphabet = np.flatnonzero(present)
-        sequence = (present.cumsum() - 1).astype(np.uint32)[ids]
-        most_symbols = 1 << 16 if len(alphabet) <= 3 << 14 else 1 << 32
-        rules, lengths = np.empty((0, 2), np.uint32), np.ones(len(alphabet), np.int64)
+        symbol = np.uint16 if len(alphabet) <= 3 << 14 else np.uint32
+        sequence, most_symbols = (present.cumsum() - 1).astype(symbol).take(ids), np.iinfo(symbol).max + 1
+        rules, lengths = np.empty((0, 2), symbol), np.ones(len(alphabet), np.int64)
         while len(sequence) > MIN_USES and len(lengths) < most_symbols:
             new_rules, places, numbers = _frequent_pairs(sequence, most_symbols - len(lengths))
             sequence[places] = len(lengths) + numbers
@@ -91,12 +91,13 @@ def _symbol_type(symbols: int) -> str:
 
 def _frequent_pairs(sequence: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Up to ``most`` pairs worth a rule, the places where they apply without overlap, and the pair at each place."""
-    pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]
+    bits = 8 * sequence.itemsize
+    pairs = sequence[:-1].astype(f"uint{2 * bits}") << bits | sequence[1:]
     ordered = np.sort(pairs)
     edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
     counts = np.diff(edges)
     frequent = np.flatnonzero(counts >= MIN_USES)
-    by_rank = np.append(np.uint64(0), ordered[edges[frequent[np.argsort(counts[frequent], kind="stable")]]])
+    by_rank = np.insert(ordered[edges[frequent[np.argsort(counts[frequent], kind="stable")]]], 0, 0)
 
     # Rank 0 is no pair. Of pairs that share a slot, the less frequent waits for a later round.
     slots = np.zeros(1 << _SLOT_BITS, np.int32)
@@ -113,12 +114,13 @@ def _frequent_pairs(sequence: np.ndarray, most: int) -> tuple[np.ndarray, np.nda
     numbering[worthwhile] = np.arange(len(worthwhile))
     numbers = numbering[winners]
     applied = np.flatnonzero(numbers >= 0)
-    rules = np.column_stack([by_rank[worthwhile] >> 32, by_rank[worthwhile]]).astype(np.uint32)
+    rules = np.column_stack([by_rank[worthwhile] >> bits, by_rank[worthwhile]]).astype(sequence.dtype)
     return rules, places[applied], numbers[applied]
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * ODD >> 64 - _SLOT_BITS).view(np.int64)
+    bits = 8 * pairs.itemsize
+    return (pairs * (ODD >> 64 - bits) >> bits - _SLOT_BITS).astype(np.intp)
 
 
 def _overlapping_repeats(pairs: np.ndarray) -> np.ndarray:
