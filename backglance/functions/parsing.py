@@ -4,6 +4,8 @@ Spark's own casts are more lenient than a fact feed may be (``12d``, ``NaN`` and
 reader checks the spelling first.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ INTEGER_PATTERN = r" *+[+-]?+[0-9]++ *+"
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = DATE_PATTERN + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# Opens a field that quoting cannot express. It would otherwise make its line badly quoted.
+ENCODED_FIELD = '""%'
+
 
 def is_spelled(text: Column, pattern: str) -> Column:
     """True where the whole text matches the regular expression."""
@@ -52,15 +57,22 @@ def as_midnight(text: Column) -> Column:
     return F.when(is_spelled(text, DATE_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def split_fields(line: Column, delimiter: str) -> Column:
+def split_fields(line: Column, delimiter: str, decode: bool = False) -> Column:
     """A line's fields as an array, or null if the line is badly quoted.
 
     A field that starts with a double quote runs to the next one, which must end the field; it may hold delimiters
-    and loses both quotes. Other quotes and all backslashes are plain text, and nothing is trimmed.
+    and loses both quotes. Other quotes and all backslashes are plain text, and nothing is trimmed. With ``decode``,
+    a field may also be ``ENCODED_FIELD`` followed by its URL encoding.
     """
-    mark = rf"\x{{{ord(delimiter):x}}}"
-    field = rf'(?:"[^"]*+"|(?!")[^{mark}]*+)'
-    content_and_mark = rf'"?+((?<=")[^"]*+|[^{mark}]*+)"?{mark}'
+
+    def content(field: Column) -> Column:
+        decoded = F.try_url_decode(F.substr(field, F.lit(len(ENCODED_FIELD) + 1)))
+        unquoted = F.when(field.startswith('"'), F.btrim(field, F.lit('"'))).otherwise(field)
+        return F.when(field.startswith(ENCODED_FIELD), decoded).otherwise(unquoted)
+
+    mark = re.escape(delimiter)
+    encoded = rf"{ENCODED_FIELD}[\w.*+%-]++|" if decode else ""
+    field = rf'({encoded}"[^"]*+"|(?!")[^{mark}]*+)'
     is_well_quoted = is_spelled(line, f"{field}(?:{mark}{field})*+")
-    unquoted = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(content_and_mark), 1)
-    return F.when(~line.contains('"'), F.split(line, mark)).when(is_well_quoted, unquoted)
+    written = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field + mark), 1)
+    return F.when(~line.contains('"'), F.split(line, mark)).when(is_well_quoted, F.transform(written, content))

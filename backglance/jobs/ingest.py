@@ -3,10 +3,11 @@
 Every line ends up either in the result or in a quarantine table with its ``reason``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backglance.sources.batches import BatchTable
+from backglance.sources.delimited import quoted_if_needed
 from backglance.sources.lines import OK, check_fact_lines, check_label_lines, is_ok, write_lines
 from backglance.sources.storage import cached, write_table
 
@@ -48,7 +49,7 @@ def convert_archive(lines: DataFrame, folder: str) -> DataFrame:
         *LINE,
         "line",
         F.when(is_ok() & is_unquotable, "unquotable").otherwise(F.col("verdict")).alias("verdict"),
-        F.array_join(F.transform(fields, _quoted_if_needed), "|").alias("converted"),
+        F.array_join(F.transform(fields, quoted_if_needed), "|").alias("converted"),
     )
     with cached(converted):
         write_lines(converted.where(is_ok()), "converted", f"{folder}/converted")
@@ -56,10 +57,6 @@ def convert_archive(lines: DataFrame, folder: str) -> DataFrame:
         return write_table(converted.where(is_ok()).select(*LINE, "converted"), f"{folder}/origins")
 
 
-def _quoted_if_needed(field: Column) -> Column:
-    return F.when(field.contains("|"), F.concat(F.lit('"'), field, F.lit('"'))).otherwise(field)
-
-
 def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~is_ok()).select(*LINE, "line", F.col("verdict").alias("reason"))
 

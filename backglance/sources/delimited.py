@@ -1,32 +1,66 @@
-"""Fact and label files in Spark's CSV dialect, with pipes between the fields."""
+"""Fact and label files: one record per line, split into fields by ``functions.parsing.split_fields``.
+
+That layout cannot hold a field with a line break, a leading double quote, or both a pipe and a double quote. Such a
+field is written as ``""%`` followed by its URL encoding. No well-quoted line has a field that starts like this, so
+any text survives, files stay splittable, and files from elsewhere mean what they say.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backglance.functions.columns import as_column
+from backglance.functions.columns import as_column, computed_once
+from backglance.functions.parsing import ENCODED_FIELD, as_text, split_fields
 
 DELIMITER = "|"
-FACT_FIELDS = "entity string, attribute string, value string, rawtime string"
+FACT_FIELDS = ("entity", "attribute", "value", "rawtime")
 
 
 def read_fact_files(spark: SparkSession, path: str, delimiter: str = DELIMITER, header: bool = False) -> DataFrame:
-    """Four text columns. A header that ``header`` does not announce has no valid time, so it is never a fact."""
-    return spark.read.csv(path, schema=FACT_FIELDS, sep=delimiter, header=header)
+    """Four text columns, all null for a badly quoted line.
+
+    A header that ``header`` does not announce has no valid time, so it is never a fact.
+    """
+    records, _ = _read_records(spark, path, delimiter, header)
+    return _as_columns(records, FACT_FIELDS)
 
 
-def read_label_files(spark: SparkSession, path: str, delimiter: str = DELIMITER, header: bool = False) -> DataFrame:
-    """Text columns, as many as the first line has but at least two; without a header they are ``_c0``, ``_c1``..."""
-    labels = spark.read.csv(path, sep=delimiter, header=header)
-    if len(labels.columns) >= 2:
-        return labels
-    return spark.read.csv(path, schema="_c0 string, _c1 string", sep=delimiter, header=header)
+def read_label_files(
+    spark: SparkSession, path: str, delimiter: str = DELIMITER, header: bool = False, least_fields: int = 2
+) -> DataFrame:
+    """Text columns, as many as the widest line has and at least ``least_fields``; by default ``_c0``, ``_c1``..."""
+    records, names = _read_records(spark, path, delimiter, header)
+    width = max(records.agg(F.max(F.array_size("fields"))).first()[0] or 0, len(names), least_fields, 2)
+    named = dict(enumerate(names))
+    return _as_columns(records, [named.get(place) or f"_c{place}" for place in range(width)])
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:
-    """Write text columns as headerless files. A record is one line, so line breaks become ``\\n`` and ``\\r``."""
+    """Write text columns as headerless pipe-delimited files in a new folder."""
+    rows.select(F.concat_ws(DELIMITER, *(_as_field(as_column(name)) for name in rows.columns))).write.text(path)
+
+
+def quoted_if_needed(text: Column) -> Column:
+    return F.when(text.contains(DELIMITER), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
+
+
+def _as_field(text: Column) -> Column:
+    # Readers drop a byte order mark at the start of a file.
+    starts_badly = text.startswith('"') | text.startswith("﻿")
+    is_unquotable = text.contains("\n") | text.contains("\r") | (text.contains(DELIMITER) & text.contains('"'))
+    encoded = F.concat(F.lit(ENCODED_FIELD), F.url_encode(text))
+    return F.when(text.isNull(), "").when(starts_badly | is_unquotable, encoded).otherwise(quoted_if_needed(text))
+
+
+def _read_records(spark: SparkSession, path: str, delimiter: str, header: bool) -> tuple[DataFrame, list[str]]:
+    """The ``fields`` of the non-empty lines, and the header's. With ``header``, lines like the first are left out."""
+    lines = spark.read.text(path).where(F.col("value") != "")
+    records = lines.select("value", split_fields(F.col("value"), delimiter, decode=True).alias("fields"))
+    first = records.first() if header else None
+    return (records, []) if first is None else (records.where(F.col("value") != first.value), first.fields or [])
 
-    def one_line(text: Column) -> Column:
-        return F.replace(F.replace(text, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
 
-    lines = rows.withColumns({name: one_line(as_column(name)) for name in rows.columns})
-    lines.write.csv(path, sep=DELIMITER, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+def _as_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    split = computed_once(records.select("fields"), "fields")
+    return split.select(*(as_text(F.get("fields", place)).alias(name) for place, name in enumerate(names)))

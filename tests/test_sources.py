@@ -19,9 +19,19 @@ TIME = "2024-01-01 00:00:00"
 
 def test_delimited_files_keep_awkward_text(spark, tmp_path):
     values = [None, " padded ", "a|b", '"quoted"', 'a|"b"', "back\\slash", "ends\\", 'a|\\"', "#", "é😀"]
-    rows = [(value or "e", "memo", value, TIME) for value in values]
-    write_delimited(small_table(spark, [*rows, ("e", "memo", "two\nlines", TIME)], RAW_FACTS), f"{tmp_path}/facts")
-    assert_same_rows(rows_of(read_fact_files(spark, f"{tmp_path}/facts")), [*rows, ("e", "memo", "two\\nlines", TIME)])
+    values += ["two\nlines", "two\\nlines", "\r", "a|b\\", "a|b\\\\c", '"', '""', '""%41', "%41+\n", "\x00"]
+    rows = [("﻿e", None, None, None), *((value or "e", "memo", value, TIME) for value in values), (None,) * 4]
+    write_delimited(small_table(spark, rows, RAW_FACTS), f"{tmp_path}/facts")
+    assert_same_rows(rows_of(read_fact_files(spark, f"{tmp_path}/facts")), rows)
+    assert_same_rows(rows_of(read_label_files(spark, f"{tmp_path}/facts")), rows)
+    assert spark.read.text(f"{tmp_path}/facts").count() == len(rows)
+
+
+def test_the_widest_label_line_decides_the_columns(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text(f'1|{TIME}\n\n2|{TIME}|1|99.5\n"3|{TIME}\n')
+    expected = [("1", TIME, None, None), ("2", TIME, "1", "99.5"), (None,) * 4]
+    assert_same_rows(rows_of(read_label_files(spark, f"{tmp_path}/labels.csv")), expected)
+    assert len(read_label_files(spark, f"{tmp_path}/labels.csv", least_fields=6).columns) == 6
 
 
 def test_headers_and_other_delimiters_are_options(spark, tmp_path):
