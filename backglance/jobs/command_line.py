@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from backglance.jobs.feature_job import JobResult, run_feature_job
 from backglance.plans.features import PlanError
-from backglance.plans.settings import SETTINGS, JobSettings
+from backglance.plans.settings import OPTIONAL_SETTINGS, SETTINGS, JobSettings
 from backglance.session import get_session, log_progress
 from backglance.sources.location import Location
 
@@ -25,6 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     for key, short, meaning in SETTINGS:
         parser.add_argument(f"-{short}", f"--{key}", dest=key, metavar="TEXT", help=meaning)
+    for key, meaning in OPTIONAL_SETTINGS.items():
+        parser.add_argument(f"--{key}", dest=key, metavar="TEXT", help=meaning)
     return parser
 
 
@@ -32,8 +35,9 @@ def read_settings(arguments: Sequence[str] | None, spark: SparkSession | None =
     """Exits with a usage message, before anything is written, unless the arguments describe a valid job."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
+    config_path, read_file = options.pop("config_path"), partial(_file_text, spark)
     try:
-        return JobSettings.resolve(_config_text(options.pop("config_path"), spark), options)
+        return JobSettings.resolve(read_file(config_path) if config_path else None, options, read_file=read_file)
     except (PlanError, OSError) as error:
         parser.error(str(error))
 
@@ -49,13 +53,11 @@ def main() -> None:
     run()
 
 
-def _config_text(path: str | None, spark: SparkSession | None) -> str | None:
+def _file_text(spark: SparkSession | None, path: str) -> str:
     """A plain path names a file on this machine; a URL names one on a shared file system."""
-    if not path:
-        return None
     if not urlparse(path).scheme:
         return Path(path).read_text(encoding="utf-8")
     location = Location(spark or get_session(), path)
     if not location.exists():
-        raise FileNotFoundError(f"no config file at {path}")
+        raise FileNotFoundError(f"no file at {path}")
     return location.read_text()

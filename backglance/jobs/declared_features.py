@@ -1,6 +1,7 @@
 """Builds the features that a feature dictionary declares."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,16 @@ log = logging.getLogger(__name__)
 
 
 def build_declared_features(declared: Declarations, points: DataFrame, facts: DataFrame, folder: str) -> DataFrame:
-    """Write and return ``<folder>/matrix``, which has one column per usable entry.
+    """Write and return ``<folder>/matrix``, which has one column per usable entry; see ``FeaturePlan.storable``.
 
     The other entries are logged and listed with their reason in ``<folder>/unusable_entries``.
     """
-    for name, reason in declared.unusable.items():
-        log.warning("dictionary entry %s is unusable: %s", name, reason)
+    log_unusable(declared.unusable)
     unusable = small_table(points.sparkSession, declared.unusable.items(), "entry string, reason string")
     write_table(unusable.coalesce(1), f"{folder}/unusable_entries")
-    return write_table(with_rawtime(point_features(points, facts, declared.plan)), f"{folder}/matrix")
+    return write_table(with_rawtime(point_features(points, facts, declared.plan.storable())), f"{folder}/matrix")
+
+
+def log_unusable(reasons: Mapping[str, str]) -> None:
+    for name, reason in reasons.items():
+        log.warning("dictionary entry %s is unusable: %s", name, reason)

@@ -6,6 +6,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backglance.jobs.declared_features import log_unusable
+from backglance.jobs.legacy import legacy_matrix
 from backglance.operators.matrix import feature_matrix, replace_nulls
 from backglance.plans.features import FeaturePlan
 from backglance.plans.settings import JobSettings
@@ -30,6 +32,7 @@ class InputFaults:
 @dataclass(frozen=True)
 class JobResult:
     matrix: DataFrame
+    plan: FeaturePlan
     faults: InputFaults
 
 
@@ -38,9 +41,11 @@ def write_matrix(
 ) -> DataFrame:
     """Build the matrix, write it in place of any earlier one, and return it as stored.
 
-    A run that stops early leaves the earlier matrix as it was, and can simply be started again.
+    A run that stops early leaves the earlier matrix as it was, and can simply be started again. Columns are named
+    as ``FeaturePlan.storable`` says.
     """
-    return write_table(replace_nulls(feature_matrix(labels, facts, plan), plan, null_replacement), path)
+    stored = plan.storable()
+    return write_table(replace_nulls(feature_matrix(labels, facts, stored), stored, null_replacement), path)
 
 
 def run_feature_job(spark: SparkSession, settings: JobSettings) -> JobResult:
@@ -49,14 +54,19 @@ def run_feature_job(spark: SparkSession, settings: JobSettings) -> JobResult:
     Text files cannot skip columns, so they are parsed once and the rows that the job or its report needs are cached.
     """
     plan = settings.plan
-    labels = type_labels(read_label_files(spark, settings.labels_path))
+    log_unusable(settings.unusable)
+    labels = type_labels(read_label_files(spark, settings.labels_path, least_fields=settings.label_fields))
     typed = prepare_facts(read_fact_files(spark, settings.facts_path))
     is_needed = F.col("attribute").isin(plan.attributes) | F.isnull("entity") | F.isnull("fact_time")
     with cached(typed.where(is_needed)) as facts:
         faults = count_faults(facts, labels)
         log.log(logging.WARNING if any(astuple(faults)) else logging.INFO, "unusable input rows: %s", faults)
         named = labels.dropna(subset="entity")
-        return JobResult(write_matrix(named, facts, plan, settings.output_path, settings.null_replacement), faults)
+        if settings.legacy:
+            matrix = write_table(legacy_matrix(named, facts, plan.storable()), settings.output_path)
+        else:
+            matrix = write_matrix(named, facts, plan, settings.output_path, settings.null_replacement)
+    return JobResult(matrix, plan, faults)
 
 
 def run_on_raw_files(

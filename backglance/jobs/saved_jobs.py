@@ -45,9 +45,10 @@ def run_saved_jobs(configs: DataFrame, labels: DataFrame, facts: DataFrame, fold
 
         @inheritable_thread_target(spark)
         def deliver(name: str, job: JobSettings) -> tuple:
-            sources = {column.name: shared_names[_definition(column)] for column in job.plan}
+            stored = job.plan.storable()
+            sources = {column.name: shared_names[_definition(column)] for column in stored}
             matrix = shared.select(*own_columns, *(F.col(old).alias(new) for new, old in sources.items()))
-            write_table(replace_nulls(matrix, job.plan, job.null_replacement), matrix_path(folder, name))
+            write_table(replace_nulls(matrix, stored, job.null_replacement), matrix_path(folder, name))
             return name, True, job.plan.names, counts.n_rows, sum(counts[old] for old in sources.values()), None
 
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
@@ -66,7 +67,7 @@ def _validate(configs: DataFrame) -> tuple[dict[str, JobSettings], dict[str, str
     jobs, reasons = {}, {}
     for name, config_json, cli_args in settings_rows(configs.select("job_name", "config_json", "cli_args")):
         try:
-            jobs[name] = JobSettings.resolve(config_json or None, saved_options(cli_args or []))
+            jobs[name] = JobSettings.resolve(config_json or None, saved_options(cli_args or []), basic_only=True)
         except PlanError as error:
             reasons[name] = str(error)
             log.warning("job %s is invalid: %s", name, error)

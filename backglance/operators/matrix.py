@@ -64,9 +64,18 @@ def replace_nulls(matrix: DataFrame, plan: FeaturePlan, replacement: str | None)
     return matrix.withColumns({name: filled(name) for name in plan.names})
 
 
-def to_long(matrix: DataFrame, keep: Sequence[Column | str], names: Sequence[str], kind: str = "double") -> DataFrame:
-    """One row per matrix row and named column: ``keep``, then ``feature`` and its ``result``, nulls included."""
-    cells = matrix.select(*keep, F.posexplode(as_array(names, kind)).alias("feature", "result"))
+def to_long(
+    matrix: DataFrame,
+    keep: Sequence[Column | str],
+    names: Sequence[str],
+    kind: str = "double",
+    stored_as: Sequence[str] = (),
+) -> DataFrame:
+    """One row per matrix row and named column: ``keep``, then ``feature`` and its ``result``, nulls included.
+
+    ``stored_as`` gives the columns' names in the matrix, where those differ from the names to show.
+    """
+    cells = matrix.select(*keep, F.posexplode(as_array(stored_as or names, kind)).alias("feature", "result"))
     return cells.withColumn("feature", F.get(F.lit(list(names)).cast("array<string>"), "feature"))
 
 

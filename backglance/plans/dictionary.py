@@ -10,9 +10,8 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from backglance.functions.aggregates import BUILT_IN
-from backglance.plans.features import Feature, FeatureColumn, FeaturePlan, Kind, PlanError
+from backglance.plans.features import Feature, FeatureColumn, FeaturePlan, Kind, PlanError, window_length
 from backglance.plans.lookback import Months
-from backglance.plans.settings import window_length
 
 # The aggregate that each word stands for, in a derived entry's expression and in a coded entry's name.
 EXPRESSIONS = {
@@ -85,6 +84,10 @@ class Dictionary:
     def coded_features(self) -> Declarations:
         return _declare((entry for entry in self.entries.values() if entry.is_coded), _coded_column)
 
+    def all_features(self) -> Declarations:
+        derived, coded = self.derived_features(), self.coded_features()
+        return Declarations(derived.plan + coded.plan, {**derived.unusable, **coded.unusable})
+
     def _derived_column(self, entry: Entry) -> FeatureColumn:
         source = self.entries.get(entry.fields["source"])
         if source is None or not source.is_base:

@@ -1,16 +1,20 @@
 """The list of columns that a feature matrix is to have."""
 
 import logging
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
+from itertools import count
 
 from backglance.functions.aggregates import BUILT_IN, Aggregate, Catalog, Formula
 from backglance.plans.lookback import Lookback, as_lookback
 
 log = logging.getLogger(__name__)
 
+LONGEST_WINDOW = 9999
+
 
 class PlanError(ValueError):
     """The settings do not describe a matrix that can be built."""
@@ -108,6 +112,20 @@ class FeaturePlan:
         unwanted = set(names)
         return FeaturePlan(tuple(column for column in self if column.name not in unwanted))
 
+    def storable(self) -> "FeaturePlan":
+        """The same columns under names that a table can hold.
+
+        Spark ignores case in column names, so one that differs from an earlier one only in case gets ``~2``, ``~3``...
+        """
+        given, taken, columns = set(map(_caseless, self.names)), set(), []
+        for column in self:
+            if _caseless(column.name) in taken:
+                numbered = (f"{column.name}~{number}" for number in count(2))
+                column = replace(column, name=next(name for name in numbered if _caseless(name) not in given | taken))
+            taken.add(_caseless(column.name))
+            columns.append(column)
+        return FeaturePlan(tuple(columns))
+
     def to_records(self) -> list[dict]:
         """The plan as plain data, to be saved with a model so that scoring computes what training saw."""
         return [
@@ -136,6 +154,13 @@ def split_list(items: str | Iterable[str]) -> list[str]:
     return [item for part in parts if (item := part.strip(" "))]
 
 
+def window_length(text: str) -> int:
+    digits = re.fullmatch(r"\+?0*([1-9][0-9]{0,3})", text)
+    if not digits:
+        raise PlanError(f"window {text!r} is no integer from 1 to {LONGEST_WINDOW}")
+    return int(digits[1])
+
+
 def parse_features(text: str) -> list[Feature]:
     """Read ``attribute:type,...``. Type ``string``, in any case, is categorical and every other type continuous.
 
@@ -150,6 +175,10 @@ def parse_features(text: str) -> list[Feature]:
     return list(features.values())
 
 
+def _caseless(name: str) -> str:
+    return name.upper().lower()
+
+
 def _known_aggregates(names: str | Iterable[str], catalog: Catalog) -> list[Aggregate]:
     wanted = dict.fromkeys(split_list(names))
     for name in wanted:

@@ -1,14 +1,15 @@
-"""The eight settings of the feature job, from a JSON file, from options, or from both."""
+"""The settings of the feature job, from a JSON file, from options, or from both."""
 
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from pathlib import Path
 
 from backglance.functions.aggregates import STANDARD
-from backglance.plans.features import FeaturePlan, PlanError, split_list
-
-LONGEST_WINDOW = 9999
+from backglance.plans.dictionary import Declarations, Dictionary
+from backglance.plans.features import FeaturePlan, PlanError, split_list, window_length
+from backglance.plans.lookback import Days, Months
 
 # Each setting's key in config files (also its long option), its short option and its meaning.
 SETTINGS = (
@@ -17,45 +18,71 @@ SETTINGS = (
     ("dynamic-features", "d", f"aggregates, out of {', '.join(STANDARD)}"),
     ("labels-path", "l", "pipe-delimited label files: entity, time and any further fields"),
     ("eavt-path", "e", "pipe-delimited fact files: entity, attribute, value, time"),
-    ("window", "w", "look-back lengths in months, such as '1,6,18'"),
+    ("window", "w", "look-back lengths in months or, followed by d, in days, such as '1,6,30d'"),
     ("null-replacement", "n", "what to write for a missing feature; 'null' to leave it missing"),
     ("output-path", "o", "folder for the Parquet matrix; an earlier matrix in it is replaced"),
 )
 KEYS = tuple(key for key, _, _ in SETTINGS)
 
+# Settings that a config file may leave out, with their meaning.
+OPTIONAL_SETTINGS = {
+    "legacy": "'true' to compute what models trained on text-ordered extremes and multiplied labels expect",
+    "dictionary-path": "feature dictionary whose entries replace the features, aggregates and windows",
+    "label-fields": "how many label fields to pass on at least, even if no line is that wide",
+}
+
+
+def _read_local(path: str) -> str:
+    return Path(path).read_text(encoding="utf-8")
+
 
 @dataclass(frozen=True)
 class JobSettings:
+    """``unusable`` gives the reason for each entry of the dictionary that declares no feature."""
+
     plan: FeaturePlan
     facts_path: str
     labels_path: str
     output_path: str
     null_replacement: str | None = None
+    legacy: bool = False
+    label_fields: int = 2
+    unusable: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def resolve(cls, config_text: str | None, options: Mapping[str, str | None]) -> "JobSettings":
-        """Validate a config file's text, if there is one, with the non-empty options laid over it."""
-        values = dict.fromkeys(KEYS, "") if config_text is None else _read_config(config_text)
+    def resolve(
+        cls,
+        config_text: str | None,
+        options: Mapping[str, str | None],
+        basic_only: bool = False,
+        read_file: Callable[[str], str] = _read_local,
+    ) -> "JobSettings":
+        """Validate a config file's text, if there is one, with the non-empty options laid over it.
+
+        ``basic_only`` ignores the optional settings and refuses windows in days. In legacy mode, forcing and null
+        replacement have no effect.
+        """
+        values = dict.fromkeys([*KEYS, *OPTIONAL_SETTINGS], "")
+        if config_text is not None:
+            values |= _read_config(config_text, () if basic_only else OPTIONAL_SETTINGS)
         values |= {key: value for key, value in options.items() if value}
         for key in ("eavt-path", "labels-path", "output-path"):
             if not values[key]:
                 raise PlanError(f"{key} is missing")
-        plan = FeaturePlan.grid(
-            values["static-features"],
-            values["dynamic-features"],
-            [window_length(item) for item in split_list(values["window"])],
-            force_categorical=_unless_off(values["force-categorical"]) or (),
-            catalog=STANDARD,
-        )
-        paths = values["eavt-path"], values["labels-path"], values["output-path"]
-        return cls(plan, *paths, _unless_off(values["null-replacement"]))
-
+        if values["legacy"] not in ("", "true", "false"):
+            raise PlanError("legacy is neither 'true' nor 'false'")
+        if not re.fullmatch("[0-9]{0,4}", values["label-fields"]):
+            raise PlanError("label-fields is no number of fields")
+        legacy = values["legacy"] == "true"
+        if legacy:
+            values |= {"force-categorical": "", "null-replacement": ""}
+        if legacy and values["dictionary-path"]:
+            raise PlanError("legacy mode takes no dictionary")
 
-def window_length(text: str) -> int:
-    digits = re.fullmatch(r"\+?0*([1-9][0-9]{0,3})", text)
-    if not digits:
-        raise PlanError(f"window {text!r} is no integer from 1 to {LONGEST_WINDOW}")
-    return int(digits[1])
+        declared = _declarations(values, basic_only, read_file)
+        paths = values["eavt-path"], values["labels-path"], values["output-path"]
+        replacement, label_fields = _unless_off(values["null-replacement"]), int(values["label-fields"] or 2)
+        return cls(declared.plan, *paths, replacement, legacy, label_fields, declared.unusable)
 
 
 def saved_options(arguments: Sequence[str | None]) -> dict[str, str | None]:
@@ -69,17 +96,30 @@ def saved_options(arguments: Sequence[str | None]) -> dict[str, str | None]:
     return {keys[option]: value for option, value in zip(arguments[::2], arguments[1::2])}
 
 
-def _read_config(text: str) -> dict[str, str]:
+def _declarations(values: Mapping[str, str], basic_only: bool, read_file: Callable[[str], str]) -> Declarations:
+    if values["dictionary-path"]:
+        return Dictionary(re.split(r"\r?\n", read_file(values["dictionary-path"]))).all_features()
+    windows = [
+        Days(window_length(item[:-1])) if item.endswith("d") and not basic_only else Months(window_length(item))
+        for item in split_list(values["window"])
+    ]
+    forced = _unless_off(values["force-categorical"]) or ()
+    plan = FeaturePlan.grid(values["static-features"], values["dynamic-features"], windows, forced, STANDARD)
+    return Declarations(plan, {})
+
+
+def _read_config(text: str, optional: Iterable[str]) -> dict[str, str]:
     try:
         config = json.loads(text)
     except json.JSONDecodeError as error:
         raise PlanError(f"the config file is no valid JSON: {error}") from error
     if not isinstance(config, dict):
         raise PlanError("the config file is no JSON object")
-    lacking = [key for key in KEYS if not isinstance(config.get(key), str)]
+    keys = [*KEYS, *(key for key in optional if key in config)]
+    lacking = [key for key in keys if not isinstance(config.get(key), str)]
     if lacking:
         raise PlanError(f"the config file has no string for {', '.join(lacking)}")
-    return {key: config[key] for key in KEYS}
+    return {key: config[key] for key in keys}
 
 
 def _unless_off(setting: str) -> str | None:

@@ -14,6 +14,7 @@ from backglance.plans.features import FeaturePlan
 from backglance.sources.delimited import write_delimited
 from backglance.sources.inputs import prepare_facts, prepare_labels
 from backglance.sources.lines import write_lines
+from backglance.sources.location import Location
 from backglance.sources.storage import run_folder, write_json, write_table
 from backglance.sources.warehouse import Warehouse
 
@@ -51,6 +52,37 @@ def feature_job_config_override(spark: SparkSession, sf_dir: str) -> DataFrame:
     return command_line.run(_as_options(overrides), spark).matrix
 
 
+def feature_job_legacy_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the job in legacy mode, in which old settings give the matrix that existing models were trained on."""
+    settings = {
+        **_export_inputs(Warehouse(spark, sf_dir), run_folder(spark, "feature-job")),
+        "legacy": "true",
+        "static-features": "funds:int,plan:string",
+        "dynamic-features": "count,sum,max,skew",
+        "window": "1,4,6",
+        "force-categorical": "funds",
+        "null-replacement": "NA",
+    }
+    return command_line.run(_as_options(settings), spark).matrix
+
+
+def feature_job_day_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the job from a config file whose windows are counted in days."""
+    windows = "30d,60d,90d,180d,360d,720d"
+    config = _write_config(Warehouse(spark, sf_dir), "funds:int,plan:string", "sum,min,max,stddev", windows)
+    return command_line.run(["--config-path", config], spark).matrix
+
+
+def feature_job_dictionary_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the job with a dictionary file in place of the three lists; one row per label row and feature."""
+    tables, folder = Warehouse(spark, sf_dir), run_folder(spark, "feature-job")
+    dictionary = Location(spark, f"{folder}/dictionary.txt")
+    dictionary.write_text("".join(f"{line}\n" for line in tables.dictionary_lines()))
+    done = command_line.run(_as_options({**_export_inputs(tables, folder), "dictionary-path": dictionary.url}), spark)
+    own_columns = ["entity", "_c2", "_c3", "rawtime"]
+    return to_long(done.matrix, own_columns, done.plan.names, stored_as=done.plan.storable().names)
+
+
 def feature_matrix_library_call(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All nine standard aggregates of a continuous and a categorical feature, without writing any file."""
     tables = Warehouse(spark, sf_dir)
@@ -103,14 +135,15 @@ def feature_job_coded_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _declared_features(tables: Warehouse, declared: Declarations, result_type: str) -> DataFrame:
     facts, folder = tables.facts(*declared.plan.attributes), run_folder(tables.spark, "declared-features")
     matrix = build_declared_features(declared, tables.points(), facts, folder)
-    return to_long(matrix, ["entity", "rawtime"], declared.plan.names, result_type)
+    return to_long(matrix, ["entity", "rawtime"], declared.plan.names, result_type, declared.plan.storable().names)
 
 
 def _export_inputs(tables: Warehouse, folder: str) -> dict[str, str]:
-    """Write the log and the labels in the job's file layout; returns the job's three path settings."""
+    """Write the log and the labels in the job's file layout; returns the settings that describe the files."""
     for name in ("fact_log", "label_rows"):
         write_delimited(tables.table(name).drop("landed_at"), f"{folder}/{name}")
-    return {"eavt-path": f"{folder}/fact_log", "labels-path": f"{folder}/label_rows", "output-path": f"{folder}/matrix"}
+    inputs = {"eavt-path": f"{folder}/fact_log", "labels-path": f"{folder}/label_rows", "label-fields": "4"}
+    return inputs | {"output-path": f"{folder}/matrix"}
 
 
 def _write_config(tables: Warehouse, features: str, aggregates: str, windows: str) -> str:

@@ -21,6 +21,10 @@ FEATURE_JOB_CONFIG_FILE = per_label(grid("funds", "stddev max", [6, 4, 1]), _FIL
 
 FEATURE_JOB_CONFIG_OVERRIDE = per_label(grid("funds spend", "sum min max stddev", [18, 6, 2, 1]), _FILE_COLUMNS)
 
+_DAY_WINDOWS = ["720d", "360d", "180d", "90d", "60d", "30d"]
+
+FEATURE_JOB_DAY_WINDOWS = per_label(grid("plan funds", "sum min max stddev", _DAY_WINDOWS, "plan"), _FILE_COLUMNS)
+
 FEATURE_MATRIX_LIBRARY_CALL = per_label(
     grid("plan spend", "min max stddev sum mean skew count first last", [6, 1], categorical="plan")
 )
@@ -48,6 +52,26 @@ inflated AS (
 SELECT entity, rawtime, inflated.* EXCLUDE (entity, label_time)
 FROM observed JOIN inflated USING (entity, label_time)"""
 
+
+def _legacy_columns(months: int) -> str:
+    funds = f"FILTER (attribute = 'funds' AND {inside(months)})"
+    numbers = f"(list(value_num) FILTER (attribute = 'funds' AND {inside(months)} AND value_num IS NOT NULL))"
+    return f"""count(value) FILTER (attribute = 'plan' AND {inside(months)}) AS plan_count_{months},
+        'NULL' AS plan_sum_{months}, 'NULL' AS plan_max_{months}, 'NULL' AS plan_skew_{months},
+        count(value) {funds} AS funds_count_{months}, sum(value_num) {funds} AS funds_sum_{months},
+        max(value) {funds} AS funds_max_{months},
+        CASE WHEN len({numbers}) > 0 THEN coalesce({AGGREGATES["skew"].format(numbers=numbers)}, 'NaN'::DOUBLE) END
+            AS funds_skew_{months}"""
+
+
+FEATURE_JOB_LEGACY_MODE = f"""{TYPED},
+inflated AS (
+    SELECT o.entity, o.label_time, {", ".join(map(_legacy_columns, [6, 4, 1]))}
+    FROM observed o LEFT JOIN facts f ON f.entity = o.entity AND attribute IN ('funds', 'plan') AND {inside(6)}
+    GROUP BY o.entity, o.label_time)
+SELECT entity, {_FILE_COLUMNS}, rawtime, inflated.* EXCLUDE (entity, label_time)
+FROM observed o JOIN inflated USING (entity, label_time)"""
+
 _STANDARD = grid("funds", "count min max sum stddev", [2])
 _BOTH_VERSIONS = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, m.{name} AS new, l.{name} IS NULL AS was_null,
@@ -63,12 +87,12 @@ SELECT feature, count(*) AS n_rows,
 FROM ({_BOTH_VERSIONS}) GROUP BY feature"""
 
 
-def _declared(results: dict[str, str]) -> str:
+def _declared(results: dict[str, str], points: str = "points") -> str:
     """One row per point and row of the table ``wanted``; ``results`` maps its expressions to aggregates."""
     lists = {name: name for name in ("texts", "numbers", "days")}
     cases = " ".join(f"WHEN '{word}' THEN {AGGREGATES[name].format(**lists)}" for word, name in results.items())
     return f"""
-asked AS (SELECT * FROM points, wanted WHERE months BETWEEN 1 AND 9999),
+asked AS (SELECT * FROM {points}, wanted WHERE months BETWEEN 1 AND 9999),
 windows AS (
     SELECT a.entity, a.rawtime, feature, expression,
         list(value ORDER BY fact_time, value) FILTER (value IS NOT NULL) AS texts,
@@ -82,21 +106,30 @@ SELECT entity, rawtime, feature, CASE expression {cases} END AS result FROM wind
 
 _EXPRESSIONS = {name: name for name in ("count", "num_flips", "mean", "min", "max", "gradient")} | {"std_dev": "stddev"}
 
-FEATURE_JOB_DICTIONARY = f"""{DICTIONARY},
-wanted AS (
+_DERIVED = """
     SELECT e.full_name AS feature, b.name AS attribute, b.tombstone, e.expression,
         try_cast(regexp_extract(e.span, '^([0-9]+) months$', 1) AS INTEGER) AS months
     FROM entries e JOIN base b ON b.full_name = e.source
     WHERE e.expression IN ('count', 'num_flips')
-        OR b.kind = 'continuous' AND e.expression IN ('mean', 'min', 'max', 'std_dev', 'gradient')),
-{_declared(_EXPRESSIONS)}"""
-
-FEATURE_JOB_CODED_NAMES = f"""{DICTIONARY},
-coded AS (
-    SELECT full_name, regexp_extract(name, '^(.+)_(count|numflips)_([0-9]+)m$', ['a', 'e', 'm']) AS code
-    FROM entries WHERE source IS NULL AND kind IS NULL),
-wanted AS (
+        OR b.kind = 'continuous' AND e.expression IN ('mean', 'min', 'max', 'std_dev', 'gradient')"""
+
+_CODED = """
     SELECT full_name AS feature, code.a AS attribute, NULL::VARCHAR AS tombstone, code.e AS expression,
         try_cast(code.m AS INTEGER) AS months
-    FROM coded),
-{_declared({"count": "count", "numflips": "num_flips"})}"""
+    FROM (
+        SELECT full_name, regexp_extract(name, '^(.+)_(count|numflips)_([0-9]+)m$', ['a', 'e', 'm']) AS code
+        FROM entries WHERE source IS NULL AND kind IS NULL)"""
+
+_CODES = {"count": "count", "numflips": "num_flips"}
+
+FEATURE_JOB_DICTIONARY = f"{DICTIONARY}, wanted AS ({_DERIVED}), {_declared(_EXPRESSIONS)}"
+
+FEATURE_JOB_CODED_NAMES = f"{DICTIONARY}, wanted AS ({_CODED}), {_declared(_CODES)}"
+
+_ALL_LABEL_TIMES = "(SELECT DISTINCT entity, rawtime, label_time FROM observed)"
+
+FEATURE_JOB_DICTIONARY_FILE = f"""{DICTIONARY},
+wanted AS (({_DERIVED}) UNION ALL ({_CODED})),
+cells AS (WITH {_declared(_EXPRESSIONS | _CODES, _ALL_LABEL_TIMES)})
+SELECT o.entity, {_FILE_COLUMNS}, o.rawtime, feature, result
+FROM observed o JOIN cells c ON c.entity = o.entity AND c.rawtime IS NOT DISTINCT FROM o.rawtime"""

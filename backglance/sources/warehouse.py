@@ -48,9 +48,12 @@ class Warehouse:
         """One row per point, with its ``outcome`` and ``loss`` as numbers."""
         return label_outcomes(prepare_labels(self.table("label_rows")))
 
-    def dictionary(self) -> Dictionary:
+    def dictionary_lines(self) -> list[str]:
         rows = sorted(settings_rows(self.table("dictionary_lines")), key=lambda row: row.line_no)
-        return Dictionary(row.line for row in rows)
+        return [row.line or "" for row in rows]
+
+    def dictionary(self) -> Dictionary:
+        return Dictionary(self.dictionary_lines())
 
 
 def settings_rows(table: DataFrame) -> list[Row]:

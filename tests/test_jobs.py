@@ -16,6 +16,7 @@ from backglance.jobs.feature_job import InputFaults, run_on_raw_files
 from backglance.jobs.ingest import convert_archive, load_fact_lines, load_label_lines
 from backglance.jobs.refresh import StoredMatrix, extend_matrix
 from backglance.jobs.saved_jobs import matrix_path, run_saved_jobs
+from backglance.queries import jobs as job_queries
 from backglance.sources.lines import check_fact_lines, read_lines
 from backglance.sources.storage import small_table
 from backglance.sources.warehouse import SCHEMAS
@@ -60,7 +61,71 @@ def test_a_second_run_with_overrides_replaces_the_first(spark, config, tmp_path)
     assert_same_rows(rows_of(stored), [("1", "bad", MARCH, "NULL"), ("2", None, "soon", "NULL")])
 
 
-@pytest.mark.parametrize("extra", [["--horizon", "3"], ["--win", "3"], ["-w", "x"], ["-c", "/no/such/file.json"]])
+def run_with(spark, config, tmp_path, *options):
+    (tmp_path / "job.json").write_text(json.dumps(config))
+    return command_line.run(["-c", f"{tmp_path}/job.json", *options], spark).matrix
+
+
+def test_legacy_mode_orders_text_multiplies_repeats_and_ignores_forcing(spark, config, tmp_path):
+    (tmp_path / "labels.csv").write_text(f"1|{MARCH}\n1|{MARCH}\n2|{MARCH}\n1|soon\n")
+    options = "--legacy", "true", "-d", "max,sum", "-w", "2", "-f", "funds", "-n", "NA"
+    expected = [("1", MARCH, "9", 38.0)] * 2 + [("2", MARCH, None, None)]
+    assert_same_rows(rows_of(run_with(spark, config, tmp_path, *options)), expected)
+
+
+def test_windows_may_be_counted_in_days(spark, config, tmp_path):
+    from_file = run_with(spark, config | {"window": "20d,21d,2"}, tmp_path, "-d", "sum")
+    assert from_file.columns[3:] == ["funds_sum_2", "funds_sum_21d", "funds_sum_20d"]
+    assert rows_of(from_file.where("entity = '1'")) == [("1", "bad", MARCH, 19.0, 10.0, None)]
+    assert run_with(spark, config, tmp_path, "-w", "7d").columns[3:] == ["funds_max_7d"]
+
+
+def test_a_dictionary_file_replaces_the_three_lists(spark, config, tmp_path, caplog):
+    entries = ["p:funds|type=continuous|tombstone=9", "p:low|source=p:funds|window=1 months|expression=count"]
+    entries += ["p:low|source=p:funds|window=2 months|expression=min", "p:funds_count_2m", "p:funds_often"]
+    (tmp_path / "dictionary.txt").write_text("\r\n".join(entries))
+    matrix = run_with(spark, config | {"window": ""}, tmp_path, "--dictionary-path", f"{tmp_path}/dictionary.txt")
+    assert matrix.columns[3:] == ["p:low", "p:funds_count_2m"] and "p:funds_often is unusable" in caplog.text
+    assert_same_rows(rows_of(matrix), [("1", "bad", MARCH, 10.0, 2), ("2", None, "soon", None, 0)])
+
+
+def test_no_labels_still_give_the_declared_columns(spark, config, tmp_path):
+    (tmp_path / "labels.csv").write_text("")
+    matrix = run_with(spark, config | {"label-fields": "4"}, tmp_path)
+    assert matrix.columns[:4] == ["entity", "_c2", "_c3", "rawtime"] and matrix.isEmpty()
+
+
+def test_attributes_that_differ_only_in_case_stay_apart(spark, config, tmp_path):
+    settings = config | {"static-features": "Funds:int,funds:int", "window": "2", "null-replacement": "-1"}
+    entries = ["p:funds|type=continuous", "p:Funds|type=continuous", "p:funds_count_2m", "p:Funds_count_2m"]
+    entries += [f"p:{name}_top|source=p:{name}|window=2 months|expression=max" for name in ("funds", "Funds")]
+    landed = datetime(2024, 4, 1)
+    tables = {
+        "fact_log": [(*fact, landed) for fact in [*FACTS, ("1", "Funds", "7", FEBRUARY)]],
+        "label_rows": [("1", MARCH, None, None, landed)],
+        "dictionary_lines": enumerate(entries),
+        "job_configs": [("both", json.dumps(settings | {"legacy": 1}), None), ("days", None, ["--window", "3d"])],
+    }
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def cells(query):
+        return dict(rows_of(query(spark, str(tmp_path)).select("feature", "result")))
+
+    counts, tops = {"p:funds_count_2m": 2, "p:Funds_count_2m": 1}, {"p:funds_top": 10, "p:Funds_top": 7}
+    assert cells(job_queries.feature_job_coded_names) == counts and cells(job_queries.feature_job_dictionary) == tops
+    assert cells(job_queries.feature_job_dictionary_file) == counts | tops
+    report = [("both", True, ["funds_max_2", "Funds_max_2"], 1, 0), ("days", False, None, None, None)]
+    assert_same_rows(rows_of(job_queries.feature_jobs_from_configs(spark, str(tmp_path))), report)
+    stored = run_with(spark, settings, tmp_path).where("entity = '1'").first().asDict()
+    assert (stored["funds_max_2"], stored["Funds_max_2~2"]) == (10, -1)
+
+
+BAD_ARGUMENTS = [["--horizon", "3"], ["--win", "3"], ["-w", "x"], ["-w", "0d"], ["-c", "/no/such/file.json"]]
+BAD_ARGUMENTS += [["--legacy", "maybe"], ["--label-fields", "many"], ["--dictionary-path", "/no/such/file.txt"]]
+
+
+@pytest.mark.parametrize("extra", BAD_ARGUMENTS)
 def test_bad_arguments_fail_before_anything_is_written(spark, config, tmp_path, extra):
     with pytest.raises(SystemExit) as stop:
         command_line.run([word for key, value in config.items() for word in (f"--{key}", value)] + extra, spark)
@@ -85,6 +150,7 @@ def test_saved_jobs_share_a_pass_but_keep_their_own_meaning(spark, config, tmp_p
         ("plain", text, None),
         ("../forced", text, ["--force-categorical", "funds", "--null-replacement", "none"]),
         ("stray", text, ["--horizon", "3"]),
+        ("days", text, ["--window", "3d"]),
         ("nothing", None, []),
     ]
     configs, labels = small_table(spark, jobs, SCHEMAS["job_configs"]), labels_from(spark, [("1", MARCH), ("2", MARCH)])
@@ -96,6 +162,7 @@ def test_saved_jobs_share_a_pass_but_keep_their_own_meaning(spark, config, tmp_p
             ("plain", True, names, 2, 2, None),
             ("../forced", True, names, 2, 1, None),
             ("stray", False, None, None, None, "unknown option '--horizon'"),
+            ("days", False, None, None, None, "window '3d' is no integer from 1 to 9999"),
             ("nothing", False, None, None, None, "eavt-path is missing"),
         ],
     )
@@ -145,6 +212,15 @@ def test_converted_archives_read_back_as_the_same_facts(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("line_no", "reason")) == [(4, "unquotable")]
 
 
+def test_converted_archives_run_through_the_job_unchanged(spark, config, tmp_path):
+    values = ["a|b\\", "a|b\\\\c", 'say "hi"', "back\\n"]
+    archive = [f"{number},memo,{value},2024-02-10" for number, value in enumerate(values)]
+    convert_archive(lines_table(spark, "comma", archive), str(tmp_path))
+    (tmp_path / "labels.csv").write_text("".join(f"{n}|{MARCH}\n" for n in range(len(values))))
+    options = "-e", f"{tmp_path}/converted", "-s", "memo:string", "-d", "last", "-w", "1"
+    assert [row[-1] for row in sorted(rows_of(run_with(spark, config, tmp_path, *options)))] == values
+
+
 def test_the_fact_store_inserts_updates_deletes_and_revives(spark, tmp_path):
     def load(day, **values):
         landed = datetime(2024, 2, day)
