@@ -19,20 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from backglance.functions.columns import record
 from backglance.llm.compact_windows import signature_cells
-from backglance.llm.tasks import as_lookup, map_blocks, numbers, stored, texts_of, transposed
-from backglance.llm.words import (
-    LOWER_CASE,
-    KarpRabin,
-    Ragged,
-    places_in,
-    ranges,
-    running_sums,
-    shingles,
-    split_words,
-)
-
-_CELLS = "signature bigint, doc_id bigint, span bigint, leads boolean"
+from backglance.llm.tasks import blocks, map_blocks, map_partitions, numbers, stored, texts_of, transposed
+from backglance.llm.words import LOWER_CASE, KarpRabin, Ragged, places_in, ranges, running_sums, shingles, split_words
+
+_CELLS = "signature bigint, doc_id bigint, span bigint, holders int"
 _FINDINGS = "doc_id bigint, start bigint, end bigint, source_doc_id bigint, similarity double, fingerprint bigint"
 
 
@@ -72,20 +64,15 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     An empty table gives no rows.
     """
     texts = texts_of(docs).where("text IS NOT NULL").withColumn("text", F.col("text").cast("binary"))
-    cells = map_blocks(texts, partial(_list_cells, search), _CELLS)
-    buckets = cells.groupBy("signature").agg(
-        F.min("doc_id").alias("source"),
-        F.min_by("span", F.when(F.col("leads"), F.col("doc_id"))).alias("source_span"),
-        F.count_if("leads").alias("holders"),
-    )
-    earliest = stored(buckets.where("holders > 1").drop("holders"), "earliest-cells")
-    hits = cells.join(as_lookup(earliest), "signature").where("doc_id != source OR span != source_span")
+    hits = _with_earliest(map_partitions(texts, lambda batches: map(partial(_list_cells, search), batches), _CELLS))
 
     drawn = _overlapping(hits.select("doc_id", "source", "span", *_unpacked("source_span")), "doc_id", "source")
     wanted = drawn.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_list("span").alias("spans"))
-    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
-    foreign = F.when(F.col("source") != F.col("doc_id"), F.struct("source", excerpt))
-    cut = wanted.join(texts.toDF("source", "text"), "source").select("doc_id", "spans", foreign.alias("excerpt"))
+    # Both joins take the texts as they are, so that Spark shuffles them only once.
+    at_source = wanted.withColumnsRenamed({"doc_id": "asker", "source": "doc_id"}).join(texts, "doc_id")
+    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    foreign = F.when(F.col("asker") != F.col("doc_id"), record(source=F.col("doc_id"), text=excerpt))
+    cut = at_source.select(F.col("asker").alias("doc_id"), "spans", foreign.alias("excerpt"))
     per_doc = cut.groupBy("doc_id").agg(
         F.flatten(F.collect_list("spans")).alias("spans"), F.collect_set("excerpt").alias("excerpts")
     )
@@ -111,6 +98,23 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.join(spans, "doc_id", "left").select(shortened.alias("row")).select("row.*")
 
 
+def _with_earliest(cells: DataFrame) -> DataFrame:
+    """The later cells of each signature that several documents have, with the earliest as ``source``, ``source_span``.
+
+    Only the first cell of each batch goes to its signature's task. The others are scattered and look the answer up
+    afterwards, in a join that Spark can split.
+    """
+    follows = F.col("holders") == 0
+    bucket = Window.partitionBy("signature", F.when(follows, F.col("doc_id"))).orderBy("doc_id", "span")
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    answers = {"source": F.first("doc_id"), "source_span": F.first("span"), "all_holders": F.sum("holders")}
+    answered = cells.withColumns({name: answer.over(whole) for name, answer in answers.items()})
+    shared = stored(answered.where("all_holders != 1").drop("all_holders"), "shared-cells")
+    earliest = shared.where(~follows).where("doc_id = source").select("signature", "source", "source_span")
+    followers = shared.where(follows).drop("source", "source_span").join(earliest, "signature")
+    return shared.where(~follows).where("doc_id != source").unionByName(followers)
+
+
 def _exact_repeats(stretches: DataFrame) -> DataFrame:
     """The fingerprinted stretches that an earlier document has too."""
     holders = stretches.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -127,7 +131,7 @@ def _overlapping(intervals: DataFrame, *keys: str) -> GroupedData:
 
 
 def _unpacked(span: str) -> tuple[Column, Column]:
-    """A span is one number, so that it can be aggregated in a hash table: its start and, below that, its length."""
+    """A span travels as one number: its start and, in the low 32 bits, its length."""
     start = F.shiftright(span, 32)
     return start.alias("start"), (start + F.col(span).bitwiseAND(0xFFFFFFFF)).alias("end")
 
@@ -145,15 +149,27 @@ class _Shingled:
         self.ends = Ragged(words.ends[first_words + search.shingle_words - 1] - origins, self.tokens.bounds)
 
 
-def _list_cells(search: PassageSearch, block: pa.RecordBatch) -> list:
-    """A cell ``leads`` if it is the first with its signature in its text."""
+def _list_cells(search: PassageSearch, batch: pa.RecordBatch) -> list:
+    """The batch's first cell with each signature says how many documents are its ``holders``; the others say 0."""
+    cells = np.hstack([np.empty((3, 0), np.int64), *(_block_cells(search, block) for block in blocks([batch]))])
+    order = np.argsort(cells[0])
+    twins = np.pad(np.diff(cells[0, order]) == 0, 1)
+    recurring = order[np.flatnonzero(twins[:-1] | twins[1:])]
+    recurring = recurring[np.lexsort(cells[::-1, recurring])]
+    new_signature, new_doc = np.diff(cells[:2, recurring], prepend=~cells[:2, recurring[:1]]) != 0
+    holders = np.ones(len(order), np.int32)
+    holders[recurring] = 0
+    holders[recurring[new_signature]] = np.add.reduceat(new_signature | new_doc, np.flatnonzero(new_signature))
+    return [*cells, holders]
+
+
+def _block_cells(search: PassageSearch, block: pa.RecordBatch) -> np.ndarray:
+    """Three rows: signatures, ids and spans."""
     texts = _Shingled(block["text"], search)
     cells = signature_cells(texts.tokens, search.width, search.bands, search.band_hashes)
-    rows, order = texts.tokens.row_of(cells.first), np.argsort(cells.signature, kind="stable")
-    leads = np.ones(len(rows), bool)
-    leads[order[1:]] = (np.diff(cells.signature[order]) != 0) | (np.diff(rows[order]) != 0)
+    doc_ids = numbers(block["doc_id"])[texts.tokens.row_of(cells.first)]
     start, end = texts.starts.values[cells.first], texts.ends.values[cells.last + search.width - 1]
-    return [cells.signature.view(np.int64), block["doc_id"].take(rows), start << 32 | end - start, leads]
+    return np.stack([cells.signature.view(np.int64), doc_ids, start << 32 | end - start])
 
 
 def _verify(search: PassageSearch, block: pa.RecordBatch) -> list:
@@ -208,7 +224,8 @@ def _common_passages(
         found = first + np.flatnonzero(places[first:end] >= 0)
         first, end, counterpart = found[0], found[-1] + 1, order[places[found]]
         if end - first >= search.width and (first, end) not in exact_runs:
-            ours, theirs = set(tokens[first:end].tolist()), set(source[counterpart.min() : counterpart.max() + 1].tolist())
+            ours = set(tokens[first:end].tolist())
+            theirs = set(source[counterpart.min() : counterpart.max() + 1].tolist())
             if (similarity := len(ours & theirs) / len(ours | theirs)) >= search.threshold:
                 yield first, end, similarity
 
