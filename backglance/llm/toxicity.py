@@ -32,6 +32,8 @@ CUES = {
 
 # A word's first bytes are a term of their own, which its inflections and compounds share.
 _STEM_BYTES = 6
+# Longer texts hold telling words by chance, so the length is an input too. It is near 0 for texts well under this.
+_TYPICAL_TERMS = 500
 _STEPS, _RATE = 300, 0.3
 _RIDGE, _LASSO = 0.05, 0.3
 
@@ -51,7 +53,7 @@ class TermMatrix:
         places = pc.index_in(terms.values, pa.array(vocabulary)).fill_null(-1).to_numpy()
         known = np.flatnonzero(places >= 0)
         held, counts = Ragged(places[known], np.searchsorted(known, terms.bounds)).counted()
-        return cls(held.rows, held.values, np.log2(1 + counts), np.log((1 + terms.lengths) / 500))
+        return cls(held.rows, held.values, np.log2(1 + counts), np.log1p(terms.lengths / _TYPICAL_TERMS))
 
 
 @dataclass(frozen=True)
