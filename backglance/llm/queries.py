@@ -84,7 +84,7 @@ def training_labels(tables: Warehouse) -> DataFrame:
 
 
 def weighted_mixture(docs: DataFrame) -> Mixture:
-    """Sources in code point order, null last, weigh 5, 2, 1, 5... Fragments are sampled less readily than full texts."""
+    """Sources in code point order, null last, weigh 5, 2, 1, 5... Fragments are sampled less readily."""
     sources = settings_rows(docs.select("source").distinct().orderBy(F.asc_nulls_last("source")))
     return Mixture(docs, {row.source: weight for row, weight in zip(sources, cycle(SOURCE_WEIGHTS))}, length_bias=0.25)
 
