@@ -5,7 +5,7 @@ that fall into a daylight-saving gap. These expressions never do: every day has
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def day_number(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time))
 
 
+def day_of(number: int) -> date:
+    """The date with a ``day_number``, or the nearest in the years 1 to 9999."""
+    return date.fromordinal(min(max(EPOCH.toordinal() + number, 1), date.max.toordinal()))
+
+
 def month_number(time: Column | str) -> Column:
     """Whole calendar months since the start of year 0."""
     day = F.to_date(time)

@@ -1,11 +1,13 @@
 """A store with one current value per entity, attribute and time, fed by deliveries that correct each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backglance.functions.parsing import as_number
 from backglance.functions.times import time_text
-from backglance.sources.batches import BatchTable, KeyedTable
+from backglance.sources.batches import BatchTable, KeyedTable, by_month
 from backglance.sources.inputs import SERIES, complete_facts, prepare_facts, rejected_facts
+from backglance.sources.storage import cached
 
 # The time leads because Spark sorts by the first key without looking at the rows, and times rarely tie.
 KEY = ["fact_time", *SERIES]
@@ -14,11 +16,12 @@ KEY = ["fact_time", *SERIES]
 class FactStore:
     """Per key, the row that landed last wins, and among those the greatest value. A winning tombstone deletes the key.
 
-    Deletions are remembered, so the content does not depend on how the deliveries are cut into loads.
+    Deletions are remembered, so the content does not depend on how the deliveries are cut into loads. A load
+    reads only the months, and the entity ``buckets`` within them, that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tombstone: str = "NA"):
-        self.table = KeyedTable(spark, f"{folder}/facts", KEY)
+    def __init__(self, spark: SparkSession, folder: str, tombstone: str = "NA", buckets: int = 1):
+        self.table = KeyedTable(spark, f"{folder}/facts", KEY, by_month("fact_time", buckets))
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
         self.tombstone = tombstone
 
@@ -28,10 +31,24 @@ class FactStore:
         Only the keys with a new winner are written, each with its ``change``: insert, update or delete.
         """
         self.quarantine.append(rejected_facts(delivered), load)
-        version = F.struct("landed_at", "value")
-        winners = complete_facts(prepare_facts(delivered)).groupBy(*KEY).agg(F.max(version).alias("winner"))
-        stored = self.table.read(before=load)
-        holders = winners.limit(0) if stored is None else stored.select(*KEY, version)
+        winners = complete_facts(prepare_facts(delivered)).groupBy(*KEY).agg(F.max(_version()).alias("winner"))
+        if not self.table.has(load):
+            with cached(winners):
+                self.table.upsert(self._changes(winners, load), load)
+
+    def read(self) -> DataFrame:
+        return self._present().select(*SERIES, time_text("fact_time").alias("rawtime"), "value", "landed_at")
+
+    def facts(self) -> DataFrame:
+        """The content as typed facts, for building features."""
+        return self._present().select(*SERIES, "value", as_number(F.col("value")).alias("value_num"), "fact_time")
+
+    def _present(self) -> DataFrame:
+        return self.table.read().where(F.col("change") != "delete")
+
+    def _changes(self, winners: DataFrame, load: int) -> DataFrame:
+        stored = self.table.near(winners, KEY, before=load)
+        holders = winners.limit(0) if stored is None else stored.select(*KEY, _version())
         contests = winners.join(holders.toDF(*KEY, "holder"), KEY, "left")
 
         winner, holder = F.col("winner"), F.col("holder")
@@ -40,9 +57,8 @@ class FactStore:
             .when(holder.isNull() | (holder.value == self.tombstone), "insert")
             .otherwise("update")
         )
-        changes = contests.where(holder.isNull() | (winner > holder)).select(*KEY, "winner.*", change.alias("change"))
-        self.table.upsert(changes, load)
+        return contests.where(holder.isNull() | (winner > holder)).select(*KEY, "winner.*", change.alias("change"))
 
-    def read(self) -> DataFrame:
-        present = self.table.read().where(F.col("change") != "delete")
-        return present.select(*SERIES, time_text("fact_time").alias("rawtime"), "value", "landed_at")
+
+def _version() -> Column:
+    return F.struct("landed_at", "value")

@@ -3,23 +3,27 @@
 Every line ends up either in the result or in a quarantine table with its ``reason``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backglance.sources.batches import BatchTable
+from backglance.sources.batches import PartitionedTable
 from backglance.sources.delimited import quoted_if_needed
 from backglance.sources.lines import OK, check_fact_lines, check_label_lines, is_ok, write_lines
 from backglance.sources.storage import cached, write_table
 
 LINE = ["file_id", "line_no"]
 
+# Files with neighbouring ids share a partition, so a delivery touches few. After this many, partitions are reused.
+FILES_PER_PARTITION = 256
+PARTITIONS = 1024
+
 
 def load_fact_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add accepted lines to ``<folder>/facts`` and the others to ``<folder>/quarantine``; return the fact table.
 
     Each table takes only the lines it lacks, so loading files again, or after a stop, doubles nothing.
     """
-    facts, quarantine = (BatchTable(lines.sparkSession, f"{folder}/{name}") for name in ("facts", "quarantine"))
+    facts, quarantine = (_line_table(lines.sparkSession, f"{folder}/{name}") for name in ("facts", "quarantine"))
     with cached(check_fact_lines(lines)) as checked:
         accepted = checked.where(is_ok()).select(*LINE, "entity", "attribute", "value", "value_num", "fact_time")
         _add_new_lines(quarantine, _rejected(checked))
@@ -29,7 +33,7 @@ def load_fact_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def load_label_lines(lines: DataFrame, folder: str) -> DataFrame:
     """The same for ``<folder>/labels``. Returns every stored line's ``verdict``, with its fields if it is accepted."""
-    labels, quarantine = (BatchTable(lines.sparkSession, f"{folder}/{name}") for name in ("labels", "quarantine"))
+    labels, quarantine = (_line_table(lines.sparkSession, f"{folder}/{name}") for name in ("labels", "quarantine"))
     with cached(check_label_lines(lines)) as checked:
         _add_new_lines(quarantine, _rejected(checked))
         _add_new_lines(labels, checked.where(is_ok()).select(*LINE, "entity", "label_time", "extras"))
@@ -61,6 +65,11 @@ def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~is_ok()).select(*LINE, "line", F.col("verdict").alias("reason"))
 
 
-def _add_new_lines(table: BatchTable, rows: DataFrame) -> None:
+def _line_table(spark: SparkSession, path: str) -> PartitionedTable:
+    bucket = F.pmod(F.floor(F.col("file_id") / FILES_PER_PARTITION), F.lit(PARTITIONS))
+    return PartitionedTable(spark, path, F.concat_ws("-", F.lit("files"), bucket))
+
+
+def _add_new_lines(table: PartitionedTable, rows: DataFrame) -> None:
     batch = table.next_batch()
     table.append(table.unseen(rows, LINE, before=batch), batch)

@@ -7,10 +7,10 @@ from backglance.functions.aggregates import VALUES
 from backglance.functions.columns import quoted
 from backglance.functions.parsing import as_time
 from backglance.operators.matrix import feature_matrix, point_features
-from backglance.operators.pairs import reachable_facts
+from backglance.operators.pairs import reachable_facts, reached_months
 from backglance.operators.windows import WindowRequest, summarise_windows
 from backglance.plans.features import FeaturePlan
-from backglance.sources.batches import KeyedTable
+from backglance.sources.batches import KeyedTable, by_month
 from backglance.sources.inputs import POINT, label_points
 from backglance.sources.storage import cached
 
@@ -18,11 +18,12 @@ from backglance.sources.storage import cached
 class StoredMatrix:
     """A table with one row per label point, built once and then refreshed as labels and late facts arrive.
 
-    Each stored row notes the version that it was ``added_in`` and the one that it was last ``computed_in``.
+    Each stored row notes the version that it was ``added_in`` and the one that it was last ``computed_in``. A refresh
+    reads only the months, and the entity ``buckets`` within them, that its labels and facts can reach.
     """
 
-    def __init__(self, spark: SparkSession, path: str, plan: FeaturePlan):
-        self.table = KeyedTable(spark, path, POINT)
+    def __init__(self, spark: SparkSession, path: str, plan: FeaturePlan, buckets: int = 1):
+        self.table = KeyedTable(spark, path, POINT, by_month("label_time", buckets))
         self.plan = plan
 
     def build(self, points: DataFrame, facts: DataFrame) -> None:
@@ -37,12 +38,11 @@ class StoredMatrix:
         """
         if self.table.has(version):
             return
-        stored = self.table.read(before=version).select(*POINT, "added_in")
-        added = label_points(new_points).join(stored, POINT, "anti").withColumn("added_in", F.lit(version))
+        added = self.table.unseen(label_points(new_points), POINT, version).withColumn("added_in", F.lit(version))
         values = new_facts.where(F.isnotnull("value") & F.col("attribute").isin(self.plan.attributes))
-        request = WindowRequest(self.plan.windows, {"n": VALUES})
-        reached = summarise_windows(stored, values, request).select(*stored.columns)
-        with cached(added.unionByName(reached).withColumn("computed_in", F.lit(version))) as stale:
+        nearby = self.table.near(reached_months(values, self.plan.windows), ["entity"], version).select(*added.columns)
+        reached = summarise_windows(nearby, values, WindowRequest(self.plan.windows, {"n": VALUES}))
+        with cached(added.union(reached.select(*added.columns)).withColumn("computed_in", F.lit(version))) as stale:
             facts = reachable_facts(stale, all_facts, self.plan.windows)
             self.table.upsert(point_features(stale, facts, self.plan), version)
 

@@ -1,15 +1,36 @@
-"""As-of lookup: the last value of an attribute before each label, however old."""
+"""As-of lookups: the last reading before a moment, however old, without pairing moments with readings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from backglance.functions.aggregates import LATEST_TEXT, Aggregate, Formula
-from backglance.functions.times import seconds_between
-from backglance.operators.matrix import point_features
-from backglance.plans.features import Feature, FeatureColumn, FeaturePlan
-from backglance.plans.lookback import ALL_HISTORY
+from backglance.functions.columns import computed_once, record
+from backglance.functions.times import month_number, seconds_between
+
+
+def timed(value: Column) -> Column:
+    """A fact's non-null ``value`` with its ``time``. The greatest of these is the latest."""
+    return F.when(value.isNotNull(), record(time=F.col("fact_time"), value=value))
+
+
+def as_of(events: DataFrame, readings: Sequence[str], folds: Mapping[str, Column], wanted: Column) -> DataFrame:
+    """One row per ``entity`` and ``time`` that is ``wanted``, with the greatest earlier value of each reading.
+
+    The events of one instant are first aggregated by ``folds``, on whose results ``wanted`` is a condition. Each month
+    of an entity is then sorted on its own, led by one row with what the earlier months leave. With times in whole
+    seconds, no task sorts more than 2.7 million rows of one entity, however many facts that has.
+    """
+    greatest = [F.max(name).alias(name) for name in readings]
+    complete = computed_once(events, "time").dropna(subset=["entity", "time"])
+    folded = complete.groupBy("time", "entity").agg(*greatest, *(fold.alias(name) for name, fold in folds.items()))
+    instants = folded.withColumns({"month": month_number("time"), "is_wanted": wanted})
+
+    months = instants.groupBy("entity", "month").agg(*greatest, F.bool_or("is_wanted").alias("is_asked"))
+    leaders = _look_back(months, readings, Window.partitionBy("entity").orderBy("month")).where("is_asked")
+    led = instants.unionByName(leaders.drop("is_asked"), allowMissingColumns=True)
+    answered = _look_back(led, readings, Window.partitionBy("entity", "month").orderBy(F.asc_nulls_first("time")))
+    return answered.where("is_wanted").drop("month", "is_wanted")
 
 
 def latest_values(points: DataFrame, facts: DataFrame, attributes: Sequence[str], tombstone: str | None) -> DataFrame:
@@ -18,20 +39,24 @@ def latest_values(points: DataFrame, facts: DataFrame, attributes: Sequence[str]
     The latest value is the non-null one highest by time and text. If it is the tombstone, both columns are null:
     a deletion hides older values.
     """
+    slots = {f"reading_{number}": attribute for number, attribute in enumerate(attributes)}
+    readings = (timed(F.when(F.col("attribute") == name, F.col("value"))).alias(slot) for slot, name in slots.items())
+    history = facts.where(F.col("attribute").isin(*attributes)).select("entity", "fact_time", *readings)
+    events = history.withColumnRenamed("fact_time", "time").unionByName(point_events(points), allowMissingColumns=True)
+
+    columns = []
+    for slot, attribute in slots.items():
+        held = F.when(~F.col(slot).value.eqNullSafe(tombstone), F.col(slot))
+        columns.append(held.value.alias(f"{attribute}_latest"))
+        columns.append(seconds_between(held.time, "time").alias(f"{attribute}_age_seconds"))
+    answered = as_of(events, list(slots), {"is_point": F.bool_or("is_point")}, F.col("is_point"))
+    return answered.select("entity", F.col("time").alias("label_time"), *columns)
+
+
+def point_events(points: DataFrame) -> DataFrame:
+    return points.select("entity", F.col("label_time").alias("time"), F.lit(True).alias("is_point"))
+
 
-    def value(latest: Column) -> Column:
-        return F.when(~latest.value.eqNullSafe(tombstone), latest.value)
-
-    def age(latest: Column) -> Column:
-        return F.when(value(latest).isNotNull(), seconds_between(latest.time, "label_time"))
-
-    aggregates = [
-        Aggregate.for_both_kinds("latest", Formula([LATEST_TEXT], value)),
-        Aggregate.for_both_kinds("age_seconds", Formula([LATEST_TEXT], age)),
-    ]
-    columns = tuple(
-        FeatureColumn(f"{attribute}_{aggregate.name}", Feature(attribute), aggregate, ALL_HISTORY)
-        for attribute in attributes
-        for aggregate in aggregates
-    )
-    return point_features(points, facts, FeaturePlan(columns))
+def _look_back(rows: DataFrame, readings: Sequence[str], order: WindowSpec) -> DataFrame:
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: F.max(name).over(earlier) for name in readings})

@@ -1,6 +1,6 @@
 """The facts behind features: listing them per label, and narrowing a log to those that matter for some labels."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from backglance.functions.columns import computed_once, quoted
 from backglance.functions.times import day_number
 from backglance.operators.skew import broadcast_if_few, heavy_entities, spread
-from backglance.operators.windows import WindowRequest, join_windows, timed_points, usable_inputs
+from backglance.operators.windows import WindowRequest, join_windows, timed_points, usable_inputs, within_span
 from backglance.plans.lookback import Lookback
-from backglance.sources.inputs import POINT
+from backglance.sources.inputs import POINT, TIME_TEXT
 
 
 def window_facts(points: DataFrame, facts: DataFrame, window: Lookback) -> DataFrame:
     """One row per distinct point and fact in its window; a point without any gets one row with null fact columns."""
-    points, facts = usable_inputs(points, facts)
+    points, facts = usable_inputs(points, within_span(points, facts, [window]).drop(TIME_TEXT))
     columns = [quoted(name) for name in dict.fromkeys(points.columns + facts.columns)]
     split = heavy_entities(points, facts)
     request = WindowRequest([window], statistics={}, keep_points=True)
@@ -25,21 +25,40 @@ def window_facts(points: DataFrame, facts: DataFrame, window: Lookback) -> DataF
     return light.union(_join_by_day(split.heavy(points), split.heavy(facts), window).select(*columns))
 
 
-def reachable_facts(points: DataFrame, facts: DataFrame, windows: Iterable[Lookback]) -> DataFrame:
-    """Keep a long history from being shuffled for the sake of a few labels.
+def reachable_facts(points: DataFrame, facts: DataFrame, windows: Sequence[Lookback]) -> DataFrame:
+    """Keep a long history from being shuffled for the sake of a few labels that lie far apart in time.
 
     Only the facts within the span of their own entity's windows stay. If the labelled entities are too many to
     broadcast a span for each, the one span of all windows is used instead.
     """
     earliest_start = F.array_min(F.array("label_time", *(window.start("label_time") for window in windows)))
     span = F.min(earliest_start).alias("after"), F.max("label_time").alias("before")
-    facts, time = computed_once(facts, "fact_time"), F.col("fact_time")
     spans = broadcast_if_few(points.groupBy(F.xxhash64("entity").alias("code")).agg(*span))
     if spans is None:
-        first_day, last_day = points.agg(*span).select(day_number("after"), day_number("before")).first()
-        return facts.where(day_number(time).between(first_day, last_day))
+        return within_span(points, facts, windows)
+    time = F.col("fact_time")
     is_reached = [F.xxhash64("entity") == F.col("code"), time > F.col("after"), time < F.col("before")]
-    return facts.join(spans, is_reached, "semi")
+    return computed_once(facts, "fact_time").join(spans, is_reached, "semi")
+
+
+def reached_months(facts: DataFrame, windows: Sequence[Lookback]) -> DataFrame:
+    """Per entity, a ``label_time`` in each month whose labels can have one of its facts in a window."""
+    return _months_from(facts, "fact_time", 0, _most_months(windows)).toDF("entity", "label_time")
+
+
+def window_months(points: DataFrame, windows: Sequence[Lookback]) -> DataFrame:
+    """Per entity, a ``fact_time`` in each month that a window of one of its points touches."""
+    return _months_from(points, "label_time", -_most_months(windows), 0).toDF("entity", "fact_time")
+
+
+def _most_months(windows: Sequence[Lookback]) -> int:
+    return max((window.most_months for window in windows), default=0)
+
+
+def _months_from(rows: DataFrame, time: str, first: int, last: int) -> DataFrame:
+    months = rows.select("entity", F.trunc(F.to_date(time), "month").alias("month")).dropna().distinct()
+    shifted = months.withColumn("shift", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return shifted.select("entity", F.add_months("month", "shift"))
 
 
 def _join_by_day(points: DataFrame, facts: DataFrame, window: Lookback) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from backglance.functions.columns import aliased, as_column, computed_once
 from backglance.functions.times import MICROS_PER_DAY, epoch_micros
 from backglance.operators.skew import heavy_groups
-from backglance.sources.storage import cached
+from backglance.sources.storage import cached, checkpoint
 
 # Keeps a number that lies exactly on a clipping limit from being lost to floating-point error.
 CLIPPING_MARGIN = 1 + 1e-12
@@ -35,7 +35,9 @@ def run_passes(rows: DataFrame, keys: Sequence[str], passes: Sequence[Pass]) ->
     split = heavy_groups(rows, keys)
     rows = computed_once(rows, *(name for name in rows.columns if name not in keys)).dropna()
     light = _run_in_place(split.light(rows), keys, passes)
-    return light.unionByName(_run_spread_out(split.heavy(rows), keys, passes)) if split else light
+    if not split:
+        return light
+    return light.unionByName(_run_spread_out(split.heavy(rows), keys, passes, are_few=split.unlisted is None))
 
 
 def robust_trend(
@@ -133,13 +135,14 @@ def _run_in_place(rows: DataFrame, keys: Sequence[str], passes: Sequence[Pass])
     return _next_state(rows, keys, state, passes[-1])
 
 
-def _run_spread_out(rows: DataFrame, keys: Sequence[str], passes: Sequence[Pass]) -> DataFrame:
-    """The states are one short row per heavy key, of which ``skew.MOST_HEAVY_KEYS`` bounds the number."""
+def _run_spread_out(rows: DataFrame, keys: Sequence[str], passes: Sequence[Pass], are_few: bool) -> DataFrame:
+    """The states are one short row per heavy key. Up to ``skew.MOST_HEAVY_KEYS`` are broadcast; more are joined."""
     with cached(rows):
         seen, state = rows, []
         for step in passes:
-            states = rows.sparkSession.createDataFrame(_next_state(seen, keys, state, step).toArrow())
-            seen, state = rows.join(F.broadcast(states), list(keys)), list(step.state)
+            states = _next_state(seen, keys, state, step)
+            states = rows.sparkSession.createDataFrame(states.toArrow()) if are_few else checkpoint(states)
+            seen, state = rows.join(F.broadcast(states) if are_few else states, list(keys)), list(step.state)
     return states
 
 

@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 
 from backglance.sources.storage import checkpoint
 
-# A key is heavy beyond this many rows; an entity also beyond this many combinations of a label and a fact.
+# A key is heavy beyond this many rows. An entity also is beyond this many combinations of a label and a fact, in all
+# or for each of its rows; the latter is where pairing starts to cost more than the plan without pairs.
 MAX_ROWS = "spark.backglance.skew.maxRows"
 MAX_PAIRS = "spark.backglance.skew.maxPairs"
+MAX_PAIRS_PER_ROW = "spark.backglance.skew.maxPairsPerRow"
 # About how many rows of a heavy key one task gets, where the key is cut into equal bands.
 BAND_ROWS = "spark.backglance.skew.bandRows"
 # The most rows that the library broadcasts. They hold a few numbers each and no text.
 BROADCAST_ROWS = "spark.backglance.broadcast.maxRows"
-DEFAULTS = {MAX_ROWS: 100_000, MAX_PAIRS: 4_000_000, BAND_ROWS: 500_000, BROADCAST_ROWS: 500_000}
+DEFAULTS = {
+    MAX_ROWS: 100_000,
+    MAX_PAIRS: 4_000_000,
+    MAX_PAIRS_PER_ROW: 200,
+    BAND_ROWS: 500_000,
+    BROADCAST_ROWS: 500_000,
+}
 
 # At most this many keys, the heaviest, are fetched and listed in filters. Each of the others then holds under
 # 1/20,000 of the work.
@@ -53,6 +61,13 @@ class HeavyKeys:
             return self._join_unlisted(rows, "anti")
         return rows.where(~self.is_listed()) if self else rows
 
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """All rows, with a column ``is_heavy``."""
+        if self.unlisted is None:
+            return rows.withColumn("is_heavy", self.is_listed())
+        heavy = self.heavy(rows).withColumn("is_heavy", F.lit(True))
+        return heavy.union(self.light(rows).withColumn("is_heavy", F.lit(False)))
+
     def is_listed(self) -> Column:
         # ``isin`` would make a call into the JVM for each of thousands of hashes.
         listed = ", ".join(f"{code}L" for code in self.hashes)
@@ -67,24 +82,44 @@ def setting(rows: DataFrame, name: str) -> int:
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-    """The heaviest groups with too many rows. Runs one job, which reads only the keys and shuffles their counts."""
+    """The groups with too many rows. Runs one job, which reads only the keys and shuffles their counts."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("code")).agg(F.count("*").alias("weight"))
-    found = _heaviest(sizes.where(F.col("weight") > setting(rows, MAX_ROWS)))
-    return HeavyKeys(tuple(keys), tuple(row.code for row in found))
+    heavy = sizes.where(F.col("weight") > setting(rows, MAX_ROWS))
+    return _heavy_keys(keys, heavy.orderBy(F.desc("weight"), "code").take(MOST_HEAVY_KEYS), heavy)
 
 
 def heavy_entities(points: DataFrame, facts: DataFrame) -> HeavyKeys:
     """The entities with too many rows, or with too many combinations of a label point and a fact. Runs one job."""
+    return count_entities(points, facts)[0]
+
+
+def count_entities(points: DataFrame, facts: DataFrame) -> tuple[HeavyKeys, DataFrame]:
+    """The ``heavy_entities``, and the facts that are worth shuffling.
+
+    If most facts belong to entities without labels, and the labelled entities are few enough to broadcast, only the
+    facts of those stay.
+    """
     code = F.xxhash64("entity").alias("code")
     both = points.select(code, F.lit(1.0).alias("is_point")).union(facts.select(code, F.lit(0.0)))
-    n_rows, n_points = F.count("*"), F.sum("is_point")
-    weight = n_points * (n_rows - n_points) + n_rows
-    sizes = both.groupBy("code").agg(n_rows.alias("n_rows"), weight.alias("weight"))
-    is_heavy = (F.col("n_rows") > setting(facts, MAX_ROWS)) | (F.col("weight") > setting(facts, MAX_PAIRS))
-    heavy = sizes.where(is_heavy)
-    found = _heaviest(heavy)
-    unlisted = checkpoint(heavy.select(F.col("code").alias("heavy_code"))) if len(found) == MOST_HEAVY_KEYS else None
-    return HeavyKeys(("entity",), tuple(row.code for row in found), unlisted)
+    n_rows, n_points = F.col("n_rows"), F.col("n_points")
+    pairs = n_points * (n_rows - n_points)
+    most_pairs = F.least(F.lit(setting(facts, MAX_PAIRS)), n_rows * setting(facts, MAX_PAIRS_PER_ROW))
+    is_heavy = (n_rows > setting(facts, MAX_ROWS)) | (pairs > most_pairs)
+    sizes = both.groupBy("code").agg(F.count("*").alias("n_rows"), F.sum("is_point").alias("n_points"))
+
+    # All light entities are added up in one row without a code.
+    listed = sizes.groupBy(F.when(is_heavy, F.col("code")).alias("code")).agg(
+        F.sum(pairs + n_rows).alias("weight"),
+        F.count_if(n_points > 0).alias("n_labelled"),
+        F.sum(F.when(n_points > 0, -n_rows).otherwise(n_rows)).alias("idle_surplus"),
+    )
+    found = listed.orderBy(F.isnotnull("code"), F.desc("weight"), "code").take(MOST_HEAVY_KEYS + 1)
+    split = _heavy_keys(["entity"], [row for row in found if row.code is not None], sizes.where(is_heavy))
+    are_few = split.unlisted is None and sum(row.n_labelled for row in found) <= setting(facts, BROADCAST_ROWS)
+    if are_few and sum(row.idle_surplus for row in found) > 0:
+        labelled = F.broadcast(points.select(F.xxhash64("entity").alias("labelled_code")).distinct())
+        facts = facts.join(labelled, F.xxhash64("entity") == F.col("labelled_code"), "semi")
+    return split, facts
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -103,9 +138,10 @@ def salted_join(points: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> D
 
 def look_up_entities(points: DataFrame, per_entity: DataFrame, split: HeavyKeys) -> DataFrame:
     """Left join of points to one row per entity, in which only the heavy entities are salted."""
-    salts = F.when(split.is_listed(), SALTS).otherwise(1)
-    copies = per_entity.select("*", _every_salt(salts))
-    return points.select("*", _salt(salts)).join(copies, ["entity", "salt"], "left").drop("salt")
+    salts = F.when(F.col("is_heavy"), SALTS).otherwise(1)
+    copies = split.marked(per_entity).select("*", _every_salt(salts)).drop("is_heavy")
+    salted = split.marked(points).select("*", _salt(salts)).drop("is_heavy")
+    return salted.join(copies, ["entity", "salt"], "left").drop("salt")
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame | None:
@@ -130,5 +166,7 @@ def _every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
 
 
-def _heaviest(sizes: DataFrame) -> list[Row]:
-    return sizes.orderBy(F.desc("weight"), "code").take(MOST_HEAVY_KEYS)
+def _heavy_keys(keys: Sequence[str], heaviest: Sequence[Row], all_heavy: DataFrame) -> HeavyKeys:
+    overflows = len(heaviest) >= MOST_HEAVY_KEYS
+    unlisted = checkpoint(all_heavy.select(F.col("code").alias("heavy_code"))) if overflows else None
+    return HeavyKeys(tuple(keys), tuple(row.code for row in heaviest), unlisted)

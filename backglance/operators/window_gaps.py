@@ -65,16 +65,25 @@ def _cut_into_bands(numbers: DataFrame, series: Sequence[str], windows: Sequence
 
 
 def _ask_bands(points: DataFrame, banded: DataFrame, band: Sequence[str], windows: Sequence[Lookback]) -> DataFrame:
-    """Per window and band with numbers in it: their count ``n``, their ``total`` above ``base``, and their ``gaps``."""
+    """Per window and band with numbers in it: their count ``n``, their ``total`` above ``base``, and their ``gaps``.
+
+    If a period has more labels than a band has rows, they are dealt into ``lots``, each with a copy of the band.
+    """
     bounds = (
         record(window_no=F.lit(number), period=window.period("label_time"), window_start=window.start("label_time"))
         for number, window in enumerate(windows)
     )
+    period, task = ["entity", "window_no", "period"], [*band, "lot"]
+    labels = points.select("*", one_row_each(bounds))
+    n_lots = F.ceil(F.count("*") / setting(points, BAND_ROWS)).alias("lots")
+    lots = checkpoint(labels.groupBy(*period).agg(n_lots))
+    copied = banded.join(lots, period).withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
     # The aliases give the columns new identities; the two sides of a cogroup may not share any.
-    bands = banded.select(*(F.col(name).alias(name) for name in band)).distinct()
-    asked = salted_join(points.select("*", one_row_each(bounds)), bands, ["entity", "window_no", "period"])
+    bands = banded.select(*band).distinct().join(lots, period)
+    bands = bands.select(*(F.col(name).alias(name) for name in bands.columns))
+    asked = salted_join(labels, bands, period).withColumn("lot", F.pmod(F.xxhash64("label_time"), F.col("lots")))
     schema = asked.withColumns(dict.fromkeys(["base", "n", "total", "gaps"], F.lit(0.0))).schema.toNullable()
-    questions, numbers = (spread(rows, *band).groupBy(*band) for rows in (asked, banded))
+    questions, numbers = (spread(rows, *task).groupBy(*task) for rows in (asked, copied))
     return questions.cogroup(numbers).applyInArrow(_answer_band, schema).where(F.col("n") > 0)
 
 

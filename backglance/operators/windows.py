@@ -4,12 +4,15 @@ Points have the columns ``entity`` and ``label_time``; further columns travel al
 ``fact_time`` and whatever the statistics read. If facts have a column ``known_at``, each counts only for label
 times strictly after it.
 
+Facts outside the span of all windows are skipped at the scan, and so, where they are many, are those of entities
+without labels.
+
 Most entities are small. They are shuffled once, by entity, and joined to their windows. The few whose facts times
 labels would swamp a task are found beforehand and answered by ``window_scan``, which forms no pairs.
 """
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,15 +22,15 @@ from pyspark.sql import functions as F
 from backglance.functions.aggregates import CHANGES, needs_whole_series
 from backglance.functions.columns import aliased, are_present, computed_once
 from backglance.functions.statistics import Gaps, Statistic
-from backglance.functions.times import epoch_micros
+from backglance.functions.times import day_number, day_of, epoch_micros
 from backglance.operators.flips import mark_changes, mark_changes_by_day
-from backglance.operators.skew import heavy_entities, spread
+from backglance.operators.skew import count_entities, spread
 from backglance.operators.summaries import merge, summarise, take_readings
 from backglance.operators.window_gaps import window_gaps
 from backglance.operators.window_known import known_pieces
 from backglance.operators.window_scan import WindowScan
 from backglance.plans.lookback import Lookback
-from backglance.sources.inputs import POINT
+from backglance.sources.inputs import POINT, on_days
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +72,8 @@ def summarise_windows(
     points, facts = usable_inputs(points, facts, request.by)
     if "known_at" in facts.columns and any(map(needs_whole_series, request.statistics.values())):
         raise ValueError("flips and rank slopes cannot be restricted to the facts known at label time")
-    split = heavy_entities(points, facts)
+    facts = within_span(points, facts, request.windows)
+    split, facts = count_entities(points, facts)
     light = per_point(_summarise_light(split.light(points), split.light(facts), request))
     if not split:
         return light
@@ -88,6 +92,14 @@ def usable_inputs(points: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -
     return points.where(are_present("entity")), facts.where(are_present("entity", *by))
 
 
+def within_span(points: DataFrame, facts: DataFrame, windows: Iterable[Lookback]) -> DataFrame:
+    """The facts from the start of the earliest window to the latest label. Runs one small job on the points."""
+    first, last = points.agg(day_number(F.min("label_time")), day_number(F.max("label_time"))).first()
+    if first is None:
+        return facts.where(F.lit(False))
+    return on_days(facts, day_of(first - max((window.most_days for window in windows), default=0)), day_of(last))
+
+
 def timed_points(points: DataFrame) -> DataFrame:
     """The rows that have an entity and a time."""
     return computed_once(points, "label_time").where(are_present(*POINT))

@@ -30,6 +30,11 @@ class Lookback(ABC):
     def most_days(self) -> int:
         """No window of this length spans more days."""
 
+    @property
+    @abstractmethod
+    def most_months(self) -> int:
+        """No window of this length starts more calendar months before the month in which it ends."""
+
     @abstractmethod
     def interval(self) -> Column:
         """The length as a Spark interval."""
@@ -64,6 +69,10 @@ class Months(Lookback):
     def most_days(self) -> int:
         return 31 * self.length
 
+    @property
+    def most_months(self) -> int:
+        return self.length
+
     def interval(self) -> Column:
         return F.make_ym_interval(months=F.lit(self.length))
 
@@ -107,6 +116,10 @@ class Days(Lookback):
     def most_days(self) -> int:
         return self.length
 
+    @property
+    def most_months(self) -> int:
+        return self.length // 28 + 1
+
     def interval(self) -> Column:
         return F.make_dt_interval(F.lit(self.length))
 
@@ -120,10 +133,6 @@ class Days(Lookback):
         return F.array(record(since=fact_time, until=fact_time + self.interval()))
 
 
-# Years have four digits, so this window has no lower bound in effect.
-ALL_HISTORY = Months(12 * 10_000)
-
-
 def as_lookback(window: Lookback | int | str) -> Lookback:
     """Read a window as it is written in column names: ``6`` is six months and ``"30d"`` is thirty days."""
     if isinstance(window, Lookback):

@@ -9,13 +9,14 @@ from backglance.functions.aggregates import STANDARD
 from backglance.functions.times import time_ranges
 from backglance.jobs.backfill import Backfill, month_starts
 from backglance.jobs.export import export_in_time_order, publish_snapshot
+from backglance.jobs.fact_store import FactStore
 from backglance.jobs.feature_job import write_matrix
 from backglance.jobs.refresh import StoredMatrix, extend_matrix
 from backglance.operators.matrix import feature_matrix, point_features
 from backglance.plans.features import Feature, FeaturePlan
 from backglance.plans.lookback import Days
 from backglance.reports.matrices import profile_columns
-from backglance.sources.inputs import prepare_labels, with_rawtime
+from backglance.sources.inputs import TIME_TEXT, prepare_labels, with_rawtime
 from backglance.sources.storage import run_folder, write_table
 from backglance.sources.warehouse import Warehouse
 from backglance.sources.wide import WideTable, numeric_facts
@@ -65,7 +66,7 @@ def snapshot_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     for column, names in aggregates.items():
         plan += FeaturePlan.grid([snapshots.features[column]], names, [6])
     plan += FeaturePlan.grid("spend:double", "sum", [6])
-    facts = snapshots.facts(aggregates).unionByName(tables.facts("spend").drop("landed_at"))
+    facts = snapshots.facts(aggregates).unionByName(tables.facts("spend").drop("landed_at", TIME_TEXT))
     return with_rawtime(point_features(tables.points(), facts, plan))
 
 
@@ -113,3 +114,11 @@ def as_known_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, plan = Warehouse(spark, sf_dir), FeaturePlan.grid("spend:double,funds:long", "count,mean,max,last", [1, 3])
     facts = tables.facts(*plan.attributes).withColumnRenamed("landed_at", "known_at")
     return with_rawtime(point_features(tables.points(), facts, plan))
+
+
+def corrected_fact_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features over the merged fact store: corrections replace, re-sent rows count once, withdrawn facts not at all."""
+    tables, folder = Warehouse(spark, sf_dir), run_folder(spark, "corrected-features")
+    store, plan = FactStore(spark, folder), FeaturePlan.grid("spend:double,funds:long", "count,sum,max,last", [1, 6])
+    store.merge(tables.table("fact_log"), load=0)
+    return write_table(with_rawtime(point_features(tables.points(), store.facts(), plan)), f"{folder}/matrix")

@@ -106,3 +106,13 @@ MATRIX_ADD_FEATURES = per_label(grid("spend funds", "min max", [12, 1]))
 AS_KNOWN_FEATURE_MATRIX = per_point(
     grid("funds spend", "count mean max last", [3, 1]), counts_if="landed_at < label_time"
 )
+
+_CORRECTED = f"""{TYPED},
+winners AS (
+    SELECT * FROM facts
+    QUALIFY row_number() OVER (PARTITION BY entity, attribute, fact_time ORDER BY landed_at DESC, value DESC) = 1
+        AND value != 'NA')"""
+
+CORRECTED_FACT_FEATURES = per_point(
+    grid("funds spend", "count sum max last", [6, 1]), tables=_CORRECTED, facts="winners"
+)

@@ -1,56 +1,63 @@
-"""Profiles of a log's attributes from sketches: one pass, and a shuffle that does not grow with the log."""
+"""Profiles of a log's attributes from sketches.
+
+Every reading task sends one sketch of fixed size per attribute. They are merged in two levels, so the sketches of a
+common attribute are shared among many tasks.
+"""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backglance.functions.statistics import DistinctSketch
+from backglance.functions.statistics import Count, DistinctSketch, QuantileSketch
+from backglance.operators.skew import SALTS, broadcast_if_few
+from backglance.operators.summaries import merge, summarise, take_readings
 from backglance.sources.inputs import complete_facts
+from backglance.sources.storage import checkpoint
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5000
+# A sketch of this size is off by under 0.05% in rank.
+QUANTILE_SKETCH_SIZE = 8000
+
+_PROFILE = {
+    "n_values": Count("value"),
+    "n_numbers": Count("value_num"),
+    "distinct_entities": DistinctSketch("entity"),
+    "distinct_values": DistinctSketch("value"),
+    "numbers": QuantileSketch("value_num", QUANTILE_SKETCH_SIZE),
+}
 
 
 def profile_attributes(facts: DataFrame) -> DataFrame:
     """Per attribute: exact counts of values and numbers; estimated reach, cardinality and quantiles."""
-    profile = (
-        _values(facts)
-        .groupBy("attribute")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count("value_num").alias("n_numbers"),
-            _distinct("entity").alias("distinct_entities"),
-            _distinct("value").alias("distinct_values"),
-            F.percentile_approx("value_num", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("marks"),
-        )
-    )
-    return profile.withColumns({name: F.get("marks", index) for index, name in enumerate(QUANTILES)}).drop("marks")
+    shares = summarise(take_readings(_values(facts), ["attribute", "salt"], _PROFILE), ["attribute", "salt"], _PROFILE)
+    estimates = {name: F.hll_sketch_estimate(name) for name in ("distinct_entities", "distinct_values")}
+    for name, share in QUANTILES.items():
+        estimates[name] = F.when(F.col("n_numbers") > 0, F.kll_sketch_get_quantile_double("numbers", F.lit(share)))
+    return merge(shares, ["attribute"], _PROFILE).withColumns(estimates).drop("numbers")
 
 
 def frequent_values(facts: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per attribute, every value that holds ``share`` of its values and none that holds under half of that.
+    """Per attribute, the values that hold ``share`` of its ``n_values``, each with its exact count as ``estimate``.
 
-    The frequent-items sketch tracks 40 / ``share`` values, which keeps each ``estimate`` within a tenth of
-    ``share`` of the attribute's values. The cut lies midway between the two promises.
+    Such a value holds that share in at least one salt's part of the log too. A first pass finds those by a
+    frequent-items sketch over hashes, so no long text is shuffled; a second counts just these candidates.
     """
-    most_leaders, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
-    leaders = F.call_function("approx_top_k", "value", most_leaders, tracked)
-    return (
-        _values(facts)
-        .groupBy("attribute")
-        .agg(F.count("*").alias("n_values"), leaders.alias("leaders"))
-        .select("attribute", "n_values", F.inline("leaders").alias("value", "estimate"))
-        .where(F.col("estimate") >= 0.75 * share * F.col("n_values"))
-        .select("attribute", "value", "n_values", "estimate")
-    )
+    # Tracking 40 / share items keeps the sketch's counts within a tenth of the share.
+    leaders = F.call_function("approx_top_k", "code", F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share)))
+    values = _values(facts).withColumn("code", F.xxhash64("attribute", "value"))
+    parts = checkpoint(values.groupBy("attribute", "salt").agg(F.count("*").alias("n"), leaders.alias("leaders")))
+    listed = parts.select("n", F.inline("leaders").alias("code", "seen"))
+    candidates = listed.where(F.col("seen") >= 0.75 * share * F.col("n")).select("code").distinct()
+    few = broadcast_if_few(candidates)
+    counted = values.join(candidates if few is None else few, "code", "semi").groupBy("attribute", "value").count()
+    sized = counted.join(parts.groupBy("attribute").agg(F.sum("n").alias("n_values")), "attribute")
+    frequent = sized.where(F.col("count") / F.col("n_values") >= share)
+    return frequent.select("attribute", "value", "n_values", F.col("count").alias("estimate"))
 
 
 def _values(facts: DataFrame) -> DataFrame:
-    return complete_facts(facts).dropna(subset="value")
-
-
-def _distinct(name: str) -> Column:
-    return F.hll_sketch_estimate(DistinctSketch(name).summarise(F.col(name)))
+    """All rows of a task share their ``salt``, so salting adds no sketch to the shuffle."""
+    values = complete_facts(facts).dropna(subset="value").select("entity", "attribute", "value", "value_num")
+    return values.withColumn("salt", F.spark_partition_id() % SALTS)

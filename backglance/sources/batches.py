@@ -3,26 +3,47 @@
 Each batch is a folder ``batch=<n>`` that counts once it is marked complete. Writing a finished batch again does
 nothing, and an unfinished one is invisible until it is rewritten. That turns the at-least-once calls of
 ``foreachBatch``, or of a scheduler's retries, into exactly-once results. A table has one writer at a time.
+
+Tables in which jobs look rows up are also partitioned, by month or by a bucket of their keys. A lookup opens only the
+partitions that it touches, and shuffles only the stored rows with its keys.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backglance.functions.columns import quoted
+from backglance.functions.times import month_text
+from backglance.operators.skew import BROADCAST_ROWS, setting
 from backglance.sources.location import Location
-from backglance.sources.storage import is_complete, write_table
+from backglance.sources.storage import cached, is_complete, small_table, write_files, write_json
+
+ENTITY_BUCKETS = 8
+
+
+def by_entity(buckets: int = ENTITY_BUCKETS) -> Column:
+    """Partitions by a hash of the entity. The number of buckets must stay the same for the life of a table."""
+    return F.concat(F.lit("b"), F.pmod(F.xxhash64("entity"), F.lit(buckets)))
+
+
+def by_month(time: str, buckets: int = 1) -> Column:
+    """Partitions by month and entity bucket. The century is left out, so that wrong clocks cannot multiply them."""
+    return F.concat_ws("-", F.substring(month_text(time), 3, 5), by_entity(buckets))
 
 
 class BatchTable:
     """Rows are only ever added."""
 
+    _FOLDERS: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
         self._finished: set[int] = set()
 
     def has(self, batch: int) -> bool:
@@ -40,59 +61,132 @@ class BatchTable:
         return max(self.batches(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if not self.has(batch):
-            self._schema = write_table(rows, self._folder(batch)).schema
+        if self.has(batch):
+            return
+        if not self._schema_file().exists():
+            write_json(self.spark, rows.drop(*self._FOLDERS).schema.toNullable().jsonValue(), self._schema_file().url)
+        write_files(rows, self._folder(batch), self._FOLDERS)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The rows of all finished batches, or of those before a number. None if there is no such batch."""
         batches = self.batches(before)
-        return self._read_batches(batches).drop("batch") if batches else None
+        return self._read_folders(map(self._folder, batches)).drop("batch") if batches else None
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """The rows whose keys no earlier batch holds."""
-        stored = self.read(before)
-        return rows if stored is None else rows.join(stored, list(keys), "anti").select(*map(quoted, rows.columns))
+    def last(self, before: int | None = None) -> DataFrame | None:
+        """The rows of only the last of those batches."""
+        batches = self.batches(before)
+        return self._read_folders([self._folder(batches[-1])]).drop("batch") if batches else None
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+    def _schema_file(self) -> Location:
+        """An empty batch of a partitioned table has no Parquet file that could tell the columns."""
+        return Location(self.spark, f"{self.path}/_schema.json")
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(json.loads(self._schema_file().read_text())), list(folders)
+        if not paths:
+            return small_table(self.spark, [], schema.add("batch", "integer").toDDL())
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop(*self._FOLDERS)
+
+
+class PartitionedTable(BatchTable):
+    """A batch has a folder for each value of ``partition`` among its rows. That must be text with few values."""
+
+    _FOLDERS = ("whole", "part")
 
+    def __init__(self, spark: SparkSession, path: str, partition: Column):
+        super().__init__(spark, path)
+        self.partition = partition
+
+    def append(self, rows: DataFrame, batch: int, whole: Sequence[str] = ()) -> None:
+        """In the partitions named in ``whole``, the rows stand for all earlier ones."""
+        placed = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        super().append(placed.withColumn("whole", F.col("part").isin(*whole)), batch)
 
-class KeyedTable(BatchTable):
+    def read(self, before: int | None = None) -> DataFrame | None:
+        if not self.batches(before):
+            return None
+        pieces = self._pieces(before)
+        return self._current(self._read_pieces(pieces), pieces)
+
+    def near(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame | None:
+        """The stored rows that lie in a partition of ``rows`` and agree with one of them in the hash of ``keys``.
+
+        None if no batch comes before. ``rows`` is computed twice, so cache it if it is costly.
+        """
+        if not self.batches(before):
+            return None
+        sizes = self._key_counts(rows, keys)
+        pieces = {part: folders for part, folders in self._pieces(before).items() if part in sizes}
+        code = F.xxhash64(*map(quoted, keys))
+        wanted = rows.select(code.alias("_wanted")).distinct()
+        if sum(sizes.values()) <= setting(rows, BROADCAST_ROWS):
+            wanted = F.broadcast(wanted)
+        return self._current(self._read_pieces(pieces).join(wanted, code == F.col("_wanted"), "semi"), pieces)
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """The rows whose keys, null ones too, no earlier batch holds. The keys must decide the partition."""
+        stored = self.near(rows, keys, before)
+        key = F.struct(*map(quoted, keys))
+        return rows if stored is None else rows.join(stored.select(key.alias("_seen")), key == F.col("_seen"), "anti")
+
+    def _key_counts(self, rows: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+        """About how many different keys each partition of the rows has."""
+        return dict(rows.groupBy(self.partition).agg(F.approx_count_distinct(F.xxhash64(*map(quoted, keys)))).collect())
+
+    def _pieces(self, before: int | None) -> dict[str, list[str]]:
+        """For each partition, the folders that make it up."""
+        pieces = defaultdict(list)
+        for batch in self.batches(before):
+            for whole in ("true", "false"):
+                parent = f"{self._folder(batch)}/whole={whole}"
+                for name in Location(self.spark, parent).names():
+                    folders = pieces[unquote(name.removeprefix("part="))]
+                    if whole == "true":
+                        folders.clear()
+                    folders.append(f"{parent}/{name}")
+        return pieces
+
+    def _read_pieces(self, pieces: dict[str, list[str]]) -> DataFrame:
+        return self._read_folders(folder for folders in pieces.values() for folder in folders)
+
+    def _current(self, versions: DataFrame, pieces: dict[str, list[str]]) -> DataFrame:
+        return versions.drop("batch")
+
+
+class KeyedTable(PartitionedTable):
     """A batch holds the new version of the rows that changed, and readers see the newest version of each key.
 
-    Every ``snapshot_every``-th batch holds the whole table instead, so a read never needs the batches before it.
+    The keys must decide the partition. One that already has ``most_pieces`` folders is written whole when a batch
+    next touches it, so reads stay short and untouched partitions are never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Column, most_pieces: int = 16):
+        super().__init__(spark, path, partition)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.most_pieces = most_pieces
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows``, at most one per key. Batches must come in ascending order, or a snapshot would hide one."""
-        if not self.has(batch) and batch < self.next_batch():
+        """Store ``rows``, at most one per key. Batches must come in ascending order, or a rewrite would hide one."""
+        if self.has(batch):
+            return
+        if batch < self.next_batch():
             raise ValueError(f"batch {batch} comes too late: {self.path} already holds a later one")
-        stored = self.read(before=batch) if batch % self.snapshot_every == 0 else None
-        if stored is not None:
-            rows = self._newest(rows.withColumn("batch", F.lit(batch)).unionByName(stored, allowMissingColumns=True))
-        self.append(rows, batch)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
-        """The current rows; with ``matching``, only those that agree with one of its rows in its (key) columns."""
-        batches = self.batches(before)
-        if not batches:
-            return None
-        snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
-        needed = [batch for batch in batches if batch >= snapshot]
-        versions = self._read_batches(needed)
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "semi").select(*map(quoted, versions.columns))
-        return self._newest(versions) if len(needed) > 1 else versions.drop("batch")
+        crowded = {part: folders for part, folders in self._pieces(batch).items() if len(folders) >= self.most_pieces}
+        if not crowded:
+            self.append(rows, batch)
+            return
+        with cached(rows):
+            due = {part: crowded[part] for part in self._key_counts(rows, self.keys) if part in crowded}
+            versions = rows.withColumn("batch", F.lit(batch)).unionByName(self._read_pieces(due))
+            self.append(self._newest(versions), batch, whole=list(due))
+
+    def _current(self, versions: DataFrame, pieces: dict[str, list[str]]) -> DataFrame:
+        has_versions = any(len(folders) > 1 for folders in pieces.values())
+        return self._newest(versions) if has_versions else versions.drop("batch")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc_nulls_last("batch")))
+        age = F.row_number().over(Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch")

@@ -5,24 +5,28 @@ and valid time among the labels.
 """
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backglance.functions.columns import are_present, as_column, computed_once
 from backglance.functions.parsing import as_number, as_text, as_time
-from backglance.functions.times import time_text
+from backglance.functions.times import instant, time_text
 
 POINT = ["entity", "label_time"]
 SERIES = ["entity", "attribute"]
 
+# The unparsed time of a fact. No file scan can filter by a parsed one, but valid times sort as text.
+TIME_TEXT = "time_text"
+
 
 def prepare_facts(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Read the first four text columns as entity, attribute, value and time, whatever they are called.
 
-    The result has ``entity``, ``attribute``, ``value``, ``value_num``, ``fact_time`` and any further columns. Every
-    row stays: empty text, a value that is no number and an invalid time become null. Naming ``attributes`` keeps
-    only theirs, through a filter that reaches the file scan.
+    The result has ``entity``, ``attribute``, ``value``, ``value_num``, ``fact_time``, ``time_text`` and any further
+    columns. Every row stays: empty text, a value that is no number and an invalid time become null. Naming
+    ``attributes`` keeps only theirs, through a filter that reaches the file scan.
     """
     entity, attribute, value, time, *further = _leading_text(raw, "entity", "attribute", "value", "time")
     if attributes:
@@ -33,17 +37,26 @@ def prepare_facts(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
         as_text(value).alias("value"),
         as_number(value).alias("value_num"),
         as_time(time).alias("fact_time"),
+        time.alias(TIME_TEXT),
         *further,
     )
 
 
+def on_days(typed: DataFrame, first: date, last: date) -> DataFrame:
+    """Leave out the facts of all other days, through a filter that reaches the file scan. Other rows may stay."""
+    if TIME_TEXT in typed.columns:
+        return typed.where(F.col(TIME_TEXT).between(f"{first} 00:00:00", f"{last} 23:59:59"))
+    opens, closes = datetime.combine(first, datetime.min.time()), datetime.combine(last, datetime.max.time())
+    return typed.where(F.col("fact_time").between(instant(opens), instant(closes)))
+
+
 def is_fact() -> Column:
     return are_present("entity", "attribute", "fact_time")
 
 
 def complete_facts(typed: DataFrame) -> DataFrame:
     """The typed rows that are facts."""
-    return computed_once(typed, "fact_time").where(is_fact())
+    return computed_once(typed.drop(TIME_TEXT), "fact_time").where(is_fact())
 
 
 def fact_number() -> Column:

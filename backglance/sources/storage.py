@@ -77,25 +77,31 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet in place of an earlier output, finished or not, and return them as stored.
+    """Write rows with ``write_files`` and return them as stored."""
+    write_files(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows as Parquet in place of an earlier output, finished or not.
 
     The earlier output stays readable until the new one is complete, so a run that stops costs nothing. A path that
     holds anything but such an output is refused, so that a mistyped setting cannot displace other data.
     """
     spark = rows.sparkSession
     target = Location(spark, path)
-    foreign = [name for name in target.names() if not _is_table_file(name)]
+    partitions, writer = tuple(f"{name}=" for name in partition_by), rows.write.partitionBy(*partition_by)
+    foreign = [name for name in target.names() if not _is_table_file(name) and not name.startswith(partitions)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of an earlier output")
     if target.exists():
         staged = target.sibling(f"_staging/{unique_name()}")
-        rows.write.parquet(staged.url)
+        writer.parquet(staged.url)
         put_in_place(staged, target)
         spark.catalog.refreshByPath(path)
     else:
-        rows.write.parquet(path)
+        writer.parquet(path)
     mark_complete(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_json(spark: SparkSession, content: Mapping, path: str) -> Location:

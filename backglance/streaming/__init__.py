@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while facts and labels arrive.
 
 Facts come months late, and stuck clocks date some decades ahead. An event-time watermark would drop the former
-because of the latter, so no job here uses one, and lateness is judged by the time of arrival. What is a few numbers
-per key lives in Spark's streaming state; what is as large as the log itself lives in Parquet tables.
+because of the latter, so no job here uses one, and lateness is judged by the time of arrival. Whatever grows with
+history lives in partitioned Parquet tables, not in Spark's streaming state.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backglance.functions.parsing import as_number
 from backglance.functions.times import month_text
 from backglance.operators.flips import chain_stretches, daily_stretches
-from backglance.sources.batches import BatchTable, KeyedTable
+from backglance.sources.batches import ENTITY_BUCKETS, BatchTable, KeyedTable, PartitionedTable, by_entity, by_month
 from backglance.sources.inputs import SERIES, complete_facts, prepare_facts, rejected_facts
 from backglance.sources.storage import cached
 from backglance.streaming.base import Flow, StreamJob
@@ -18,31 +18,25 @@ class FactIngest(StreamJob):
     """A typed table that holds each fact once, however often and however late it is sent again.
 
     Copies are recognised in the table itself, not in streaming state, which would be a second copy of the log. Only
-    the months that a micro-batch touches are looked up, and Parquet's statistics skip the pages without them.
+    the months that a micro-batch touches, and the entity ``buckets`` within them, are looked up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
-        self.facts = BatchTable(spark, f"{folder}/facts")
+        self.facts = PartitionedTable(spark, f"{folder}/facts", by_month("fact_time", buckets))
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def flows(self, raw: DataFrame) -> list[Flow]:
-        month = month_text("fact_time").alias("fact_month")
-        facts = complete_facts(prepare_facts(raw)).select(*SERIES, "value", "fact_time", month)
+        facts = complete_facts(prepare_facts(raw)).select("fact_time", *SERIES, "value")
         return [Flow(facts, self.facts, self._add), Flow(rejected_facts(raw), self.quarantine, self.quarantine.append)]
 
     def read(self) -> DataFrame:
         return self.facts.read().select(*SERIES, "value", "value_num", "fact_time")
 
     def _add(self, facts: DataFrame, batch: int) -> None:
-        sightings, stored = facts.withColumn("is_new", F.lit(True)), self.facts.read(before=batch)
-        if stored is not None:
-            months = facts.agg(F.collect_set("fact_month")).first()[0]
-            nearby = stored.where(F.col("fact_month").isin(months))
-            sightings = sightings.union(nearby.select(*facts.columns, F.lit(False)))
-        new = sightings.groupBy(*facts.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
-        typed = new.withColumn("value_num", as_number(F.col("value")))
-        self.facts.append(typed.sortWithinPartitions("fact_time"), batch)
+        with cached(facts.distinct()) as delivered:
+            new = self.facts.unseen(delivered, delivered.columns, before=batch)
+            self.facts.append(new.withColumn("value_num", as_number(F.col("value"))), batch)
 
 
 class LatestState(StreamJob):
@@ -52,9 +46,9 @@ class LatestState(StreamJob):
     their own arrival come from a wrong clock and are ignored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tombstone: str = "NA"):
+    def __init__(self, spark: SparkSession, folder: str, tombstone: str = "NA", buckets: int = ENTITY_BUCKETS):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/latest", SERIES)
+        self.table = KeyedTable(spark, f"{folder}/latest", SERIES, by_entity(buckets))
         self.tombstone = tombstone
 
     def flows(self, raw: DataFrame) -> list[Flow]:
@@ -76,12 +70,15 @@ class MonthlyClose(StreamJob):
     """Monthly figures per entity and attribute that stay fixed once the month has closed.
 
     A month closes ``grace_days`` after its end. Numbers that land later are only counted, in ``n_late``, and kept
-    in the side table ``late_facts``.
+    in the side table ``late_facts``. There is no streaming state: a micro-batch's figures are merged with the stored
+    ones of the months that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, attributes: Sequence[str], grace_days: int = 7):
+    def __init__(
+        self, spark: SparkSession, folder: str, attributes: Sequence[str], grace_days: int = 7, buckets: int = 1
+    ):
         super().__init__(spark, folder)
-        self.months = KeyedTable(spark, f"{folder}/months", [*SERIES, "fact_month"])
+        self.months = KeyedTable(spark, f"{folder}/months", [*SERIES, "fact_month"], by_month("fact_month", buckets))
         self.late_facts = BatchTable(spark, f"{folder}/late_facts")
         self.attributes = attributes
         self.grace_days = grace_days
@@ -89,41 +86,51 @@ class MonthlyClose(StreamJob):
     def flows(self, raw: DataFrame) -> list[Flow]:
         numbers = complete_facts(prepare_facts(raw, self.attributes)).dropna(subset="value_num")
         is_late = F.datediff(F.to_date("landed_at"), F.last_day(F.to_date("fact_time"))) > self.grace_days
-        on_time = F.when(~is_late, F.col("value_num"))
-        figures = numbers.groupBy(*SERIES, month_text("fact_time").alias("fact_month")).agg(
-            F.count(on_time).alias("n_on_time"),
-            F.count_if(is_late).alias("n_late"),
-            F.sum(on_time).alias("value_sum"),
-            F.min(on_time).alias("value_min"),
-            F.max(on_time).alias("value_max"),
+        figures = numbers.select(
+            *SERIES,
+            F.trunc(F.to_date("fact_time"), "month").alias("fact_month"),
+            (~is_late).cast("bigint").alias("n_on_time"),
+            is_late.cast("bigint").alias("n_late"),
+            *(F.when(~is_late, F.col("value_num")).alias(name) for name in ("value_sum", "value_min", "value_max")),
         )
         return [
-            Flow(figures, self.months, self.months.upsert, output_mode="update"),
+            Flow(figures, self.months, self._merge),
             Flow(numbers.where(is_late), self.late_facts, self.late_facts.append),
         ]
 
     def read(self) -> DataFrame:
-        return self.months.read()
+        return self.months.read().withColumn("fact_month", month_text("fact_month"))
+
+    def _merge(self, figures: DataFrame, batch: int) -> None:
+        with cached(self._added_up(figures)) as new:
+            stored = self.months.near(new, self.months.keys, before=batch)
+            self.months.upsert(new if stored is None else self._added_up(new.unionByName(stored)), batch)
+
+    def _added_up(self, figures: DataFrame) -> DataFrame:
+        folds = {"n_on_time": F.sum, "n_late": F.sum, "value_sum": F.sum, "value_min": F.min, "value_max": F.max}
+        return figures.groupBy(*self.months.keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
 class FlipCounts(StreamJob):
     """How often each entity's attributes changed value, in order of fact time and not of arrival.
 
     A late value can change the count anywhere in the past. A micro-batch therefore recounts the days that it touches
-    from their stored values, and then joins up the days of the series concerned.
+    from their stored values, joins up the days of those months, and then the months of the series concerned.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, attributes: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, attributes: Sequence[str], buckets: int = 1):
         super().__init__(spark, folder)
-        self.values = BatchTable(spark, f"{folder}/values")
-        self.days = KeyedTable(spark, f"{folder}/days", [*SERIES, "day"])
-        self.counts = KeyedTable(spark, f"{folder}/counts", SERIES)
+        monthly, bucketed = by_month("month", buckets), by_entity(buckets * ENTITY_BUCKETS)
+        self.values = PartitionedTable(spark, f"{folder}/values", monthly)
+        self.days = KeyedTable(spark, f"{folder}/days", [*SERIES, "day"], monthly)
+        self.months = KeyedTable(spark, f"{folder}/months", [*SERIES, "month"], bucketed)
+        self.counts = KeyedTable(spark, f"{folder}/counts", SERIES, bucketed)
         self.attributes = attributes
 
     def flows(self, raw: DataFrame) -> list[Flow]:
         values = complete_facts(prepare_facts(raw, self.attributes)).dropna(subset="value")
         dated = values.select(*SERIES, F.to_date("fact_time").alias("day"), "fact_time", "value")
-        return [Flow(dated, self.counts, self._recount)]
+        return [Flow(_with_month(dated), self.counts, self._recount)]
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -131,11 +138,16 @@ class FlipCounts(StreamJob):
     def _recount(self, new: DataFrame, batch: int) -> None:
         with cached(new):
             self.values.append(new, batch)
-            values, earlier = new, self.values.read(before=batch)
-            if earlier is not None:
-                values = new.unionByName(earlier.join(new.select(*self.days.keys).distinct(), self.days.keys, "semi"))
-            self.days.upsert(daily_stretches(values, SERIES), batch)
+            values = self.values.near(new, self.days.keys, before=batch + 1)
+            self.days.upsert(_with_month(daily_stretches(values, SERIES)), batch)
+
+            days = self.days.near(new, self.months.keys, before=batch + 1)
+            self.months.upsert(chain_stretches(days, self.months.keys), batch)
 
-            days = self.days.read(before=batch + 1, matching=new.select(*SERIES).distinct())
+            months = self.months.near(new, SERIES, before=batch + 1)
             results = F.col("flips").alias("num_flips"), F.col("closing.value").alias("last_text")
-            self.counts.upsert(chain_stretches(days, SERIES).select(*SERIES, "n_values", *results), batch)
+            self.counts.upsert(chain_stretches(months, SERIES).select(*SERIES, "n_values", *results), batch)
+
+
+def _with_month(dated: DataFrame) -> DataFrame:
+    return dated.withColumn("month", F.trunc("day", "month"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from backglance.functions.times import TICK, duration, instant
 from backglance.operators.layout import Layout
 from backglance.operators.matrix import feature_matrix, point_features
-from backglance.operators.pairs import reachable_facts
+from backglance.operators.pairs import reachable_facts, reached_months, window_months
 from backglance.operators.summaries import merge
 from backglance.operators.windows import summarise_windows
 from backglance.plans.features import FeaturePlan, PlanError
-from backglance.sources.batches import BatchTable, KeyedTable
+from backglance.sources.batches import BatchTable, KeyedTable, PartitionedTable, by_month
 from backglance.sources.inputs import POINT, complete_facts, prepare_facts, prepare_labels
 from backglance.sources.storage import cached
 from backglance.streaming.base import Flow, StreamJob
@@ -22,12 +22,12 @@ class FactsToFeatures(StreamJob):
     """Keeps the features of a fixed set of label points current while raw facts arrive, in any order.
 
     Each stored row carries the summaries behind its features. A micro-batch is summarised on its own and merged
-    into the rows that it reaches, so earlier facts are never read again.
+    into the rows that it reaches, so neither earlier facts nor the labels are read again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, points: DataFrame, plan: FeaturePlan):
+    def __init__(self, spark: SparkSession, folder: str, points: DataFrame, plan: FeaturePlan, buckets: int = 1):
         super().__init__(spark, folder)
-        self.matrix = KeyedTable(spark, f"{folder}/matrix", POINT)
+        self.matrix = KeyedTable(spark, f"{folder}/matrix", POINT, by_month("label_time", buckets))
         self.points = points.select(*POINT)
         self.layout = Layout(plan)
         if not self.layout.sources:
@@ -43,13 +43,17 @@ class FactsToFeatures(StreamJob):
         return self.matrix.read().drop("summaries")
 
     def _update(self, facts: DataFrame, batch: int) -> None:
-        is_first = not self.matrix.batches(before=batch)
-        fresh = summarise_windows(self.points, facts, self.layout.request(keep_points=is_first))
-        if is_first:
-            self._store(fresh, batch)
-            return
-        with cached(fresh):
-            stored = self.matrix.read(before=batch, matching=fresh.select(*POINT))
+        with cached(facts):
+            nearby = self.matrix.near(reached_months(facts, self.layout.windows), ["entity"], before=batch)
+            if nearby is None:
+                self._store(summarise_windows(self.points, facts, self.layout.request(keep_points=True)), batch)
+            else:
+                self._merge(nearby.select(*POINT, "summaries"), facts, batch)
+
+    def _merge(self, nearby: DataFrame, facts: DataFrame, batch: int) -> None:
+        request = self.layout.request(keep_points=False)
+        with cached(nearby), cached(summarise_windows(nearby.select(*POINT), facts, request)) as fresh:
+            stored = nearby.join(fresh.select(*POINT), POINT, "semi")
             both = fresh.unionByName(stored.select(*POINT, F.inline("summaries"))).repartition(*POINT)
             self._store(merge(both, [*POINT, "window_no", "source"], self.layout.statistics), batch)
 
@@ -85,25 +89,26 @@ class FactsAndLabels(StreamJob):
     A fact counts for a point if it lands at most ``grace`` after the label time. A point waits until a fact has
     landed beyond that deadline, and is then computed and stored once. ``close`` stores those still waiting.
 
-    Micro-batches take the even batch numbers of the matrix, which leaves the odd ones for ``close``.
+    Each micro-batch stores the points that wait after it, so finished points are never looked at again. It takes an
+    even batch number of the matrix, which leaves the odd ones for ``close``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, plan: FeaturePlan, grace: timedelta):
+    def __init__(self, spark: SparkSession, folder: str, plan: FeaturePlan, grace: timedelta, buckets: int = 1):
         super().__init__(spark, folder)
-        self.facts = BatchTable(spark, f"{folder}/facts")
-        self.points = BatchTable(spark, f"{folder}/points")
-        self.matrix = BatchTable(spark, f"{folder}/matrix")
+        self.facts = PartitionedTable(spark, f"{folder}/facts", by_month("fact_time", buckets))
+        self.waiting = BatchTable(spark, f"{folder}/waiting")
+        self.matrix = PartitionedTable(spark, f"{folder}/matrix", by_month("label_time", buckets))
         self.plan = plan
         self.grace = grace
 
     def flows(self, raw_facts: DataFrame, raw_labels: DataFrame) -> list[Flow]:
         facts = complete_facts(prepare_facts(raw_facts, self.plan.attributes))
         points = prepare_labels(raw_labels).select(*POINT).dropna()
-        return [Flow(facts.unionByName(points, allowMissingColumns=True), self.points, self._advance)]
+        return [Flow(facts.unionByName(points, allowMissingColumns=True), self.waiting, self._advance)]
 
     def close(self) -> None:
         """Store the waiting points with the facts that have landed so far. Call it when the input has ended."""
-        self._store(self.points.read(), 2 * self.points.next_batch() - 1)
+        self._store(self.waiting.last(), 2 * self.waiting.next_batch() - 1)
 
     def read(self) -> DataFrame:
         return self.matrix.read()
@@ -111,18 +116,19 @@ class FactsAndLabels(StreamJob):
     def _advance(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             self.facts.append(rows.where(F.isnull("label_time")).drop("label_time"), batch)
-            new_points = rows.select(*POINT).dropna().distinct()
+            arrived, earlier = rows.select(*POINT).dropna(), self.waiting.last(before=batch)
+            points = (arrived if earlier is None else arrived.unionByName(earlier)).distinct()
             clock = rows.agg(F.max("landed_at")).first()[0]
             if clock is not None:
-                earlier = self.points.read(before=batch)
-                points = new_points if earlier is None else new_points.unionByName(earlier)
-                self._store(points.where(F.col("label_time") < instant(clock) - duration(self.grace)), 2 * batch)
-            self.points.append(new_points, batch)
+                is_due = F.col("label_time") < instant(clock) - duration(self.grace)
+                self._store(points.where(is_due), 2 * batch)
+                points = points.where(~is_due)
+            self.waiting.append(points, batch)
 
     def _store(self, due: DataFrame, number: int) -> None:
         if self.matrix.has(number):
             return
-        facts = self.facts.read().withColumn("known_at", F.col("landed_at") - duration(self.grace + TICK))
         with cached(self.matrix.unseen(due, POINT, before=number)) as points:
-            reachable = reachable_facts(points, facts, self.plan.windows)
-            self.matrix.append(point_features(points, reachable, self.plan), number)
+            facts = self.facts.near(window_months(points, self.plan.windows), ["entity"], self.facts.next_batch())
+            known = facts.withColumn("known_at", F.col("landed_at") - duration(self.grace + TICK))
+            self.matrix.append(point_features(points, known, self.plan), number)

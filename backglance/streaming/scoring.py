@@ -9,7 +9,7 @@ from backglance.functions.times import instant
 from backglance.models.inputs import model_inputs
 from backglance.models.linear import LinearModel
 from backglance.operators.pairs import reachable_facts
-from backglance.sources.batches import BatchTable
+from backglance.sources.batches import PartitionedTable, by_month
 from backglance.sources.inputs import POINT, prepare_labels
 from backglance.sources.storage import cached
 from backglance.streaming.base import Flow, StreamJob
@@ -18,26 +18,27 @@ from backglance.streaming.base import Flow, StreamJob
 class OutcomeScoring(StreamJob):
     """Stores one ``probability`` per label point from ``since`` on, however often the point arrives.
 
-    The features come from the plan saved with the model. Without a model, probabilities are null.
+    The features come from the plan saved with the model. Without a model, probabilities are null. Repeats are
+    recognised in the months of the table that a micro-batch touches, so there is no streaming state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, facts: DataFrame, model: LinearModel | None, since: datetime):
         super().__init__(spark, folder)
-        self.scores = BatchTable(spark, f"{folder}/scores")
+        self.scores = PartitionedTable(spark, f"{folder}/scores", by_month("label_time"))
         self.facts = facts
         self.model = model
         self.since = since
 
     def flows(self, raw: DataFrame) -> list[Flow]:
         points = prepare_labels(raw).where(F.col("label_time") >= instant(self.since)).select(*POINT)
-        return [Flow(points.dropDuplicates(), self.scores, self._store)]
+        return [Flow(points, self.scores, self._store)]
 
     def read(self) -> DataFrame:
         return self.scores.read()
 
     def _store(self, points: DataFrame, batch: int) -> None:
-        with cached(points):
-            self.scores.append(self._score(points), batch)
+        with cached(self.scores.unseen(points.distinct(), POINT, before=batch)) as new:
+            self.scores.append(self._score(new), batch)
 
     def _score(self, points: DataFrame) -> DataFrame:
         if self.model is None:

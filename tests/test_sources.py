@@ -4,10 +4,12 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from backglance import Kind, WideTable
+from backglance.operators.skew import BROADCAST_ROWS
 from backglance.sources import storage, warehouse
-from backglance.sources.batches import BatchTable, KeyedTable
+from backglance.sources.batches import BatchTable, KeyedTable, PartitionedTable, by_month
 from backglance.sources.delimited import read_fact_files, read_label_files, write_delimited
 from backglance.sources.inputs import rejected_facts
 from backglance.sources.lines import check_fact_lines, check_label_lines
@@ -145,22 +147,45 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         table.append(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) as id"), 1)
     assert table.batches() == [0]
-    table.append(table.unseen(spark.range(3), ["id"], before=1), 1)
+    table.append(spark.range(2, 3), 1)
     assert_same_rows(rows_of(BatchTable(spark, str(tmp_path)).read()), [(0,), (1,), (2,)])
 
 
-def test_a_keyed_table_shows_the_newest_rows_and_starts_afresh_at_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
-    for batch, keys in enumerate(["abc", "b", "cd", "d"]):
-        table.upsert(small_table(spark, [(key, batch) for key in keys], "key string, version int"), batch)
-    assert_same_rows(rows_of(table.read()), [("a", 0), ("b", 1), ("c", 2), ("d", 3)])
-    wanted = small_table(spark, ["b", "b", "z"], "key string")
-    assert_same_rows(rows_of(table.read(before=2, matching=wanted)), [("b", 1)])
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+def folders_read(rows):
+    """The batch and the partition of every file behind the rows."""
+    return {tuple(file.split("/")[-4::2]) for file in rows.inputFiles()}
+
+
+def test_a_keyed_table_shows_the_newest_rows_and_rewrites_only_touched_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], F.substring("key", 1, 1), most_pieces=2)
+    for batch, keys in enumerate(["a1 a2 b1 c1", "a2 b2", "", "a3 c1", "a3"]):
+        table.upsert(small_table(spark, [(key, batch) for key in keys.split()], "key string, version int"), batch)
+    assert_same_rows(rows_of(table.read()), [("a1", 0), ("a2", 1), ("a3", 4), ("b1", 0), ("b2", 1), ("c1", 3)])
+    wanted = small_table(spark, [["c1"], ["c1"], ["z9"]], "key string")
+    assert rows_of(table.near(wanted, ["key"], before=3)) == [("c1", 0)]
+    written = spark.read.parquet(f"{tmp_path}/batch=3").select("key")
+    assert_same_rows(rows_of(written), [("a1",), ("a2",), ("a3",), ("c1",)])
+    assert {batch for batch, part in folders_read(table.read()) if part == "part=a"} == {"batch=3", "batch=4"}
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_a_small_batch_reads_only_the_months_that_it_touches(spark, tmp_path, configure, most_broadcast):
+    def rows(*keys):
+        dated = [(entity, datetime(2024, month, 1)) for entity, month in keys]
+        return small_table(spark, dated, "entity string, at timestamp_ntz")
+
+    configure(BROADCAST_ROWS, most_broadcast)
+    table = PartitionedTable(spark, str(tmp_path), by_month("at"))
+    table.append(rows(), 0)
+    assert table.read().columns == ["entity", "at"]
+    table.append(rows(*((entity, month) for entity in ("e", None) for month in range(1, 13))), 1)
+    new = table.unseen(rows(("e", 3), (None, 3), ("f", 3)), ["entity", "at"], before=2)
+    assert rows_of(new) == [("f", datetime(2024, 3, 1))]
+    assert folders_read(new) == {("batch=1", "part=24-03-b0")}
 
 
 def test_a_keyed_table_refuses_a_batch_that_a_later_one_would_hide(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table = KeyedTable(spark, str(tmp_path), ["id"], F.lit("all"))
     table.upsert(spark.range(1), 5)
     with pytest.raises(ValueError, match="too late"):
         table.upsert(spark.range(1), 4)

@@ -1,6 +1,7 @@
 """Streaming jobs under late data, stuck clocks and stops in the middle of a micro-batch."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,6 +95,7 @@ def test_a_month_closes_at_the_start_of_the_eighth(spark, facts, folder):
     expected = [("e", "a", "2024-01", 2, 1, 3.0, 1.0, 2.0), ("e", "a", "2099-01", 1, 0, 5.0, 5.0, 5.0)]
     assert_same_rows(rows_of(job.read()), expected)
     assert rows_of(job.late_facts.read().select("value")) == [("100",)]
+    assert spark.read.parquet(f"{folder}/months/batch=1").count() == 1 and not list(Path(folder).rglob("state"))
 
 
 def test_a_late_value_between_equal_ones_adds_two_flips(spark, facts, folder):
@@ -101,6 +103,8 @@ def test_a_late_value_between_equal_ones_adds_two_flips(spark, facts, folder):
     job.catch_up(facts.deliver(fact("x", 1, 9), fact("x", 1.5, 9), fact("x", 5, 9), fact("x", 5, 9, "untouched")))
     stop_and_resume(job, facts.deliver(fact("y", 1.25, 90), fact("y", 3, 90), fact("x", 5, 90), fact(None, 6, 90)))
     assert_same_rows(rows_of(job.read()), [("e", "a", 6, 4, "x"), ("untouched", "a", 1, 0, "x")])
+    job.catch_up(facts.deliver(fact("z", 70, 91), fact("x", -40, 91)))
+    assert rows_of(job.read().where("entity = 'e'")) == [("e", "a", 8, 5, "z")]
 
 
 def test_new_facts_are_merged_into_the_points_they_reach(spark, facts, folder):
@@ -134,6 +138,7 @@ def test_points_wait_for_late_facts_but_not_for_ever(spark, facts, labels, folde
     stop_and_resume(job, late_facts, labels.deliver(label(10, 18), label(2, 18)))
     closed = [("e", day(10), 11.0), ("e", day(2), None)]
     assert_same_rows(rows_of(job.read()), closed)
+    assert rows_of(job.waiting.last()) == [("e", day(15))]
     for _ in range(2):
         job.close()
     assert_same_rows(rows_of(job.read()), [*closed, ("e", day(15), 111.0)])
@@ -145,3 +150,4 @@ def test_a_point_is_scored_once_however_often_it_arrives(spark, labels, folder):
     job.catch_up(labels.deliver(label(5, 6), label(4, 6)))
     stop_and_resume(job, labels.deliver(label(5, 7), label(5, 7, "new"), label(5, 7, "new")))
     assert_same_rows(rows_of(job.read()), [("e", day(5), 0.8), ("new", day(5), None)])
+    assert not list(Path(folder).rglob("state"))

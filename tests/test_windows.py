@@ -10,18 +10,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from backglance import BUILT_IN, STANDARD, FeaturePlan, Kind, Months, features_at, point_features
+from backglance import BUILT_IN, STANDARD, FeaturePlan, Kind, Months, features_at, point_features, prepare_facts
 from backglance.functions.aggregates import VALUES
 from backglance.operators import pairs, skew
 from backglance.operators.latest import latest_values
 from backglance.operators.long_features import category_counts
-from backglance.operators.skew import BROADCAST_ROWS, MAX_ROWS, heavy_entities
+from backglance.operators.skew import BAND_ROWS, BROADCAST_ROWS, MAX_ROWS, heavy_entities
 from backglance.operators.spectrum import window_amplitudes
 from backglance.operators.window_gaps import slice_gaps
 from backglance.operators.window_scan import WindowScan
 from backglance.sources.storage import small_table
 from tests.brute_force import FACT_SCHEMA, POINT_SCHEMA, Fact, aggregate, awkward_log, in_window
-from tests.support import assert_same_rows, rows_of
+from tests.support import RAW_FACTS, assert_same_rows, plan_of, rows_of
 
 POINTS, FACTS = awkward_log()
 
@@ -90,6 +90,31 @@ def test_heavy_entities_beyond_the_list_still_avoid_the_join(points, facts, conf
     assert_same_rows(rows_of(point_features(points, facts, plan)), by_brute_force(plan, POINTS, FACTS))
 
 
+def test_an_entity_is_heavy_once_pairing_costs_more_than_a_constant_per_row(spark):
+    rows = spark.range(800).selectExpr("if(id < 390, 'paired', 'scanned') as entity")
+    assert rows_of(heavy_entities(rows, rows).heavy(rows).distinct()) == [("scanned",)]
+
+
+@pytest.mark.usefixtures("all_heavy")
+def test_rank_slopes_of_dense_labels_are_shared_among_tasks(points, facts, configure):
+    configure(BAND_ROWS, 40)
+    plan = FeaturePlan.grid("amount:double", "slope", [2])
+    assert_same_rows(rows_of(point_features(points, facts, plan)), by_brute_force(plan, POINTS, FACTS))
+
+
+def test_a_few_labels_read_only_their_months_and_shuffle_only_their_entities(spark, tmp_path):
+    raw = [(fact.entity, fact.attribute, fact.value, str(fact.fact_time)) for fact in FACTS]
+    others = [(f"other {number}", *row[1:]) for number, row in enumerate(raw * 2)]
+    small_table(spark, raw + others, RAW_FACTS).write.parquet(f"{tmp_path}/log")
+    march, plan = [point for point in POINTS if point[1].month == 3], FeaturePlan.grid("amount:double", "count", [1])
+    facts = prepare_facts(spark.read.parquet(f"{tmp_path}/log"))
+    matrix = point_features(small_table(spark, march, POINT_SCHEMA), facts, plan)
+    (pushed,) = [line for line in plan_of(matrix).splitlines() if line.startswith("PushedFilters")]
+    assert "GreaterThanOrEqual(rawtime,2024-01-" in pushed and "LessThanOrEqual(rawtime,2024-03-31" in pushed
+    assert "BroadcastHashJoin LeftSemi" in plan_of(matrix)
+    assert_same_rows(rows_of(matrix), by_brute_force(plan, march, FACTS))
+
+
 def test_daily_labels_reduce_a_heavy_entity_to_a_few_cells_a_day(spark):
     facts = spark.range(10 * 1440).selectExpr(
         "'house' as entity", "'1' as value", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id)) as fact_time"
@@ -138,7 +163,6 @@ def test_category_counts(points, facts):
     assert_same_rows(rows_of(category_counts(points, facts.where("attribute = 'state'"), Months(2))), expected)
 
 
-@pytest.mark.usefixtures("either_plan")
 def test_a_deletion_hides_older_values(points, facts):
     expected = []
     for entity, moment in POINTS:
@@ -146,7 +170,9 @@ def test_a_deletion_hides_older_values(points, facts):
         time, value = max(history, default=(None, "NA"))
         latest = (None, None) if value == "NA" else (value, int((moment - time).total_seconds()))
         expected.append((entity, moment, *latest))
-    assert_same_rows(rows_of(latest_values(points, facts, ["state"], tombstone="NA")), expected)
+    found = latest_values(points, facts, ["state"], tombstone="NA")
+    assert "Join" not in plan_of(found)
+    assert_same_rows(rows_of(found), expected)
 
 
 @pytest.mark.usefixtures("either_plan")
