@@ -14,7 +14,6 @@ from backglance.sources.storage import checkpoint
 
 ACTIVE_MONTHS = 6
 HISTORY_MONTHS = 12
-TRAINING_MONTHS = 18
 PENALTY = 0.01
 
 RECENT_LEVELS = [f"level_{ago}" for ago in range(1, ACTIVE_MONTHS + 1)]
@@ -26,10 +25,10 @@ def forecast_levels(facts: DataFrame, first_month: date, n_months: int) -> DataF
 
     An entity's level is the signed logarithm of a month's sum. ``actual`` is that of the target month, ``previous``
     that of the month before, and ``forecast`` a ridge regression's estimate from the twelve months before. The
-    regression learns only from months before ``first_month``; without any, the recent average stands in for it.
+    regression learns from all months before ``first_month``; without any, the recent average stands in for it.
     """
     first, target = first_month.year * 12 + first_month.month - 1, F.col("target")
-    cases = checkpoint(_cases(facts, first - TRAINING_MONTHS, first + n_months - 1))
+    cases = checkpoint(_cases(facts, first + n_months - 1))
     estimate = _fit(cases.where(target < first))
     return cases.where(target >= first).select(
         "entity",
@@ -49,13 +48,13 @@ def _fit(cases: DataFrame) -> Column:
     return weighted_sum(INPUTS, weights, intercept)
 
 
-def _cases(facts: DataFrame, first_target: int, last_target: int) -> DataFrame:
+def _cases(facts: DataFrame, last_target: int) -> DataFrame:
     """Facts are summed per month first; each monthly sum then goes to the thirteen targets that can see it."""
     dated = facts.select("entity", "value_num", month_number("fact_time").alias("month"))
     ago = F.col("ago")
     seen = (
         computed_once(dated, "value_num", "month")
-        .where(F.col("month").between(first_target - HISTORY_MONTHS, last_target))
+        .where(F.col("month") <= last_target)
         .dropna()
         .groupBy("entity", "month")
         .agg(F.sum("value_num").alias("total"), F.count("*").alias("n"))
@@ -63,7 +62,7 @@ def _cases(facts: DataFrame, first_target: int, last_target: int) -> DataFrame:
         .withColumn("level", signed_log("total"))
         .withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_MONTHS))))
         .withColumn("target", F.col("month") + ago)
-        .where(F.col("target").between(first_target, last_target))
+        .where(F.col("target") <= last_target)
     )
 
     def summed(name: str, nearest: int, furthest: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from backglance.functions.aggregates import BUILT_IN
 from backglance.functions.columns import aliased, as_column, computed_once, running
+from backglance.functions.student import critical_value, two_sided_tail
 from backglance.operators.skew import heavy_groups
 
 
@@ -56,6 +57,18 @@ def rank_regression(rows: DataFrame, keys: Sequence[str], number: Column | str,
     return moments.select(*keys, *aliased(fit))
 
 
+def slope_significance(fits: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Add to rank regressions with ``errors`` their ``slope_half_width`` at that confidence and their ``significance``.
+
+    The latter is the chance of so steep a slope if position did not depend on number. Both are 0 for a perfect fit.
+    """
+    error = F.col("slope_error")
+    degrees = F.when(error.isNotNull(), F.col("n") - 2)
+    t = F.when(error > 0, F.col("slope") / error).otherwise(float("inf"))
+    half_width = error * critical_value(degrees, confidence)
+    return fits.withColumns({"slope_half_width": half_width, "significance": two_sided_tail(t, degrees)})
+
+
 def _numbers(rows: DataFrame, keys: Sequence[str], number: Column | str) -> DataFrame:
     numbers = rows.select(*keys, as_column(number).cast("double").alias("value_num"))
     return computed_once(numbers, "value_num").where(F.isnotnull("value_num"))
@@ -64,13 +77,15 @@ def _numbers(rows: DataFrame, keys: Sequence[str], number: Column | str) -> Data
 def _rank_moments(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``sxx`` adds the squared distances from the ``mean``, and ``sxy`` their products with the positions'."""
     n = F.count("*").cast("double")
-    ranked = numbers.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy("value_num")))
+    ascending = running(keys, "value_num")
+    height = F.col("value_num") - F.min("value_num").over(ascending)
+    ranked = numbers.withColumns({"position": F.row_number().over(ascending), "height": height})
     return ranked.groupBy(*keys).agg(
         n.alias("n"),
         (F.min("value_num") < F.max("value_num")).alias("varies"),
         F.avg("value_num").alias("mean"),
-        (F.var_pop("value_num") * n).alias("sxx"),
-        (F.covar_pop("value_num", "position") * n).alias("sxy"),
+        (F.var_pop("height") * n).alias("sxx"),
+        (F.covar_pop("height", "position") * n).alias("sxy"),
     )
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from backglance.functions.times import epoch_seconds, time_ranges
 from backglance.jobs.fact_store import FactStore
 from backglance.jobs.ingest import convert_archive, load_fact_lines, load_label_lines
+from backglance.operators.levels import history_intervals
 from backglance.reports.attributes import frequent_values, profile_attributes
 from backglance.reports.inputs import audit_fact_files, audit_labels, check_conformance, scan_types
 from backglance.sources.inputs import type_labels
-from backglance.sources.storage import run_folder
+from backglance.sources.storage import run_folder, write_table
 from backglance.sources.warehouse import Warehouse
 from backglance.sources.wide import WideTable
 
@@ -52,6 +53,11 @@ def fact_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read()
 
 
+def attribute_history_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store from when to when each entity's attributes held each value; deletions leave gaps."""
+    return write_table(history_intervals(Warehouse(spark, sf_dir).facts(), "NA"), run_folder(spark, "history"))
+
+
 def attribute_type_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the log whether each attribute should be a continuous or a categorical feature."""
     return scan_types(Warehouse(spark, sf_dir).facts())

@@ -113,3 +113,16 @@ texts AS (
 SELECT entity, attribute, 'continuous' AS kind, cell AS value_num, NULL::VARCHAR AS value_text, taken_at AS fact_time
 FROM numbers WHERE isfinite(cell)
 UNION ALL SELECT entity, attribute, 'categorical', NULL, cell, taken_at FROM texts WHERE cell != ''"""
+
+ATTRIBUTE_HISTORY_INTERVALS = f"""{TYPED},
+readings AS (SELECT entity, attribute, fact_time, max(value) AS value FROM facts WHERE value IS NOT NULL GROUP BY ALL),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY entity, attribute ORDER BY fact_time)
+        - row_number() OVER (PARTITION BY entity, attribute, value ORDER BY fact_time) AS spell
+    FROM readings),
+spells AS (
+    SELECT entity, attribute, value, spell, min(fact_time) AS valid_from, count(*) AS n_readings
+    FROM numbered GROUP BY ALL)
+SELECT entity, attribute, value, valid_from,
+    lead(valid_from) OVER (PARTITION BY entity, attribute ORDER BY valid_from) AS valid_to, n_readings
+FROM spells QUALIFY value != 'NA'"""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from backglance.functions.times import instant
 from backglance.operators import fourier
 from backglance.operators.refit import clipped_statistics, robust_trend
-from backglance.operators.series import geometric_mean, rank_regression
+from backglance.operators.series import geometric_mean, rank_regression, slope_significance
 from backglance.operators.spectrum import activity_amplitudes
 from backglance.plans.lookback import Months
-from backglance.sources.inputs import SERIES, fact_number
+from backglance.sources.inputs import SERIES, fact_number, on_days
 from backglance.sources.storage import run_folder, write_table
 from backglance.sources.warehouse import Warehouse
 
@@ -41,6 +41,12 @@ def rank_regression_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rank_regression(Warehouse(spark, sf_dir).facts("spend", "funds"), SERIES, fact_number(), errors=True)
 
 
+def rank_regression_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each entity's and attribute's rank slope, with its 95% confidence interval and its significance."""
+    fits = slope_significance(rank_regression(Warehouse(spark, sf_dir).facts(), SERIES, fact_number(), errors=True))
+    return fits.select(*SERIES, "n", "slope", "slope_half_width", "significance")
+
+
 def fourier_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Fourier coefficients of every sound series."""
     return fourier.to_rows(fourier.forward(_checked_series(spark, sf_dir)), "k")
@@ -64,9 +70,10 @@ def activity_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def robust_gradient(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each entity's trend in funds over two years, plain and with spikes weighted down."""
-    time, end = F.col("fact_time"), instant(YEAR_END)
-    number = F.when((time > Months(24).start(end)) & (time < end), F.col("value_num"))
-    return robust_trend(Warehouse(spark, sf_dir).facts("funds"), ["entity"], number, refits=10)
+    time, start = F.col("fact_time"), Months(24).first_instant(YEAR_END)
+    funds = on_days(Warehouse(spark, sf_dir).facts("funds"), start.date(), YEAR_END.date())
+    number = F.when((time >= instant(start)) & (time < instant(YEAR_END)), F.col("value_num"))
+    return robust_trend(funds, ["entity"], number, refits=10)
 
 
 def clipped_series_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from backglance.functions.columns import one_row_each, record
 from backglance.functions.statistics import Count, Max, Min, Sum
 from backglance.functions.times import seconds_between, time_text
 from backglance.operators.latest import latest_values
+from backglance.operators.levels import time_weighted_means
 from backglance.operators.long_features import attribute_features, category_counts
 from backglance.operators.matrix import feature_matrix, point_features, replace_nulls
 from backglance.operators.pairs import window_facts
+from backglance.operators.peers import peer_comparison
 from backglance.operators.spectrum import window_amplitudes
 from backglance.plans.features import FeaturePlan, Kind
 from backglance.plans.lookback import Days, Months
@@ -127,6 +129,19 @@ def latest_state_at_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_rawtime(latest_values(tables.points(), tables.facts(*attributes), attributes, tombstone="NA"))
 
 
+def window_time_weighted_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The mean of funds over each window, with every reading weighted by how long it held."""
+    tables, windows = Warehouse(spark, sf_dir), [Months(1), Months(6), Months(18)]
+    return with_rawtime(time_weighted_means(tables.points(), tables.facts("funds"), "funds", windows))
+
+
+def peer_group_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each point's spending over a month beside that of all other entities that were on its plan."""
+    tables = Warehouse(spark, sf_dir)
+    compared = peer_comparison(tables.points(), tables.facts("spend", "plan"), "spend", "plan", Months(1), "NA")
+    return with_rawtime(compared).withColumnRenamed("group", "plan")
+
+
 def window_category_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each point's use of each channel over six months."""
     tables = Warehouse(spark, sf_dir)

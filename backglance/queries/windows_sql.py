@@ -82,3 +82,33 @@ SELECT p.entity, p.rawtime, value AS category, count(*) AS n,
     count(*) / sum(count(*)) OVER (PARTITION BY p.entity, p.rawtime) AS share
 FROM points p JOIN facts f ON f.entity = p.entity AND attribute = 'channel' AND value IS NOT NULL AND {inside(6)}
 GROUP BY p.entity, p.rawtime, value"""
+
+
+def _held(months: int) -> str:
+    since, until = f"greatest(fact_time, label_time - INTERVAL {months} MONTH)", "least(ends, label_time)"
+    seconds = f"CASE WHEN level IS NULL THEN 0 ELSE greatest(epoch({until}) - epoch({since}), 0) END"
+    return f"""sum(level * {seconds}) / nullif(sum({seconds}), 0) AS funds_twmean_{months},
+        sum({seconds})::BIGINT AS funds_held_seconds_{months}"""
+
+
+WINDOW_TIME_WEIGHTED_MEAN = f"""{TYPED},
+levels AS (
+    SELECT entity, fact_time, max(value_num) AS level,
+        lead(fact_time) OVER (PARTITION BY entity ORDER BY fact_time) AS ends
+    FROM facts WHERE attribute = 'funds' AND value_num IS NOT NULL GROUP BY entity, fact_time)
+SELECT entity, rawtime, {", ".join(map(_held, [18, 6, 1]))}
+FROM points LEFT JOIN levels USING (entity) GROUP BY entity, rawtime"""
+
+PEER_GROUP_FEATURES = f"""{TYPED},
+plans AS (
+    SELECT entity, fact_time AS since, nullif(max(value), 'NA') AS plan
+    FROM facts WHERE attribute = 'plan' AND value IS NOT NULL GROUP BY ALL),
+spending AS MATERIALIZED (
+    SELECT f.entity, fact_time, value_num, plan
+    FROM (FROM facts WHERE attribute = 'spend') f ASOF LEFT JOIN plans m ON m.entity = f.entity AND since < fact_time),
+members AS MATERIALIZED (
+    SELECT p.*, plan FROM points p ASOF LEFT JOIN plans m ON m.entity = p.entity AND since < label_time)
+SELECT p.entity, rawtime, p.plan, avg(value_num) FILTER (s.entity = p.entity) AS own_mean,
+    count(value_num) FILTER (s.entity != p.entity AND s.plan = p.plan) AS peer_count,
+    avg(value_num) FILTER (s.entity != p.entity AND s.plan = p.plan) AS peer_mean, own_mean - peer_mean AS excess
+FROM members p LEFT JOIN spending s ON {inside(1)} GROUP BY p.entity, rawtime, p.plan"""

@@ -3,6 +3,8 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as shown:
+        frame.explain("formatted")
+    return shown.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-7) -> None:
     """The same rows in any order. Floats may differ by ``tolerance``, relatively or absolutely; NaN equals NaN."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))

@@ -9,10 +9,11 @@ import pytest
 
 from backglance import FeaturePlan
 from backglance.jobs.backfill import month_starts
+from backglance.models import risk
 from backglance.models.forecast import forecast_levels
 from backglance.models.linear import LinearModel
 from backglance.models.risk import estimate_losses, score_later_points, train_outcome_model
-from backglance.models.search import Grid, busiest_numeric_attributes, search_configurations
+from backglance.models.search import search_configurations
 from backglance.models.selection import select_forwards
 from backglance.models.structure import principal_components, rank_anomalies, segment
 from backglance.sources.storage import small_table
@@ -20,6 +21,7 @@ from tests.support import area_under_roc, assert_same_rows, facts_from, rows_of
 
 SIZE = 900
 START = datetime(2023, 1, 1)
+VALIDATION_START = START + timedelta(days=300)
 CUTOFF = START + timedelta(days=600)
 PLAN = FeaturePlan.grid("noise:double,risk:double", "mean", [1])
 OUTCOMES = "entity string, label_time timestamp_ntz, outcome int, loss double"
@@ -119,15 +121,34 @@ def test_forward_selection_prefers_signal_and_survives_copies_and_constants(peop
 
 
 def test_the_search_finds_the_attribute_that_matters(people):
-    space = Grid(busiest_numeric_attributes(people.facts, top=5), ["count", "mean"], [1])
-    assert space.attributes == ["noise", "risk"]
-    validate_from = START + timedelta(days=300)
-    found = search_configurations(people.outcomes, people.facts, space, validate_from, CUTOFF, most=(1, 1, 1))
-    best, *others = found.orderBy("place").collect()
-    assert (best.static_features, best.dynamic_features, best.window) == ("risk:double", "mean", "1")
-    assert best.test_auc == pytest.approx(area_under_roc(people.x[600:, 0], people.y[600:]), abs=1e-3)
-    assert len(others) == 3
-    assert all(other.test_error > best.test_error for other in others)
+    found = search_configurations(people.outcomes, people.facts, ["count", "mean"], [1], VALIDATION_START, CUTOFF)
+    trials = {row[1:4]: row for row in found.orderBy("place").collect()}
+    best, counting = trials["risk:double", "mean", "1"], trials["risk:double", "count", "1"]
+    assert all(features.startswith("risk:double") for features, _, _ in trials)
+    assert best.validation_error <= 1.01 * min(row.validation_error for row in trials.values())
+    assert best.test_auc == pytest.approx(area_under_roc(people.x[600:, 0], people.y[600:]), abs=1e-12)
+    assert counting.test_error > best.test_error
+
+
+def test_the_search_reaches_the_rarest_attribute_and_categorical_ones(spark, people):
+    chance, facts = np.random.default_rng(3), []
+    for i, outcome in enumerate(people.y):
+        readings = {f"noise {number}": repr(chance.normal()) for number in range(10)}
+        readings |= {"Rare-one": str(outcome)} if i % 4 == 0 else {}
+        readings |= {"rare-one": ["calm", "tense"][outcome]} if i % 2 else {}
+        facts += [(str(i), name, value, str(START + timedelta(days=i - 1))) for name, value in readings.items()]
+    found = search_configurations(people.complete, facts_from(spark, facts), ["last"], [1], VALIDATION_START, CUTOFF)
+    best = found.orderBy("place").first()
+    assert best.static_features.startswith("rare-one:string,Rare-one:double") and best.test_auc > 0.95
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_area_under_the_roc_curve_is_exact_for_scores_that_hardly_differ(spark, people):
+    scores = 0.5 + people.x[:, 0].round(2) * 1e-9
+    rows = [(i % 2, float(score), int(y)) for i, (score, y) in enumerate(zip(scores, people.y))] + [(2, 0.5, 1)]
+    areas = risk.area_under_roc(small_table(spark, rows, "half int, score double, outcome int"), ["half"])
+    expected = [(half, area_under_roc(scores[half::2], people.y[half::2])) for half in (0, 1)]
+    assert_same_rows(rows_of(areas), [*expected, (2, None)], tolerance=1e-12)
 
 
 def test_principal_components_and_their_scores(spark, people, tmp_path):
@@ -181,3 +202,7 @@ def test_forecasts_beat_the_previous_month_and_never_see_their_own(spark):
     before_august = facts_from(spark, [row for row in rows if row[3] < "2024-08"])
     blind = forecast_levels(before_august, date(2024, 7, 1), 2).drop("actual")
     assert_same_rows(rows_of(blind), [(*row[:2], *row[3:]) for row in forecasts])
+
+    long_ago = [(f"old {entity}", "spend", "1e6", "2015-03-01 00:00:00") for entity in range(50)]
+    informed = forecast_levels(facts_from(spark, rows + long_ago), date(2024, 7, 1), 2)
+    assert sorted(row[4] for row in rows_of(informed)) != pytest.approx(sorted(forecast))

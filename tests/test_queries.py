@@ -47,6 +47,27 @@ def test_query_matches_its_sql(spark, query, sql):
     assert_matches_sql(query(spark, data_folder("sf0.001")), sql, data_folder("sf0.001"))
 
 
+@pytest.fixture(scope="module")
+def dirty_folder(tmp_path_factory):
+    """The smallest tables, deliberately corrupted for the test with repeated rows and further nulls."""
+    folder, tables = tmp_path_factory.mktemp("dirty"), connect(data_folder("sf0.001"))
+    for name in ("fact_log", "label_rows"):
+        holes = (f"if(hash(t, '{c}') % 9 = 0, NULL, {c}) AS {c}" for c in tables.table(name).columns[:-1])
+        rows = f"SELECT {', '.join(holes)}, landed_at FROM {name} t"
+        tables.execute(f"COPY ({rows} UNION ALL {rows} WHERE hash(t) % 5 = 0) TO '{folder}/{name}.parquet'")
+    return str(folder)
+
+
+WITH_HEAVY_PLANS = """feature_matrix_library_call window_flips window_rank_slope window_fact_pairs label_audit
+    feature_coverage_report series_rank_regression window_time_weighted_mean as_known_feature_matrix"""
+
+
+@pytest.mark.usefixtures("all_heavy")
+@pytest.mark.parametrize(("query", "sql"), [case for case in STATED if case.id in WITH_HEAVY_PLANS.split()])
+def test_heavy_plans_match_the_sql_on_dirty_tables(spark, dirty_folder, query, sql):
+    assert_matches_sql(query(spark, dirty_folder), sql, dirty_folder)
+
+
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
