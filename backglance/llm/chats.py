@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backglance.llm.tasks import blocks, map_partitions, transposed, valid_text
+from backglance.operators.numbering import number_rows
+from backglance.operators.skew import heavy_groups
 
 PART_TURNS = 256
 
@@ -77,18 +79,19 @@ class Template:
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """Finished rows (``conv_id``, ``turn``, ``role``, ``text``) as a log with one ``message`` event each.
 
-    Rows that share a turn, repeated ones too, are separate messages in order of role and text, nulls last.
+    Rows that share a turn, repeated ones too, are separate messages in order of role and text. The turns of a very
+    large conversation are numbered afresh, so that its parts stay small even if its rows all name the same turn.
     """
-    ties = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
-    counted = turns.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies"))
-    numbered = counted.withColumn("last", F.sum("copies").over(ties))
-    message_id = F.explode(F.sequence(F.col("last") - F.col("copies") + 1, "last")).alias("message_id")
-    event = F.lit(0).alias("seq"), F.lit("message").alias("kind")
-    return numbered.select("conv_id", "turn", message_id, *event, "role", "text")
+    filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    rows, split = filled.withColumn("message_id", F.monotonically_increasing_id()), heavy_groups(turns, ["conv_id"])
+    if split:
+        ordered = split.heavy(rows).orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text", "message_id")
+        rows = split.light(rows).unionByName(number_rows(ordered.drop("turn"), "turn"))
+    return rows.withColumns({"seq": F.lit(0), "kind": F.lit("message")})
 
 
 def final_messages(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """Fold a log into ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
+    """Fold a log into ``conv_id``, ``part``, ``turn``, ``message_id``, ``first_seq``, ``role`` and ``text``.
 
     Events may come in any order. One that is delivered again counts once; null and unknown kinds are ignored. Null
     ``seq`` comes first, and ties go by kind, in the order listed above, then by text. A message has the last role
@@ -106,13 +109,14 @@ def final_messages(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     replayed = once.withColumns(
         {
             "later_resets": F.count_if(F.col("kind") != "delta").over(later),
+            "first_seq": F.min("seq").over(whole),
             "speaker": F.first("role", ignorenulls=True).over(whole),
         }
     )
     pieces = F.sort_array(F.collect_list(F.struct("seq", "step", "text")))["text"]
     folded = (
         replayed.where("later_resets = 0")
-        .groupBy(*_MESSAGE, F.coalesce("speaker", F.lit("")).alias("role"))
+        .groupBy(*_MESSAGE, "first_seq", F.coalesce("speaker", F.lit("")).alias("role"))
         .agg(F.array_join(pieces, "").alias("text"), F.bool_or(F.col("kind") == "delete").alias("withdrawn"))
     )
     return folded.where("NOT withdrawn").drop("withdrawn")
@@ -123,13 +127,13 @@ def format_chats(events: DataFrame, template: Template = Template(), part_turns:
 
     A conversation is its parts in ascending order, with that of null turns last; one whose turns are numbered from 0
     to under ``part_turns`` is a single row. The spans give ``start`` and ``end``, in code points, of what the trained
-    roles say. No text is cut, and an empty log gives no rows.
+    roles say. Messages of one turn go by their first event, role and text. No text is cut; an empty log gives no rows.
     """
     head = F.concat(F.lit(template.opening), template.escaped(F.col("role")), F.lit(template.separator))
     escaped = final_messages(events, part_turns).withColumns({"head": head, "body": template.escaped(F.col("text"))})
     rendered = F.concat("head", "body", F.lit(template.closing))
-    end = F.sum(F.length(rendered)).over(Window.partitionBy(*_PART).orderBy("turn", "message_id"))
-    placed = escaped.withColumn("end", end - len(template.closing))
+    in_order = Window.partitionBy(*_PART).orderBy("turn", "first_seq", "role", "text", "message_id")
+    placed = escaped.withColumn("end", F.sum(F.length(rendered)).over(in_order) - len(template.closing))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return placed.groupBy(*_PART).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("end", rendered.alias("turn"))))["turn"], "").alias("text"),

@@ -7,7 +7,7 @@ import pytest
 
 from backglance.llm.chats import Template, chat_digests, final_messages, format_chats, turns_as_events
 from tests.llm.support import ODD_TEXTS, table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -63,7 +63,7 @@ def test_any_text_comes_back_from_a_conversation_that_is_split_into_parts(spark,
     bits = [template.opening, template.separator, template.closing, "<s>", "\\", "<", "[", "/s>", "|end|>", "$0", "\n"]
     texts = [*ODD_TEXTS, "long " * 300_000, *("".join(chance.choices(bits, k=6)) for _ in range(200))]
     said = [(chance.choice(["user", "assistant", None, template.closing]), text) for text in texts]
-    tied = [("assistant", "same"), ("assistant", "same"), ("user", "a"), ("user", None), (None, "b")]
+    tied = [(None, "b"), ("assistant", "same"), ("assistant", "same"), ("user", None), ("user", "a")]
     turns = [(7, turn - 5, *row) for turn, row in enumerate(said)] + [(7, None, *row) for row in reversed(tied)]
 
     formatted = format_chats(turns_as_events(table(spark, [*turns, (None,) * 4], TURNS)), template, part_turns=16)
@@ -76,10 +76,19 @@ def test_any_text_comes_back_from_a_conversation_that_is_split_into_parts(spark,
     assert formatted.count() > 10
 
 
+@pytest.mark.usefixtures("all_heavy", "many_partitions")
+def test_a_large_conversation_is_split_even_if_its_rows_share_their_turns(spark):
+    turns = [(1, 0, "user", "ping")] * 100 + [(1, None, "assistant", "pong")] * 100 + [(2, 5, "user", "hi")]
+    formatted = format_chats(turns_as_events(table(spark, turns, TURNS)), part_turns=16)
+    assert max(row.text.count("</s>") for row in formatted.collect()) == 16
+    expected = [(1, 200, sha256("user\nping\n" * 100 + "assistant\npong\n" * 100)), (2, 1, sha256("user\nhi\n"))]
+    assert sorted(row[:3] for row in rows_of(chat_digests(formatted))) == expected
+
+
 def test_folding_and_rendering_share_one_shuffle(spark, tmp_path):
     table(spark, [], EVENTS).write.parquet(str(tmp_path / "log"))
     formatted = format_chats(spark.read.parquet(str(tmp_path / "log")))
-    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert plan_of(formatted).count(") Exchange") == 1
     assert chat_digests(formatted).count() == 0
 
 
