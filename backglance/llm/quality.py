@@ -100,13 +100,14 @@ class QualityClassifier:
         return cls(vectors, network, fit_temperature(network.logits(inputs[held]), marks[held]))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.network.logits(self.vectors.pool(texts)) / self.temperature)
+        pooled = self.vectors.pool(texts)
+        return sigmoid(self.network.logits(pooled) / self.temperature) * pooled.any(axis=1)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, without a shuffle: ``doc_id``, ``score`` and ``predicted``, which is 1 from a score of 0.5.
 
-        Long texts are pooled whole. Null and blank texts get the score of an all-zero input. Repeated rows and rows
-        without an id are scored like any other.
+        Long texts are pooled whole. Null and blank texts score 0. Repeated rows and rows without an id are scored
+        like any other.
         """
         scored = docs.select("doc_id", self._score(docs.sparkSession).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -78,7 +78,7 @@ class WordVectors:
             mean = shares[row] @ vectors
             spread = np.sqrt(shares[row] @ (vectors - mean) ** 2)
             shape = np.bincount(shapes[row], minlength=_SHAPE_SLOTS).astype(np.float32) @ self.table[:_SHAPE_SLOTS]
-            sizes = np.log([length, len(vectors), length / len(vectors)])
+            sizes = np.log([1 + length, 1 + len(vectors), length / len(vectors)])
             pooled[row] = np.concatenate([mean, spread, shape / length, sizes])
         return pooled
 
