@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from backglance.jobs.declared_features import log_unusable
 from backglance.jobs.legacy import legacy_matrix
 from backglance.operators.matrix import feature_matrix, replace_nulls
+from backglance.operators.windows import in_span
 from backglance.plans.features import FeaturePlan
 from backglance.plans.settings import JobSettings
 from backglance.sources.delimited import read_fact_files, read_label_files
-from backglance.sources.inputs import prepare_facts, type_labels
+from backglance.sources.inputs import TIME_TEXT, prepare_facts, type_labels
 from backglance.sources.lines import check_fact_lines, check_label_lines, is_ok, read_lines
 from backglance.sources.storage import cached, write_table
 
@@ -57,8 +58,8 @@ def run_feature_job(spark: SparkSession, settings: JobSettings) -> JobResult:
     log_unusable(settings.unusable)
     labels = type_labels(read_label_files(spark, settings.labels_path, least_fields=settings.label_fields))
     typed = prepare_facts(read_fact_files(spark, settings.facts_path))
-    is_needed = F.col("attribute").isin(plan.attributes) | F.isnull("entity") | F.isnull("fact_time")
-    with cached(typed.where(is_needed)) as facts:
+    is_reached = F.col("attribute").isin(plan.attributes) & in_span(labels, typed, plan.windows)
+    with cached(typed.where(is_reached | F.isnull("entity") | F.isnull("fact_time")).drop(TIME_TEXT)) as facts:
         faults = count_faults(facts, labels)
         log.log(logging.WARNING if any(astuple(faults)) else logging.INFO, "unusable input rows: %s", faults)
         named = labels.dropna(subset="entity")

@@ -49,7 +49,7 @@ class Layout:
     def request(self, keep_points: bool) -> WindowRequest:
         """What to ask of the ``source_facts``."""
         only = self.is_read if len(self._slots) < len(self.sources) * len(self.windows) else None
-        return WindowRequest(self.windows, self.statistics, ["source"], only, keep_points)
+        return WindowRequest(self.windows, self.statistics, ["source"], only, keep_points, range(len(self.sources)))
 
     def source_facts(self, facts: DataFrame) -> DataFrame:
         """The facts that some column reads, with their ``source`` and with tombstones blanked out."""

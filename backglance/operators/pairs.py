@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from backglance.functions.columns import computed_once, quoted
 from backglance.functions.times import day_number
 from backglance.operators.skew import broadcast_if_few, heavy_entities, spread
-from backglance.operators.windows import WindowRequest, join_windows, timed_points, usable_inputs, within_span
+from backglance.operators.windows import WindowRequest, in_span, join_windows, timed_points, usable_inputs
 from backglance.plans.lookback import Lookback
 from backglance.sources.inputs import POINT, TIME_TEXT
 
 
 def window_facts(points: DataFrame, facts: DataFrame, window: Lookback) -> DataFrame:
     """One row per distinct point and fact in its window; a point without any gets one row with null fact columns."""
-    points, facts = usable_inputs(points, within_span(points, facts, [window]).drop(TIME_TEXT))
+    points, facts = usable_inputs(points, facts.where(in_span(points, facts, [window])).drop(TIME_TEXT))
     columns = [quoted(name) for name in dict.fromkeys(points.columns + facts.columns)]
     split = heavy_entities(points, facts)
     request = WindowRequest([window], statistics={}, keep_points=True)
@@ -35,7 +35,7 @@ def reachable_facts(points: DataFrame, facts: DataFrame, windows: Sequence[Lookb
     span = F.min(earliest_start).alias("after"), F.max("label_time").alias("before")
     spans = broadcast_if_few(points.groupBy(F.xxhash64("entity").alias("code")).agg(*span))
     if spans is None:
-        return within_span(points, facts, windows)
+        return facts.where(in_span(points, facts, windows))
     time = F.col("fact_time")
     is_reached = [F.xxhash64("entity") == F.col("code"), time > F.col("after"), time < F.col("before")]
     return computed_once(facts, "fact_time").join(spans, is_reached, "semi")

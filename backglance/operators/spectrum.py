@@ -13,7 +13,7 @@ from backglance.functions.times import SECONDS_PER_DAY, instant, seconds_between
 from backglance.operators import fourier
 from backglance.operators.skew import heavy_entities, spread
 from backglance.operators.window_scan import BACKWARDS, FORWARDS, scan_days
-from backglance.operators.windows import WindowRequest, join_windows, timed_points, usable_inputs, within_span
+from backglance.operators.windows import WindowRequest, in_span, join_windows, timed_points, usable_inputs
 from backglance.plans.lookback import Days
 from backglance.sources.inputs import complete_facts, on_days
 from backglance.sources.storage import small_table
@@ -27,7 +27,7 @@ def window_amplitudes(points: DataFrame, facts: DataFrame, days: int, cycles: Ma
     Days are counted from the window's start, not from midnight. ``cycles`` maps each new column's name to its number
     of cycles per window. An empty window gives zeros.
     """
-    facts = within_span(points, facts, [Days(days)])
+    facts = facts.where(in_span(points, facts, [Days(days)]))
     points, amounts = usable_inputs(points, facts.select("entity", "fact_time", F.col("value_num").alias("amount")))
     keys = [quoted(name) for name in points.columns]
     split = heavy_entities(points, amounts)
@@ -51,7 +51,7 @@ def activity_amplitudes(facts: DataFrame, attributes: Sequence[str], end: dateti
     start = instant(opens)
     hour = F.floor(seconds_between(start, "fact_time") / SECONDS_PER_HOUR)
     activity = (
-        complete_facts(on_days(facts, opens.date(), end.date()))
+        complete_facts(facts.where(on_days(facts, opens.date(), end.date())))
         .where(F.col("attribute").isin(*attributes) & (F.col("fact_time") >= start))
         .select("attribute", hour.alias("bin"), F.lit(1).alias("amount"))
     )

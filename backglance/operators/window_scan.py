@@ -13,7 +13,7 @@ is then made of four pieces, each a running summary that starts at an end of its
 Nothing is ever subtracted, so minima and sketches work as well as sums, and an old spike costs no precision.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from backglance.functions.columns import computed_once, one_row_each, quoted, record
 from backglance.functions.statistics import Mergeable
 from backglance.functions.times import MICROS_PER_DAY, TICK, day_number, duration, epoch_micros, midnight
-from backglance.operators.skew import broadcast_if_few, salted_join, spread
+from backglance.operators.skew import broadcast_if_few, spread
 from backglance.operators.summaries import merge, merge_preceding, summarise, take_readings
 from backglance.plans.lookback import Lookback
 
 # The ``way`` in which a lane is read.
 FORWARDS, BACKWARDS = 1, -1
 
+# Repeats each distinct point for every series that its entity may have, with the columns that name the series.
+PerSeries = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class WindowScan:
@@ -63,9 +66,9 @@ class WindowScan:
         placed = readings.select("*", F.inline(homes)).withColumn("near", day_number(day) * MICROS_PER_DAY)
         return summarise(placed, ["time", *self.series, "in_day", "in_period"], self.statistics)
 
-    def pieces(self, points: DataFrame, all_series: DataFrame, cells: DataFrame) -> DataFrame:
+    def pieces(self, points: DataFrame, per_series: PerSeries, cells: DataFrame) -> DataFrame:
         """The pieces of every window of the distinct ``points``, for each series of their entity."""
-        return self._edge_days(points, all_series, cells).unionByName(self._whole_days(points, all_series, cells))
+        return self._edge_days(points, per_series, cells).unionByName(self._whole_days(points, per_series, cells))
 
     def _edges(self) -> Column:
         """A point's own time, followed by the start of each of its windows."""
@@ -87,11 +90,11 @@ class WindowScan:
             return dated.withColumns({"first_edge": F.col("fact_time"), "last_edge": F.col("fact_time")})
         return dated.join(spans, ["code", "day"], "left")
 
-    def _edge_days(self, points: DataFrame, all_series: DataFrame, cells: DataFrame) -> DataFrame:
+    def _edge_days(self, points: DataFrame, per_series: PerSeries, cells: DataFrame) -> DataFrame:
         """The start of the label's day, which serves all windows, and the rest of each window's first day."""
         is_label = F.col("edge_no") == 0
         probes = (
-            salted_join(points, all_series, ["entity"])
+            per_series(points)
             .select("*", F.posexplode(self._edges()).alias("edge_no", "time"))
             .select("*", F.when(is_label, FORWARDS).otherwise(BACKWARDS).alias("way"))
         )
@@ -101,7 +104,7 @@ class WindowScan:
         answered = _probe_days(lanes, probes, self.series, self.statistics)
         return answered.select(*keys, F.explode(served).alias("window_no"), *self.statistics)
 
-    def _whole_days(self, points: DataFrame, all_series: DataFrame, cells: DataFrame) -> DataFrame:
+    def _whole_days(self, points: DataFrame, per_series: PerSeries, cells: DataFrame) -> DataFrame:
         """The days between the edges. They are the same for all labels of a day, and are merged once for them."""
         day_key, way = ["entity", "label_day"], F.col("way")
         dated = computed_once(points.select("*", midnight("label_time").alias("label_day")), "label_day")
@@ -112,7 +115,7 @@ class WindowScan:
             for number, window in enumerate(self.windows)
             for direction, edge in ((BACKWARDS, window.start("label_time")), (FORWARDS, F.col("label_time")))
         )
-        probes = salted_join(label_days, all_series, ["entity"]).select("*", one_row_each(ends))
+        probes = per_series(label_days).select("*", one_row_each(ends))
 
         periods = F.posexplode(F.array(*(window.period("time") for window in self.windows)))
         lanes = cells.select(*self.series, "time", *self.statistics, _both_ways(F.col("in_period")))

@@ -14,7 +14,7 @@ labels would swamp a task are found beforehand and answered by ``window_scan``,
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from backglance.functions.columns import aliased, are_present, computed_once
 from backglance.functions.statistics import Gaps, Statistic
 from backglance.functions.times import day_number, day_of, epoch_micros
 from backglance.operators.flips import mark_changes, mark_changes_by_day
-from backglance.operators.skew import count_entities, spread
+from backglance.operators.skew import count_entities, salted_join, spread
 from backglance.operators.summaries import merge, summarise, take_readings
 from backglance.operators.window_gaps import window_gaps
 from backglance.operators.window_known import known_pieces
@@ -39,6 +39,7 @@ class WindowRequest:
 
     ``only`` gives, for a window's number, a condition on ``by`` that leaves out combinations nobody reads. With
     ``keep_points`` every point is present in the result, if need be in rows whose ``by`` columns are null.
+    ``by_values`` lists all values of a single ``by`` column, if they are known, which saves a scan for them.
     """
 
     windows: Sequence[Lookback]
@@ -46,6 +47,7 @@ class WindowRequest:
     by: Sequence[str] = ()
     only: Callable[[Column], Column] | None = None
     keep_points: bool = False
+    by_values: Sequence | None = None
 
     @property
     def series(self) -> list[str]:
@@ -72,7 +74,7 @@ def summarise_windows(
     points, facts = usable_inputs(points, facts, request.by)
     if "known_at" in facts.columns and any(map(needs_whole_series, request.statistics.values())):
         raise ValueError("flips and rank slopes cannot be restricted to the facts known at label time")
-    facts = within_span(points, facts, request.windows)
+    facts = facts.where(in_span(points, facts, request.windows))
     split, facts = count_entities(points, facts)
     light = per_point(_summarise_light(split.light(points), split.light(facts), request))
     if not split:
@@ -92,11 +94,11 @@ def usable_inputs(points: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -
     return points.where(are_present("entity")), facts.where(are_present("entity", *by))
 
 
-def within_span(points: DataFrame, facts: DataFrame, windows: Iterable[Lookback]) -> DataFrame:
-    """The facts from the start of the earliest window to the latest label. Runs one small job on the points."""
+def in_span(points: DataFrame, facts: DataFrame, windows: Iterable[Lookback]) -> Column:
+    """True for the facts from the earliest window's start to the latest label. Runs one small job on the points."""
     first, last = points.agg(day_number(F.min("label_time")), day_number(F.max("label_time"))).first()
     if first is None:
-        return facts.where(F.lit(False))
+        return F.lit(False)
     return on_days(facts, day_of(first - max((window.most_days for window in windows), default=0)), day_of(last))
 
 
@@ -153,8 +155,7 @@ def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest
     else:
         marked = mark_changes_by_day(facts, request.series) if request.counts_flips else facts
         scan = WindowScan(request.windows, mergeable, request.series)
-        all_series = computed_once(facts.select(*request.series).distinct(), "entity")
-        pieces = scan.pieces(points, all_series, scan.cells(points, marked))
+        pieces = scan.pieces(points, partial(_per_series, facts, request), scan.cells(points, marked))
     if request.only is not None:
         pieces = pieces.where(request.only(F.col("window_no")))
     if request.keep_points:
@@ -165,3 +166,11 @@ def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest
         gaps = window_gaps(points.select(*POINT).distinct(), facts, request.windows, statistic.reading(), request.by)
         summaries = summaries.join(gaps.withColumnRenamed("gaps", name), [*POINT, "window_no", *request.by], "left")
     return summaries
+
+
+def _per_series(facts: DataFrame, request: WindowRequest, points: DataFrame) -> DataFrame:
+    if not request.by:
+        return points
+    if request.by_values is not None:
+        return spread(points, *POINT).select("*", F.explode(F.lit(list(request.by_values))).alias(*request.by))
+    return salted_join(points, computed_once(facts.select(*request.series).distinct(), "entity"), ["entity"])

@@ -71,9 +71,9 @@ def activity_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
 def robust_gradient(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each entity's trend in funds over two years, plain and with spikes weighted down."""
     time, start = F.col("fact_time"), Months(24).first_instant(YEAR_END)
-    funds = on_days(Warehouse(spark, sf_dir).facts("funds"), start.date(), YEAR_END.date())
+    funds = Warehouse(spark, sf_dir).facts("funds")
     number = F.when((time >= instant(start)) & (time < instant(YEAR_END)), F.col("value_num"))
-    return robust_trend(funds, ["entity"], number, refits=10)
+    return robust_trend(funds.where(on_days(funds, start.date(), YEAR_END.date())), ["entity"], number, refits=10)
 
 
 def clipped_series_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,12 +42,12 @@ def prepare_facts(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def on_days(typed: DataFrame, first: date, last: date) -> DataFrame:
-    """Leave out the facts of all other days, through a filter that reaches the file scan. Other rows may stay."""
+def on_days(typed: DataFrame, first: date, last: date) -> Column:
+    """True for the facts of these days and no others, in a form that reaches the file scan. Non-facts may pass."""
     if TIME_TEXT in typed.columns:
-        return typed.where(F.col(TIME_TEXT).between(f"{first} 00:00:00", f"{last} 23:59:59"))
+        return F.col(TIME_TEXT).between(f"{first} 00:00:00", f"{last} 23:59:59")
     opens, closes = datetime.combine(first, datetime.min.time()), datetime.combine(last, datetime.max.time())
-    return typed.where(F.col("fact_time").between(instant(opens), instant(closes)))
+    return F.col("fact_time").between(instant(opens), instant(closes))
 
 
 def is_fact() -> Column:

@@ -189,7 +189,7 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, tmp_path):
     load_fact_lines(lines_table(spark, "pipe", lines[:2]), str(tmp_path))
     table = load_fact_lines(lines_table(spark, "pipe", lines), str(tmp_path))
     assert_same_rows(rows_of(table), [(7, no, "1", "funds", "9", 9.0, datetime(2024, 3, 1)) for no in (1, 3)])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").drop("batch")) == [(7, 2, "cut|", "short")]
+    assert [row[:4] for row in rows_of(spark.read.parquet(f"{tmp_path}/quarantine"))] == [(7, 2, "cut|", "short")]
 
 
 def test_every_label_line_is_loaded_or_quarantined(spark, tmp_path):

@@ -199,5 +199,5 @@ def test_the_plan_for_heavy_entities_parses_their_rows_once(spark, capsys):
     matrix.explain()
     executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
     scans = Counter(re.sub(r"#\d+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", executed))
-    assert scans == {"entity,attribute,value,rawtime": 2, "entity,rawtime": 2, "entity,attribute": 1}
+    assert scans == {"entity,attribute,value,rawtime": 2, "entity,rawtime": 2}
     assert not re.search("Cartesian|NestedLoop|SinglePartition", executed)
