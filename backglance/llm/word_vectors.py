@@ -61,13 +61,13 @@ class WordVectors:
 
     @property
     def pooled_width(self) -> int:
-        return 3 * self.table.shape[1] + 3
+        return 3 * self.table.shape[1] + 4
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row per text; zeros if it has no words.
 
-        It holds the mean and the spread of the word vectors, the mean shape vector, and the logarithms of how many
-        vectors were pooled, how many of them differ, and how often each recurs.
+        It holds the mean and the spread of the word vectors, the mean shape vector, the logarithms of how many vectors
+        were pooled, how many of them differ and how often each recurs, and the share that repeat the one before.
         """
         pooled = np.zeros((len(texts), self.pooled_width), np.float32)
         words, shapes = word_and_shape_slots(texts, len(self.table) - _SHAPE_SLOTS)
@@ -79,7 +79,8 @@ class WordVectors:
             spread = np.sqrt(shares[row] @ (vectors - mean) ** 2)
             shape = np.bincount(shapes[row], minlength=_SHAPE_SLOTS).astype(np.float32) @ self.table[:_SHAPE_SLOTS]
             sizes = np.log([1 + length, 1 + len(vectors), length / len(vectors)])
-            pooled[row] = np.concatenate([mean, spread, shape / length, sizes])
+            stutter = np.count_nonzero(np.diff(words[row]) == 0) / length
+            pooled[row] = np.concatenate([mean, spread, shape / length, sizes, [stutter]])
         return pooled
 
 
