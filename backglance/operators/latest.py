@@ -21,10 +21,10 @@ def as_of(events: DataFrame, readings: Sequence[str], folds: Mapping[str, Column
     of an entity is then sorted on its own, led by one row with what the earlier months leave. With times in whole
     seconds, no task sorts more than 2.7 million rows of one entity, however many facts that has.
     """
-    greatest = [F.max(name).alias(name) for name in readings]
+    greatest, month = [F.max(name).alias(name) for name in readings], month_number("time").alias("month")
     complete = computed_once(events, "time").dropna(subset=["entity", "time"])
     folded = complete.groupBy("time", "entity").agg(*greatest, *(fold.alias(name) for name, fold in folds.items()))
-    instants = folded.withColumns({"month": month_number("time"), "is_wanted": wanted})
+    instants = folded.select("entity", "time", month, wanted.alias("is_wanted"), *folds, *readings)
 
     months = instants.groupBy("entity", "month").agg(*greatest, F.bool_or("is_wanted").alias("is_asked"))
     leaders = _look_back(months, readings, Window.partitionBy("entity").orderBy("month")).where("is_asked")

@@ -131,9 +131,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def salted_join(points: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join distinct points of heavy entities to a few rows per key, splitting each key ``SALTS`` ways."""
+    """Join distinct points of heavy entities to a few rows per key, splitting each key ``SALTS`` ways.
+
+    The hint keeps Spark from broadcasting the points, which would leave the whole product to the task of their key.
+    """
     salted = spread(points.select("*", _salt(F.lit(SALTS))), *keys, "salt")
-    return salted.join(per_key.select("*", _every_salt(F.lit(SALTS))), [*keys, "salt"]).drop("salt")
+    return salted.join(per_key.select("*", _every_salt(F.lit(SALTS))).hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
 
 
 def look_up_entities(points: DataFrame, per_entity: DataFrame, split: HeavyKeys) -> DataFrame:

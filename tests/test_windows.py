@@ -115,6 +115,13 @@ def test_a_few_labels_read_only_their_months_and_shuffle_only_their_entities(spa
     assert_same_rows(rows_of(matrix), by_brute_force(plan, march, FACTS))
 
 
+def test_the_points_of_one_entity_meet_its_series_in_many_tasks(spark):
+    points = small_table(spark, [("house", moment) for _, moment in POINTS], POINT_SCHEMA)
+    series = spark.range(100_000).selectExpr("if(id < 0, 'other', 'house') as entity", "id % 5 as kind").distinct()
+    tasks = skew.salted_join(points, series, ["entity"]).selectExpr("spark_partition_id()")
+    assert len(set(rows_of(tasks))) > 4
+
+
 def test_daily_labels_reduce_a_heavy_entity_to_a_few_cells_a_day(spark):
     facts = spark.range(10 * 1440).selectExpr(
         "'house' as entity", "'1' as value", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id)) as fact_time"
