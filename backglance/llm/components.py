@@ -16,7 +16,7 @@ TASK_LINKS = 500_000
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for both ends of two-column ``links``.
 
-    The graph is contracted in rounds: nodes that pick the same neighbour, by a random order, merge. A round removes
+    The graph is contracted in steps: nodes that pick the same neighbour, by a random order, merge. A step removes
     a constant share of the nodes, and its result is stored. Once no more than ``task_links`` links are left, a task
     finishes them.
     """

@@ -6,7 +6,8 @@ the count that a pair on the threshold reaches with the wanted recall. Only pair
 
 Copies of a vector are searched once. Groups are cut into tiles of bounded size, which return counts and a spanning
 forest, never pairs. A very large group is first split into cells by random signs, several times over, so that its
-work does not grow with the square of its size.
+work does not grow with the square of its size. Only links among vectors that are nearly, but not exactly, equal still
+take that long to count.
 """
 
 import math

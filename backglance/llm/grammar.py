@@ -9,7 +9,7 @@ from backglance.llm.words import ODD, running_sums
 
 # A rule and its length take the room of four symbols, so it must be used more often than that.
 MIN_USES = 5
-# Rounds end when one shortens the sequence by less than this share.
+# Passes end when one shortens the sequence by less than this share.
 MIN_GAIN = 0.02
 
 _SLOT_BITS = 19
@@ -29,7 +29,7 @@ class Grammar:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "Grammar":
-        """Replace frequent pairs by new symbols, many per round; where two overlap, the more frequent wins.
+        """Replace frequent pairs by new symbols, many per pass; where two overlap, the more frequent wins.
 
         Symbols stay within 16 bits unless the alphabet leaves too little room for rules.
         """
@@ -99,7 +99,7 @@ def _frequent_pairs(sequence: np.ndarray, most: int) -> tuple[np.ndarray, np.nda
     frequent = np.flatnonzero(counts >= MIN_USES)
     by_rank = np.insert(ordered[edges[frequent[np.argsort(counts[frequent], kind="stable")]]], 0, 0)
 
-    # Rank 0 is no pair. Of pairs that share a slot, the less frequent waits for a later round.
+    # Rank 0 is no pair. Of pairs that share a slot, the less frequent waits for a later pass.
     slots = np.zeros(1 << _SLOT_BITS, np.int32)
     np.maximum.at(slots, _slot(by_rank), np.arange(len(by_rank), dtype=np.int32))
     ranks = slots.take(_slot(pairs))

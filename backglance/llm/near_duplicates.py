@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -117,8 +117,7 @@ def _with_shared_halves(distinct: DataFrame) -> DataFrame:
 def _link(candidates: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """``node`` and ``component`` of the candidates that have a link."""
     pairs = _bucket_heads(candidates).join(texts.toDF("head", "head_text"), "head").join(texts, "doc_id")
-    both_texts = pairs.select("head", "doc_id", F.octet_length("head_text").alias("cut"), _joined_texts())
-    checked = map_blocks(both_texts, partial(_check_pairs, minhash), "head bigint, doc_id bigint, linked boolean")
+    checked = map_blocks(pairs, partial(_check_pairs, minhash), "head bigint, doc_id bigint, linked boolean")
     checked = stored(checked, "checked-pairs")
     components = connected_components(checked.where("linked").select("head", "doc_id"))
 
@@ -133,11 +132,6 @@ def _link(candidates: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     return connected_components(components.union(further))
 
 
-def _joined_texts() -> Column:
-    """Both texts of a pair as one value, so that blocks are bounded by the size of both."""
-    return F.concat("head_text", "text").alias("text")
-
-
 def _bucket_heads(candidates: DataFrame) -> DataFrame:
     """Each document with the smallest id, ``head``, of every bucket that it is in."""
     lefts = candidates.select("doc_id", "halves", F.posexplode("halves").alias("place", "left"))
@@ -213,10 +207,9 @@ def _list_shingles(minhash: MinHash, block: pa.RecordBatch) -> list:
 
 
 def _check_pairs(minhash: MinHash, block: pa.RecordBatch) -> list:
-    joined = zip(block["text"].cast(pa.large_binary()).to_pylist(), block["cut"].to_pylist())
-    sets = minhash.sets(pa.array([text for both, cut in joined for text in (both[:cut], both[cut:])]))
-    common = [np.count_nonzero(places_in(sets[row], sets[row + 1]) >= 0) for row in range(0, len(sets), 2)]
-    return [block["head"], block["doc_id"], minhash.is_link(np.array(common), np.diff(sets.bounds[::2]))]
+    heads, members = minhash.sets(block["head_text"]), minhash.sets(block["text"])
+    common = np.array([np.count_nonzero(places_in(head, member) >= 0) for head, member in zip(heads, members)])
+    return [block["head"], block["doc_id"], minhash.is_link(common, heads.lengths + members.lengths)]
 
 
 def _check_tile(minhash: MinHash, tile: pa.RecordBatch) -> list:

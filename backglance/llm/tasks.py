@@ -23,6 +23,7 @@ from backglance.sources.storage import run_folder
 # Texts are worked on in blocks of about this size, whatever the size of Spark's batches. A text is never cut.
 BLOCK_BYTES = 1 << 20
 
+_TEXT_TYPES = pa.string(), pa.large_string(), pa.binary(), pa.large_binary()
 _supplied_contexts: WeakSet = WeakSet()
 
 
@@ -55,9 +56,10 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in the same order, in blocks of about ``BLOCK_BYTES`` of ``text``."""
+    """The same rows in the same order, in blocks whose text and binary columns have about ``BLOCK_BYTES``."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        texts = (column for column in batch.columns if column.type in _TEXT_TYPES)
+        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in texts)
         firsts = np.flatnonzero(np.diff(sizes.cumsum() // BLOCK_BYTES, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
@@ -73,7 +75,7 @@ def map_partitions(
 
 
 def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """Run ``work`` on each block of rows with a ``text``. It returns a list of columns."""
+    """Run ``work`` on each block of rows with texts. It returns a list of columns."""
     return map_partitions(rows, lambda batches: map(work, blocks(batches)), schema)
 
 

@@ -59,6 +59,7 @@ class TokenFiles:
 
         numbered = ordered.select("doc_id", valid_text(), F.spark_partition_id().alias("part"))
         map_partitions(numbered, compress, _SHARDS).write.options(**_SMALL_ROW_GROUPS).parquet(f"{self.folder}/shards")
+        # One row per writing task, so a single task can add them up.
         sizes = self._table("shards", _SHARDS).groupBy("part").agg(F.sum("n_tokens").alias("size"))
         part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
         sizes.select("part", part_start.alias("part_start")).write.parquet(f"{self.folder}/parts")
