@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from backglance.functions.columns import computed_once
 from backglance.sources.storage import checkpoint
 
 # A key is heavy beyond this many rows. An entity also is beyond this many combinations of a label and a fact, in all
@@ -136,7 +137,16 @@ def salted_join(points: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> D
     The hint keeps Spark from broadcasting the points, which would leave the whole product to the task of their key.
     """
     salted = spread(points.select("*", _salt(F.lit(SALTS))), *keys, "salt")
-    return salted.join(per_key.select("*", _every_salt(F.lit(SALTS))).hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
+    copies = per_key.select("*", _every_salt(F.lit(SALTS)))
+    return salted.join(copies.hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
+
+
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key`` in such a way that adaptive execution can split a hot key.
+
+    It does so only if both sides come straight from a shuffle, so the aggregate's own partitioning is hidden.
+    """
+    return rows.join(computed_once(per_key, key), key, how)
 
 
 def look_up_entities(points: DataFrame, per_entity: DataFrame, split: HeavyKeys) -> DataFrame:

@@ -122,6 +122,15 @@ def test_the_points_of_one_entity_meet_its_series_in_many_tasks(spark):
     assert len(set(rows_of(tasks))) > 4
 
 
+def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id", "least(id, 100) as key")
+    joined = skew.join_back(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 20_000 and "skew=true" in plan_of(joined)
+
+
 def test_daily_labels_reduce_a_heavy_entity_to_a_few_cells_a_day(spark):
     facts = spark.range(10 * 1440).selectExpr(
         "'house' as entity", "'1' as value", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id)) as fact_time"
