@@ -8,6 +8,7 @@ thus learns to trust an earlier one only as far as it deserves on new texts.
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from backglance.llm.tasks import map_blocks, numbers, stored, valid_text
 from backglance.llm.words import Ragged, bare_words, hash_bytes, running_sums
 
 MAX_TERMS = 2048
+# A term must multiply a category's odds by this. Everyday words do not, which keeps the training matrix sparse.
+MIN_ODDS_RATIO = 5
 FOLDS = 3
 
 # Everyday English words that hint at the kind of a text already labelled toxic.
@@ -34,7 +37,7 @@ CUES = {
 _STEM_BYTES = 6
 # Longer texts hold telling words by chance, so the length is an input too. It is near 0 for texts well under this.
 _TYPICAL_TERMS = 500
-_STEPS, _RATE = 300, 0.3
+_STEPS, _BATCH, _RATE = 300, 1500, 0.3
 _RIDGE, _LASSO = 0.05, 0.3
 
 
@@ -55,6 +58,10 @@ class TermMatrix:
         held, counts = Ragged(places[known], np.searchsorted(known, terms.bounds)).counted()
         return cls(held.rows, held.values, np.log2(1 + counts), np.log1p(terms.lengths / _TYPICAL_TERMS))
 
+    def part(self, first_row: int, end_row: int) -> "TermMatrix":
+        cells, lengths = slice(*np.searchsorted(self.rows, [first_row, end_row])), self.log_lengths[first_row:end_row]
+        return TermMatrix(self.rows[cells] - first_row, self.terms[cells], self.values[cells], lengths)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -69,15 +76,20 @@ class Link:
 
         Without examples of both classes the link gives the prior odds.
         """
-        context, known = _context(matrix, earlier), ~np.isnan(marks)
-        link = cls(np.zeros(n_terms), np.zeros(context.shape[1]))
+        known = ~np.isnan(marks)
+        link = cls(np.zeros(n_terms), np.zeros(2 + earlier.shape[1]))
         link.context_weights[0] = prior_logit(marks[known])
+        n_batches = len(marks) // _BATCH + 1
+        bounds = np.linspace(0, len(marks), n_batches + 1, dtype=int)
+        batches = cycle([(matrix.part(a, b), earlier[a:b], marks[a:b]) for a, b in pairwise(bounds)])
 
         def gradients() -> list[np.ndarray]:
             np.maximum(link.term_weights, 0, out=link.term_weights)
-            error = np.where(known, link.probabilities(matrix, earlier) - marks, 0)
-            by_term = np.bincount(matrix.terms, error[matrix.rows] * matrix.values, n_terms)
-            return [by_term + _RIDGE * link.term_weights + _LASSO, error @ context + _RIDGE * link.context_weights]
+            some, before, wanted = next(batches)
+            error = n_batches * np.nan_to_num(link.probabilities(some, before) - wanted)
+            by_term = np.bincount(some.terms, error[some.rows] * some.values, n_terms)
+            by_context = error @ _context(some, before)
+            return [by_term + _RIDGE * link.term_weights + _LASSO, by_context + _RIDGE * link.context_weights]
 
         if len(np.unique(marks[known])) == 2:
             adam([link.term_weights, link.context_weights], gradients, _STEPS, _RATE)
@@ -213,4 +225,5 @@ def _surprise(hits: Column, rate: float) -> Column:
     def part(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * share))).otherwise(0)
 
-    return F.when(hits > F.col("texts") * rate, part(hits, rate) + part(F.col("texts") - hits, 1 - rate))
+    others = F.col("texts") - hits
+    return F.when(hits * (1 - rate) > MIN_ODDS_RATIO * others * rate, part(hits, rate) + part(others, 1 - rate))
