@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backglance.llm.tasks import map_partitions, numbers, stored
+from backglance.operators.skew import join_back
 
 # The most links, of 16 bytes each, that one task is given to finish.
 TASK_LINKS = 500_000
@@ -46,7 +47,7 @@ def _components(links: DataFrame, task_links: int, depth: int) -> DataFrame:
     neighbours = links.union(links.select("b", "a"))
     picks = neighbours.groupBy("a").agg(F.min(F.least(ranked("a"), ranked("b")))["node"].alias("pick"))
     names = picks.groupBy("pick").agg(F.min("a").alias("merged"))
-    merged = stored(picks.join(names, "pick").select(F.col("a").alias("node"), "merged"), "contraction")
+    merged = stored(join_back(picks, names, "pick").select(F.col("a").alias("node"), "merged"), "contraction")
     ends = links.join(merged.toDF("a", "x"), "a").join(merged.toDF("b", "y"), "b").where("x != y")
     left = ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     above = _components(left, task_links, depth + 1).toDF("merged", "component")

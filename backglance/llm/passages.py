@@ -23,6 +23,7 @@ from backglance.functions.columns import record
 from backglance.llm.compact_windows import signature_cells
 from backglance.llm.tasks import blocks, map_blocks, map_partitions, numbers, stored, texts_of, transposed
 from backglance.llm.words import LOWER_CASE, KarpRabin, Ragged, places_in, ranges, running_sums, shingles, split_words
+from backglance.operators.skew import join_back
 
 _CELLS = "signature bigint, doc_id bigint, span bigint, holders int"
 _FINDINGS = "doc_id bigint, start bigint, end bigint, source_doc_id bigint, similarity double, fingerprint bigint"
@@ -118,7 +119,7 @@ def _with_earliest(cells: DataFrame) -> DataFrame:
 def _exact_repeats(stretches: DataFrame) -> DataFrame:
     """The fingerprinted stretches that an earlier document has too."""
     holders = stretches.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = stretches.join(holders.where("first < last"), "fingerprint").where("first < doc_id")
+    repeated = join_back(stretches, holders.where("first < last"), "fingerprint").where("first < doc_id")
     return repeated.select("doc_id", "start", "end", "first", F.lit(1.0))
 
 
