@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from backglance.llm.components import connected_components
 from backglance.llm.tasks import as_lookup, map_blocks, map_groups, numbers, stored, texts_of, transposed, without_ids
 from backglance.llm.words import LOWER_CASE, Ragged, multipliers, places_in, scramble, shingles, split_words
+from backglance.operators.skew import join_back
 
 # What a document adds to the weight of a tile besides its shingles, so that tiles of tiny texts are bounded too.
 _ROW_WEIGHT = 64
@@ -110,7 +111,7 @@ def _with_shared_halves(distinct: DataFrame) -> DataFrame:
     """The documents that can share a table key, with the half keys that others have too. Most documents end here."""
     halves = distinct.select("doc_id", "version", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    held = halves.join(as_lookup(stored(shared, "shared-halves")), "half", "semi").groupBy("doc_id", "version")
+    held = join_back(halves, shared, "half").groupBy("doc_id", "version")
     return held.agg(F.sort_array(F.collect_list("half")).alias("halves")).where(F.size("halves") > 1)
 
 
@@ -121,10 +122,10 @@ def _link(candidates: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     checked = stored(checked, "checked-pairs")
     components = connected_components(checked.where("linked").select("head", "doc_id"))
 
-    failed_heads = stored(checked.where("NOT linked").select("head").distinct(), "failed-heads")
+    failed_heads = checked.where("NOT linked").select("head")
     if failed_heads.isEmpty():
         return components
-    members = checked.join(as_lookup(failed_heads), "head", "semi").select(F.explode(F.array("head", "doc_id")))
+    members = join_back(checked, failed_heads.distinct(), "head").select(F.explode(F.array("head", "doc_id")))
     unsettled = _with_component(texts.join(members.toDF("doc_id").distinct(), "doc_id"), components)
     unsettled = stored(unsettled, "unsettled")
     tiles = _tiles(_families(unsettled, minhash), unsettled, minhash.block_shingles)
@@ -139,8 +140,8 @@ def _bucket_heads(candidates: DataFrame) -> DataFrame:
     tensored = lefts.select("doc_id", "left", F.explode(later).alias("right"))
     entries = tensored.select("doc_id", F.xxhash64("left", "right").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("size"))
-    heads = stored(buckets.where("size > 1").drop("size"), "bucket-heads")
-    return entries.join(as_lookup(heads), "key").where("doc_id != head").select("head", "doc_id").distinct()
+    headed = join_back(entries, buckets.where("size > 1"), "key")
+    return headed.where("doc_id != head").select("head", "doc_id").distinct()
 
 
 def _families(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
@@ -154,7 +155,7 @@ def _families(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
     spread = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), (F.min("component") != F.max("component")).alias("crosses")
     )
-    crossing = held.join(as_lookup(stored(spread.where("crosses").drop("crosses"), "crossing-shingles")), "shingle")
+    crossing = join_back(held, spread.where("crosses"), "shingle")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     listed = crossing.groupBy("doc_id", "component", "size").agg(by_rarity.alias("rarest"))
     numerator, denominator = minhash.ratio
@@ -174,7 +175,7 @@ def _tiles(members: DataFrame, unsettled: DataFrame, block_shingles: int) -> Dat
         F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("other_blocks"),
     )
-    shaped = members.join(as_lookup(stored(shapes.where("other_blocks > 0"), "families")), "family")
+    shaped = join_back(members, shapes.where("other_blocks > 0"), "family")
     is_main, others, mains = F.col("component") == F.col("main"), F.col("other_blocks"), F.col("main_blocks")
     lot = F.xxhash64("doc_id")
     placed = shaped.join(unsettled.drop("component"), "doc_id").select(
