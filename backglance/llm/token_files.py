@@ -81,6 +81,26 @@ class TokenFiles:
 
         return map_partitions(shards, expand, "doc_id bigint, start bigint, ids array<int>")
 
+    def span(self, start: int, end: int) -> DataFrame:
+        """The ids from corpus position ``start`` up to ``end``, across documents: ``start`` and ``ids`` per shard.
+
+        Only the parts that hold them are read, and only the rules under them expanded. Positions outside the corpus
+        give nothing.
+        """
+        part_start = F.col("part_start")
+        holders = (F.max(F.when(part_start <= position, F.col("part"))) for position in (max(start, 0), end - 1))
+        first_part, last_part = self._table("parts", _PARTS).agg(*holders).first()
+        first, stop = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
+        shards = self.shards().where(F.col("part").between(first_part, last_part) & (first < stop))
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for shard, grammar in _grammars(batches):
+                ids = grammar.decode(shard["first"] - shard["start"], shard["stop"] - shard["start"])
+                yield [[shard["first"]], [ids]]
+
+        wanted = shards.select("start", first.alias("first"), stop.alias("stop"), *_GRAMMAR)
+        return map_partitions(wanted, expand, "start bigint, ids array<int>")
+
     def checksums(self) -> DataFrame:
         """Decode everything: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, over little-endian 32-bit ids."""
 
@@ -113,14 +133,20 @@ def _encoded_shards(
         yield pa.concat_batches(waiting)
 
 
+def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
+    """Each shard's row and grammar, one at a time."""
+    for shard in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        yield shard, Grammar.from_bytes(*(shard[name] for name in _GRAMMAR))
+
+
 def _decoded(
     batches: Iterator[pa.RecordBatch], doc_id: int | None = None
 ) -> Iterator[tuple[list, np.ndarray, Ragged]]:
     """Per shard: ids, starts and token ids of its documents, or of those with one id."""
-    for shard in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+    for shard, grammar in _grammars(batches):
         doc_ids, bounds = shard["doc_ids"], running_sums(np.array(shard["doc_lengths"]))
         if doc_id is not None:
             first, count = doc_ids.index(doc_id), doc_ids.count(doc_id)
             doc_ids, bounds = doc_ids[first : first + count], bounds[first : first + count + 1]
-        ids = Grammar.from_bytes(*(shard[name] for name in _GRAMMAR)).decode(bounds[0], bounds[-1])
+        ids = grammar.decode(bounds[0], bounds[-1])
         yield doc_ids, shard["start"] + bounds[:-1], Ragged(ids, bounds - bounds[0])

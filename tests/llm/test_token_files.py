@@ -13,7 +13,7 @@ from backglance.llm import encoding
 from backglance.llm.grammar import Grammar
 from backglance.llm.token_files import TokenFiles
 from tests.llm.support import ODD_TEXTS, prose, table, text_of, tokenizer_file
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 AWKWARD = [*"aZ7's., \n\r\té漢🙂\x1c\x00", "  ", "<|endoftext|>"]
 UNICODE_SPACES = ["\x85", "\xa0", " ", "᠎", " ", " ", " ", "　", "﻿"]
@@ -101,3 +101,16 @@ def test_an_empty_table_gives_readable_files(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path))
     files.write(table(spark, []), tokenizer_file("byte_bpe_50k.json"), end_id=0)
     assert files.checksums().count() == 0
+
+
+def test_any_positions_are_read_across_documents_shards_and_parts(spark, tmp_path, many_partitions):
+    files = TokenFiles(spark, str(tmp_path / "tokens"))
+    docs = table(spark, [(n, f"number {n} " * (n % 30)) for n in range(200)])
+    files.write(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, shard_tokens=300)
+    corpus = [token for _, _, ids in sorted(rows_of(files.documents())) for token in ids]
+    size = len(corpus)
+    for start, end in [(0, 1), (-5, 40), (290, 2500), (size - 1, size + 9), (size, size + 9), (70, 70), (-9, 0)]:
+        pieces = sorted(rows_of(files.span(start, end)))
+        placed = [(first + place, token) for first, ids in pieces for place, token in enumerate(ids)]
+        assert placed == list(enumerate(corpus))[max(start, 0) : end]
+    assert "LessThanOrEqual(part,0)" in plan_of(files.span(0, 1))
