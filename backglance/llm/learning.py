@@ -1,12 +1,15 @@
-"""What the classifiers share: a bounded training sample, and a small optimiser."""
+"""What the classifiers share: a bounded training sample, a small optimiser, and a file format for their weights."""
 
-from collections.abc import Callable, Sequence
+import io
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backglance.llm.tasks import as_lookup, stored, texts_of
+from backglance.sources.storage import read_table, small_table, write_files
 
 MAX_EXAMPLES = 20_000
 
@@ -49,3 +52,19 @@ def adam(parameters: list[np.ndarray], gradients: Callable[[], Sequence[np.ndarr
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             values -= size * mean / (np.sqrt(square) + 1e-9)
+
+
+def save_arrays(spark: SparkSession, arrays: Mapping[str, ArrayLike], path: str) -> None:
+    """Store named arrays as a table with one NumPy file per row, in place of an earlier one. Nothing is pickled."""
+
+    def packed(values: ArrayLike) -> bytes:
+        content = io.BytesIO()
+        np.save(content, values, allow_pickle=False)
+        return content.getvalue()
+
+    rows = [(name, packed(values)) for name, values in arrays.items()]
+    write_files(small_table(spark, rows, "name string, content binary").coalesce(1), path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    return {name: np.load(io.BytesIO(content)) for name, content in read_table(spark, path).collect()}

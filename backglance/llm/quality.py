@@ -7,7 +7,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backglance.llm.learning import MAX_EXAMPLES, adam, labelled_sample, log_loss, prior_logit, sigmoid
+from backglance.llm.learning import (
+    MAX_EXAMPLES,
+    adam,
+    labelled_sample,
+    load_arrays,
+    log_loss,
+    prior_logit,
+    save_arrays,
+    sigmoid,
+)
 from backglance.llm.tasks import map_blocks, numbers, score_texts
 from backglance.llm.word_vectors import WordVectors
 
@@ -99,6 +108,16 @@ class QualityClassifier:
         network = Network.fit(inputs[~held], marks[~held])
         return cls(vectors, network, fit_temperature(network.logits(inputs[held]), marks[held]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        arrays = load_arrays(spark, path)
+        vectors, temperature = WordVectors(arrays.pop("vectors")), float(arrays.pop("temperature"))
+        return cls(vectors, Network(**arrays), temperature)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder, so that later crawls can be held to the same standard."""
+        save_arrays(spark, {"vectors": self.vectors.table, "temperature": self.temperature, **vars(self.network)}, path)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         pooled = self.vectors.pool(texts)
         return sigmoid(self.network.logits(pooled) / self.temperature) * pooled.any(axis=1)

@@ -13,11 +13,11 @@ from itertools import cycle, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backglance.functions.columns import quoted
-from backglance.llm.learning import MAX_EXAMPLES, adam, labelled_sample, prior_logit, sigmoid
+from backglance.llm.learning import MAX_EXAMPLES, adam, labelled_sample, load_arrays, prior_logit, save_arrays, sigmoid
 from backglance.llm.tasks import map_blocks, numbers, stored, valid_text
 from backglance.llm.words import Ragged, bare_words, hash_bytes, running_sums
 
@@ -152,6 +152,20 @@ class ToxicityChain:
         sample = labelled_sample(docs, labels, [label], max_examples).withColumn("marks", F.array(*marks, overall))
         return cls._fit(sample, [*cues, label])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityChain":
+        arrays = load_arrays(spark, path)
+        categories = tuple(arrays["categories"].tolist())
+        links = [Link(arrays[f"terms_{place}"], arrays[f"context_{place}"]) for place in range(len(categories))]
+        return cls(categories, arrays["vocabulary"], links)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the chain in a folder, so that texts without labels can be scored later."""
+        arrays = {"categories": self.categories, "vocabulary": self.vocabulary}
+        for place, link in enumerate(self.links):
+            arrays |= {f"terms_{place}": link.term_weights, f"context_{place}": link.context_weights}
+        save_arrays(spark, arrays, path)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per category."""
         matrix, found = TermMatrix.of(texts, self.vocabulary), np.empty((len(texts), 0))

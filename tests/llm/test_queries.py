@@ -7,7 +7,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from backglance.llm import queries, queries_sql
+from backglance.llm.quality import QualityClassifier
 from backglance.llm.tasks import stored
+from backglance.llm.toxicity import ToxicityChain
 from backglance.sources.warehouse import Warehouse
 from tests.llm.support import ODD_TEXTS, table, tokenizer_file, words_of
 from tests.support import area_under_roc, assert_matches_sql, connect, data_folder, rows_of
@@ -70,6 +72,15 @@ def test_toxicity_is_predicted_on_the_held_out_third(spark):
     assert np.mean([flagged == marks[doc_id] for doc_id, flagged, *_ in scored]) >= 0.98
 
 
+@pytest.mark.parametrize("fit", [QualityClassifier.fit, ToxicityChain.fit_from_one_label])
+def test_a_saved_classifier_replaces_the_earlier_one_and_scores_alike(spark, folder, tmp_path, fit):
+    tables, path = Warehouse(spark, folder), str(tmp_path / "model")
+    docs, labels = tables.table("documents"), tables.table("labels")
+    for model in fit(docs.limit(0), labels), fit(docs, labels):
+        model.save(spark, path)
+        assert sorted(rows_of(type(model).load(spark, path).score(docs))) == sorted(rows_of(model.score(docs)))
+
+
 def test_later_copies_of_long_documents_are_repeated_passages(spark, folder):
     later = fetch(folder, "SELECT doc_id, text FROM documents QUALIFY doc_id > min(doc_id) OVER (PARTITION BY text)")
     copies = {(doc_id, len(text.strip().encode())) for doc_id, text in later if len(words_of(text)) >= 50}
