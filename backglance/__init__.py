@@ -1,6 +1,6 @@
 """Point-in-time feature matrices from an entity-attribute-value-time log, on Spark."""
 
-from backglance.functions.aggregates import BUILT_IN, STANDARD, Aggregate, Catalog, Formula
+from backglance.functions.aggregates import BUILT_IN, STANDARD, Aggregate, Catalog, Formula, decayed
 from backglance.functions.statistics import Count, Earliest, Latest, Max, Min, Sum
 from backglance.operators.cutoffs import features_at
 from backglance.operators.matrix import feature_matrix, point_features, replace_nulls
@@ -31,6 +31,7 @@ __all__ = [
     "PlanError",
     "Sum",
     "WideTable",
+    "decayed",
     "feature_matrix",
     "features_at",
     "point_features",

@@ -10,6 +10,7 @@ from backglance.functions.statistics import (
     Count,
     DistinctSketch,
     Earliest,
+    Faded,
     Gaps,
     Latest,
     Max,
@@ -21,6 +22,7 @@ from backglance.functions.statistics import (
     Sum,
     Trend,
 )
+from backglance.functions.times import epoch_micros
 
 
 @dataclass(frozen=True)
@@ -111,6 +113,15 @@ def quantile(name: str, share: float) -> Aggregate:
     return Aggregate(name, Formula([NUMBERS, QuantileSketch("value_num")], estimate))
 
 
+def decayed(name: str, half_life_days: float, of: str = "value_num") -> Aggregate:
+    """An aggregate that sums ``of`` with weights that halve every ``half_life_days`` back from the label; 0 if empty.
+
+    Unlike a plain sum, it hardly moves when an old fact leaves the window.
+    """
+    faded = Faded(of, half_life_days)
+    return Aggregate(name, Formula([faded], lambda summary: faded.total_at(summary, epoch_micros("label_time")), 0.0))
+
+
 def population_skew(shape: Column, least: Column, greatest: Column) -> Column:
     """The extremes tell whether the numbers differ; rounding keeps the moments of equal numbers from being 0."""
     skew = F.try_divide(F.sqrt(shape.n) * Shape.cubes(shape), F.pow(Shape.squares(shape), 1.5))

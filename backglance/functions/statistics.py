@@ -17,6 +17,8 @@ from backglance.functions.times import MICROS_PER_DAY, epoch_micros
 
 # A power of two, so that cutting a number into a multiple of it and a rest is exact.
 LEVEL_STEP = 2.0**20
+# Over this many half-lives, weights use half of the range of a double and leave the other half to the numbers.
+MOST_HALF_LIVES = 500
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ class Statistic(ABC):
         """Equal for statistics that can share one reading."""
         return type(self).reading, self.of
 
+    @property
+    def most_days(self) -> float:
+        """The longest window over which the statistic can be computed."""
+        return float("inf")
+
     @abstractmethod
     def summarise(self, reading: Column) -> Column:
         """Aggregate expression from readings to a summary."""
@@ -211,6 +218,35 @@ class Trend(PowerSums):
         return F.try_divide(summary.sxy - summary.sy * mean_x, summary.sxx - summary.sx * mean_x) * MICROS_PER_DAY
 
 
+@dataclass(frozen=True)
+class Faded(PowerSums):
+    """The ``total`` of numbers whose weights halve every ``half_life_days``, as it stands at the time ``origin``."""
+
+    half_life_days: float
+
+    def reading(self) -> Column:
+        return record(time=epoch_micros("fact_time"), number=super().reading())
+
+    def summarise(self, reading: Column) -> Column:
+        raise TypeError("faded sums need a nearby time, so they exist only over look-back windows")
+
+    def summarise_near(self, reading: Column, near: Column) -> Column:
+        return record(origin=F.max(near), total=F.sum(reading.number * self._weight(near - reading.time)))
+
+    def _moved(self, summary: Column) -> dict[str, Column]:
+        return {"total": self.total_at(summary, summary.shared_origin)}
+
+    def total_at(self, summary: Column, micros: Column) -> Column:
+        return summary.total * self._weight(micros - summary.origin)
+
+    @property
+    def most_days(self) -> float:
+        return MOST_HALF_LIVES * self.half_life_days
+
+    def _weight(self, age_micros: Column) -> Column:
+        return F.pow(0.5, age_micros / (self.half_life_days * MICROS_PER_DAY))
+
+
 @dataclass(frozen=True)
 class DistinctSketch(Mergeable):
     """HyperLogLog sketch with ``2 ** precision`` registers; the default has a standard error of 0.8%."""

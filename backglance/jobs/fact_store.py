@@ -1,6 +1,6 @@
 """A store with one current value per entity, attribute and time, fed by deliveries that correct each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backglance.functions.parsing import as_number
@@ -60,5 +60,17 @@ class FactStore:
         return contests.where(holder.isNull() | (winner > holder)).select(*KEY, "winner.*", change.alias("change"))
 
 
+def fact_versions(facts: DataFrame, tombstone: str = "NA") -> DataFrame:
+    """Every value that a ``FactStore`` of these typed facts ever held, from ``known_at`` to ``known_until``.
+
+    Features over the versions see the store as it stood at each label's time: a correction or deletion takes effect
+    only once it has landed. Re-sent rows collapse before the versions of a key are put in order.
+    """
+    landed = complete_facts(facts).groupBy(*KEY, F.col("landed_at").alias("known_at"))
+    replaced_at = F.lead("known_at").over(Window.partitionBy(*KEY).orderBy("known_at"))
+    versions = landed.agg(F.max("value").alias("value")).withColumn("known_until", replaced_at)
+    return versions.where(~F.col("value").eqNullSafe(tombstone)).withColumn("value_num", as_number(F.col("value")))
+
+
 def _version() -> Column:
     return F.struct("landed_at", "value")

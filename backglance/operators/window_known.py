@@ -1,4 +1,4 @@
-"""Window summaries for heavy entities whose facts count only after their ``known_at``.
+"""Window summaries for heavy entities whose facts count only after their ``known_at``, up to any ``known_until``.
 
 A window is then no range of facts, but each fact still counts for a range of label times. That range is cut at the
 coarsest binary boundary inside it, as in an interval tree, so that each part touches an end of its *block* of
@@ -33,8 +33,10 @@ def known_pieces(
     series: Sequence[str],
 ) -> DataFrame:
     """Summaries that, merged per distinct point, ``window_no`` and series, are those of the facts known in time."""
+    if "known_until" not in facts.columns:
+        facts = facts.withColumn("known_until", F.lit(None).cast("timestamp_ntz"))
     timed = computed_once(facts, "fact_time").dropna(subset=["fact_time", "known_at"])
-    readings = take_readings(timed, [*series, "fact_time", "known_at"], statistics)
+    readings = take_readings(timed, [*series, "fact_time", "known_at", "known_until"], statistics)
     parts = _cut_into_blocks(_label_ranges(readings, windows), _top_level(windows))
     tracks = ["window_no", "level", "way", *series]
     cells = summarise(parts, ["position", "block", *tracks], statistics)
@@ -49,11 +51,12 @@ def _label_ranges(readings: DataFrame, windows: Sequence[Lookback]) -> DataFrame
     """Per fact and window, the label times ``[opens, closes)``, in microseconds, for which the fact counts."""
     reaches = F.array(*(window.reach(F.col("fact_time")) for window in windows))
     opens = F.greatest("since", F.greatest("fact_time", "known_at") + duration(TICK))
+    closes = F.least("until", F.col("known_until") + duration(TICK))
     return (
         readings.select("*", F.posexplode(reaches).alias("window_no", "reach"))
         .select("*", F.inline("reach"))
-        .where(opens < F.col("until"))
-        .withColumns({"opens": epoch_micros(opens), "closes": epoch_micros("until")})
+        .where(opens < closes)
+        .withColumns({"opens": epoch_micros(opens), "closes": epoch_micros(closes)})
     )
 
 

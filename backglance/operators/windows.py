@@ -2,7 +2,7 @@
 
 Points have the columns ``entity`` and ``label_time``; further columns travel along. Facts have ``entity``,
 ``fact_time`` and whatever the statistics read. If facts have a column ``known_at``, each counts only for label
-times strictly after it.
+times strictly after it, and not after its ``known_until`` if that column exists and is not null.
 
 Facts outside the span of all windows are skipped at the scan, and so, where they are many, are those of entities
 without labels.
@@ -123,6 +123,8 @@ def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) ->
     is_inside = fact_time > F.col("window_start")
     if "known_at" in facts.columns:
         counts.append(F.col("known_at") < label_time)
+        if "known_until" in facts.columns:
+            counts.append(F.coalesce("known_until", label_time) >= label_time)
     if request.only is not None:
         each = ((fact_time > F.get("starts", no)) & request.only(F.lit(no)) for no in range(len(request.windows)))
         counts.append(reduce(operator.or_, each))
@@ -135,7 +137,7 @@ def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) ->
 
 
 def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
-    times = [column for column in ("fact_time", "known_at") if column in facts.columns]
+    times = [column for column in ("fact_time", "known_at", "known_until") if column in facts.columns]
     marked = mark_changes(facts, request.series) if request.counts_flips else facts
     readings = take_readings(marked, [*request.series, *times], request.statistics)
     inside = join_windows(points, readings, request)

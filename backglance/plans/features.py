@@ -41,6 +41,10 @@ class FeatureColumn:
     aggregate: Aggregate
     window: Lookback
 
+    def __post_init__(self):
+        if self.formula and any(self.window.most_days > each.most_days for each in self.formula.statistics):
+            raise PlanError(f"the window of {self.name} is too long for its aggregate")
+
     @property
     def formula(self) -> Formula | None:
         """None if the aggregate does not apply to this kind of feature."""

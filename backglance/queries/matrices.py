@@ -9,10 +9,11 @@ from backglance.functions.aggregates import STANDARD
 from backglance.functions.times import time_ranges
 from backglance.jobs.backfill import Backfill, month_starts
 from backglance.jobs.export import export_in_time_order, publish_snapshot
-from backglance.jobs.fact_store import FactStore
+from backglance.jobs.fact_store import FactStore, fact_versions
 from backglance.jobs.feature_job import write_matrix
 from backglance.jobs.refresh import StoredMatrix, extend_matrix
 from backglance.operators.matrix import feature_matrix, point_features
+from backglance.operators.windows import in_span
 from backglance.plans.features import Feature, FeaturePlan
 from backglance.plans.lookback import Days
 from backglance.reports.matrices import profile_columns
@@ -122,3 +123,11 @@ def corrected_fact_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, plan = FactStore(spark, folder), FeaturePlan.grid("spend:double,funds:long", "count,sum,max,last", [1, 6])
     store.merge(tables.table("fact_log"), load=0)
     return write_table(with_rawtime(point_features(tables.points(), store.facts(), plan)), f"{folder}/matrix")
+
+
+def as_known_corrected_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features over the fact store as it stood at each label's time, so that no later correction leaks into them."""
+    tables, plan = Warehouse(spark, sf_dir), FeaturePlan.grid("spend:double,funds:long", "count,sum,max,last", [1, 6])
+    points, facts = tables.points(), tables.facts(*plan.attributes)
+    versions = fact_versions(facts.where(in_span(points, facts, plan.windows)))
+    return with_rawtime(point_features(points, write_table(versions, run_folder(spark, "fact-versions")), plan))

@@ -116,3 +116,18 @@ winners AS (
 CORRECTED_FACT_FEATURES = per_point(
     grid("funds spend", "count sum max last", [6, 1]), tables=_CORRECTED, facts="winners"
 )
+
+_OVERRULED = f"""{TYPED},
+sent AS (SELECT DISTINCT * FROM facts),
+overruled AS (
+    SELECT s.*, min(r.landed_at) AS overruled_at
+    FROM sent s LEFT JOIN sent r ON r.entity = s.entity AND r.attribute = s.attribute AND r.fact_time = s.fact_time
+        AND (r.landed_at, coalesce(r.value, '')) > (s.landed_at, coalesce(s.value, ''))
+    WHERE s.value != 'NA' GROUP BY ALL)"""
+
+AS_KNOWN_CORRECTED_FEATURES = per_point(
+    grid("funds spend", "count sum max last", [6, 1]),
+    tables=_OVERRULED,
+    facts="overruled",
+    counts_if="landed_at < label_time AND coalesce(overruled_at, 'infinity') >= label_time",
+)

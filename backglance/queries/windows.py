@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backglance.functions.aggregates import BUILT_IN, Aggregate, Formula
+from backglance.functions.aggregates import BUILT_IN, Aggregate, Formula, decayed
 from backglance.functions.columns import one_row_each, record
 from backglance.functions.statistics import Count, Max, Min, Sum
 from backglance.functions.times import seconds_between, time_text
@@ -103,6 +103,18 @@ def window_geometric_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per_point(Warehouse(spark, sf_dir), FeaturePlan.grid("growth:double", "geomean", [6, 18]))
 
 
+def window_decayed_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and sums of spending in which a fact's weight halves with every week, or every 30 days, of its age."""
+    aggregates = [
+        decayed(f"{name}_half{days}", days, of)
+        for days in (7, 30)
+        for name, of in (("count", "if(value is null, 0, 1)"), ("sum", "value_num"))
+    ]
+    names = [aggregate.name for aggregate in aggregates]
+    plan = FeaturePlan.grid("spend:double", names, [12], catalog=BUILT_IN.plus(*aggregates))
+    return per_point(Warehouse(spark, sf_dir), plan)
+
+
 def window_spectrum_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The strength of slow, monthly and weekly rhythm in the 64 days of spending before each point."""
     tables = Warehouse(spark, sf_dir)

@@ -35,6 +35,18 @@ CUSTOM_AGGREGATE_FEATURES = per_point(grid("channel spend", "range rms count", [
 
 WINDOW_GEOMETRIC_MEAN = per_point(grid("growth", "geomean", [18, 6]))
 
+_DECAYED = ", ".join(
+    f"coalesce(sum({term} * exp(-ln(2) * age_days / {days})), 0) AS spend_{name}_half{days}_12"
+    for days in (7, 30)
+    for name, term in (("count", "(value IS NOT NULL)::INT"), ("sum", "value_num"))
+)
+
+WINDOW_DECAYED_FEATURES = f"""{TYPED},
+aged AS (
+    SELECT p.entity, p.rawtime, value, value_num, (epoch(label_time) - epoch(fact_time)) / 86400 AS age_days
+    FROM points p LEFT JOIN facts f ON f.entity = p.entity AND attribute = 'spend' AND {inside(12)})
+SELECT entity, rawtime, {_DECAYED} FROM aged GROUP BY ALL"""
+
 _AMPLITUDES = ", ".join(
     f"""coalesce(sqrt(pow(sum(value_num * cos(2 * pi() * j * {k} / 64)), 2)
         + pow(sum(value_num * sin(2 * pi() * j * {k} / 64)), 2)), 0) AS spend_amp_{k}"""

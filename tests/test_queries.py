@@ -59,7 +59,8 @@ def dirty_folder(tmp_path_factory):
 
 
 WITH_HEAVY_PLANS = """feature_matrix_library_call window_flips window_rank_slope window_fact_pairs label_audit
-    feature_coverage_report series_rank_regression window_time_weighted_mean as_known_feature_matrix"""
+    feature_coverage_report series_rank_regression window_time_weighted_mean as_known_feature_matrix
+    as_known_corrected_features window_decayed_features"""
 
 
 @pytest.mark.usefixtures("all_heavy")

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from backglance import BUILT_IN, STANDARD, FeaturePlan, Kind, Months, features_at, point_features, prepare_facts
-from backglance.functions.aggregates import VALUES
+from backglance.functions.aggregates import VALUES, decayed
+from backglance.jobs.fact_store import fact_versions
 from backglance.operators import pairs, skew
 from backglance.operators.latest import latest_values
 from backglance.operators.long_features import category_counts
@@ -19,6 +20,7 @@ from backglance.operators.skew import BAND_ROWS, BROADCAST_ROWS, MAX_ROWS, heavy
 from backglance.operators.spectrum import window_amplitudes
 from backglance.operators.window_gaps import slice_gaps
 from backglance.operators.window_scan import WindowScan
+from backglance.plans.features import PlanError
 from backglance.sources.storage import small_table
 from tests.brute_force import FACT_SCHEMA, POINT_SCHEMA, Fact, aggregate, awkward_log, in_window
 from tests.support import RAW_FACTS, assert_same_rows, plan_of, rows_of
@@ -67,6 +69,42 @@ def test_facts_count_only_once_they_are_known(points, facts):
     assert_same_rows(rows_of(matrix), expected)
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_corrections_and_deletions_count_only_once_they_have_landed(points, facts):
+    def store_at(moment):
+        landed = sorted((f for f in FACTS if f.landed_at < moment), key=lambda f: (f.landed_at, f.value or ""))
+        return [f for f in {(f.entity, f.attribute, f.fact_time): f for f in landed}.values() if f.value != "NA"]
+
+    plan = FeaturePlan.grid("amount:double,state:string", "count,sum,last", [1, 3, "9d"])
+    expected = [row for point in POINTS for row in by_brute_force(plan, [point], store_at(point[1]))]
+    assert_same_rows(rows_of(point_features(points, fact_versions(facts), plan)), expected)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_decayed_sums_halve_with_age_at_points_and_at_cut_offs(points, facts):
+    windows, catalog = [3, "9d"], BUILT_IN.plus(decayed("fading", 2.5))
+    plan = FeaturePlan.grid("amount:double", "fading", windows, catalog=catalog)
+
+    def expected(chosen, counts=lambda fact, moment: True):
+        def total(entity, moment, window):
+            inside = [f for f in in_window(FACTS, entity, "amount", moment, window) if counts(f, moment)]
+            return sum(((f.value_num or 0) * 0.5 ** ((moment - f.fact_time) / timedelta(2.5)) for f in inside), 0.0)
+
+        return [(*point, *(total(*point, window) for window in reversed(windows))) for point in chosen]
+
+    assert_same_rows(rows_of(point_features(points, facts, plan)), expected(POINTS))
+    as_known = point_features(points, facts.withColumnRenamed("landed_at", "known_at"), plan)
+    assert_same_rows(rows_of(as_known), expected(POINTS, lambda fact, moment: fact.landed_at < moment))
+    at_cut_offs = rows_of(features_at([datetime(2024, 3, 1), datetime(2024, 4, 2)], facts, plan))
+    assert len(at_cut_offs) >= 4
+    assert_same_rows(at_cut_offs, expected(row[:2] for row in at_cut_offs))
+
+
+def test_a_window_of_too_many_half_lives_is_refused():
+    with pytest.raises(PlanError):
+        FeaturePlan.grid("amount:double", "fading", [24], catalog=BUILT_IN.plus(decayed("fading", 1)))
+
+
 @pytest.mark.usefixtures("all_heavy")
 @pytest.mark.parametrize(
     ("chosen", "limits"),
