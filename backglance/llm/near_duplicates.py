@@ -149,6 +149,9 @@ def _families(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
 
     Such a link rests on shingles that several components hold. With those in order of rarity, both documents have
     their rarest common shingle among their first few. Documents that share only boilerplate have too few and drop out.
+
+    The other shingles of a document are private, and add to the union of any such pair. A document also drops out if
+    its own and the fewest of its family are too many, so the pages of one template need not meet each other.
     """
     layout = "doc_id bigint, component bigint, size bigint, shingle bigint"
     held = map_blocks(unsettled, partial(_list_shingles, minhash), layout)
@@ -160,11 +163,16 @@ def _families(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
     listed = crossing.groupBy("doc_id", "component", "size").agg(by_rarity.alias("rarest"))
     numerator, denominator = minhash.ratio
     spare = F.size("rarest") - F.expr(f"int((size * {numerator} + {denominator - 1}) div {denominator})")
-    prefixes = stored(listed.where(spare >= 0).withColumn("rarest", F.slice("rarest", 1, spare + 1)), "prefixes")
-    anchored = prefixes.withColumn("node", F.col("rarest")[0])
-    families = connected_components(anchored.select("node", F.explode("rarest")).distinct()).toDF("node", "family")
-    weight = (F.col("size") + _ROW_WEIGHT).alias("weight")
-    return anchored.join(as_lookup(families), "node").select("doc_id", "component", "family", weight)
+    size, prefix = F.col("size"), F.slice("rarest", 1, spare + 1)
+    described = {"private": size - F.size("rarest"), "node": F.col("rarest")[0], "rarest": prefix}
+    prefixes = stored(listed.where(spare >= 0).withColumns(described), "prefixes")
+    families = connected_components(prefixes.select("node", F.explode("rarest")).distinct()).toDF("node", "family")
+
+    members = prefixes.join(as_lookup(families), "node")
+    fewest = members.groupBy("family").agg(F.min("private").alias("fewest"))
+    may_link = (size - F.col("private")) * denominator >= (size + F.col("fewest")) * numerator
+    weight = (size + _ROW_WEIGHT).alias("weight")
+    return join_back(members, fewest, "family").where(may_link).select("doc_id", "component", "family", weight)
 
 
 def _tiles(members: DataFrame, unsettled: DataFrame, block_shingles: int) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from backglance.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_classes
+from backglance.llm.near_duplicates import MinHash, _families, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import ODD_TEXTS, edited, prose, shingle_set, smallest_reachable, table, text_of
 from tests.support import rows_of
 
@@ -39,6 +39,15 @@ def test_a_pair_on_the_threshold_links_even_if_unlike_documents_head_all_its_buc
     assert classes == {n: n for n, _ in docs} | {101: 100}
 
 
+def test_pages_of_one_template_meet_only_if_they_could_reach_the_threshold(spark):
+    template, own_words = prose(9, 104), {0: 12, 1: 13} | dict.fromkeys(range(2, 300), 14)
+    docs = [(n, text_of(template, prose(1000 + n, count, 10**9))) for n, count in own_words.items()]
+    members = _families(table(spark, docs).selectExpr("doc_id", "text", "doc_id as component"), MinHash())
+    assert sorted(row[0] for row in rows_of(members)) == [0, 1]
+    last_first = [(-n, text) for n, text in docs]
+    assert rows_of(near_duplicate_classes(table(spark, last_first)).where("NOT kept")) == [(0, 112, -1, False)]
+
+
 def test_table_keys_collide_as_often_as_the_formula_says():
     minhash = MinHash(shingle_words=1)
     pairs = [(prose(n, 80, 10**9), prose(n, 120, 10**9)[20:]) for n in range(1500)]
