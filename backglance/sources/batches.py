@@ -99,6 +99,7 @@ class PartitionedTable(BatchTable):
     def __init__(self, spark: SparkSession, path: str, partition: Column):
         super().__init__(spark, path)
         self.partition = partition
+        self._listings: dict[str, list[str]] = {}
 
     def append(self, rows: DataFrame, batch: int, whole: Sequence[str] = ()) -> None:
         """In the partitions named in ``whole``, the rows stand for all earlier ones."""
@@ -137,12 +138,14 @@ class PartitionedTable(BatchTable):
         return dict(rows.groupBy(self.partition).agg(F.approx_count_distinct(F.xxhash64(*map(quoted, keys)))).collect())
 
     def _pieces(self, before: int | None) -> dict[str, list[str]]:
-        """For each partition, the folders that make it up."""
+        """For each partition, the folders that make it up. A finished batch never changes, so it is listed once."""
         pieces = defaultdict(list)
         for batch in self.batches(before):
             for whole in ("true", "false"):
                 parent = f"{self._folder(batch)}/whole={whole}"
-                for name in Location(self.spark, parent).names():
+                if parent not in self._listings:
+                    self._listings[parent] = Location(self.spark, parent).names()
+                for name in self._listings[parent]:
                     folders = pieces[unquote(name.removeprefix("part="))]
                     if whole == "true":
                         folders.clear()

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from backglance import Kind, WideTable
 from backglance.operators.skew import BROADCAST_ROWS
 from backglance.sources import storage, warehouse
-from backglance.sources.batches import BatchTable, KeyedTable, PartitionedTable, by_month
+from backglance.sources.batches import BatchTable, KeyedTable, PartitionedTable, by_entity, by_month
 from backglance.sources.delimited import read_fact_files, read_label_files, write_delimited
 from backglance.sources.inputs import rejected_facts
 from backglance.sources.lines import check_fact_lines, check_label_lines
+from backglance.sources.location import Location
 from backglance.sources.storage import read_table, small_table, write_table
 from tests.support import RAW_FACTS, assert_same_rows, rows_of
 
@@ -205,3 +206,13 @@ def test_oversized_settings_are_refused_and_not_cut(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "MOST_SETTINGS_ROWS", 2)
     with pytest.raises(ValueError, match="settings"):
         warehouse.settings_rows(spark.range(3))
+
+
+def test_a_running_job_lists_only_the_batches_that_are_new_to_it(spark, tmp_path, monkeypatch):
+    table, listed, names = PartitionedTable(spark, str(tmp_path / "table"), by_entity()), [], Location.names
+    table.append(small_table(spark, [["a"]], "entity string"), 0)
+    assert rows_of(table.read()) == [("a",)]
+    table.append(small_table(spark, [["b"]], "entity string"), 1)
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.url) or names(folder))
+    assert sorted(rows_of(table.read())) == [("a",), ("b",)]
+    assert any("batch=1" in url for url in listed) and not any("batch=0" in url for url in listed)
