@@ -128,7 +128,9 @@ def _link(candidates: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     members = join_back(checked, failed_heads.distinct(), "head").select(F.explode(F.array("head", "doc_id")))
     unsettled = _with_component(texts.join(members.toDF("doc_id").distinct(), "doc_id"), components)
     unsettled = stored(unsettled, "unsettled")
-    tiles = _tiles(_families(unsettled, minhash), unsettled, minhash.block_shingles)
+    # Stored, because Spark splits no hot family in a join whose partitioning the next step could reuse.
+    families = stored(_families(unsettled, minhash), "families")
+    tiles = _tiles(families, unsettled, minhash.block_shingles)
     further = map_groups(tiles, ["family", "low", "high"], partial(_check_tile, minhash), "a bigint, b bigint")
     return connected_components(components.union(further))
 
