@@ -11,7 +11,7 @@ its sources, is fingerprinted and looked up among the others of its kind. No exa
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from backglance.operators.skew import join_back
 
 _CELLS = "signature bigint, doc_id bigint, span bigint, holders int"
 _FINDINGS = "doc_id bigint, start bigint, end bigint, source_doc_id bigint, similarity double, fingerprint bigint"
+# So many stretches of a text are compared with so many of its source at once.
+_MATRIX_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -181,13 +183,14 @@ def _verify(search: PassageSearch, block: pa.RecordBatch) -> list:
     findings = []
     for row, doc_id in enumerate(block["doc_id"].to_pylist()):
         tokens, starts, ends = texts.tokens[row], texts.starts[row], texts.ends[row]
-        fingerprints = _fingerprints(tokens, search.width)
+        text, fingerprints = _Stretches(tokens, search.width), _fingerprints(tokens, search.width)
         collisions = _bands_colliding(numbers(block["spans"][row].values), starts, ends[search.width - 1 :])
         unexplained = collisions >= search.bands
         for offer in offers[row]:
             exact = places_in(np.sort(_fingerprints(offered[offer], search.width)), fingerprints) >= 0
             unexplained &= ~exact
-            for first, end, similarity in _common_passages(tokens, offered[offer], exact, search):
+            source = _Stretches(offered[offer], search.width)
+            for first, end, similarity in _common_passages(text, source, exact, search):
                 findings.append((doc_id, starts[first], ends[end - 1], sources[offer], similarity, None))
         left = np.flatnonzero(unexplained)
         stretches = zip(starts[left], ends[left + search.width - 1], fingerprints[left].view(np.int64))
@@ -207,28 +210,105 @@ def _bands_colliding(spans: np.ndarray, starts: np.ndarray, stretch_ends: np.nda
     return (np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)).cumsum()[:size]
 
 
+class _Stretches:
+    """All stretches of ``width`` shingles of a sequence, each taken as a set."""
+
+    def __init__(self, tokens: np.ndarray, width: int):
+        self.tokens = tokens
+        self.width = width
+
+    @cached_property
+    def order(self) -> np.ndarray:
+        return np.argsort(self.tokens, kind="stable")
+
+    @cached_property
+    def since(self) -> np.ndarray:
+        """For each shingle, the first stretch in which no equal one comes before it."""
+        since = np.maximum(np.arange(len(self.tokens)) - self.width + 1, 0)
+        twins = np.flatnonzero(np.diff(self.tokens[self.order]) == 0)
+        since[self.order[twins + 1]] = np.maximum(since[self.order[twins + 1]], self.order[twins] + 1)
+        return since
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return self.count(np.ones(len(self.tokens), bool))
+
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """The distinct marked shingles of each stretch. Equal shingles must be marked alike."""
+        entered = np.bincount(self.since[marked], minlength=len(marked)).cumsum()
+        return (entered - running_sums(marked)[:-1])[: max(len(marked) - self.width + 1, 0)]
+
+
 def _common_passages(
-    tokens: np.ndarray, source: np.ndarray, exact: np.ndarray, search: PassageSearch
+    text: _Stretches, source: _Stretches, exact: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int, float]]:
     """First and end shingle, and similarity, of the passages of a text that are in ``source`` too.
 
     ``exact`` marks the stretches that stand there word for word. The others need as many common shingles as two
     stretches on the threshold have. Runs of them, trimmed to common shingles, are compared with their counterpart.
+    The stretches that no such run settles are verified one by one, and those that pass are merged.
     """
-    exact_runs = list(_runs(exact, search.width))
+    width, exact_runs = search.width, list(_runs(exact, search.width))
     yield from ((first, end, 1.0) for first, end in exact_runs)
-    order = np.argsort(source, kind="stable")
-    places = places_in(source[order], tokens)
-    common = running_sums(places >= 0)
-    needed = math.ceil(round(2 * search.width * search.threshold / (1 + search.threshold), 9))
-    for first, end in _runs(common[search.width :] - common[: -search.width] >= needed, search.width):
-        found = first + np.flatnonzero(places[first:end] >= 0)
-        first, end, counterpart = found[0], found[-1] + 1, order[places[found]]
-        if end - first >= search.width and (first, end) not in exact_runs:
-            ours = set(tokens[first:end].tolist())
-            theirs = set(source[counterpart.min() : counterpart.max() + 1].tolist())
-            if (similarity := len(ours & theirs) / len(ours | theirs)) >= search.threshold:
-                yield first, end, similarity
+    if exact.all():
+        return
+    places = places_in(source.tokens[source.order], text.tokens)
+    held = places >= 0
+    common = running_sums(held)
+    if common[-1] / text.sizes.min() < search.threshold:
+        return
+    unsettled = _most_similar(text.count(held), text.sizes, source.sizes.min()) >= search.threshold
+    needed = math.ceil(round(2 * width * search.threshold / (1 + search.threshold), 9))
+    for stretches, first, end in _trimmed_runs(common[width:] - common[:-width] >= needed, held, width):
+        if (first, end) not in exact_runs:
+            counterpart = source.order[places[first:end][held[first:end]]]
+            ours = set(text.tokens[first:end].tolist())
+            theirs = set(source.tokens[counterpart.min() : counterpart.max() + 1].tolist())
+            if (similarity := len(ours & theirs) / len(ours | theirs)) < search.threshold:
+                continue
+            yield first, end, similarity
+        unsettled[stretches] = False
+    best = _best_similarities(text, source, unsettled, search.threshold)
+    for stretches, first, end in _trimmed_runs(best >= search.threshold, held, width):
+        if (first, end) not in exact_runs:
+            yield first, end, best[stretches][best[stretches] >= search.threshold].min()
+
+
+def _most_similar(common: np.ndarray, sizes: np.ndarray, least_size: np.ndarray) -> np.ndarray:
+    """The highest similarity of sets to one of ``least_size`` or more that has at most ``common`` of their values."""
+    return common / (sizes + np.maximum(least_size - common, 0))
+
+
+def _best_similarities(text: _Stretches, source: _Stretches, wanted: np.ndarray, threshold: float) -> np.ndarray:
+    """The similarity of each wanted stretch to the most similar one of ``source``; exact from ``threshold`` on."""
+    best, starts, steps = np.zeros(len(wanted)), np.flatnonzero(wanted), np.arange(text.width)
+    for ours in _few_at_a_time(starts):
+        known, codes = np.unique(text.tokens[ours[:, None] + steps], return_inverse=True)
+        members, places = _membership(codes, len(known)), places_in(known, source.tokens)
+        for theirs in _few_at_a_time(np.flatnonzero(source.count(places >= 0) / source.sizes >= threshold)):
+            common = members @ _membership(places[theirs[:, None] + steps], len(known)).T
+            similarities = common / (text.sizes[ours, None] + source.sizes[theirs] - common)
+            best[ours] = np.maximum(best[ours], similarities.max(axis=1))
+    return best
+
+
+def _few_at_a_time(starts: np.ndarray) -> Iterator[np.ndarray]:
+    return (starts[done : done + _MATRIX_ROWS] for done in range(0, len(starts), _MATRIX_ROWS))
+
+
+def _membership(codes: np.ndarray, size: int) -> np.ndarray:
+    """A row of ``size`` zeros and ones for each row of codes. The code -1 marks nothing."""
+    members = np.zeros((len(codes), size + 1), np.float32)
+    np.put_along_axis(members, codes, 1, axis=1)
+    return members[:, :size]
+
+
+def _trimmed_runs(marked: np.ndarray, held: np.ndarray, width: int) -> Iterator[tuple[slice, int, int]]:
+    """The stretches of each run, and its first and end shingle among the ``held``, if these span a passage."""
+    for first, end in _runs(marked, width):
+        found = first + np.flatnonzero(held[first:end])
+        if found[-1] + 1 - found[0] >= width:
+            yield slice(first, end - width + 1), found[0], found[-1] + 1
 
 
 def _runs(marked: np.ndarray, width: int) -> Iterator[tuple[int, int]]:

@@ -28,6 +28,34 @@ def found_texts(spark, docs, search=PassageSearch()):
     return sorted((n, texts[n].encode()[start:end].decode(), *rest) for n, start, end, *rest in found)
 
 
+def found_words(spark, docs, search=PassageSearch()):
+    texts, found = dict(docs), rows_of(repeated_passages(table(spark, docs), search))
+    assert all(source < n and similarity >= search.threshold for n, _, _, source, similarity in found)
+    spans = [(n, texts[n].count(" ", 0, start), texts[n].count(" ", 0, end)) for n, start, end, *_ in found]
+    return {(n, word) for n, first, last in spans for word in range(first, last + 1)}
+
+
+def repeated_words(docs):
+    """By brute force, the words of the 50-word stretches that are like an earlier one.
+
+    First of those that begin and end with a shingle of their counterpart, then of all.
+    """
+    earlier, certain, possible = [], set(), set()
+    for doc_id, text in sorted(docs):
+        shingles = list(zip(*(text.split()[skip:] for skip in range(5))))
+        stretches = [set(shingles[start : start + 46]) for start in range(len(shingles) - 45)]
+        near = [theirs for theirs in earlier if not theirs.isdisjoint(shingles)]
+        for start, ours in enumerate(stretches):
+            alike = [theirs for theirs in near if len(ours & theirs) / len(ours | theirs) >= 0.8]
+            words = {(doc_id, start + skip) for skip in range(50)}
+            if alike:
+                possible |= words
+            if any({shingles[start], shingles[start + 45]} <= theirs for theirs in alike):
+                certain |= words
+        earlier += stretches
+    return certain, possible
+
+
 @settings(deadline=None)
 @given(ROWS, st.integers(1, 8))
 def test_every_long_stretch_lies_in_one_window_whose_centre_is_its_minimum(rows, width):
@@ -95,6 +123,14 @@ def test_nearly_all_shortest_passages_on_the_threshold_are_found(spark):
     assert len(found) >= 180 and all(doc_id == 500 + source for doc_id, _, source, _ in found)
 
 
+def test_similar_stretches_are_found_in_a_copy_that_misses_the_threshold_as_a_whole(spark):
+    originals = {step: prose(step, 500) for step in (30, 33, 37, 40)}
+    docs = [(step, text_of(words)) for step, words in originals.items()]
+    docs += [(100 + step, text_of(edited(words, range(step - 1, 500, step), "x"))) for step, words in originals.items()]
+    certain, possible = repeated_words(docs)
+    assert len(certain) > 1900 and certain <= found_words(spark, docs) <= possible
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_text(spark):
     first, second = text_of(prose(1, 60)), text_of(prose(2, 60))
     rows = [(1, f"{first} or {second}"), (2, f"é {first} 漢 {second}\n🙂"), (3, first), (4, None), (None, first)]
