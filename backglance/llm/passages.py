@@ -1,17 +1,21 @@
 """Passages that repeat, exactly or nearly, what an earlier document says.
 
-Compact windows group all stretches of a text into a few cells with a common signature of min-hashes. A cell is joined
-to the earliest cell with its signature, never to all of them, so a passage in a million documents costs a million
-comparisons. The intervals that a document draws from one source are merged, cut out of that source and verified.
+Compact windows group all stretches of a text into a few cells with a common signature of min-hashes. A cell is first
+joined to the earliest cell with its signature, which settles a million copies of a passage in a million comparisons.
+The intervals that a document draws from one source are merged, cut out of that source and verified.
 
 The earliest cell may hold only part of a passage. So a stretch that collides in every band, yet stands in none of
 its sources, is fingerprinted and looked up among the others of its kind. No exact repeat is missed for that reason.
+
+The earliest cell may also be less similar than a later one. So where a cell is left partly outside the verified
+passages, the distinct texts of its signature, its variants, meet each other in tiles of bounded size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +25,23 @@ from pyspark.sql.group import GroupedData
 
 from backglance.functions.columns import record
 from backglance.llm.compact_windows import signature_cells
-from backglance.llm.tasks import blocks, map_blocks, map_partitions, numbers, stored, texts_of, transposed
-from backglance.llm.words import LOWER_CASE, KarpRabin, Ragged, places_in, ranges, running_sums, shingles, split_words
+from backglance.llm.tasks import blocks, map_blocks, map_groups, map_partitions, numbers, stored, texts_of, transposed
+from backglance.llm.words import (
+    LOWER_CASE,
+    KarpRabin,
+    Ragged,
+    places_in,
+    ranges,
+    running_sums,
+    shingles,
+    split_words,
+    text_bytes,
+)
 from backglance.operators.skew import join_back
 
 _CELLS = "signature bigint, doc_id bigint, span bigint, holders int"
-_FINDINGS = "doc_id bigint, start bigint, end bigint, source_doc_id bigint, similarity double, fingerprint bigint"
+_PASSAGES = "doc_id bigint, start bigint, end bigint, source_doc_id bigint, similarity double"
+_FINDINGS = f"{_PASSAGES}, fingerprint bigint, signature bigint, text binary, covered binary, unsettled boolean"
 # So many stretches of a text are compared with so many of its source at once.
 _MATRIX_ROWS = 128
 
@@ -38,6 +53,7 @@ class PassageSearch:
     It repeats another if their sets of ``shingle_words`` consecutive words have a Jaccard similarity of ``threshold``.
     Stretches are compared if they agree in all ``band_hashes`` min-hashes of one of ``bands`` bands. Exact repeats
     always do. By default a shortest passage on the threshold does so 19 times in 20, and longer ones almost always.
+    A tile holds up to two blocks of about ``block_variants`` cells.
     """
 
     min_words: int = 50
@@ -45,10 +61,11 @@ class PassageSearch:
     threshold: float = 0.8
     bands: int = 3
     band_hashes: int = 2
+    block_variants: int = 4_000
 
     def __post_init__(self):
         counts_fit = self.min_words >= self.shingle_words and min(self.shingle_words, self.bands, self.band_hashes) > 0
-        if not counts_fit or not 0 < self.threshold <= 1:
+        if not counts_fit or self.block_variants < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"unusable settings: {self}")
 
     @property
@@ -69,21 +86,25 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     texts = texts_of(docs).where("text IS NOT NULL").withColumn("text", F.col("text").cast("binary"))
     hits = _with_earliest(map_partitions(texts, lambda batches: map(partial(_list_cells, search), batches), _CELLS))
 
-    drawn = _overlapping(hits.select("doc_id", "source", "span", *_unpacked("source_span")), "doc_id", "source")
-    wanted = drawn.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_list("span").alias("spans"))
+    cell = F.struct("span", "signature").alias("cell")
+    drawn = _overlapping(hits.select("doc_id", "source", cell, *_unpacked("source_span")), "doc_id", "source")
+    wanted = drawn.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_list("cell").alias("cells"))
     # Both joins take the texts as they are, so that Spark shuffles them only once.
     at_source = wanted.withColumnsRenamed({"doc_id": "asker", "source": "doc_id"}).join(texts, "doc_id")
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
     foreign = F.when(F.col("asker") != F.col("doc_id"), record(source=F.col("doc_id"), text=excerpt))
-    cut = at_source.select(F.col("asker").alias("doc_id"), "spans", foreign.alias("excerpt"))
+    cut = at_source.select(F.col("asker").alias("doc_id"), "cells", foreign.alias("excerpt"))
     per_doc = cut.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"), F.collect_set("excerpt").alias("excerpts")
+        F.flatten(F.collect_list("cells")).alias("cells"), F.collect_set("excerpt").alias("excerpts")
     )
     findings = stored(map_blocks(per_doc.join(texts, "doc_id"), partial(_verify, search), _FINDINGS), "findings")
 
-    verified = findings.where("fingerprint IS NULL").drop("fingerprint")
+    verified = findings.where("similarity IS NOT NULL").select("doc_id", "start", "end", "source_doc_id", "similarity")
+    exact = _exact_repeats(findings.where("fingerprint IS NOT NULL"))
+    tiles = _tiles(findings.where("signature IS NOT NULL"), search.block_variants)
+    near = map_groups(tiles, ["lot", "low", "high"], partial(_check_tile, search), _PASSAGES)
     return (
-        _overlapping(verified.union(_exact_repeats(findings.where("fingerprint IS NOT NULL"))), "doc_id")
+        _overlapping(verified.union(exact).union(near), "doc_id")
         .agg(F.min("start"), F.max("end"), F.min("source_doc_id"), F.min("similarity"))
         .drop("island")
         .toDF(*verified.columns)
@@ -111,11 +132,12 @@ def _with_earliest(cells: DataFrame) -> DataFrame:
     bucket = Window.partitionBy("signature", F.when(follows, F.col("doc_id"))).orderBy("doc_id", "span")
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     answers = {"source": F.first("doc_id"), "source_span": F.first("span"), "all_holders": F.sum("holders")}
-    answered = cells.withColumns({name: answer.over(whole) for name, answer in answers.items()})
+    ranking = {"is_earliest": ~follows & (F.row_number().over(bucket) == 1)}
+    answered = cells.withColumns({name: answer.over(whole) for name, answer in answers.items()} | ranking)
     shared = stored(answered.where("all_holders != 1").drop("all_holders"), "shared-cells")
-    earliest = shared.where(~follows).where("doc_id = source").select("signature", "source", "source_span")
+    earliest = shared.where("is_earliest").select("signature", "source", "source_span")
     followers = shared.where(follows).drop("source", "source_span").join(earliest, "signature")
-    return shared.where(~follows).where("doc_id != source").unionByName(followers)
+    return shared.where(~follows).where("NOT is_earliest").unionByName(followers)
 
 
 def _exact_repeats(stretches: DataFrame) -> DataFrame:
@@ -125,6 +147,34 @@ def _exact_repeats(stretches: DataFrame) -> DataFrame:
     return repeated.select("doc_id", "start", "end", "first", F.lit(1.0))
 
 
+def _tiles(cells: DataFrame, block_variants: int) -> DataFrame:
+    """The variants of each signature that has an unsettled one after its first, such that any two share a tile.
+
+    Later copies of a variant stay out, since they are found as exact repeats. A signature with many variants is cut
+    into blocks, which are paired up. The others are dealt into lots of about a block, to spare a call for each.
+    """
+    digested = cells.withColumn("digest", F.xxhash64("text"))
+    distinct = digested.groupBy("signature", "digest").agg(
+        F.min("doc_id").alias("doc_id"), F.max("unsettled").alias("unsettled")
+    )
+    variants = stored(distinct, "variants")
+    shapes = variants.groupBy("signature").agg(
+        F.ceil(F.count("*") / block_variants).alias("blocks"),
+        F.min("doc_id").alias("first"),
+        F.max(F.when(F.col("unsettled"), F.col("doc_id"))).alias("last"),
+    )
+    needed = join_back(variants.drop("unsettled"), shapes.where("first < last"), "signature").where("doc_id <= last")
+    is_small, lots = F.col("blocks") == 1, variants.count() // block_variants + 1
+    placed = digested.join(needed, ["signature", "digest", "doc_id"]).select(
+        *("signature", "doc_id", "start", "text", "covered"),
+        F.when(is_small, F.pmod("signature", F.lit(lots))).otherwise(F.col("signature")).alias("lot"),
+        F.pmod(F.xxhash64("doc_id", "start"), "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
+    )
+    corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return placed.where(is_small | (F.col("block") != F.col("partner"))).withColumns(corners).drop("block", "partner")
+
+
 def _overlapping(intervals: DataFrame, *keys: str) -> GroupedData:
     """Group each key's intervals from ``start`` to ``end`` into islands that overlap or touch."""
     in_order = Window.partitionBy(*keys).orderBy("start")
@@ -175,39 +225,142 @@ def _block_cells(search: PassageSearch, block: pa.RecordBatch) -> np.ndarray:
     return np.stack([cells.signature.view(np.int64), doc_ids, start << 32 | end - start])
 
 
+class _Finding(NamedTuple):
+    """A passage with its ``similarity``, a stretch with its ``fingerprint``, or a cell with its ``signature``."""
+
+    doc_id: int
+    start: int
+    end: int
+    source_doc_id: int | None = None
+    similarity: float | None = None
+    fingerprint: int | None = None
+    signature: int | None = None
+    text: bytes | None = None
+    covered: bytes | None = None
+    unsettled: bool | None = None
+
+
 def _verify(search: PassageSearch, block: pa.RecordBatch) -> list:
-    """Per document, its verified passages and the fingerprints of the stretches that its sources do not explain."""
-    texts, excerpts = _Shingled(block["text"], search), block["excerpts"].flatten()
+    """Per document, its verified passages, and the stretches and cells that its sources do not hold word for word.
+
+    A cell's text has a margin that reaches past a changed word on its edge. ``covered`` has a byte for each of its
+    shingles, which says whether that lies in a verified passage.
+    """
+    texts, excerpts, width = _Shingled(block["text"], search), block["excerpts"].flatten(), search.width
     offered, sources = _Shingled(excerpts.field("text"), search).tokens, excerpts.field("source").to_pylist()
     offers = Ragged(np.arange(len(excerpts)), running_sums(numbers(block["excerpts"].value_lengths())))
+    cells, bounds = block["cells"].flatten(), running_sums(numbers(block["cells"].value_lengths()))
+    spans, signatures = (Ragged(numbers(cells.field(name)), bounds) for name in ("span", "signature"))
     findings = []
-    for row, doc_id in enumerate(block["doc_id"].to_pylist()):
+    for row, (doc_id, content) in enumerate(zip(block["doc_id"].to_pylist(), block["text"].to_pylist())):
         tokens, starts, ends = texts.tokens[row], texts.starts[row], texts.ends[row]
-        text, fingerprints = _Stretches(tokens, search.width), _fingerprints(tokens, search.width)
-        collisions = _bands_colliding(numbers(block["spans"][row].values), starts, ends[search.width - 1 :])
-        unexplained = collisions >= search.bands
+        text, fingerprints = _Stretches(tokens, width), _fingerprints(tokens, width)
+        unexplained, covered = np.ones(len(fingerprints), bool), np.zeros(len(tokens), bool)
         for offer in offers[row]:
-            exact = places_in(np.sort(_fingerprints(offered[offer], search.width)), fingerprints) >= 0
+            exact = _word_for_word(fingerprints, offered[offer], width)
             unexplained &= ~exact
-            source = _Stretches(offered[offer], search.width)
-            for first, end, similarity in _common_passages(text, source, exact, search):
-                findings.append((doc_id, starts[first], ends[end - 1], sources[offer], similarity, None))
-        left = np.flatnonzero(unexplained)
-        stretches = zip(starts[left], ends[left + search.width - 1], fingerprints[left].view(np.int64))
-        findings += [(doc_id, start, end, None, None, fingerprint) for start, end, fingerprint in stretches]
+            for first, end, similarity in _common_passages(text, _Stretches(offered[offer], width), exact, search):
+                findings.append(_Finding(doc_id, starts[first], ends[end - 1], sources[offer], similarity))
+                covered[first:end] = True
+
+        firsts, stops = _stretches_within(spans[row], starts, ends[width - 1 :])
+        steps = np.bincount(firsts, minlength=len(tokens) + 1) - np.bincount(stops, minlength=len(tokens) + 1)
+        left = np.flatnonzero(unexplained & (steps.cumsum()[: len(fingerprints)] >= search.bands))
+        stretches = zip(starts[left], ends[left + width - 1], fingerprints[left].view(np.int64))
+        findings += [_Finding(doc_id, start, end, fingerprint=fingerprint) for start, end, fingerprint in stretches]
+
+        counted = running_sums(unexplained)
+        differs = counted[stops] > counted[firsts]
+        for signature, first, end in zip(signatures[row][differs], firsts[differs], stops[differs] + width - 1):
+            wide = slice(max(first - search.shingle_words, 0), end + search.shingle_words)
+            start, stop = starts[wide][0], ends[wide][-1]
+            cell = signature, content[start:stop], covered[wide].tobytes(), not covered[first:end].all()
+            findings.append(_Finding(doc_id, start, stop, None, None, None, *cell))
     return transposed(findings)
 
 
+def _check_tile(search: PassageSearch, tile: pa.RecordBatch) -> list:
+    """The passages by which earlier variants of a signature add to what is known of later ones.
+
+    A variant is first held against the shingles of all earlier ones together, then against those of each. Both are
+    upper bounds, so only pairs that could add nothing go unverified.
+    """
+    tile = tile.sort_by([(name, "ascending") for name in ("signature", "doc_id", "start")])
+    texts, width = _Shingled(tile["text"], search), search.width
+    signatures, doc_ids, origins = (numbers(tile[name]) for name in ("signature", "doc_id", "start"))
+    rows, bounds, leaders = texts.tokens.rows, texts.tokens.bounds, np.searchsorted(signatures, signatures)
+    every = _Stretches(texts.tokens.values ^ signatures.view(np.uint64)[rows], width)
+    owners = rows[: len(every.sizes)]
+    inside = np.flatnonzero(owners == rows[width - 1 :])
+    least_sizes = np.minimum.reduceat(every.sizes[inside], np.searchsorted(inside, bounds[:-1]))
+    least_of_signature = least_sizes.copy()
+    np.minimum.at(least_of_signature, leaders, least_sizes)
+
+    _, repeated = _held_earlier(_fingerprints(every.tokens, width)[inside], doc_ids[owners[inside]])
+    covered = Ragged(text_bytes(tile["covered"]).values.view(bool) | _reach(inside[repeated], width, len(rows)), bounds)
+    codes, known = _held_earlier(every.tokens, doc_ids[rows])
+    bound = _most_similar(every.count(known), every.sizes, least_of_signature[leaders][owners])
+    hopeful = known & _reach(inside[bound[inside] >= search.threshold], width, len(rows))
+
+    places, passages = np.full(len(codes), -1), []
+    for row in np.flatnonzero(_adds_to(covered.values, *_extents(Ragged(hopeful, bounds)), width)):
+        text, ours, leader = _Stretches(texts.tokens[row], width), codes[bounds[row] : bounds[row + 1]], leaders[row]
+        earlier = np.searchsorted(doc_ids[leader:row], doc_ids[row])
+        theirs, held = slice(bounds[leader], bounds[leader + earlier]), np.zeros((earlier, len(ours) + 1), bool)
+        places[ours] = np.arange(len(ours))
+        held[rows[theirs] - leader, places[codes[theirs]]] = True
+        extents = _widest_passages(text, held[:, places[ours]], least_sizes[leader : leader + earlier], search)
+        places[ours] = -1
+        fingerprints, waiting = _fingerprints(text.tokens, width), np.ones(earlier, bool)
+        while (waiting := waiting & _adds_to(covered[row], *extents, width)).any():
+            other = leader + waiting.argmax()
+            waiting[other - leader] = False
+            exact = _word_for_word(fingerprints, texts.tokens[other], width)
+            for first, end, similarity in _common_passages(text, _Stretches(texts.tokens[other], width), exact, search):
+                if not covered[row][first:end].all():
+                    covered[row][first:end] = True
+                    span = origins[row] + texts.starts[row][first], origins[row] + texts.ends[row][end - 1]
+                    passages.append((doc_ids[row], *span, doc_ids[other], similarity))
+    return transposed(passages)
+
+
+def _held_earlier(values: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A small code for each value, and whether it first comes in an earlier document."""
+    _, firsts, codes = np.unique(values, return_index=True, return_inverse=True)
+    return codes, doc_ids[firsts][codes] < doc_ids
+
+
+def _reach(starts: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Which of ``size`` shingles lie in one of the stretches at ``starts``."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(starts + width, minlength=size + 1)
+    return steps.cumsum()[:size] > 0
+
+
+def _extents(marked: Ragged) -> np.ndarray:
+    """Two rows: the place of each row's first mark, and that after its last one. Without a mark both are its start."""
+    places = np.append(np.flatnonzero(marked.values), len(marked.values))
+    edges = np.searchsorted(places, marked.bounds)
+    return np.where(np.diff(edges) > 0, [places[edges[:-1]], places[edges[1:] - 1] + 1], marked.bounds[:-1])
+
+
+def _adds_to(covered: np.ndarray, firsts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """Which intervals are long enough for a passage and hold a shingle that is not covered yet."""
+    missing = running_sums(~covered)
+    return (ends - firsts >= width) & (missing[ends] > missing[firsts])
+
+
 def _fingerprints(tokens: np.ndarray, width: int) -> np.ndarray:
     return KarpRabin(tokens).of(np.arange(len(tokens) - width + 1), width)
 
 
-def _bands_colliding(spans: np.ndarray, starts: np.ndarray, stretch_ends: np.ndarray) -> np.ndarray:
-    """For each stretch of a text, the number of its cells that are among ``spans``."""
-    size = len(stretch_ends)
-    first = np.searchsorted(starts[:size], spans >> 32)
-    end = np.searchsorted(stretch_ends, (spans >> 32) + (spans & 0xFFFFFFFF), "right")
-    return (np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)).cumsum()[:size]
+def _word_for_word(fingerprints: np.ndarray, source: np.ndarray, width: int) -> np.ndarray:
+    return places_in(np.sort(_fingerprints(source, width)), fingerprints) >= 0
+
+
+def _stretches_within(spans: np.ndarray, starts: np.ndarray, stretch_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first stretch of a text in each span, and the one after the last."""
+    first = np.searchsorted(starts[: len(stretch_ends)], spans >> 32)
+    return first, np.searchsorted(stretch_ends, (spans >> 32) + (spans & 0xFFFFFFFF), "right")
 
 
 class _Stretches:
@@ -274,6 +427,21 @@ def _common_passages(
             yield first, end, best[stretches][best[stretches] >= search.threshold].min()
 
 
+def _widest_passages(text: _Stretches, held: np.ndarray, least_sizes: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Two rows: the first and end shingle of all that a text may share with each source.
+
+    A row of ``held`` marks the shingles that a source has. ``least_sizes`` are those of the sources' stretches.
+    """
+    places, starts = np.arange(len(text.tokens))[:, None], np.arange(len(text.sizes))
+    counts_in = (text.since[:, None] <= starts) & (starts <= places)
+    lies_in = (starts <= places) & (places < starts + text.width)
+    common = np.matmul(held, counts_in, dtype=np.float32)
+    hopeful = _most_similar(common, text.sizes, least_sizes[:, None]) >= search.threshold
+    reached = held & (np.matmul(hopeful, lies_in.T, dtype=np.float32) > 0)
+    bounds = np.arange(len(held) + 1) * len(places)
+    return _extents(Ragged(reached.ravel(), bounds)) - bounds[:-1]
+
+
 def _most_similar(common: np.ndarray, sizes: np.ndarray, least_size: np.ndarray) -> np.ndarray:
     """The highest similarity of sets to one of ``least_size`` or more that has at most ``common`` of their values."""
     return common / (sizes + np.maximum(least_size - common, 0))

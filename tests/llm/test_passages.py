@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -131,6 +132,18 @@ def test_similar_stretches_are_found_in_a_copy_that_misses_the_threshold_as_a_wh
     assert len(certain) > 1900 and certain <= found_words(spark, docs) <= possible
 
 
+@pytest.mark.parametrize("tiling", [{}, {"block_variants": 1}])
+def test_an_earlier_and_less_similar_variant_hides_no_repeat(spark, tiling):
+    search, passages = PassageSearch(**tiling), list(enumerate(prose(n, 60) for n in range(100)))
+    firsts = [(n, text_of(words)) for n, words in passages]
+    later = [(100 + n, text_of(edited(words, [20], "x"))) for n, words in passages]
+    later += [(200 + n, text_of(edited(words, [10, 30], "y"))) for n, words in passages]
+    later += [(300 + n, text_of(edited(words, [20, 40], "x"))) for n, words in passages]
+    without, found = found_words(spark, later, search), found_words(spark, firsts + later, search)
+    assert len({n for n, _ in without}) >= 95 and {n for n, _ in without} <= {n for n, _ in found}
+    assert found <= repeated_words(firsts + later)[1]
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_text(spark):
     first, second = text_of(prose(1, 60)), text_of(prose(2, 60))
     rows = [(1, f"{first} or {second}"), (2, f"é {first} 漢 {second}\n🙂"), (3, first), (4, None), (None, first)]
