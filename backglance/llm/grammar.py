@@ -5,12 +5,10 @@ from functools import cached_property
 
 import numpy as np
 
-from backglance.llm.words import ODD, running_sums
+from backglance.llm.words import ODD, running_sums, scramble
 
 # A rule and its length take the room of four symbols, so it must be used more often than that.
 MIN_USES = 5
-# Passes end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.02
 
 _SLOT_BITS = 19
 
@@ -31,22 +29,23 @@ class Grammar:
     def of(cls, ids: np.ndarray) -> "Grammar":
         """Replace frequent pairs by new symbols, many per pass; where two overlap, the more frequent wins.
 
-        Symbols stay within 16 bits unless the alphabet leaves too little room for rules.
+        Passes go on until no pair has ``MIN_USES`` or no symbol is free. Symbols stay within 16 bits unless the
+        alphabet leaves too little room for rules. What later stands on both sides of a rare pair's seam is rare too,
+        so each pass looks only at the seams that are still ``live``.
         """
         present = np.bincount(ids) > 0
         alphabet = np.flatnonzero(present)
         symbol = np.uint16 if len(alphabet) <= 3 << 14 else np.uint32
         sequence, most_symbols = (present.cumsum() - 1).astype(symbol).take(ids), np.iinfo(symbol).max + 1
         rules, lengths = np.empty((0, 2), symbol), np.ones(len(alphabet), np.int64)
-        while len(sequence) > MIN_USES and len(lengths) < most_symbols:
-            new_rules, places, numbers = _frequent_pairs(sequence, most_symbols - len(lengths))
-            sequence[places] = len(lengths) + numbers
+        live = np.arange(len(sequence)) < len(sequence) - 1
+        while len(seams := np.flatnonzero(live)) >= MIN_USES and len(lengths) < most_symbols:
+            new_rules, places, numbers, live[seams] = _frequent_pairs(sequence, seams, most_symbols - len(lengths))
+            sequence[places + 1] = len(lengths) + numbers
             stays = np.ones(len(sequence), bool)
-            stays[places + 1] = False
-            sequence = sequence.compress(stays)
+            stays[places] = False
+            sequence, live = sequence.compress(stays), live.compress(stays)
             rules, lengths = np.vstack([rules, new_rules]), np.append(lengths, lengths[new_rules].sum(axis=1))
-            if len(places) < MIN_GAIN * len(sequence):
-                break
         return cls(alphabet, rules, lengths[len(alphabet) :], sequence)
 
     @classmethod
@@ -89,24 +88,32 @@ def _symbol_type(symbols: int) -> str:
     return "<u2" if symbols <= 1 << 16 else "<u4"
 
 
-def _frequent_pairs(sequence: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``most`` pairs worth a rule, the places where they apply without overlap, and the pair at each place."""
-    bits = 8 * sequence.itemsize
-    pairs = sequence[:-1].astype(f"uint{2 * bits}") << bits | sequence[1:]
-    ordered = np.sort(pairs)
+def _frequent_pairs(sequence: np.ndarray, seams: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Up to ``most`` pairs worth a rule, the places where they apply without overlap, and the pair at each place.
+
+    Only the pairs that start at ``seams`` count. A fourth array says which of them may be frequent. The most frequent
+    pair wins all the places that were counted for it, so a pass makes a rule as long as one can be made.
+    """
+    bits, adjacent = 8 * sequence.itemsize, np.diff(seams) == 1
+    pairs = sequence.take(seams).astype(f"uint{2 * bits}") << bits | sequence[1:].take(seams)
+    overlapping = _overlapping_repeats(pairs, adjacent)
+    ordered = np.sort(np.delete(pairs, overlapping))
     edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
     counts = np.diff(edges)
     frequent = np.flatnonzero(counts >= MIN_USES)
+    # Ties are shuffled. In order of value, a repeat of ascending ids would lose only one pair per pass.
+    frequent = frequent[np.argsort(scramble(ordered[edges[frequent]].astype(np.uint64)))]
     by_rank = np.insert(ordered[edges[frequent[np.argsort(counts[frequent], kind="stable")]]], 0, 0)
 
     # Rank 0 is no pair. Of pairs that share a slot, the less frequent waits for a later pass.
     slots = np.zeros(1 << _SLOT_BITS, np.int32)
     np.maximum.at(slots, _slot(by_rank), np.arange(len(by_rank), dtype=np.int32))
     ranks = slots.take(_slot(pairs))
+    live = ranks > 0
     ranks *= by_rank.take(ranks) == pairs
-    ranks[_overlapping_repeats(pairs)] = 0
-    padded = np.pad(ranks, 1)
-    places = np.flatnonzero((ranks > padded[:-2]) & (ranks > padded[2:]))
+    ranks[overlapping] = 0
+    before, after = np.pad(ranks[:-1] * adjacent, (1, 0)), np.pad(ranks[1:] * adjacent, (0, 1))
+    places = np.flatnonzero((ranks > before) & (ranks > after))
 
     winners = ranks[places].astype(np.int64)
     worthwhile = np.flatnonzero(np.bincount(winners) >= MIN_USES)[-most:]
@@ -115,7 +122,7 @@ def _frequent_pairs(sequence: np.ndarray, most: int) -> tuple[np.ndarray, np.nda
     numbers = numbering[winners]
     applied = np.flatnonzero(numbers >= 0)
     rules = np.column_stack([by_rank[worthwhile] >> bits, by_rank[worthwhile]]).astype(sequence.dtype)
-    return rules, places[applied], numbers[applied]
+    return rules, seams[places[applied]], numbers[applied], live
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
@@ -123,8 +130,8 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs * (ODD >> 64 - bits) >> bits - _SLOT_BITS).astype(np.intp)
 
 
-def _overlapping_repeats(pairs: np.ndarray) -> np.ndarray:
+def _overlapping_repeats(pairs: np.ndarray, adjacent: np.ndarray) -> np.ndarray:
     """Every second pair in a run of one symbol."""
-    repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+    repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & adjacent) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     return repeats[(repeats - run_starts) % 2 == 0]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from backglance.llm import encoding
-from backglance.llm.grammar import Grammar
+from backglance.llm.grammar import MIN_USES, Grammar
 from backglance.llm.token_files import TokenFiles
 from tests.llm.support import ODD_TEXTS, prose, table, text_of, tokenizer_file
 from tests.support import plan_of, rows_of
@@ -49,6 +49,23 @@ def test_repeats_become_rules_whatever_the_size_of_the_alphabet(alphabet):
     assert len(grammar.sequence) < (0.7 if alphabet == 49_000 else 0.01) * len(ids)
 
 
+@pytest.mark.parametrize("repeat", [np.arange(500), np.random.default_rng(1).permutation(500)])
+def test_a_long_repeat_becomes_one_rule_however_small_its_share(repeat):
+    fillers = np.random.default_rng(0).integers(500, 30_000, (MIN_USES, 40_000))
+    ids = np.concatenate([part for filler in fillers for part in (filler, repeat)])
+    grammar = Grammar.of(ids)
+    assert np.array_equal(grammar.decode(0, len(ids)), ids)
+    assert grammar.lengths.max() == len(repeat) and len(grammar.sequence) == fillers.size + MIN_USES
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1), st.integers(1, 30)), min_size=1))
+def test_no_pair_that_is_worth_a_rule_is_left(runs):
+    grammar = Grammar.of(np.array([number for phrase, times in runs for number in phrase * times]))
+    left = "".join(map(chr, grammar.sequence))
+    assert all(left.count(left[place : place + 2]) < MIN_USES for place in range(len(left) - 1))
+
+
 def test_the_more_frequent_of_two_overlapping_pairs_is_replaced():
     ids = [number for n in range(10) for number in (1, 2, 3, 100 + n, 2, 3, 200 + n)]
     grammar = Grammar.of(np.array(ids))
