@@ -202,7 +202,8 @@ class Trend(PowerSums):
 
     def _moved(self, summary: Column) -> dict[str, Column]:
         n, sx, sy = summary.n, summary.sx, summary.sy
-        dx, dy = (summary.origin[axis] - summary.shared_origin[axis] for axis in "xy")
+        # As integers, two years of microseconds times 150,000 readings would overflow.
+        dx, dy = ((summary.origin[axis] - summary.shared_origin[axis]).cast("double") for axis in "xy")
         return {
             "n": n,
             "sx": sx + dx * n,
