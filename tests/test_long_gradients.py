@@ -35,3 +35,8 @@ def folder(spark, tmp_path_factory):
 def test_a_gradient_over_two_busy_years(spark, folder):
     (row,) = windows.window_gradient(spark, folder).collect()
     assert row[2:] == pytest.approx([SLOPE] * 6)
+
+
+def test_a_declared_gradient_over_two_busy_years(spark, folder):
+    (row,) = jobs.feature_job_dictionary(spark, folder).collect()
+    assert (row.feature, row.result) == ("p:trend", pytest.approx(SLOPE))
