@@ -40,3 +40,8 @@ def test_a_gradient_over_two_busy_years(spark, folder):
 def test_a_declared_gradient_over_two_busy_years(spark, folder):
     (row,) = jobs.feature_job_dictionary(spark, folder).collect()
     assert (row.feature, row.result) == ("p:trend", pytest.approx(SLOPE))
+
+
+def test_a_gradient_from_a_dictionary_file_over_two_busy_years(spark, folder):
+    (row,) = jobs.feature_job_dictionary_file(spark, folder).collect()
+    assert (row.feature, row.result) == ("p:trend", pytest.approx(SLOPE))
