@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backglance.functions.columns import computed_once, record
+from backglance.operators.skew import deal
 
 
-def mark_changes(facts: DataFrame, series: Sequence[str]) -> DataFrame:
+def mark_changes(facts: DataFrame, series: Sequence[str], tasks: int = 1) -> DataFrame:
     """Add ``changes`` (1 if the value differs from the one before) and ``changed_from`` (that earlier value's time).
 
     Each entity is sorted by one task, so this is for light entities. The window join reuses the partitioning.
@@ -21,7 +22,7 @@ def mark_changes(facts: DataFrame, series: Sequence[str]) -> DataFrame:
     order = Window.partitionBy(*series, is_skipped).orderBy("fact_time", "value")
     differs = F.col("value") != F.col("previous_value")
     return (
-        facts.repartition("entity")
+        deal(facts, tasks, "entity")
         .withColumns({"previous_value": F.lag("value").over(order), "previous_time": F.lag("fact_time").over(order)})
         .withColumns({"changes": differs.cast("bigint"), "changed_from": F.when(differs, F.col("previous_time"))})
     )

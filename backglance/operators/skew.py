@@ -4,6 +4,7 @@ Both plans of an operator give the same result; the limits below only decide whi
 per session with ``spark.conf.set``.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ MAX_PAIRS = "spark.backglance.skew.maxPairs"
 MAX_PAIRS_PER_ROW = "spark.backglance.skew.maxPairsPerRow"
 # About how many rows of a heavy key one task gets, where the key is cut into equal bands.
 BAND_ROWS = "spark.backglance.skew.bandRows"
+# About how many rows one task sorts or groups, and how many combinations of a label, a fact and a window it tries.
+TASK_ROWS = "spark.backglance.task.rows"
+TASK_PAIRS = "spark.backglance.task.pairs"
 # The most rows that the library broadcasts. They hold a few numbers each and no text.
 BROADCAST_ROWS = "spark.backglance.broadcast.maxRows"
 DEFAULTS = {
@@ -27,6 +31,8 @@ DEFAULTS = {
     MAX_PAIRS: 4_000_000,
     MAX_PAIRS_PER_ROW: 200,
     BAND_ROWS: 500_000,
+    TASK_ROWS: 500_000,
+    TASK_PAIRS: 8_000_000,
     BROADCAST_ROWS: 500_000,
 }
 
@@ -78,6 +84,14 @@ class HeavyKeys:
         return rows.where(~self.is_listed()).join(self.unlisted, F.xxhash64(*self.columns) == F.col("heavy_code"), how)
 
 
+@dataclass(frozen=True)
+class Workload:
+    """The labels and facts of some entities as ``rows``, and each entity's labels times its facts as ``pairs``."""
+
+    rows: int
+    pairs: float
+
+
 def setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
 
@@ -94,8 +108,8 @@ def heavy_entities(points: DataFrame, facts: DataFrame) -> HeavyKeys:
     return count_entities(points, facts)[0]
 
 
-def count_entities(points: DataFrame, facts: DataFrame) -> tuple[HeavyKeys, DataFrame]:
-    """The ``heavy_entities``, and the facts that are worth shuffling.
+def count_entities(points: DataFrame, facts: DataFrame) -> tuple[HeavyKeys, DataFrame, Workload, Workload]:
+    """The ``heavy_entities``, the facts that are worth shuffling, and the workloads of the light and the listed ones.
 
     If most facts belong to entities without labels, and the labelled entities are few enough to broadcast, only the
     facts of those stay.
@@ -111,6 +125,7 @@ def count_entities(points: DataFrame, facts: DataFrame) -> tuple[HeavyKeys, Data
     # All light entities are added up in one row without a code.
     listed = sizes.groupBy(F.when(is_heavy, F.col("code")).alias("code")).agg(
         F.sum(pairs + n_rows).alias("weight"),
+        F.sum(n_rows).alias("size"),
         F.count_if(n_points > 0).alias("n_labelled"),
         F.sum(F.when(n_points > 0, -n_rows).otherwise(n_rows)).alias("idle_surplus"),
     )
@@ -120,7 +135,19 @@ def count_entities(points: DataFrame, facts: DataFrame) -> tuple[HeavyKeys, Data
     if are_few and sum(row.idle_surplus for row in found) > 0:
         labelled = F.broadcast(points.select(F.xxhash64("entity").alias("labelled_code")).distinct())
         facts = facts.join(labelled, F.xxhash64("entity") == F.col("labelled_code"), "semi")
-    return split, facts
+    light = _workload([row for row in found if row.code is None])
+    return split, facts, light, _workload([row for row in found if row.code is not None])
+
+
+def tasks_for(rows: DataFrame, n_rows: float, n_pairs: float = 0) -> int:
+    """How many tasks keep each one's share of that much work within the limits of the rows' session."""
+    return max(1, math.ceil(n_rows / setting(rows, TASK_ROWS)), math.ceil(n_pairs / setting(rows, TASK_PAIRS)))
+
+
+def deal(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Partition rows by their keys into that many tasks. Up to one task a core, adaptive execution decides."""
+    is_small = tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_width(rows))
+    return rows.repartition(*keys) if is_small else rows.repartition(tasks, *keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -171,6 +198,10 @@ def _shuffle_width(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def _workload(counted: Sequence[Row]) -> Workload:
+    return Workload(sum(row.size for row in counted), sum(row.weight - row.size for row in counted))
+
+
 def _salt(salts: Column) -> Column:
     return F.hash("label_time").bitwiseAND(salts - 1).alias("salt")
 

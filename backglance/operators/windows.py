@@ -8,7 +8,8 @@ Facts outside the span of all windows are skipped at the scan, and so, where the
 without labels.
 
 Most entities are small. They are shuffled once, by entity, and joined to their windows. The few whose facts times
-labels would swamp a task are found beforehand and answered by ``window_scan``, which forms no pairs.
+labels would swamp a task are found beforehand and answered by ``window_scan``, which forms no pairs. The
+same count sets the number of tasks: Spark would go by the bytes shuffled, which the join then multiplies.
 """
 
 import operator
@@ -24,7 +25,7 @@ from backglance.functions.columns import aliased, are_present, computed_once
 from backglance.functions.statistics import Gaps, Statistic
 from backglance.functions.times import day_number, day_of, epoch_micros
 from backglance.operators.flips import mark_changes, mark_changes_by_day
-from backglance.operators.skew import count_entities, salted_join, spread
+from backglance.operators.skew import Workload, count_entities, deal, salted_join, spread, tasks_for
 from backglance.operators.summaries import merge, summarise, take_readings
 from backglance.operators.window_gaps import window_gaps
 from backglance.operators.window_known import known_pieces
@@ -75,11 +76,11 @@ def summarise_windows(
     if "known_at" in facts.columns and any(map(needs_whole_series, request.statistics.values())):
         raise ValueError("flips and rank slopes cannot be restricted to the facts known at label time")
     facts = facts.where(in_span(points, facts, request.windows))
-    split, facts = count_entities(points, facts)
-    light = per_point(_summarise_light(split.light(points), split.light(facts), request))
+    split, facts, light_work, heavy_work = count_entities(points, facts)
+    light = per_point(_summarise_light(split.light(points), split.light(facts), request, light_work))
     if not split:
         return light
-    heavy = _summarise_heavy(split.heavy(points), split.heavy(facts), request)
+    heavy = _summarise_heavy(split.heavy(points), split.heavy(facts), request, heavy_work)
     return light.unionByName(per_point(heavy))
 
 
@@ -107,7 +108,7 @@ def timed_points(points: DataFrame) -> DataFrame:
     return computed_once(points, "label_time").where(are_present(*POINT))
 
 
-def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
+def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest, tasks: int = 1) -> DataFrame:
     """Join each distinct point's windows to the facts inside them. Meant for light entities.
 
     Each fact is compared with a point once, and only then dealt to the windows that hold it. The result stays
@@ -115,7 +116,7 @@ def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) ->
     """
     starts = F.array(*(window.start("label_time") for window in request.windows))
     bounds = {"starts": starts, "earliest_start": F.array_min(starts), "near": epoch_micros("label_time")}
-    points = timed_points(points).repartition("entity").distinct().select("*", *aliased(bounds))
+    points = deal(timed_points(points), tasks, "entity").distinct().select("*", *aliased(bounds))
     facts = computed_once(facts, "fact_time").withColumnRenamed("entity", "fact_entity")
 
     label_time, fact_time, window_no = map(F.col, ("label_time", "fact_time", "window_no"))
@@ -136,15 +137,16 @@ def join_windows(points: DataFrame, facts: DataFrame, request: WindowRequest) ->
     )
 
 
-def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
+def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest, work: Workload) -> DataFrame:
+    tasks = tasks_for(facts, work.rows, work.pairs * len(request.windows))
     times = [column for column in ("fact_time", "known_at", "known_until") if column in facts.columns]
-    marked = mark_changes(facts, request.series) if request.counts_flips else facts
+    marked = mark_changes(facts, request.series, tasks) if request.counts_flips else facts
     readings = take_readings(marked, [*request.series, *times], request.statistics)
-    inside = join_windows(points, readings, request)
+    inside = join_windows(points, readings, request, tasks)
     return summarise(inside, [*points.columns, "window_no", *request.by], request.statistics)
 
 
-def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest) -> DataFrame:
+def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest, work: Workload) -> DataFrame:
     """Points, series and cells are each used twice, and read once as long as both uses have the same plan.
 
     Their ``entity`` is shielded, because Spark would otherwise copy its filters across the joins of one use only.
