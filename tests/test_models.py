@@ -9,15 +9,16 @@ import pytest
 
 from backglance import FeaturePlan
 from backglance.jobs.backfill import month_starts
-from backglance.models import risk
+from backglance.models import risk, search
 from backglance.models.forecast import forecast_levels
 from backglance.models.linear import LinearModel
+from backglance.models.moments import Moments
 from backglance.models.risk import estimate_losses, score_later_points, train_outcome_model
 from backglance.models.search import search_configurations
 from backglance.models.selection import select_forwards
 from backglance.models.structure import principal_components, rank_anomalies, segment
 from backglance.sources.storage import small_table
-from tests.support import area_under_roc, assert_same_rows, facts_from, rows_of
+from tests.support import area_under_roc, assert_same_rows, facts_from, plan_of, rows_of
 
 SIZE = 900
 START = datetime(2023, 1, 1)
@@ -142,6 +143,25 @@ def test_the_search_reaches_the_rarest_attribute_and_categorical_ones(spark, peo
     assert best.static_features.startswith("rare-one:string,Rare-one:double") and best.test_auc > 0.95
 
 
+def test_the_search_keeps_all_aggregates_of_a_window_in_one_row(people):
+    points = people.complete.select("entity", "label_time", "outcome")
+    assert search._inputs(points, people.facts, ["count", "mean", "max", "last"], [1, 3]).count() == SIZE * 2 * 2
+
+
+def test_moments_are_summed_without_a_row_per_cell(spark, people, monkeypatch):
+    rows = [(i % 2, float(a), None if i % 5 == 0 else float(b), 0.1) for i, (a, b) in enumerate(people.x)]
+    table = small_table(spark, rows, "half int, a double, b double, flat double").repartition(3)
+    plans, fetch = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda sums: plans.append(plan_of(sums)) or fetch(sums))
+    *halves, unused = Moments.of_parts(table, ["a", "b", "flat"], table.half, n_parts=3)
+    cells = np.nan_to_num(np.array(rows, float))[:, 1:]
+    for half, moments in enumerate(halves):
+        assert moments.n == SIZE / 2 and not moments.covariance[2].any()
+        assert moments.mean == pytest.approx(cells[half::2].mean(axis=0))
+        assert moments.covariance == pytest.approx(np.cov(cells[half::2].T, bias=True))
+    assert unused.n == 0 and ["Generate" in plan for plan in plans] == [False]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_area_under_the_roc_curve_is_exact_for_scores_that_hardly_differ(spark, people):
     scores = 0.5 + people.x[:, 0].round(2) * 1e-9
