@@ -52,3 +52,8 @@ def assert_divided(spark, configure):
 
 def test_coverage_is_divided_by_its_pairs_and_windows(points, facts, assert_divided):
     assert_divided(lambda: coverage(points, facts, [1, 2, 4]), TASK_PAIRS, PAIRS // 20)
+
+
+def test_a_matrix_of_many_columns_is_divided_by_its_pairs_and_windows(points, facts, assert_divided):
+    plan = FeaturePlan.grid("amount:double,state:string", [*STANDARD, "num_flips"], [1, 2, 6, 18])
+    assert_divided(lambda: point_features(points, facts, plan), TASK_PAIRS, PAIRS // 15)
