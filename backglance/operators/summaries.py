@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from backglance.functions.columns import aliased, quoted, running
 from backglance.functions.statistics import Mergeable, Statistic
+from backglance.operators.skew import deal
 
 
 def take_readings(facts: DataFrame, keep: Sequence[Column | str], statistics: Mapping[str, Statistic]) -> DataFrame:
@@ -35,7 +36,7 @@ def merge(summaries: DataFrame, keys: Sequence[str], statistics: Mapping[str, Me
 
 
 def merge_preceding(
-    cells: DataFrame, probes: DataFrame, lane: Sequence[str], statistics: Mapping[str, Mergeable]
+    cells: DataFrame, probes: DataFrame, lane: Sequence[str], statistics: Mapping[str, Mergeable], tasks: int = 1
 ) -> DataFrame:
     """Give each probe the merged summaries of the cells in its lane with a strictly lower ``position``.
 
@@ -44,6 +45,8 @@ def merge_preceding(
     """
     # A probe's ``is_cell`` is null, which sorts it before the cells of its own position.
     rows = cells.withColumn("is_cell", F.lit(True)).unionByName(probes, allowMissingColumns=True)
+    if tasks > 1:
+        rows = deal(rows, tasks, *lane)
     frame = running(lane, "position", "is_cell")
     merged = {name: statistic.merge(F.col(name), frame) for name, statistic in statistics.items()}
     is_answered = F.isnull("is_cell") & (F.count("is_cell").over(frame) > 0)

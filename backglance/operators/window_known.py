@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from backglance.functions.columns import computed_once
 from backglance.functions.statistics import Mergeable
-from backglance.functions.times import MICROS_PER_DAY, TICK, duration, epoch_micros
-from backglance.operators.skew import salted_join
+from backglance.functions.times import MICROS_PER_DAY, TICK, day_number, duration, epoch_micros
+from backglance.operators.skew import deal, salted_join, tasks_for
 from backglance.operators.summaries import merge_preceding, summarise, take_readings
 from backglance.operators.window_scan import BACKWARDS, FORWARDS
 from backglance.plans.lookback import Lookback
@@ -31,20 +31,30 @@ def known_pieces(
     windows: Sequence[Lookback],
     statistics: Mapping[str, Mergeable],
     series: Sequence[str],
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Summaries that, merged per distinct point, ``window_no`` and series, are those of the facts known in time."""
+    """Summaries that, merged per distinct point, ``window_no`` and series, are those of the facts known in time.
+
+    A fact is repeated for every block that it touches, so the facts, about ``n_rows``, are first dealt out by day.
+    Each day makes cells of its own where it lies; the running summaries merge them.
+    """
     if "known_until" not in facts.columns:
         facts = facts.withColumn("known_until", F.lit(None).cast("timestamp_ntz"))
     timed = computed_once(facts, "fact_time").dropna(subset=["fact_time", "known_at"])
     readings = take_readings(timed, [*series, "fact_time", "known_at", "known_until"], statistics)
-    parts = _cut_into_blocks(_label_ranges(readings, windows), _top_level(windows))
+    top_level = _top_level(windows)
+    n_blocks = sum((window.most_days * MICROS_PER_DAY >> top_level) + 2 for window in windows)
+    dated = readings.withColumn("day", day_number("fact_time"))
+    daily = deal(dated, tasks_for(facts, n_rows * n_blocks), "day", "entity")
+    parts = _cut_into_blocks(_label_ranges(daily, windows), top_level)
     tracks = ["window_no", "level", "way", *series]
-    cells = summarise(parts, ["position", "block", *tracks], statistics)
+    cells = summarise(parts, ["position", "block", "day", *tracks], statistics).drop("day")
 
     asked = salted_join(points, parts.select(*tracks).distinct(), ["entity"])
     moment = epoch_micros("label_time")
     probes = asked.select("*", _block_of(moment).alias("block"), (F.col("way") * moment).alias("position"))
-    return merge_preceding(cells, probes, ["block", *tracks], statistics).drop("block", "level", "way")
+    tasks = tasks_for(facts, n_rows * 2 * len(windows))
+    return merge_preceding(cells, probes, ["block", *tracks], statistics, tasks).drop("block", "level", "way")
 
 
 def _label_ranges(readings: DataFrame, windows: Sequence[Lookback]) -> DataFrame:

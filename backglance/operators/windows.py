@@ -155,7 +155,7 @@ def _summarise_heavy(points: DataFrame, facts: DataFrame, request: WindowRequest
     ranked = {name: statistic for name, statistic in request.statistics.items() if isinstance(statistic, Gaps)}
     mergeable = {name: statistic for name, statistic in request.statistics.items() if name not in ranked}
     if "known_at" in facts.columns:
-        pieces = known_pieces(points, facts, request.windows, mergeable, request.series)
+        pieces = known_pieces(points, facts, request.windows, mergeable, request.series, work.rows)
     else:
         marked = mark_changes_by_day(facts, request.series) if request.counts_flips else facts
         scan = WindowScan(request.windows, mergeable, request.series)

@@ -57,3 +57,10 @@ def test_coverage_is_divided_by_its_pairs_and_windows(points, facts, assert_divi
 def test_a_matrix_of_many_columns_is_divided_by_its_pairs_and_windows(points, facts, assert_divided):
     plan = FeaturePlan.grid("amount:double,state:string", [*STANDARD, "num_flips"], [1, 2, 6, 18])
     assert_divided(lambda: point_features(points, facts, plan), TASK_PAIRS, PAIRS // 15)
+
+
+@pytest.mark.usefixtures("all_heavy")
+def test_known_facts_of_heavy_entities_are_divided_by_their_rows(points, facts, assert_divided):
+    plan = FeaturePlan.grid("amount:double,state:string", "count,mean,last", [1, 3])
+    known = facts.withColumnRenamed("landed_at", "known_at")
+    assert_divided(lambda: point_features(points, known, plan), TASK_ROWS, len(FACTS) // 3)
