@@ -64,3 +64,10 @@ def test_known_facts_of_heavy_entities_are_divided_by_their_rows(points, facts,
     plan = FeaturePlan.grid("amount:double,state:string", "count,mean,last", [1, 3])
     known = facts.withColumnRenamed("landed_at", "known_at")
     assert_divided(lambda: point_features(points, known, plan), TASK_ROWS, len(FACTS) // 3)
+
+
+def test_snapshots_beside_a_log_are_divided_by_their_rows(points, facts, assert_divided):
+    snapshots = WideTable(facts.selectExpr("entity", "fact_time", "value_num as debt"), "entity", "fact_time")
+    both = snapshots.facts().unionByName(facts.drop("landed_at"))
+    plan = FeaturePlan.grid("debt:double,amount:double", "mean,last", [6])
+    assert_divided(lambda: point_features(points, both, plan), TASK_ROWS, len(FACTS) // 40)
