@@ -9,8 +9,10 @@ partitions that it touches, and shuffles only the stored rows with its keys.
 """
 
 import json
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,11 +21,16 @@ from pyspark.sql.types import StructType
 
 from backglance.functions.columns import quoted
 from backglance.functions.times import month_text
-from backglance.operators.skew import BROADCAST_ROWS, setting
+from backglance.operators.skew import BROADCAST_ROWS, setting, tasks_for
 from backglance.sources.location import Location
 from backglance.sources.storage import cached, is_complete, small_table, write_files, write_json
 
 ENTITY_BUCKETS = 8
+# With this many keys in each 64-bit word, a sieve lets about one in 25 of all other keys pass.
+SIEVE_KEYS_PER_WORD = 8
+SIEVE_LEAK = 0.04
+# Fewer rows are not worth a task, and a file, of their own.
+LEAST_TASK_ROWS = 20_000
 
 
 def by_entity(buckets: int = ENTITY_BUCKETS) -> Column:
@@ -101,9 +108,14 @@ class PartitionedTable(BatchTable):
         self.partition = partition
         self._listings: dict[str, list[str]] = {}
 
-    def append(self, rows: DataFrame, batch: int, whole: Sequence[str] = ()) -> None:
-        """In the partitions named in ``whole``, the rows stand for all earlier ones."""
-        placed = rows.withColumn("part", self.partition).hint("rebalance", "part")
+    def append(self, rows: DataFrame, batch: int, whole: Sequence[str] = (), dealt: bool = False) -> None:
+        """In the partitions named in ``whole``, the rows stand for all earlier ones.
+
+        Rows that come from ``grouped_with_stored`` are already ``dealt`` by partition, and are not shuffled again.
+        """
+        placed = rows.withColumn("part", self.partition)
+        if not dealt:
+            placed = placed.hint("rebalance", "part")
         super().append(placed.withColumn("whole", F.col("part").isin(*whole)), batch)
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -133,6 +145,40 @@ class PartitionedTable(BatchTable):
         key = F.struct(*map(quoted, keys))
         return rows if stored is None else rows.join(stored.select(key.alias("_seen")), key == F.col("_seen"), "anti")
 
+    def grouped_with_stored(self, rows: DataFrame, keys: Sequence[str], before: int, *results: Column) -> DataFrame:
+        """Aggregate each key's ``rows`` together with all its stored versions, which ``is_stored`` tells apart.
+
+        Some keys that are only stored come too. The keys must decide the partition. There is one shuffle, after which
+        a task has a bounded share of one or a few partitions. ``rows`` is computed thrice, so cache it if it is costly.
+        """
+        sizes, both = self._row_counts(rows), rows.withColumn("is_stored", F.lit(False))
+        if pieces := {part: folders for part, folders in self._pieces(before).items() if part in sizes}:
+            held = self._row_counts(self._read_pieces(pieces))
+            sparse = _worth_sieving(sizes, held, setting(rows, BROADCAST_ROWS) * SIEVE_KEYS_PER_WORD)
+            stored = self._read_pieces({part: folders for part, folders in pieces.items() if part not in sparse})
+            if sparse:
+                wanted, n_wanted = rows.where(self.partition.isin(sparse)), sum(sizes[part] for part in sparse)
+                candidates = self._read_pieces({part: pieces[part] for part in sparse})
+                stored = stored.unionByName(_sieved(candidates, wanted, keys, n_wanted))
+            both = both.unionByName(stored.select(*map(quoted, rows.columns), F.lit(True).alias("is_stored")))
+            for part, size in held.items():
+                sizes[part] += sizes[part] + int(size * SIEVE_LEAK) if part in sparse else size
+        return self._deal(both, keys, sizes).groupBy(*map(quoted, keys), "_task").agg(*results).drop("_task")
+
+    def _deal(self, rows: DataFrame, keys: Sequence[str], sizes: Mapping[str, int]) -> DataFrame:
+        """Lay the partitions end to end, give each key a place in its own, and cut that line into equal ``_task``s."""
+        total = sum(sizes.values())
+        tasks = max(tasks_for(rows, total), min(total // LEAST_TASK_ROWS, self.spark.sparkContext.defaultParallelism))
+        bounds = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
+        spans = F.broadcast(small_table(self.spark, bounds, "_part string, _first bigint, _size bigint"))
+        place = F.col("_first") + F.pmod(F.xxhash64(*map(quoted, keys)), F.col("_size"))
+        task = F.zeroifnull((place * tasks / max(total, 1)).cast("int")).alias("_task")
+        placed = rows.join(spans, self.partition == F.col("_part"), "left").select(*map(quoted, rows.columns), task)
+        return placed.repartitionById(tasks, F.col("_task"))
+
+    def _row_counts(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self.partition).count().collect())
+
     def _key_counts(self, rows: DataFrame, keys: Sequence[str]) -> dict[str, int]:
         """About how many different keys each partition of the rows has."""
         return dict(rows.groupBy(self.partition).agg(F.approx_count_distinct(F.xxhash64(*map(quoted, keys)))).collect())
@@ -171,7 +217,7 @@ class KeyedTable(PartitionedTable):
         self.keys = list(keys)
         self.most_pieces = most_pieces
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int, dealt: bool = False) -> None:
         """Store ``rows``, at most one per key. Batches must come in ascending order, or a rewrite would hide one."""
         if self.has(batch):
             return
@@ -179,7 +225,7 @@ class KeyedTable(PartitionedTable):
             raise ValueError(f"batch {batch} comes too late: {self.path} already holds a later one")
         crowded = {part: folders for part, folders in self._pieces(batch).items() if len(folders) >= self.most_pieces}
         if not crowded:
-            self.append(rows, batch)
+            self.append(rows, batch, dealt=dealt)
             return
         with cached(rows):
             due = {part: crowded[part] for part in self._key_counts(rows, self.keys) if part in crowded}
@@ -193,3 +239,20 @@ class KeyedTable(PartitionedTable):
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch")
+
+
+def _worth_sieving(new: Mapping[str, int], held: Mapping[str, int], most_keys: int) -> list[str]:
+    """The partitions that get the fewest rows for what they hold, as late facts do, as far as one sieve has room."""
+    parts = sorted((part for part in held if 2 * new[part] < held[part]), key=lambda part: new[part] / held[part])
+    return [part for part, n_keys in zip(parts, accumulate(new[part] for part in parts)) if n_keys <= most_keys]
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
+    """All rows with a wanted key and a few others, without a shuffle. A key sets three bits of one broadcast word."""
+    code = F.xxhash64(*map(quoted, keys))
+    word = F.pmod(F.shiftright(code, 18), F.lit(math.ceil(n_wanted / SIEVE_KEYS_PER_WORD)))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(sieve, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")

@@ -34,9 +34,10 @@ class FactIngest(StreamJob):
         return self.facts.read().select(*SERIES, "value", "value_num", "fact_time")
 
     def _add(self, facts: DataFrame, batch: int) -> None:
-        with cached(facts.distinct()) as delivered:
-            new = self.facts.unseen(delivered, delivered.columns, before=batch)
-            self.facts.append(new.withColumn("value_num", as_number(F.col("value"))), batch)
+        with cached(facts):
+            met = self.facts.grouped_with_stored(facts, facts.columns, batch, F.max("is_stored").alias("is_copy"))
+            new = met.where(~F.col("is_copy")).drop("is_copy")
+            self.facts.append(new.withColumn("value_num", as_number(F.col("value"))), batch, dealt=True)
 
 
 class LatestState(StreamJob):
