@@ -31,10 +31,9 @@ class FactStore:
         Only the keys with a new winner are written, each with its ``change``: insert, update or delete.
         """
         self.quarantine.append(rejected_facts(delivered), load)
-        winners = complete_facts(prepare_facts(delivered)).groupBy(*KEY).agg(F.max(_version()).alias("winner"))
         if not self.table.has(load):
-            with cached(winners):
-                self.table.upsert(self._changes(winners, load), load)
+            with cached(complete_facts(prepare_facts(delivered)).select(*KEY, "landed_at", "value")) as facts:
+                self.table.upsert(self._changes(facts, load), load, dealt=True)
 
     def read(self) -> DataFrame:
         return self._present().select(*SERIES, time_text("fact_time").alias("rawtime"), "value", "landed_at")
@@ -46,10 +45,11 @@ class FactStore:
     def _present(self) -> DataFrame:
         return self.table.read().where(F.col("change") != "delete")
 
-    def _changes(self, winners: DataFrame, load: int) -> DataFrame:
-        stored = self.table.near(winners, KEY, before=load)
-        holders = winners.limit(0) if stored is None else stored.select(*KEY, _version())
-        contests = winners.join(holders.toDF(*KEY, "holder"), KEY, "left")
+    def _changes(self, facts: DataFrame, load: int) -> DataFrame:
+        """A version is stored only if it beats those before it, so the greatest stored one is the holder."""
+        sides = {"winner": ~F.col("is_stored"), "holder": F.col("is_stored")}
+        best = (F.max(F.when(side, _version())).alias(name) for name, side in sides.items())
+        contests = self.table.grouped_with_stored(facts, KEY, load, *best)
 
         winner, holder = F.col("winner"), F.col("holder")
         change = (

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from backglance.functions.columns import quoted
 from backglance.functions.times import month_text
-from backglance.operators.skew import BROADCAST_ROWS, setting, tasks_for
+from backglance.operators.skew import BROADCAST_ROWS, deal, setting, tasks_for
 from backglance.sources.location import Location
 from backglance.sources.storage import cached, is_complete, small_table, write_files, write_json
 
@@ -232,6 +232,24 @@ class KeyedTable(PartitionedTable):
             versions = rows.withColumn("batch", F.lit(batch)).unionByName(self._read_pieces(due))
             self.append(self._newest(versions), batch, whole=list(due))
 
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """Of each partition's largest folder, only the rows whose key may be in another folder too are shuffled."""
+        pieces = self._pieces(before)
+        if all(len(folders) == 1 for folders in pieces.values()):
+            return super().read(before)
+        versions = self._read_pieces(pieces)
+        sizes = sorted(versions.groupBy(self.partition, "batch").count().collect(), key=lambda row: row["count"])
+        largest = {part: (f"{self._folder(batch)}/", size) for part, batch, size in sizes}
+        n_rows = sum(size for _, _, size in sizes)
+        n_others = n_rows - sum(size for _, size in largest.values())
+        if not 0 < n_others <= setting(versions, BROADCAST_ROWS) * SIEVE_KEYS_PER_WORD:
+            return self._newest(deal(versions, tasks_for(versions, n_rows), *map(quoted, self.keys)))
+        main = {folder for part, (batch, _) in largest.items() for folder in pieces[part] if folder.startswith(batch)}
+        bulk = self._read_folders(sorted(main))
+        others = self._read_folders(folder for folders in pieces.values() for folder in folders if folder not in main)
+        contested, settled = (_sieved(bulk, others, self.keys, n_others, how) for how in ("semi", "anti"))
+        return settled.drop("batch").unionByName(self._newest(contested.unionByName(others)))
+
     def _current(self, versions: DataFrame, pieces: dict[str, list[str]]) -> DataFrame:
         has_versions = any(len(folders) > 1 for folders in pieces.values())
         return self._newest(versions) if has_versions else versions.drop("batch")
@@ -247,7 +265,7 @@ def _worth_sieving(new: Mapping[str, int], held: Mapping[str, int], most_keys: i
     return [part for part, n_keys in zip(parts, accumulate(new[part] for part in parts)) if n_keys <= most_keys]
 
 
-def _sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
+def _sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int, how: str = "semi") -> DataFrame:
     """All rows with a wanted key and a few others, without a shuffle. A key sets three bits of one broadcast word."""
     code = F.xxhash64(*map(quoted, keys))
     word = F.pmod(F.shiftright(code, 18), F.lit(math.ceil(n_wanted / SIEVE_KEYS_PER_WORD)))
@@ -255,4 +273,4 @@ def _sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: i
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    return rows.join(sieve, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+    return rows.join(sieve, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)

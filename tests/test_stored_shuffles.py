@@ -52,3 +52,13 @@ def test_streamed_facts_are_shuffled_once(spark, tmp_path, written_plans):
     expected = [(str(number), "1" if number % 2 else None) for number in range(910)]
     assert_same_rows(rows_of(job.read().select("entity", "value")), expected)
     assert list(map(shuffles_of_facts, written_plans)) == [1, 1]
+
+
+def test_a_load_is_shuffled_once_and_uncorrected_facts_are_read_in_place(spark, tmp_path, written_plans):
+    store, loads = FactStore(spark, str(tmp_path)), {"z": range(900), "b": range(880, 910), "NA": range(870, 890)}
+    for load, (value, ids) in enumerate(loads.items()):
+        store.merge(delivery(spark, ids, repr(value), load + 1), load)
+    latest = {str(number): value for value, ids in loads.items() for number in ids}
+    assert_same_rows(rows_of(store.read().select("entity", "value")), [row for row in latest.items() if row[1] != "NA"])
+    assert list(map(shuffles_of_facts, written_plans)) == [1, 1, 1]
+    assert ("BroadcastHashJoin LeftAnti" in plan_of(store.read())) == (spark.conf.get(BROADCAST_ROWS) != "0")
