@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,8 @@ _REMEMBERED_IDS = 8_000_000
 _PIECES_PER_STRING = 500
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
-    """The encoder for the content of a tokenizer file. It outlives a task, so later ones find its memory filled."""
+    """The encoder for the content of a tokenizer file."""
     return WordEncoder(definition) if _encodes_word_by_word(json.loads(definition)) else Encoder(definition)
 
 

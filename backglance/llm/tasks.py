@@ -1,8 +1,10 @@
 """What the corpus operators share on the Spark side: NumPy work in bounded blocks, and stored steps."""
 
+import ctypes
 import io
+import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -25,6 +27,9 @@ BLOCK_BYTES = 1 << 20
 
 _TEXT_TYPES = pa.string(), pa.large_string(), pa.binary(), pa.large_binary()
 _supplied_contexts: WeakSet = WeakSet()
+# What a Python worker has built with ``reused``: for its previous task, and for the present one.
+_inherited: dict = {}
+_in_use: dict = {}
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -71,7 +76,20 @@ def map_partitions(
     """Run ``work`` on each partition's batches. It yields lists of columns, as arrays or Python lists."""
     _supply_package(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, layout) for columns in work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, layout) for columns in work(batches))
+        _end_task()
+
+    return rows.mapInArrow(run, schema)
+
+
+def reused[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, kept by the worker from task to task until one of ``map_partitions`` does without it."""
+    key = build, arguments
+    if key not in _in_use:
+        _in_use[key] = _inherited[key] if key in _inherited else build(*arguments)
+    return _in_use[key]
 
 
 def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
@@ -116,6 +134,16 @@ def _batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns) or [[] for _ in layout], schema=layout)
 
 
+def _end_task() -> None:
+    """Hand memory back to the system. Workers live as long as their executor, and would each keep their peak."""
+    _inherited.clear()
+    _inherited.update(_in_use)
+    _in_use.clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(backglance.__file__).parent

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from backglance.llm.encoding import Encoder, encoder_for
 from backglance.llm.grammar import Grammar
-from backglance.llm.tasks import as_lookup, blocks, map_partitions, numbers, valid_text
+from backglance.llm.tasks import as_lookup, blocks, map_partitions, numbers, reused, valid_text
 from backglance.llm.words import Ragged, running_sums
 
 SHARD_TOKENS = 500_000
@@ -50,7 +50,7 @@ class TokenFiles:
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             offset = 0
-            for shard in _encoded_shards(batches, encoder_for(definition.value), end_id, shard_tokens):
+            for shard in _encoded_shards(batches, reused(encoder_for, definition.value), end_id, shard_tokens):
                 ids, doc_ids = shard["ids"], shard["doc_id"].to_pylist()
                 lengths, grammar = numbers(ids.value_lengths()), Grammar.of(numbers(ids.flatten()))
                 head = [shard["part"][0].as_py(), offset, lengths.sum(), doc_ids[0], doc_ids[-1], doc_ids, lengths]
