@@ -97,6 +97,8 @@ def _cuts(text: Ragged) -> np.ndarray:
     ends_word = ((here == ord(",")) | (here == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut = np.zeros(len(text.values) + 1, bool)
     is_cut[1:-2] = _opens_word(here, after) | ends_word
+    # No word opens at a text's last byte: what follows it belongs to the next text.
+    is_cut[text.bounds - 1] = False
     is_cut[text.bounds] = True
     return np.flatnonzero(is_cut)
 

@@ -131,3 +131,9 @@ def test_any_positions_are_read_across_documents_shards_and_parts(spark, tmp_pat
         placed = [(first + place, token) for first, ids in pieces for place, token in enumerate(ids)]
         assert placed == list(enumerate(corpus))[max(start, 0) : end]
     assert "LessThanOrEqual(part,0)" in plan_of(files.span(0, 1))
+
+
+def test_white_space_that_ends_a_text_does_not_look_into_the_next(definition, library_ids):
+    texts = ["\n\n", "0", "", "a  ", "b.", "c\n\n", " d"]
+    encoded = encoding.encoder_for(definition).encode(pa.array(texts))
+    assert [ids.tolist() for ids in encoded] == list(map(library_ids, texts))
