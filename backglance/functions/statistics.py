@@ -98,23 +98,33 @@ class Count(Mergeable):
         return _over(F.sum(summary), frame)
 
 
-class _Timed(_Fold):
+class Timed(_Fold):
     """Folds each reading together with its fact's time, which travels with the readings anyway."""
 
+    pick: ClassVar[Callable[[Column, Column], Column]]
+
     def summarise(self, reading: Column) -> Column:
         return super().summarise(F.when(reading.isNotNull(), record(time=F.col("fact_time"), value=reading)))
 
+    def summarise_by_place(self, reading: Column, place: Column) -> Column:
+        """The same for facts that have a time, given their ``place`` in the order by time and then by reading."""
+        is_read = reading.isNotNull()
+        time = self.fold(F.when(is_read, F.col("fact_time")))
+        return F.when(time.isNotNull(), record(time=time, value=self.pick(reading, F.when(is_read, place))))
+
 
-class Earliest(_Timed):
+class Earliest(Timed):
     """The ``time`` and ``value`` that are lowest by time and then by value."""
 
     fold = staticmethod(F.min)
+    pick = staticmethod(F.min_by)
 
 
-class Latest(_Timed):
+class Latest(Timed):
     """The ``time`` and ``value`` that are highest by time and then by value."""
 
     fold = staticmethod(F.max)
+    pick = staticmethod(F.max_by)
 
 
 class PowerSums(Mergeable):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from backglance.functions.columns import aliased, quoted, running
-from backglance.functions.statistics import Mergeable, Statistic
+from backglance.functions.statistics import Mergeable, Statistic, Timed
 from backglance.operators.skew import deal
 
 
@@ -17,14 +17,39 @@ def take_readings(facts: DataFrame, keep: Sequence[Column | str], statistics: Ma
     return facts.select(*keep, *(statistic.reading().alias(name) for name, statistic in readers.items()))
 
 
+def place_readings(readings: DataFrame, statistics: Mapping[str, Statistic], tasks: int = 1) -> DataFrame:
+    """Number each entity's readings by time and value, if an earliest or latest one is wanted. For light entities.
+
+    Spark sorts all rows of an aggregation that keeps a struct of time and value. With these places it keeps plain
+    numbers and can hash the groups, so a fact is sorted once, and not once for each window that holds it. Text forces
+    that sort either way, so readings with text are left as they are.
+    """
+    names, types = _reading_names(statistics), dict(readings.dtypes)
+    timed = [names[statistic.reading_key] for statistic in statistics.values() if isinstance(statistic, Timed)]
+    if not timed or any(types[name] == "string" for name in names.values()):
+        return readings
+    of_entity = Window.partitionBy("entity")
+    places = {_place_of(name): F.row_number().over(of_entity.orderBy("fact_time", name)) for name in timed}
+    # Readings go back to their order of arrival, so that asking for a latest value does not change how sums round.
+    arrived = deal(readings, tasks, "entity").withColumn("arrival", F.monotonically_increasing_id())
+    return arrived.withColumns(places).sortWithinPartitions("entity", "arrival").drop("arrival")
+
+
 def summarise(readings: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
     """One row per group of what ``take_readings`` gave, with a column for each statistic's summary.
 
-    Readings may have a column ``near``, as ``Statistic.summarise_near`` describes it.
+    Readings may have a column ``near``, as ``Statistic.summarise_near`` describes it, and those of ``place_readings``.
     """
-    columns = {key: F.col(name) for key, name in _reading_names(statistics).items()}
+    names = _reading_names(statistics)
     near = F.col("near") if "near" in readings.columns else F.lit(0)
-    summaries = {name: each.summarise_near(columns[each.reading_key], near) for name, each in statistics.items()}
+
+    def summary(statistic: Statistic) -> Column:
+        name = names[statistic.reading_key]
+        if isinstance(statistic, Timed) and _place_of(name) in readings.columns:
+            return statistic.summarise_by_place(F.col(name), F.col(_place_of(name)))
+        return statistic.summarise_near(F.col(name), near)
+
+    summaries = {name: summary(statistic) for name, statistic in statistics.items()}
     return readings.groupBy(*map(quoted, keys)).agg(*aliased(summaries))
 
 
@@ -63,6 +88,10 @@ def _reading_names(statistics: Mapping[str, Statistic]) -> dict[Hashable, str]:
     return {key: f"reading_{index}" for index, key in enumerate(keys)}
 
 
+def _place_of(reading: str) -> str:
+    return f"{reading}_place"
+
+
 def _share_origins(summaries: DataFrame, statistics: Mapping[str, Mergeable], frame: WindowSpec) -> DataFrame:
     """Tell the power sums that are about to be merged the first origin among them."""
     names = [name for name, statistic in statistics.items() if statistic.has_origin]

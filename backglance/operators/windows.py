@@ -26,7 +26,7 @@ from backglance.functions.statistics import Gaps, Statistic
 from backglance.functions.times import day_number, day_of, epoch_micros
 from backglance.operators.flips import mark_changes, mark_changes_by_day
 from backglance.operators.skew import Workload, count_entities, deal, salted_join, spread, tasks_for
-from backglance.operators.summaries import merge, summarise, take_readings
+from backglance.operators.summaries import merge, place_readings, summarise, take_readings
 from backglance.operators.window_gaps import window_gaps
 from backglance.operators.window_known import known_pieces
 from backglance.operators.window_scan import WindowScan
@@ -142,7 +142,7 @@ def _summarise_light(points: DataFrame, facts: DataFrame, request: WindowRequest
     times = [column for column in ("fact_time", "known_at", "known_until") if column in facts.columns]
     marked = mark_changes(facts, request.series, tasks) if request.counts_flips else facts
     readings = take_readings(marked, [*request.series, *times], request.statistics)
-    inside = join_windows(points, readings, request, tasks)
+    inside = join_windows(points, place_readings(readings, request.statistics, tasks), request, tasks)
     return summarise(inside, [*points.columns, "window_no", *request.by], request.statistics)
 
 
